@@ -30,6 +30,12 @@ def match_goals() -> Column:
     return F.col("home_score").cast("bigint") + F.col("away_score")
 
 
+def published_count(count: Column) -> Column:
+    """A count as the int that published formats have; a larger one raises in any ANSI mode."""
+    too_large = F.concat(F.lit("a count does not fit in 32 bits: "), count)
+    return F.when(count.isNotNull(), F.coalesce(count.try_cast("int"), F.raise_error(too_large)))
+
+
 def float_average(total: Column, count: Column) -> Column:
     """The quotient of two numbers as 32-bit floats, which is what team-season files hold."""
     return (total.cast("float") / count.cast("float")).cast("float")

@@ -23,6 +23,13 @@ def upsert_reports(table: KeyedTable, batch: str, reports: DataFrame) -> None:
         table.apply(batch, latest_reports(stored.unionByName(reports)))
 
 
+def signed_changes(table: KeyedTable, batch: str) -> DataFrame:
+    """The rows that an applied batch stored, with ``sign`` 1, and those it replaced, with -1."""
+    stored = table.written_by(batch)
+    replaced = table.read(before=batch, matching=stored.select("match_id"))
+    return stored.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
+
+
 def version_history(feed: DataFrame) -> DataFrame:
     """Every real change of a match, numbered, with the period in which it was the current one.
 

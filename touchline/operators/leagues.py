@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.scoring import goals_per_match, whole_matches
+from touchline.functions.scoring import goals_per_match, published_count, whole_matches
 from touchline.functions.text import compact_json
 from touchline.operators.ordered import with_position
 from touchline.operators.team_seasons import add_totals
@@ -105,7 +105,7 @@ def preview(summary: DataFrame, lines: int = 10) -> DataFrame:
 def _league_measures() -> list[Column]:
     sides = F.sum("matches_played")
     return [
-        whole_matches(sides).cast("int").alias("total_matches"),
+        published_count(whole_matches(sides)).alias("total_matches"),
         goals_per_match(F.sum("total_goals"), sides).alias("avg_goals_per_match"),
     ]
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.scoring import as_printed, float_average
+from touchline.functions.scoring import as_printed, float_average, published_count
 from touchline.operators.matches import appearances
 
 TEAM_SEASON = ("team_id", "season")
@@ -44,7 +44,7 @@ def published_stats(totals: DataFrame) -> DataFrame:
     matches = F.col("matches_played")
     return totals.select(
         *TEAM_SEASON,
-        matches.cast("int"),
+        published_count(matches).alias("matches_played"),
         float_average(F.col("total_goals"), matches).alias("avg_goals_per_match"),
     )
 

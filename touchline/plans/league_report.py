@@ -7,13 +7,19 @@ output as a whole, so it can simply be run again after a stop.
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions.calendar import SeasonNaming
+from touchline.functions.scoring import whole_matches
 from touchline.operators.leagues import RankedUnit, summarise_leagues
-from touchline.operators.team_seasons import published_stats, restore_totals, team_totals
+from touchline.operators.team_seasons import (
+    TEAM_SEASON,
+    published_stats,
+    restore_totals,
+    team_totals,
+)
 from touchline.sources import match_csv
 from touchline.sources.catalog import ReportTables
 from touchline.sources.folders import check_folders
@@ -50,11 +56,13 @@ def run_team_seasons(
     returned; :func:`touchline.plans.loads.quarantine_match_files` lists the lines themselves.
     """
     check_folders(spark, inputs=[match_dir], outputs=[output_dir])
-    rejects = Observation()
-    counts = [F.count_if(F.col("reason") == name).alias(name) for name in match_csv.REJECT_REASONS]
     checked = match_csv.check_match_lines(match_csv.read_match_files(spark, match_dir))
-    matches = match_csv.valid_matches(checked.observe(rejects, *counts), named_by)
-    write_team_seasons(published_stats(team_totals(matches)), output_dir)
+    # Malformed lines are summed along with the rest and leave only in the last stage. There they
+    # are few rows, and a retried task cannot count them twice.
+    totals = team_totals(match_csv.typed_matches(checked, named_by), [*TEAM_SEASON, "reason"])
+    rejects = Observation()
+    counted = totals.observe(rejects, *map(_lines_with, match_csv.REJECT_REASONS))
+    write_team_seasons(published_stats(counted.where(F.isnull("reason"))), output_dir)
 
     skipped = {reason: count for reason, count in rejects.get.items() if count}
     if skipped:
@@ -104,3 +112,8 @@ def run_league_report(
     summary = summarise_leagues(totals, read_team_files(spark, team_dir), rank)
     write_league_summary(summary, output_dir, single_file)
     return read_league_summary(spark, output_dir)
+
+
+def _lines_with(reason: str) -> Column:
+    sides = F.sum(F.when(F.col("reason") == reason, F.col("matches_played")))
+    return whole_matches(sides).alias(reason)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scoring import by_outcome
 from touchline.operators.matches import SCORES
-from touchline.operators.ordered import SLICE, cut_into_slices
+from touchline.operators.ordered import SLICE, cut_into_slices, first_row
 from touchline.operators.pairs import from_both_sides, pair_records
 from touchline.operators.skew import HeavyKeys
 from touchline.ratings import elo_replay
@@ -119,7 +119,7 @@ def _replay_in_parts(parts: DataFrame, tolerance: float) -> DataFrame:
             _corrected_openings(ratings), correction=F.max(F.abs("correction"))
         )
         if measured["correction"] <= tolerance:
-            return ratings
+            return first_row(ratings, ["team_id", "season"], [F.desc("part")])
         seeds = openings.selectExpr(
             "league", f"part AS {SLICE}", "0 AS season", "team_id AS home_team_id", "opening AS result"
         )

@@ -70,9 +70,9 @@ def check_match_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_matches(checked: DataFrame, named_by: SeasonNaming = "end") -> DataFrame:
-    """Typed matches from checked lines. Ids stay verbatim; a bad kick-off or crowd is null."""
-    return checked.where(F.isnull("reason")).select(
+def typed_matches(checked: DataFrame, named_by: SeasonNaming = "end") -> DataFrame:
+    """Checked lines as matches with their ``reason``. Ids stay verbatim; bad values are null."""
+    return checked.select(
         F.get("fields", _MATCH_ID).alias("match_id"),
         F.get("fields", _HOME_ID).alias("home_team_id"),
         F.get("fields", _AWAY_ID).alias("away_team_id"),
@@ -81,9 +81,15 @@ def valid_matches(checked: DataFrame, named_by: SeasonNaming = "end") -> DataFra
         strict_minute(F.get("fields", _DATE)).alias("match_date"),
         strict_int(F.get("fields", _ATTENDANCE)).alias("attendance"),
         season_of_month(F.col("year"), F.col("month"), named_by).alias("season"),
+        "reason",
     )
 
 
+def valid_matches(checked: DataFrame, named_by: SeasonNaming = "end") -> DataFrame:
+    """The typed matches of the valid lines; a bad kick-off or crowd does not make a line invalid."""
+    return typed_matches(checked, named_by).where(F.isnull("reason")).drop("reason")
+
+
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that are neither valid nor blank, with their file and reason."""
     rejected = checked.where(F.isnotnull("reason") & ~is_blank("line"))

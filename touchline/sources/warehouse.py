@@ -7,7 +7,17 @@ from touchline import schemas
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match report ever received, including copies, resends and corrections."""
-    return _read(spark, data_dir, "match_results", schemas.MATCH_RESULTS)
+    return read_reports(spark, f"{data_dir}/match_results.parquet")
+
+
+def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Match reports in Parquet files anywhere, such as one delivery."""
+    return spark.read.schema(schemas.MATCH_RESULTS).parquet(folder)
+
+
+def watch_reports(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """:func:`read_reports` as a stream; ``options`` go to Spark's file source."""
+    return spark.readStream.schema(schemas.MATCH_RESULTS).options(**options).parquet(folder)
 
 
 def read_teams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,22 +4,18 @@ This starts a new job from the warehouse, or rebuilds one after its rules have c
 lands in the job's inbox in instalments, and the job resumes from its checkpoint for each.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.sources.line_tables import export_files
 from touchline.sources.match_csv import watch_match_files
+from touchline.sources.warehouse import watch_reports
 from touchline.streaming.base import StreamJob
 
 INSTALMENTS = 2
 
 
-def watch_reports(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The reports in Parquet files that land in ``folder``; ``options`` go to the file source."""
-    return spark.readStream.schema(schemas.MATCH_RESULTS).options(**options).parquet(folder)
-
-
 def replay_feed(job: StreamJob, feed: DataFrame, instalments: int = INSTALMENTS) -> DataFrame:
     """Run a job on the feed in equal spans of ``received_at`` and return its result."""
     inbox = f"{job.folder}/inbox"
@@ -34,7 +30,9 @@ def replay_feed(job: StreamJob, feed: DataFrame, instalments: int = INSTALMENTS)
     return job.result()
 
 
-def replay_match_files(job: StreamJob, lines: DataFrame, instalments: int = INSTALMENTS) -> DataFrame:
+def replay_match_files(
+    job: StreamJob, lines: DataFrame, instalments: int = INSTALMENTS
+) -> DataFrame:
     """Run a job on the files of a line table, whole files at a time, and return its result."""
     inbox = f"{job.folder}/inbox"
     instalment = F.pmod(F.hash("file_name"), F.lit(instalments))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.analytics.standings import LEAGUE_SEASON, table_order
 from touchline.functions.scoring import points_won
-from touchline.maintenance.current_matches import match_table, upsert_reports
+from touchline.maintenance.current_matches import match_table, signed_changes, upsert_reports
 from touchline.operators.leagues import league_matches
 from touchline.operators.matches import appearances, proper_matches
 from touchline.operators.ordered import with_position
@@ -54,10 +54,8 @@ class LiveStandingsStream(StreamJob):
 
     def _changes(self, batch: str) -> DataFrame:
         """What the batch adds to each team's record, less what it takes back."""
-        current = self.matches.written_by(batch)
-        replaced = self.matches.read(before=batch, matching=current.select("match_id"))
-        signed = current.selectExpr("*", "1L AS sign").union(replaced.selectExpr("*", "-1L"))
-        sign = F.col("sign")
+        signed = signed_changes(self.matches, batch)
+        sign = F.col("sign").cast("bigint")
         return (
             appearances(league_matches(proper_matches(signed), self.teams))
             .groupBy(*_KEYS)
