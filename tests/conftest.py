@@ -1,11 +1,12 @@
 """One Spark session and the warehouses that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tests import warehouses
-from touchline.operators.skew import GROUP_LIMIT_SETTING
+from tests.sessions import AS_IF_LARGE, changed_settings
 from touchline.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -18,8 +19,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -34,25 +37,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
-    earlier = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: no broadcasts, and groups count as heavy."""
-    configure({GROUP_LIMIT_SETTING: 6, "spark.sql.autoBroadcastJoinThreshold": -1})
+    """Make small tables take the paths of large ones."""
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
@@ -67,9 +59,16 @@ def odd_dir(tmp_path_factory) -> str:
     return warehouses.write_odd_warehouse(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request) -> str:
-    """The sample as it is, and the odd warehouse on the paths for large data."""
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def scenario(request) -> tuple[str, dict]:
+    """A warehouse and its settings: the sample as it is, and the odd one as if it were large."""
+    settings = AS_IF_LARGE if request.param == "odd" else {}
+    return request.getfixturevalue(f"{request.param}_dir"), settings
+
+
+@pytest.fixture
+def data_dir(scenario, configure) -> str:
+    """The warehouse of each scenario, with its settings in force."""
+    folder, settings = scenario
+    configure(settings)
+    return folder

@@ -1,0 +1,37 @@
+"""Changing session settings for a while, and running many small checks side by side."""
+
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+from touchline.operators.skew import GROUP_LIMIT_SETTING
+
+# Small tables take the paths of large ones: nothing is broadcast, and most groups count as heavy.
+AS_IF_LARGE = {GROUP_LIMIT_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply session settings within a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_all(work: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
+    """Finish ``work`` for all cases, several at a time, since one small query keeps one core busy.
+
+    A case's future returns its result or raises its error in the test that asks for it.
+    """
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(work, case) for case in cases}

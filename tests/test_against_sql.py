@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.sessions import changed_settings, run_all
 from touchline.analytics import duckdb_sql as analytics_sql
 from touchline.analytics import queries as analytics
 from touchline.audits import duckdb_sql as audits_sql
@@ -17,79 +18,90 @@ from touchline.plans import steps
 from touchline.streaming import duckdb_sql as streaming_sql
 from touchline.streaming import queries as streaming
 
-STATEMENTS = [
-    (plans.team_season_job, plans_sql.TEAM_SEASONS),
-    (plans.league_summary_job, plans_sql.ARCHIVE_SUMMARY),
-    (plans.league_report_workflow, plans_sql.LEAGUE_REPORT),
-    (plans.league_summary_preview, plans_sql.ARCHIVE_SUMMARY_PREVIEW),
-    (plans.league_ranking_entries, plans_sql.ARCHIVE_RANKING_ENTRIES),
-    (plans.match_files_load, plans_sql.TYPED_MATCHES),
-    (plans.rejected_match_lines, plans_sql.REJECTED_LINES),
-    (plans.team_files_load, plans_sql.TYPED_TEAMS),
-    (plans.season_archive_load, plans_sql.TYPED_ARCHIVE),
-    (plans.league_summary_from_tables, plans_sql.FEED_SUMMARY),
-    (plans.team_appearances, plans_sql.APPEARANCES),
-    (plans.team_season_start_year, plans_sql.TEAM_SEASONS_BY_START_YEAR),
-    (plans.league_team_ranking, plans_sql.TEAM_RANKING),
-    (steps.scan_matches_csv, plans_sql.MATCH_FIELDS),
-    (steps.project_match_fields, plans_sql.PARSED_MATCH_LINES),
-    (steps.drop_malformed_matches, plans_sql.COUNTED_MATCHES),
-    (steps.team_season_stats, plans_sql.RESTORED_TEAM_SEASONS),
-    (steps.sink_team_season_tsv, plans_sql.REREAD_TEAM_SEASONS),
-    (steps.join_team_league, plans_sql.LEAGUE_TEAM_SEASONS),
-    (steps.league_total_matches, plans_sql.LEAGUE_TOTALS),
-    (steps.rank_team_seasons, plans_sql.RANKED_TEAM_SEASONS),
-    (steps.collect_ranking, plans_sql.LEAGUE_RANKINGS),
-    (steps.join_totals_ranking, plans_sql.LEAGUE_REPORT),
-    (steps.sink_league_json, plans_sql.EXACT_REPORT_BY_TEAM),
-    (steps.external_tables, plans_sql.ARCHIVE_COVERAGE),
-    (maintenance.team_season_totals_merge, maintenance_sql.MERGED_TOTALS),
-    (maintenance.season_backfill, maintenance_sql.BACKFILLED_SEASONS),
-    (maintenance.match_results_upsert, maintenance_sql.UPSERTED_MATCHES),
-    (maintenance.team_season_corrections, maintenance_sql.CORRECTED_TOTALS),
-    (maintenance.team_register_upsert, maintenance_sql.UPDATED_REGISTER),
-    (maintenance.match_version_history, maintenance_sql.VERSION_HISTORY),
-    (audits.match_file_audit, audits_sql.LINE_ACCOUNTS),
-    (audits.match_quality_checks, audits_sql.RULE_FAILURES),
-    (audits.repeated_match_audit, audits_sql.REPEATED_MATCHES),
-    (audits.team_id_audit, audits_sql.VANISHING_TEAMS),
-    (audits.league_total_reconciliation, audits_sql.RECONCILED_TOTALS),
-    (audits.league_realignment_impact, audits_sql.REALIGNMENT),
-    (audits.late_arrival_report, audits_sql.ARRIVAL_DELAYS),
-    (audits.schedule_clashes, audits_sql.DOUBLE_BOOKINGS),
-    (analytics.team_career_totals, analytics_sql.CAREER_TOTALS),
-    (analytics.league_season_rollup, analytics_sql.SEASON_ROLLUP),
-    (analytics.league_standings, analytics_sql.FINAL_TABLES),
-    (analytics.standings_by_month, analytics_sql.MONTHLY_TABLES),
-    (analytics.league_champions, analytics_sql.CHAMPIONS),
-    (analytics.league_competitive_balance, analytics_sql.COMPETITIVE_BALANCE),
-    (analytics.home_advantage, analytics_sql.HOME_RECORDS),
-    (analytics.cross_league_results, analytics_sql.LEAGUE_MEETINGS),
-    (analytics.top_scoring_teams, analytics_sql.BEST_ATTACKS),
-    (analytics.scoreline_distribution, analytics_sql.SCORELINES),
-    (analytics.biggest_wins, analytics_sql.WIDEST_WINS),
-    (analytics.team_season_change, analytics_sql.SEASON_CHANGES),
-    (analytics.head_to_head, analytics_sql.TEAM_MEETINGS),
-    (analytics.team_form, analytics_sql.RECENT_FORM),
-    (analytics.team_streaks, analytics_sql.LONGEST_RUNS),
-    (analytics.strength_of_schedule, analytics_sql.SCHEDULE_STRENGTH),
-    (analytics.rest_day_effect, analytics_sql.RESULTS_BY_REST),
-    (analytics.city_derbies, analytics_sql.DERBIES),
-    (analytics.home_attendance_stats, analytics_sql.HOME_CROWDS),
-    (analytics.attendance_outliers, analytics_sql.CROWD_OUTLIERS),
-    (analytics.kickoff_slot_profile, analytics_sql.SLOT_PROFILE),
-    (models.team_scoring_trend, models_sql.SCORING_TRENDS),
-    (streaming.stream_team_season_job, plans_sql.TEAM_SEASONS),
-    (streaming.stream_league_summary, streaming_sql.SUMMARY_BY_TEAM),
-    (streaming.stream_distinct_reports, streaming_sql.DISTINCT_REPORTS),
-    (streaming.stream_weekly_goals, streaming_sql.WEEKLY_GOALS),
-    (streaming.stream_live_standings, streaming_sql.LIVE_STANDINGS),
-    (streaming.stream_attendance_records, streaming_sql.ATTENDANCE_RECORDS),
-    (streaming.stream_busy_spells, streaming_sql.BUSY_SPELLS),
-    (streaming.stream_return_legs, streaming_sql.RETURN_LEGS),
-]
+STATEMENTS = {
+    plans.team_season_job: plans_sql.TEAM_SEASONS,
+    plans.league_summary_job: plans_sql.ARCHIVE_SUMMARY,
+    plans.league_report_workflow: plans_sql.LEAGUE_REPORT,
+    plans.league_summary_preview: plans_sql.ARCHIVE_SUMMARY_PREVIEW,
+    plans.league_ranking_entries: plans_sql.ARCHIVE_RANKING_ENTRIES,
+    plans.match_files_load: plans_sql.TYPED_MATCHES,
+    plans.rejected_match_lines: plans_sql.REJECTED_LINES,
+    plans.team_files_load: plans_sql.TYPED_TEAMS,
+    plans.season_archive_load: plans_sql.TYPED_ARCHIVE,
+    plans.league_summary_from_tables: plans_sql.FEED_SUMMARY,
+    plans.team_appearances: plans_sql.APPEARANCES,
+    plans.team_season_start_year: plans_sql.TEAM_SEASONS_BY_START_YEAR,
+    plans.league_team_ranking: plans_sql.TEAM_RANKING,
+    steps.scan_matches_csv: plans_sql.MATCH_FIELDS,
+    steps.project_match_fields: plans_sql.PARSED_MATCH_LINES,
+    steps.drop_malformed_matches: plans_sql.COUNTED_MATCHES,
+    steps.team_season_stats: plans_sql.RESTORED_TEAM_SEASONS,
+    steps.sink_team_season_tsv: plans_sql.REREAD_TEAM_SEASONS,
+    steps.join_team_league: plans_sql.LEAGUE_TEAM_SEASONS,
+    steps.league_total_matches: plans_sql.LEAGUE_TOTALS,
+    steps.rank_team_seasons: plans_sql.RANKED_TEAM_SEASONS,
+    steps.collect_ranking: plans_sql.LEAGUE_RANKINGS,
+    steps.join_totals_ranking: plans_sql.LEAGUE_REPORT,
+    steps.sink_league_json: plans_sql.EXACT_REPORT_BY_TEAM,
+    steps.external_tables: plans_sql.ARCHIVE_COVERAGE,
+    maintenance.team_season_totals_merge: maintenance_sql.MERGED_TOTALS,
+    maintenance.season_backfill: maintenance_sql.BACKFILLED_SEASONS,
+    maintenance.match_results_upsert: maintenance_sql.UPSERTED_MATCHES,
+    maintenance.team_season_corrections: maintenance_sql.CORRECTED_TOTALS,
+    maintenance.team_register_upsert: maintenance_sql.UPDATED_REGISTER,
+    maintenance.match_version_history: maintenance_sql.VERSION_HISTORY,
+    audits.match_file_audit: audits_sql.LINE_ACCOUNTS,
+    audits.match_quality_checks: audits_sql.RULE_FAILURES,
+    audits.repeated_match_audit: audits_sql.REPEATED_MATCHES,
+    audits.team_id_audit: audits_sql.VANISHING_TEAMS,
+    audits.league_total_reconciliation: audits_sql.RECONCILED_TOTALS,
+    audits.league_realignment_impact: audits_sql.REALIGNMENT,
+    audits.late_arrival_report: audits_sql.ARRIVAL_DELAYS,
+    audits.schedule_clashes: audits_sql.DOUBLE_BOOKINGS,
+    analytics.team_career_totals: analytics_sql.CAREER_TOTALS,
+    analytics.league_season_rollup: analytics_sql.SEASON_ROLLUP,
+    analytics.league_standings: analytics_sql.FINAL_TABLES,
+    analytics.standings_by_month: analytics_sql.MONTHLY_TABLES,
+    analytics.league_champions: analytics_sql.CHAMPIONS,
+    analytics.league_competitive_balance: analytics_sql.COMPETITIVE_BALANCE,
+    analytics.home_advantage: analytics_sql.HOME_RECORDS,
+    analytics.cross_league_results: analytics_sql.LEAGUE_MEETINGS,
+    analytics.top_scoring_teams: analytics_sql.BEST_ATTACKS,
+    analytics.scoreline_distribution: analytics_sql.SCORELINES,
+    analytics.biggest_wins: analytics_sql.WIDEST_WINS,
+    analytics.team_season_change: analytics_sql.SEASON_CHANGES,
+    analytics.head_to_head: analytics_sql.TEAM_MEETINGS,
+    analytics.team_form: analytics_sql.RECENT_FORM,
+    analytics.team_streaks: analytics_sql.LONGEST_RUNS,
+    analytics.strength_of_schedule: analytics_sql.SCHEDULE_STRENGTH,
+    analytics.rest_day_effect: analytics_sql.RESULTS_BY_REST,
+    analytics.city_derbies: analytics_sql.DERBIES,
+    analytics.home_attendance_stats: analytics_sql.HOME_CROWDS,
+    analytics.attendance_outliers: analytics_sql.CROWD_OUTLIERS,
+    analytics.kickoff_slot_profile: analytics_sql.SLOT_PROFILE,
+    models.team_scoring_trend: models_sql.SCORING_TRENDS,
+    streaming.stream_team_season_job: streaming_sql.CURRENT_TEAM_SEASONS,
+    streaming.stream_league_summary: streaming_sql.SUMMARY_BY_TEAM,
+    streaming.stream_distinct_reports: streaming_sql.DISTINCT_REPORTS,
+    streaming.stream_weekly_goals: streaming_sql.WEEKLY_GOALS,
+    streaming.stream_live_standings: streaming_sql.LIVE_STANDINGS,
+    streaming.stream_attendance_records: streaming_sql.ATTENDANCE_RECORDS,
+    streaming.stream_busy_spells: streaming_sql.BUSY_SPELLS,
+    streaming.stream_return_legs: streaming_sql.RETURN_LEGS,
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), STATEMENTS, ids=[pair[0].__name__ for pair in STATEMENTS])
-def test_query_agrees_with_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.fixture(scope="module")
+def comparisons(spark, scenario):
+    data_dir, settings = scenario
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+    with changed_settings(spark, settings):
+        return run_all(compare, reversed(STATEMENTS))
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_agrees_with_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -2,9 +2,12 @@
 
 import pytest
 
+from tests.comparing import assert_matches_sql
 from tests.warehouses import part_files, write_files, written_lines
 from touchline import cli
+from touchline.plans.duckdb_sql import LEAGUE_REPORT
 from touchline.schemas import MATCH_HEADER, TEAM_HEADER
+from touchline.sources.league_json import read_league_summary
 
 
 @pytest.fixture(autouse=True)
@@ -22,6 +25,13 @@ def test_report_with_options(tmp_path, capsys):
     assert "North" in capsys.readouterr().out
 
 
+def test_exported_deliveries_can_be_reprocessed(spark, odd_dir, tmp_path):
+    folders = [str(tmp_path / name) for name in ("in", "seasons", "summary")]
+    assert cli.main(["export-lines", odd_dir, folders[0]]) == 0
+    assert cli.main(["report", *folders]) == 0
+    assert_matches_sql(read_league_summary(spark, folders[2]), odd_dir, LEAGUE_REPORT)
+
+
 def test_a_missing_input_ends_with_a_message_and_status_one(tmp_path, capsys):
     assert cli.main(["team-seasons", str(tmp_path / "missing"), str(tmp_path / "out")]) == 1
     assert "does not exist" in capsys.readouterr().err

@@ -109,5 +109,6 @@ def test_seasons_are_restated_per_identity(spark, club_dir):
 
 def test_merging_identities_loses_no_match_or_goal(spark, data_dir):
     seasons = queries.team_identity_merge(spark, data_dir)
-    expected = sql_rows(data_dir, f"SELECT season, count(*), sum(goals) FROM {PLAYED_SIDES} GROUP BY 1")
+    per_season = f"SELECT season, count(*), sum(goals) FROM {PLAYED_SIDES} GROUP BY season"
+    expected = sql_rows(data_dir, per_season)
     assert_rows(seasons.groupBy("season").sum("matches_played", "total_goals"), expected)

@@ -2,19 +2,21 @@
 
 import pytest
 
+from tests.sessions import changed_settings, run_all
 from tests.warehouses import write_warehouse
 from touchline.cli import QUERIES
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_warehouse(tmp_path_factory.mktemp("empty"))
+def results(spark, tmp_path_factory):
+    empty_dir = write_warehouse(tmp_path_factory.mktemp("empty"))
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        return run_all(lambda name: QUERIES[name](spark, empty_dir).collect(), reversed(QUERIES))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, configure, name):
-    configure({"spark.sql.shuffle.partitions": 1})
-    rows = QUERIES[name](spark, empty_dir).collect()
+def test_empty_tables_give_an_empty_result(results, name):
+    rows = results[name].result()
     if name == "match_quality_checks":
         assert [row[1:] for row in rows] == [(0, None)] * 9
     else:

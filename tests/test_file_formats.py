@@ -64,8 +64,9 @@ def test_a_new_load_removes_seasons_that_it_no_longer_has(spark, tmp_path, confi
 def test_only_the_first_line_of_a_file_is_skipped_however_it_is_split(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 0})
     body = [f"m{number},A,B,1,0,2018-01" for number in range(100)]
-    write_files(tmp_path, {"long.csv": [MATCH_HEADER, *body], "headless.csv": body[:2], "0.csv": []})
-    write_files(tmp_path / "day 2", {"marked.csv": ["\ufeff" + MATCH_HEADER + "\r", body[0] + "\r"]})
+    write_files(tmp_path, {"long.csv": [MATCH_HEADER, *body], "headless.csv": body[:2]})
+    from_windows = [f"\ufeff{MATCH_HEADER}\r", f"{body[0]}\r"]
+    write_files(tmp_path / "day 2", {"marked.csv": from_windows, "empty.csv": []})
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(body[:2]).encode()))
 
     expected = [("long.csv", line) for line in body]
@@ -100,7 +101,8 @@ def test_any_team_survives_being_quoted(spark, tmp_path):
 
     expected = [[value or None for value in team] for team in teams]
     assert_rows(loads.load_team_files(spark, folder, str(tmp_path / "out")), expected)
-    assert_rows(parse_team_lines(import_files(spark, folder)).drop("file_name", "line_no"), expected)
+    from_lines = parse_team_lines(import_files(spark, folder))
+    assert_rows(from_lines.drop("file_name", "line_no"), expected)
 
 
 def test_a_stray_quote_affects_no_other_team_line(spark, tmp_path):
@@ -131,7 +133,8 @@ def test_a_bad_archive_number_nulls_only_its_own_field(spark, tmp_path):
 
 
 def test_written_team_seasons_read_back_exactly(spark, tmp_path):
-    totals = [("", 2018, 3, 4), ("a\tb\t", None, 7, -1), ("\\N", -5, 2000, 1), ('"x" ', 1, 1, 2**31)]
+    totals = [("", 2018, 3, 4), ("a\tb\t", None, 7, -1), ("\\N", -5, 2000, 1)]
+    totals.append(('"x" ', 1, 1, 2**31))
     schema = "team_id string, season int, matches_played bigint, total_goals bigint"
     stats = published_stats(spark.createDataFrame(totals, schema))
     write_team_seasons(stats, str(tmp_path))

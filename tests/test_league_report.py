@@ -193,8 +193,8 @@ def test_tables_follow_new_folders_and_dropping_them_keeps_the_files(spark, fold
     newer = write_files(tmp_path / "newer", {"part-0": ["E\t2021\tlost\t\\N"]})
     report.run_league_summary(spark, newer, folders.teams, folders.summary)
 
-    counts = [spark.table(name).count() for name in ("team_seasons", "team_export", "league_summary")]
-    assert counts == [1, 5, 1]
+    tables = ("team_seasons", "team_export", "league_summary")
+    assert [spark.table(name).count() for name in tables] == [1, 5, 1]
     ReportTables(spark).drop_all()
     assert not spark.catalog.listTables()
     assert written_lines(folders.seasons) == TEAM_SEASON_LINES

@@ -1,6 +1,7 @@
 """Stored tables under repeated, stopped and out-of-order batches."""
 
 import random
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from touchline import schemas
 from touchline.maintenance import current_matches, jobs, register, totals
 from touchline.operators.matches import first_reports, latest_reports, scored_reports
 from touchline.operators.team_seasons import team_totals
+from touchline.sources.folders import FolderError
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.warehouse import read_team_lines, read_teams
 
@@ -56,10 +58,21 @@ class TestKeyedTable:
     def test_a_stopped_batch_is_invisible_and_can_be_redone(self, table):
         table.apply("stopped", self.rows(table, (1, 1), (2, 1)))
         next(Path(table.folder).rglob("_SUCCESS")).unlink()
-        assert table.is_new() and table.read().isEmpty()
+        reopened = replace(table)
+        assert reopened.is_new() and reopened.read().isEmpty()
 
-        table.apply("stopped", self.rows(table, (1, 7)))
-        assert_rows(table.read(), [(1, 7)])
+        reopened.apply("stopped", self.rows(table, (1, 7)))
+        assert_rows(reopened.read(), [(1, 7)])
+
+    def test_a_reader_sees_later_batches_and_notices_lost_ones(self, table):
+        reader = replace(table)
+        for value in (1, 2):
+            table.apply(f"batch{value}", self.rows(table, (1, value)))
+            assert_rows(reader.read(), [(1, value)])
+
+        min(Path(table.folder).rglob("_SUCCESS")).unlink()
+        with pytest.raises(FolderError, match="missing"):
+            replace(table).read()
 
     def test_a_batch_name_cannot_leave_the_folder(self, table):
         with pytest.raises(ValueError, match="batch name"):
@@ -133,7 +146,8 @@ def test_a_backfill_leaves_the_files_of_untouched_seasons(spark, tmp_path):
 
 def test_applying_an_export_again_changes_no_team(spark, odd_dir):
     export = register.exported_teams(read_team_lines(spark, odd_dir))
-    once = register.upsert_teams(read_teams(spark, odd_dir), export).drop("previous_league", "action")
+    once = register.upsert_teams(read_teams(spark, odd_dir), export)
+    once = once.drop("previous_league", "action")
     twice = register.upsert_teams(once, export)
 
     assert_rows(twice.select(*once.columns), once.collect())

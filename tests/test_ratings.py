@@ -2,16 +2,28 @@
 
 import random
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_rows
+from tests.sessions import changed_settings, run_all
 from tests.warehouses import Report, Team, write_warehouse
 from touchline.operators.connectivity import find_roots
+from touchline.operators.graph import Graph, node_numbering
 from touchline.operators.linear import ConvergenceError, solve
 from touchline.operators.skew import GROUP_LIMIT_SETTING
-from touchline.ratings import queries
+from touchline.ratings import elo, queries
+
+PLAIN_VERSIONS = {
+    queries.global_elo_ratings: (brute_force.elo_by_season, 1e-12),
+    queries.schedule_adjusted_ratings: (brute_force.colley, 0.0005),
+    queries.team_pagerank: (brute_force.pagerank, 1e-13),
+    queries.competition_groups: (brute_force.linked_groups, 0),
+    queries.win_chain_distance: (brute_force.win_chains, 0),
+}
 
 
 def chain(length: int, prefix: str = "t") -> list[Report]:
@@ -27,7 +39,7 @@ def test_elo_by_match(spark, data_dir):
 
 
 def test_elo_of_a_league_cut_into_many_parts(spark, tmp_path, configure):
-    configure({GROUP_LIMIT_SETTING: 100, "spark.sql.shuffle.partitions": 24})
+    configure({GROUP_LIMIT_SETTING: 50, "spark.sql.shuffle.partitions": 24})
     chance = random.Random(3)
     teams = [Team(f"t{number}") for number in range(200)]
     reports = [
@@ -41,25 +53,32 @@ def test_elo_of_a_league_cut_into_many_parts(spark, tmp_path, configure):
         )
         for hour in range(2500)
     ]
-    data_dir = write_warehouse(tmp_path, reports, teams)
+    small_league = [Team("A", league="South"), Team("B", league="South")]
+    data_dir = write_warehouse(tmp_path, [*reports, Report("m")], teams + small_league)
+    with patch.object(elo, "cut_into_slices", wraps=elo.cut_into_slices) as cut:
+        ratings = queries.league_elo_history(spark, data_dir)
+
+    assert cut.call_args.args[-1] == 24
     matches, leagues = brute_force.played_matches(data_dir), brute_force.leagues(data_dir)
-    expected = brute_force.elo_by_match(matches, leagues)
-    assert_rows(queries.league_elo_history(spark, data_dir), expected, tolerance=1e-11)
+    assert_rows(ratings, brute_force.elo_by_match(matches, leagues), tolerance=1e-11)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, scenario):
+    data_dir, settings = scenario
+    matches = brute_force.played_matches(data_dir)
 
+    def compare(query) -> None:
+        plain_version, tolerance = PLAIN_VERSIONS[query]
+        assert_rows(query(spark, data_dir), plain_version(matches), tolerance)
 
-@pytest.mark.parametrize(
-    ("query", "plain_version", "tolerance"),
-    [
-        (queries.global_elo_ratings, brute_force.elo_by_season, 1e-12),
-        (queries.schedule_adjusted_ratings, brute_force.colley, 0.0005),
-        (queries.team_pagerank, brute_force.pagerank, 1e-13),
-        (queries.competition_groups, brute_force.linked_groups, 0),
-        (queries.win_chain_distance, brute_force.win_chains, 0),
-    ],
-)
-def test_agrees_with_brute_force(spark, data_dir, query, plain_version, tolerance):
-    expected = plain_version(brute_force.played_matches(data_dir))
-    assert_rows(query(spark, data_dir), expected, tolerance)
+    with changed_settings(spark, settings):
+        return run_all(compare, PLAIN_VERSIONS)
+
+
+@pytest.mark.parametrize("query", PLAIN_VERSIONS)
+def test_agrees_with_brute_force(comparisons, query):
+    comparisons[query].result()
 
 
 def test_an_unbeaten_team_shares_its_pagerank_with_all(spark, tmp_path):
@@ -93,7 +112,16 @@ def test_the_solver_does_not_return_an_unfinished_solution(spark):
     equations = spark.createDataFrame([(1, 3, 1), (2, 4, 0)], "node int, diagonal int, target int")
     edges = spark.createDataFrame([(1, 2, 1), (2, 1, 1)], "node int, neighbour int, weight int")
     with pytest.raises(ConvergenceError):
-        solve(equations, edges, max_residual=1e-9, max_iterations=1)
+        solve(equations, Graph.of(edges, 2), max_residual=1e-9, max_iterations=1)
+
+
+def test_nodes_whose_hashes_clash_still_get_numbers_of_their_own(spark):
+    def weak_hash(*columns):
+        return F.pmod(F.xxhash64(*columns), F.lit(1000))
+
+    nodes = spark.range(150)
+    assert nodes.select(weak_hash("id")).distinct().count() < 150
+    assert nodes.select(node_numbering(nodes, ["id"], weak_hash)("id")).distinct().count() == 150
 
 
 def test_roots_of_a_deep_forest(spark):

@@ -21,7 +21,7 @@ from touchline import schemas
 from touchline.sources.match_csv import watch_match_files
 from touchline.sources.warehouse import read_teams, watch_reports
 from touchline.streaming import duckdb_sql
-from touchline.streaming.alerts import AttendanceRecordStream
+from touchline.streaming.alerts import AttendanceRecordStream, DistinctReportStream
 from touchline.streaming.base import STATE_SETTINGS, StreamJob
 from touchline.streaming.fixtures import BusySpellStream
 from touchline.streaming.jobs import run_stream
@@ -46,6 +46,11 @@ def stop_before_last_commit(job_dir: Path) -> None:
             path.unlink(missing_ok=True)
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(configure):
+    configure({"spark.sql.shuffle.partitions": 2})
+
+
 @pytest.fixture
 def teams(spark, tmp_path):
     return read_teams(spark, write_warehouse(tmp_path / "data", teams=map(Team, "ABC")))
@@ -93,6 +98,11 @@ def test_match_files_count_once_and_bad_lines_are_set_aside(spark, tmp_path):
         spark.read.parquet(job.rejected_dir),
         [(name, "broken on purpose", "short_line") for name in ("a.csv", "b.csv")],
     )
+
+
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, tmp_path):
+    deliver(DistinctReportStream(spark, str(tmp_path)), Report("m"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoints/reports/offsets/0").read_text()
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
@@ -122,6 +132,7 @@ def test_a_voided_result_leaves_the_table_even_after_a_stop_half_way(spark, tmp_
     deliver(job, Report("m1", "A", "B", None, None, received_at=datetime(2021, 1, 1)))
     stop_before_last_commit(tmp_path / "job")
     max(Path(job.standings.folder).rglob("_SUCCESS")).unlink()
+    job = LiveStandingsStream(spark, job.folder, teams)
     deliver(job, Report("m1", "A", "B", 5, 0))
 
     assert_rows(

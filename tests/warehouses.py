@@ -196,7 +196,7 @@ ODD_ARCHIVE_FILES = {
 
 
 def write_odd_warehouse(folder: Path, seed: int = 7) -> str:
-    """A warehouse in which one club hosts a third of the matches and every kind of dirt is common."""
+    """A warehouse in which one club hosts a third of the matches and all dirt is common."""
     chance = random.Random(seed)
     reports = odd_reports(chance)
     lines = [_csv_line(report) for report in odd_reports(chance)] + ODD_MATCH_LINES
@@ -225,7 +225,7 @@ def odd_reports(chance: random.Random, matches: int = 600) -> list[Report]:
 
     def kickoff() -> datetime | None:
         year = chance.choice([2016, 2017, 2017, 2018, 2023, 2024])
-        anchor = chance.choice([datetime(year, 8, 1), datetime(year, 10, 15), datetime(year, 12, 29)])
+        anchor = datetime(year, *chance.choice([(8, 1), (10, 15), (12, 29)]))
         days = chance.choice([0, 0, 0, 0, 1, 4, 8, 9, 21, 22, 70, -4])
         offset = timedelta(days, minutes=chance.choice([0, 0, 0, -1, 30, 90, 900.5]))
         return None if chance.random() < 0.03 else anchor + offset
@@ -245,9 +245,9 @@ def odd_reports(chance: random.Random, matches: int = 600) -> list[Report]:
         reports.append(report)
         while chance.random() < 0.3:
             later = report.received_at + timedelta(days=chance.choice([1, 30, 2500]))
-            changed = chance.choice(
-                [report, version(report.match_id), report._replace(home_score=chance.choice(scores))]
-            )
+            rewritten = version(report.match_id)
+            rescored = report._replace(home_score=chance.choice(scores))
+            changed = chance.choice([report, rewritten, rescored])
             report = chance.choice([report, changed._replace(received_at=later)])
             reports.append(report)
     chance.shuffle(reports)

@@ -24,7 +24,9 @@ FINAL_TABLES = f"""
 """
 
 MONTHLY_TABLES = f"""
-    WITH sides AS (SELECT *, date_trunc('month', match_date)::DATE AS month_start FROM {LEAGUE_SIDES})
+    WITH sides AS (
+        SELECT *, date_trunc('month', match_date)::DATE AS month_start FROM {LEAGUE_SIDES}
+    )
     SELECT league, season, m.month_start, team_id, count(*) AS played,
            sum(s.points)::BIGINT AS points,
            (sum(goals) - sum(goals_against))::BIGINT AS goal_difference,

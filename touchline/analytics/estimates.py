@@ -112,5 +112,5 @@ def sampled_goals(matches: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def _id_sketch(column: str, bits: int) -> Column:
-    # The sketch would skip the empty string, which is an id like any other; its hash is not skipped.
+    # Hashed first, because the sketch skips the empty string, which is an id like any other.
     return F.hll_sketch_agg(F.xxhash64(column), bits)

@@ -130,7 +130,7 @@ def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of active teams per month, and estimate months and trailing years from them."""
+    """Store monthly sketches of active teams; estimate months and trailing years from them."""
     sketches = estimates.monthly_activity(read_feed(spark, data_dir))
     return estimates.active_teams(replace_table(sketches, scratch_folder(spark, "activity")))
 

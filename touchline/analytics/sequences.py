@@ -3,6 +3,8 @@
 A busy club can have a large share of all matches, so none of these puts a team in one task.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,32 +14,14 @@ from touchline.operators.ordered import with_look_back, with_running_totals
 
 PLAYING_ORDER = ["match_date", "match_id"]
 
+_TEAM = ["team_id"]
+
 
 def recent_form(matches: DataFrame, length: int = 5) -> DataFrame:
     """After every match of a team: its last ``length`` results, their points and mean goals."""
-
-    def form_columns(window: WindowSpec) -> dict[str, Column]:
-        oldest_first = range(length - 1, -1, -1)
-        letters = [F.lag("outcome", back).over(window) for back in oldest_first]
-        goals_before = F.lag("goals_so_far", length, 0).over(window)
-        return {"form": F.concat_ws("", *letters), "goals": F.col("goals_so_far") - goals_before}
-
-    numbered = with_running_totals(
-        _outcomes(matches, "goals"),
-        ["team_id"],
-        PLAYING_ORDER,
-        match_number=F.lit(1),
-        goals_so_far=F.col("goals"),
-    )
-    wins, draws = (F.length(F.translate("form", others, "")) for others in ("DL", "WL"))
-    return with_look_back(numbered, ["team_id"], "match_number", length, form_columns).select(
-        "team_id",
-        "match_id",
-        "match_number",
-        "form",
-        (WIN_POINTS * wins + DRAW_POINTS * draws).alias("form_points"),
-        (F.col("goals") / F.length("form")).alias("form_avg_goals"),
-    )
+    amounts = {"match_number": F.lit(1), "goals_so_far": F.col("goals")}
+    sides = _outcomes(matches, "goals")
+    return with_running_totals(sides, _TEAM, PLAYING_ORDER, amounts, partial(_form, length=length))
 
 
 def longest_runs(matches: DataFrame) -> DataFrame:
@@ -46,35 +30,9 @@ def longest_runs(matches: DataFrame) -> DataFrame:
     Within a run the number of earlier results of the other kinds stands still, so those running
     counts name the run, and measuring it is a plain aggregation.
     """
-    outcome = F.col("outcome")
-    counted = with_running_totals(
-        _outcomes(matches),
-        ["team_id"],
-        PLAYING_ORDER,
-        wins=(outcome == "W").cast("int"),
-        draws=(outcome == "D").cast("int"),
-        losses=(outcome == "L").cast("int"),
-    )
-    runs = (
-        counted.selectExpr(
-            "team_id",
-            "match_date",
-            """stack(3,
-                'winning', outcome = 'W', draws + losses,
-                'unbeaten', outcome != 'L', losses,
-                'losing', outcome = 'L', wins + draws) AS (kind, in_run, run)""",
-        )
-        .where("in_run")
-        .groupBy("team_id", "kind", "run")
-        .agg(F.count("*").alias("length"), F.min("match_date").alias("start"))
-    )
-    kind, length = F.col("kind"), F.col("length")
-    longest = [
-        F.max(F.when(kind == name, length).otherwise(0)).alias(f"longest_{name}")
-        for name in ("winning", "unbeaten", "losing")
-    ]
-    best_winning = F.min(F.when(kind == "winning", F.struct(-length, "start")))
-    return runs.groupBy("team_id").agg(*longest, best_winning["start"].alias("winning_from"))
+    letters = {"wins": "W", "draws": "D", "losses": "L"}
+    counts = {name: (F.col("outcome") == letter).cast("int") for name, letter in letters.items()}
+    return with_running_totals(_outcomes(matches), _TEAM, PLAYING_ORDER, counts, _longest_runs)
 
 
 def results_by_rest(matches: DataFrame) -> DataFrame:
@@ -117,3 +75,43 @@ def results_by_rest(matches: DataFrame) -> DataFrame:
 def _outcomes(matches: DataFrame, *columns: str) -> DataFrame:
     outcome = by_outcome("W", "D", "L").alias("outcome")
     return appearances(matches).select("team_id", *PLAYING_ORDER, outcome, *columns)
+
+
+def _form(numbered: DataFrame, length: int) -> DataFrame:
+    def recent(window: WindowSpec) -> dict[str, Column]:
+        letters = [F.lag("outcome", back).over(window) for back in reversed(range(length))]
+        goals_before = F.lag("goals_so_far", length, 0).over(window)
+        return {"form": F.concat_ws("", *letters), "goals": F.col("goals_so_far") - goals_before}
+
+    wins, draws = (F.length(F.translate("form", others, "")) for others in ("DL", "WL"))
+    return with_look_back(numbered, _TEAM, "match_number", length, recent).select(
+        "team_id",
+        "match_id",
+        "match_number",
+        "form",
+        (WIN_POINTS * wins + DRAW_POINTS * draws).alias("form_points"),
+        (F.col("goals") / F.length("form")).alias("form_avg_goals"),
+    )
+
+
+def _longest_runs(counted: DataFrame) -> DataFrame:
+    runs = (
+        counted.selectExpr(
+            "team_id",
+            "match_date",
+            """stack(3,
+                'winning', outcome = 'W', draws + losses,
+                'unbeaten', outcome != 'L', losses,
+                'losing', outcome = 'L', wins + draws) AS (kind, in_run, run)""",
+        )
+        .where("in_run")
+        .groupBy("team_id", "kind", "run")
+        .agg(F.count("*").alias("length"), F.min("match_date").alias("start"))
+    )
+    kind, length = F.col("kind"), F.col("length")
+    longest = [
+        F.max(F.when(kind == name, length).otherwise(0)).alias(f"longest_{name}")
+        for name in ("winning", "unbeaten", "losing")
+    ]
+    best_winning = F.min(F.when(kind == "winning", F.struct(-length, "start")))
+    return runs.groupBy("team_id").agg(*longest, best_winning["start"].alias("winning_from"))

@@ -59,7 +59,8 @@ def identity_seasons(register: DataFrame, export: DataFrame, matches: DataFrame)
     return (
         team_totals(matches)
         .join(club_identities(register, export, matches), "team_id", "left")
-        .groupBy(F.coalesce("identity_id", "team_id").alias("identity_id"), "identity_name", "season")
+        .withColumn("identity_id", F.coalesce("identity_id", "team_id"))
+        .groupBy("identity_id", "identity_name", "season")
         .agg(
             F.count("*").alias("ids_used"),
             F.sum("matches_played").alias("matches_played"),
@@ -87,12 +88,13 @@ def _second_entries(entries: DataFrame, matches: DataFrame) -> DataFrame:
     Ids are compared only with the leading holder of each name, so a name with very many holders
     gives as many links and not their square.
     """
-    holders = entries.where(clean_name("city").isNotNull()).select(
-        F.struct(clean_name("city").alias("city"), clean_name("league").alias("league")).alias("scope"),
-        clean_name("name").alias("text"),
+    city, league, name = map(clean_name, ("city", "league", "name"))
+    holders = entries.where(city.isNotNull() & name.isNotNull()).select(
+        F.struct(city.alias("city"), league.alias("league")).alias("scope"),
+        name.alias("text"),
         F.expr("struct(coalesce(matches, 0) AS matches, team_id, debut, farewell) AS club"),
     )
-    holders = holders.where(F.isnotnull("text"))
+    overlap = "least(club.farewell, original.farewell) - greatest(club.debut, original.debut) + 1"
     leading = holders.groupBy("scope", "text").agg(F.max("club"))
     candidates = (
         similar_texts(holders, MAX_NAME_EDITS)
@@ -100,10 +102,7 @@ def _second_entries(entries: DataFrame, matches: DataFrame) -> DataFrame:
         .join(leading.toDF("scope", "similar", "original"), ["scope", "similar"])
         .join(holders, ["scope", "text"])
         .where("club < original")
-        .where(
-            """club.matches = 0
-                OR least(club.farewell, original.farewell) <= greatest(club.debut, original.debut)"""
-        )
+        .where(f"club.matches = 0 OR {overlap} <= 1")
         .withColumn("pair", F.expr("sort_array(array(club.team_id, original.team_id))"))
     )
     opponents = matches.select(F.sort_array(F.array(*TEAM_IDS)).alias("pair")).distinct()

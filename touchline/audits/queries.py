@@ -20,7 +20,7 @@ def repeated_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each month's results took to arrive, which tells when a report is safe to publish."""
+    """How long each month's results took to arrive, and so when a report is safe to publish."""
     return deliveries.arrival_delays(read_feed(spark, data_dir))
 
 

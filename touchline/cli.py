@@ -14,7 +14,7 @@ from touchline.audits import queries as audits
 from touchline.maintenance import jobs as maintenance_jobs
 from touchline.maintenance import queries as maintenance
 from touchline.models import queries as models
-from touchline.plans import league_report, loads, steps
+from touchline.plans import deliveries, league_report, loads, steps
 from touchline.plans import queries as plans
 from touchline.ratings import queries as ratings
 from touchline.session import build_session
@@ -50,6 +50,7 @@ COMMANDS = {
     "load-teams": loads.load_team_files,
     "load-archive": loads.load_season_archive,
     "load-lines": loads.load_file_lines,
+    "export-lines": deliveries.export_deliveries,
     "quarantine": loads.quarantine_match_files,
     "merge-totals": maintenance_jobs.run_totals_merge,
     "upsert-matches": maintenance_jobs.run_match_upsert,

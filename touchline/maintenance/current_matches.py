@@ -1,11 +1,12 @@
-"""The current row of every match, and the history of how each match changed."""
+"""A stored table with the current row of every match."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators.matches import latest_reports
 from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.scratch import materialize
 
 
 def match_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -18,9 +19,14 @@ def upsert_reports(table: KeyedTable, batch: str, reports: DataFrame) -> None:
 
     The winner replaces the whole row, nulls included, so batches may come in any order.
     """
-    if not table.has_batch(batch):
-        stored = table.read(matching=reports.select("match_id").distinct())
-        table.apply(batch, latest_reports(stored.unionByName(reports)))
+    if table.has_batch(batch):
+        return
+    winners = latest_reports(reports)
+    if not table.is_new():
+        arrived = materialize(winners)
+        stored = table.read(matching=arrived.select("match_id"))
+        winners = latest_reports(stored.unionByName(arrived))
+    table.apply(batch, winners)
 
 
 def signed_changes(table: KeyedTable, batch: str) -> DataFrame:
@@ -28,25 +34,3 @@ def signed_changes(table: KeyedTable, batch: str) -> DataFrame:
     stored = table.written_by(batch)
     replaced = table.read(before=batch, matching=stored.select("match_id"))
     return stored.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
-
-
-def version_history(feed: DataFrame) -> DataFrame:
-    """Every real change of a match, numbered, with the period in which it was the current one.
-
-    Copies collapse before the shuffle, which leaves a match one row per delivery that named it.
-    Resends are then dropped by comparing each delivery with the one before.
-    """
-    in_order = Window.partitionBy("match_id").orderBy("received_at")
-    values = F.struct(*schemas.REPORT_VALUES)
-    return (
-        feed.distinct()
-        .withColumn("resent", values.eqNullSafe(F.lag(values).over(in_order)))
-        .where(~F.col("resent"))
-        .select(
-            "match_id",
-            F.row_number().over(in_order).alias("version"),
-            *schemas.REPORT_VALUES,
-            F.col("received_at").alias("valid_from"),
-            F.lead("received_at").over(in_order).alias("valid_to"),
-        )
-    )

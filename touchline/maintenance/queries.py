@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.calendar import moment_literal
-from touchline.maintenance import backfill, current_matches, register, totals
+from touchline.maintenance import backfill, current_matches, history, register, totals
 from touchline.operators.matches import first_reports
 from touchline.operators.team_seasons import mean_goals
 from touchline.sources.parquet import replace_table
-from touchline.sources.scratch import materialize, scratch_folder
+from touchline.sources.scratch import scratch_folder
 from touchline.sources.warehouse import read_feed, read_team_lines, read_teams
 
 
@@ -51,7 +51,7 @@ def match_results_upsert(
     table = current_matches.match_table(spark, scratch_folder(spark, "matches"))
     table.apply("history", first_reports(feed.where(F.col("received_at") < moment_literal(since))))
     pending = feed.join(table.read(), ["match_id", "received_at"], "left_anti")
-    current_matches.upsert_reports(table, "recent", materialize(pending))
+    current_matches.upsert_reports(table, "recent", pending)
     return table.effect_of("recent")
 
 
@@ -79,5 +79,5 @@ def team_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every match with its period of validity, to reproduce old reports."""
-    history = current_matches.version_history(read_feed(spark, data_dir))
-    return replace_table(history, scratch_folder(spark, "history"))
+    versions = history.version_history(read_feed(spark, data_dir))
+    return replace_table(versions, scratch_folder(spark, "history"))

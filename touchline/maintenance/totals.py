@@ -58,7 +58,10 @@ def apply_corrections(table: KeyedTable, batch: str, signed_reports: DataFrame)
     changes = materialize(
         appearances(scored_reports(signed_reports))
         .groupBy(*TEAM_SEASON)
-        .agg(F.sum(sign).alias("matches_change"), F.sum(sign * F.col("goals")).alias("goals_change"))
+        .agg(
+            F.sum(sign).alias("matches_change"),
+            F.sum(sign * F.col("goals")).alias("goals_change"),
+        )
         .where((F.col("matches_change") != 0) | (F.col("goals_change") != 0))
     )
     stored = table.read(before=batch, matching=changes.select(*TEAM_SEASON))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.models.attendance import CrowdModel
 from touchline.models.goals import GoalModel
-from touchline.operators.matches import SCORES, TEAM_IDS
+from touchline.schemas import REPORT_VALUES
 from touchline.sources.scratch import materialize
 
 # Surprises are in standard deviations. A negative score or crowd cannot occur and gets this one.
@@ -21,7 +21,7 @@ def surprises(matches: DataFrame, teams: DataFrame, threshold: float = 5.0) -> D
 
     The spread of crowds is taken from the median error, which the errors sought cannot inflate.
     """
-    matches = materialize(matches.select("match_id", *TEAM_IDS, "match_date", *SCORES, "attendance"))
+    matches = materialize(matches.select("match_id", *REPORT_VALUES))
     goals = GoalModel.fit(matches, weight=F.lit(1.0), sweeps=2)
     crowds = CrowdModel.fit(matches, teams, weight=F.lit(1.0))
 

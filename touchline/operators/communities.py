@@ -4,89 +4,102 @@ All nodes move at once to the neighbouring community that raises modularity most
 paying, communities become the nodes of a smaller graph and the same is done there.
 """
 
+from collections.abc import Callable
 from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.connectivity import follow_merges
-from touchline.operators.graph import NODE, Graph, open_graph
-from touchline.sources.scratch import materialize, materialize_and_measure
+from touchline.operators.graph import NODE, Graph
+from touchline.sources.scratch import materialize, materialize_and_measure, materialize_counted
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
-    """The ``community`` of every ``node``. Weighted edges must run both ways.
+def find_communities(graph: Graph, min_gain: float = 0.005) -> DataFrame:
+    """Every ``node`` with the ``leader`` that names its community. Edges must run both ways.
 
-    Work stops where a further sweep or level raises modularity by less than ``min_gain``.
+    Work stops where further sweeps or levels raise modularity by less than ``min_gain``.
     """
     merges = []
     while True:
-        with open_graph(edges) as graph:
-            leaders, gain = _move_nodes(graph, min_gain)
-            merges.append(leaders)
-            if gain < min_gain:
-                return follow_merges(merges).toDF("node", "community")
-            edges = materialize(_contract(graph, leaders))
+        leaders, gain = _move_nodes(graph, min_gain)
+        merges.append(leaders)
+        if gain < min_gain:
+            return follow_merges(merges)
+        merged = graph.relabelled(leaders).groupBy("node", "neighbour")
+        graph = Graph.of(*materialize_counted(merged.agg(F.sum("weight").alias("weight"))))
 
 
 def _move_nodes(graph: Graph, min_gain: float) -> tuple[DataFrame, float]:
     """Sweep from single nodes until modularity levels off; return the communities and the gain."""
-    singles = graph.edges.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
-    proposed, measured = materialize_and_measure(
-        singles.withColumn("leader", F.col("node")), total=F.sum("degree")
-    )
+    degrees = graph.edges.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
+    degrees, measured = materialize_and_measure(degrees, total=F.sum("degree"))
     total = measured["total"] or 1.0
     measures = {
-        "modularity": F.expr(f"coalesce(sum(own_term), 0) / {total}D"),
-        "expected_gain": F.expr(f"2 * coalesce(sum(advantage), 0) / {total}D"),
+        "modularity": F.zeroifnull(F.sum("own_surplus")) / total,
+        "expected_gain": F.zeroifnull(F.sum("advantage")) * 2 / total,
     }
-    scored = []
-    # Two nodes that move at once can swap places for ever; moving only upward breaks the tie.
-    for upward_only in cycle((True, False)):
-        current = proposed
-        proposed, measured = materialize_and_measure(
-            _sweep(graph, current, total, upward_only), **measures
-        )
-        scored.append((measured["modularity"], current))
-        stalled = len(scored) > 2 and scored[-1][0] - scored[-3][0] < min_gain
-        if stalled or measured["expected_gain"] < min_gain:
-            best_modularity, best = max(scored, key=lambda entry: entry[0])
-            return best.select("node", "leader"), best_modularity - scored[0][0]
-
-
-def _sweep(graph: Graph, nodes: DataFrame, total: float, upward_only: bool) -> DataFrame:
-    """Every node's best community, with its share of the modularity before the move."""
-    volumes = nodes.groupBy("leader").agg(F.sum("degree").alias("volume"))
-    members = nodes.join(materialize(volumes), "leader").select("node", "degree", "leader", "volume")
-    labels = members.selectExpr("node", "struct(volume, leader) AS option")
-    links = (
-        graph.send(labels)
-        .selectExpr("neighbour AS node", "option", "weight", "IF(node = neighbour, weight, 0) AS own")
-        .union(labels.selectExpr("*", "0", "0"))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"), F.sum("own").alias("own"))
+    proposed, tried = degrees.withColumn("leader", F.col("node")), []
+    with graph.with_edges(_sweep_edges(graph, degrees)).sending() as send:
+        # Two nodes that move at once can swap places for ever; moving only upward ends that.
+        for upward_only in cycle((True, False)):
+            current = proposed
+            moves = _choose(_options(send, current, total), upward_only)
+            proposed, measured = materialize_and_measure(moves, **measures)
+            tried.append((measured["modularity"], current))
+            stalled = len(tried) > 2 and tried[-1][0] - tried[-3][0] < min_gain
+            if stalled or measured["expected_gain"] < min_gain:
+                modularity, best = max(tried, key=lambda attempt: attempt[0])
+                return best.select("node", "leader"), modularity - tried[0][0]
+
+
+def _sweep_edges(graph: Graph, degrees: DataFrame) -> DataFrame:
+    """Edges with the receiver's degree, and an empty loop by which a node hears its own label."""
+    incoming = graph.hubs.join(graph.edges, degrees, NODE).selectExpr(
+        "neighbour AS node", "node AS neighbour", "weight", "degree"
     )
-    allowed = "option >= struct(volume, leader)" if upward_only else "true"
+    return incoming.union(degrees.selectExpr("node", "node", "0", "degree"))
+
+
+def _options(send: Callable[[DataFrame], DataFrame], nodes: DataFrame, total: float) -> DataFrame:
+    """One row per node and community that it is in or next to, with the ``worth`` of being there.
+
+    ``surplus`` is the weight of the node's edges into the community beyond what chance gives;
+    the worth is the same with the node itself taken out of the community.
+    """
+    volumes = materialize(nodes.groupBy("leader").agg(F.sum("degree").alias("volume")))
     return (
-        graph.hubs.join(links, members, NODE)
-        .where(allowed)
-        .selectExpr(
-            "*",
-            "option.leader = leader AS stays",
-            f"weight - degree * option.volume / {total}D AS term",
-            f"IF(stays, term - own + degree * degree / {total}D, term) AS worth",
-        )
-        .groupBy("node", "degree")
+        send(nodes.select("node", "leader").join(volumes, "leader"))
+        .groupBy("neighbour", "degree", "leader", "volume")
         .agg(
-            F.expr("max(struct(worth, stays, option)).option.leader AS leader"),
-            F.expr("max(IF(stays, term, NULL)) AS own_term"),
-            F.expr("max(worth) - max(IF(stays, worth, NULL)) AS advantage"),
+            F.sum("weight").alias("weight"),
+            F.expr("sum(weight) FILTER (WHERE node = neighbour) AS loop"),
+        )
+        .selectExpr(
+            "neighbour AS node",
+            "degree",
+            "struct(volume, leader) AS community",
+            "loop IS NOT NULL AS is_own",
+            f"weight - degree * volume / {total}D AS surplus",
+            f"IF(is_own, surplus - loop + degree * degree / {total}D, surplus) AS worth",
         )
     )
 
 
-def _contract(graph: Graph, leaders: DataFrame) -> DataFrame:
-    flipped = ("neighbour AS node", "leader AS neighbour", "weight")
-    one_end = graph.send(leaders).selectExpr(*flipped)
-    both_ends = graph.hubs.join(one_end, leaders, NODE).selectExpr(*flipped)
-    return both_ends.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+def _choose(options: DataFrame, upward_only: bool) -> DataFrame:
+    """Move every node to its best option; ``upward_only`` allows only larger communities."""
+    may_move = "best.community > own.community" if upward_only else "true"
+    return (
+        options.groupBy("node", "degree")
+        .agg(
+            F.expr("max(struct(worth, is_own, community)) AS best"),
+            F.expr("max(struct(worth, surplus, community)) FILTER (WHERE is_own) AS own"),
+        )
+        .selectExpr(
+            "node",
+            "degree",
+            f"IF({may_move}, best.community, own.community).leader AS leader",
+            "own.surplus AS own_surplus",
+            "best.worth - own.worth AS advantage",
+        )
+    )

@@ -6,29 +6,25 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.graph import NODE, open_graph
-from touchline.operators.skew import HeavyKeys
+from touchline.operators.graph import NODE, Graph
 from touchline.sources.scratch import materialize, materialize_counted
 
-# Levels of a search are merged into one table whenever this many have piled up.
-_MAX_OPEN_LEVELS = 8
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of every ``node``, named by one of its nodes. Edges must run both ways.
+def connected_components(graph: Graph) -> DataFrame:
+    """Every ``node`` with the ``leader`` that names its component. Edges must run both ways.
 
     In each pass every node merges into the best connected node among itself and its neighbours,
     with ties broken by a fresh hash. A hub swallows its neighbours at once and a long chain
     shrinks by a constant factor, so passes grow with the logarithm of the longest chain.
     """
-    edges, edge_count = materialize_counted(edges.select("node", "neighbour"))
+    graph = graph.with_edges(graph.edges.select("node", "neighbour"))
     merges = []
     for seed in count():
-        hubs = HeavyKeys.find(edges, NODE, edge_count)
-        merges.append(materialize(_leaders(edges, hubs, seed)))
-        edges, edge_count = materialize_counted(_contract(edges, merges[-1], hubs))
-        if not edge_count:
-            return follow_merges(merges).toDF("node", "component")
+        merges.append(materialize(_leaders(graph, seed)))
+        remaining = graph.relabelled(merges[-1]).where("node != neighbour").distinct()
+        graph = Graph.of(*materialize_counted(remaining))
+        if not graph.edge_count:
+            return follow_merges(merges)
 
 
 def follow_merges(merges: list[DataFrame]) -> DataFrame:
@@ -47,33 +43,31 @@ def find_roots(links: DataFrame) -> DataFrame:
     return links
 
 
-def distances_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """The fewest edges from any of the ``sources`` to every ``node`` that can be reached."""
-    frontier = materialize(sources.select("node", F.lit(0).alias("distance")))
-    reached = frontier
-    with open_graph(edges) as graph:
-        for distance in count(1):
-            nearby = graph.send(frontier).selectExpr("neighbour AS node").distinct()
-            unseen = nearby.join(reached, "node", "left_anti")
-            frontier, found = materialize_counted(unseen.withColumn("distance", F.lit(distance)))
-            if not found:
+def distances_from(sources: DataFrame, graph: Graph) -> DataFrame:
+    """The ``distance`` in edges from the nearest source to every ``node`` that can be reached."""
+    reached, reached_count = sources.select("node", F.lit(0).alias("distance")), 0
+    with graph.sending() as send:
+        for distance in count():
+            frontier = reached.where(F.col("distance") == distance)
+            offers = reached.union(send(frontier).selectExpr("neighbour", "distance + 1"))
+            earlier_count = reached_count
+            reached, reached_count = materialize_counted(
+                offers.groupBy("node").agg(F.min("distance").alias("distance"))
+            )
+            if reached_count == earlier_count:
                 return reached
-            reached = reached.union(frontier)
-            if distance % _MAX_OPEN_LEVELS == 0:
-                reached = materialize(reached)
-
 
-def _leaders(edges: DataFrame, hubs: HeavyKeys, seed: int) -> DataFrame:
-    standing = F.struct(F.count("*"), F.xxhash64("node", F.lit(seed)), "node").alias("standing")
-    nodes = edges.groupBy("node").agg(standing)
-    offers = hubs.join(edges, nodes, NODE).select("neighbour", "standing")
-    return nodes.union(offers).groupBy("node").agg(F.max("standing")["node"].alias("leader"))
 
-
-def _contract(edges: DataFrame, leaders: DataFrame, hubs: HeavyKeys) -> DataFrame:
-    for _ in ("one end", "other end"):
-        edges = hubs.join(edges, leaders, NODE).selectExpr("neighbour AS node", "leader AS neighbour")
-    return edges.where("node != neighbour").distinct()
+def _leaders(graph: Graph, seed: int) -> DataFrame:
+    luck = F.xxhash64(F.lit(seed), "node") / float(2**64)
+    nodes = graph.edges.groupBy("node").agg((F.count("*") + luck).alias("standing"))
+    offers = graph.hubs.join(graph.edges, nodes, NODE).select("neighbour", "node", "standing")
+    return (
+        nodes.selectExpr("node", "node AS candidate", "standing")
+        .union(offers)
+        .groupBy("node")
+        .agg(F.max_by("candidate", "standing").alias("leader"))
+    )
 
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:

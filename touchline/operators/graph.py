@@ -1,51 +1,85 @@
 """Graphs as DataFrames of edges from ``node`` to ``neighbour``, for iterative algorithms.
 
-Nodes may be of any comparable type. Every algorithm writes its state to the shared scratch folder
-after each pass, so plans stay short and a lost executor costs one pass at most.
+Nodes are 64-bit numbers, which keeps the many shuffles narrow. Every algorithm writes its state to
+the shared scratch folder after each pass, so plans stay short and a lost executor costs one pass.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import SALT, HeavyKeys, tasks_for
-from touchline.sources.scratch import materialize_and_measure
 
 NODE = ["node"]
 
+# Even 10^11 keys give only a few hundred clashes of 64-bit hashes; more take another attempt.
+_CLASHES_PER_ATTEMPT = 1000
+
+
+def node_numbering(
+    nodes: DataFrame, keys: Sequence[str], hash_of: Callable[..., Column] = F.xxhash64
+) -> Callable[..., Column]:
+    """A function of key columns that gives each of the distinct ``nodes`` a number of its own.
+
+    The number is a hash, so edges need no join to get theirs. Keys whose hashes clash are found
+    here and hashed again.
+    """
+    clashes: list[list[int]] = []
+
+    def number(*columns: str) -> Column:
+        value = hash_of(*columns)
+        for attempt, taken in enumerate(clashes):
+            value = F.when(value.isin(taken), hash_of(F.lit(attempt), *columns)).otherwise(value)
+        return value
+
+    while True:
+        shared = nodes.groupBy(number(*keys)).count().where("count > 1").take(_CLASHES_PER_ATTEMPT)
+        if not shared:
+            return number
+        clashes.append([row[0] for row in shared])
+
 
 @dataclass(frozen=True)
 class Graph:
-    """Edges that stay partitioned by ``node``, with those of hubs spread over several tasks."""
+    """Edges that are cheap to read again, about ``edge_count`` of them, and their hub nodes."""
 
     edges: DataFrame
+    edge_count: int
     hubs: HeavyKeys
 
-    def send(self, values: DataFrame) -> DataFrame:
-        """Every edge with the row of ``values`` for its node; only the values are shuffled."""
-        replicated = self.hubs.replicate(values, NODE)
-        return self.edges.join(replicated, self.hubs.salted(NODE)).drop(SALT)
-
-    def weighted_sums(self, values: DataFrame) -> DataFrame:
-        """What each node has ``received`` when every ``value`` is sent times the edge's weight."""
-        return (
-            self.send(values)
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.expr("sum(weight * value) AS received"))
-        )
-
-
-@contextmanager
-def open_graph(edges: DataFrame) -> Iterator[Graph]:
-    """Store ``edges`` and keep them cached for the duration of the block."""
-    stored, measured = materialize_and_measure(edges, edges=F.count("*"))
-    hubs = HeavyKeys.find(stored, NODE, measured["edges"])
-    tasks = tasks_for(edges.sparkSession, measured["edges"])
-    cached = hubs.scatter(stored, NODE).repartition(tasks, *hubs.salted(NODE)).persist()
-    try:
-        yield Graph(cached, hubs)
-    finally:
-        cached.unpersist()
+    @classmethod
+    def of(cls, edges: DataFrame, edge_count: int) -> "Graph":
+        """The graph of stored ``edges``."""
+        return cls(edges, edge_count, HeavyKeys.find(edges, NODE, edge_count))
+
+    def with_edges(self, edges: DataFrame) -> "Graph":
+        """The same graph with some of its edges, or with other columns on them."""
+        return Graph(edges, self.edge_count, self.hubs)
+
+    def relabelled(self, leaders: DataFrame) -> DataFrame:
+        """The edges with both ends replaced by the ``leader`` of their ``node``."""
+        edges = self.edges
+        for _ in range(2):
+            led = self.hubs.join(edges, leaders.select("node", "leader"), NODE)
+            turned = {"node": F.col("neighbour"), "neighbour": F.col("leader")}
+            edges = led.withColumns(turned).drop("leader")
+        return edges
+
+    @contextmanager
+    def sending(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Provide a function that joins every edge with its node's row of a table of values.
+
+        The edges stay cached and partitioned by node, with those of hubs spread over several
+        tasks, so that only the values are shuffled for each join.
+        """
+        keys = self.hubs.salted(NODE)
+        tasks = tasks_for(self.edges.sparkSession, self.edge_count)
+        cached = self.hubs.scatter(self.edges, NODE).repartition(tasks, *keys)
+        cached = cached.sortWithinPartitions(*keys).persist()
+        try:
+            yield lambda values: cached.join(self.hubs.replicate(values, NODE), keys).drop(SALT)
+        finally:
+            cached.unpersist()

@@ -1,9 +1,9 @@
-"""Linear algebra on a graph: PageRank and sparse linear systems."""
+"""Linear algebra on a weighted graph: PageRank and sparse linear systems."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.graph import open_graph
+from touchline.operators.graph import Graph
 from touchline.sources.scratch import materialize_and_measure
 
 
@@ -11,33 +11,33 @@ class ConvergenceError(RuntimeError):
     """An iterative method did not reach its tolerance."""
 
 
-def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def pagerank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame:
     """The ``pagerank`` of every ``node`` after a fixed number of iterations from equal ranks.
 
     A node passes its rank to its neighbours in proportion to the edges' ``weight``; a node
     without edges shares it among all nodes.
     """
-    unshared = F.expr("coalesce(sum(IF(outflow = 0, pagerank, 0)), 0)")
-    with open_graph(edges) as graph:
-        ends = graph.edges.selectExpr("stack(2, node, weight, neighbour, 0 * weight) AS (node, sent)")
-        nodes = ends.groupBy("node").agg(F.sum("sent").alias("outflow"))
-        # Ranks average 1 until the end, so that the first pass needs no node count.
-        ranks, measured = materialize_and_measure(
-            nodes.withColumn("pagerank", F.lit(1.0)), unshared=unshared, nodes=F.count("*")
-        )
-        node_count = max(measured["nodes"], 1)
+    unpassed = F.expr("coalesce(sum(IF(outflow = 0, pagerank, 0)), 0)")
+    ends = graph.edges.selectExpr("stack(2, node, double(weight), neighbour, 0D) AS (node, sent)")
+    nodes = ends.groupBy("node").agg(F.sum("sent").alias("outflow"))
+    # Ranks average 1 until the end, so that the first pass needs no node count.
+    ranks, measured = materialize_and_measure(
+        nodes.withColumn("pagerank", F.lit(1.0)), unpassed=unpassed, nodes=F.count("*")
+    )
+    node_count = max(measured["nodes"], 1)
+    with graph.sending() as send:
         for _ in range(iterations):
-            base = 1 - damping + damping * measured["unshared"] / node_count
-            shares = ranks.where("outflow > 0").selectExpr("node", "pagerank / outflow AS value")
-            updated = ranks.join(graph.weighted_sums(shares), "node", "left").selectExpr(
-                "node", "outflow", f"{base}D + {damping}D * coalesce(received, 0) AS pagerank"
+            base = 1 - damping + damping * measured["unpassed"] / node_count
+            shares = send(ranks).selectExpr("neighbour", "weight * pagerank / outflow")
+            updated = _with_received(ranks.drop("pagerank"), shares).selectExpr(
+                "node", "outflow", f"{base}D + {damping}D * received AS pagerank"
             )
-            ranks, measured = materialize_and_measure(updated, unshared=unshared)
+            ranks, measured = materialize_and_measure(updated, unpassed=unpassed)
     return ranks.select("node", (F.col("pagerank") / node_count).alias("pagerank"))
 
 
 def solve(
-    equations: DataFrame, edges: DataFrame, max_residual: float, max_iterations: int = 1000
+    equations: DataFrame, graph: Graph, max_residual: float, max_iterations: int = 1000
 ) -> DataFrame:
     """Find the ``solution`` x of ``diagonal * x - sum(weight * x of neighbour) = target`` per node.
 
@@ -47,7 +47,7 @@ def solve(
     """
     measures = {
         "energy": F.expr("sum(residual * residual / diagonal)"),
-        "curvature": F.expr("sum(image * residual / diagonal)"),
+        "curvature": F.expr("sum((residual - received) * residual / diagonal)"),
         "worst": F.expr("coalesce(max(abs(residual)), 0)"),
     }
     state = equations.selectExpr(
@@ -56,16 +56,13 @@ def solve(
         "0D AS solution",
         "double(target) AS residual",
         "0D AS direction",
-        "0D AS direction_image",
+        "0D AS effect",
     )
     energy, step = float("inf"), 1.0
-    with open_graph(edges) as graph:
+    with graph.sending() as send:
         for _ in range(max_iterations):
-            sums = graph.weighted_sums(state.selectExpr("node", "residual / diagonal AS value"))
-            state = state.join(sums, "node", "left").selectExpr(
-                *state.columns, "residual - coalesce(received, 0) AS image"
-            )
-            state, measured = materialize_and_measure(state, **measures)
+            pulls = send(state).selectExpr("neighbour", "weight * residual / diagonal")
+            state, measured = materialize_and_measure(_with_received(state, pulls), **measures)
             if measured["worst"] <= max_residual:
                 return state.select("node", "solution")
             momentum, energy = measured["energy"] / energy, measured["energy"]
@@ -74,14 +71,25 @@ def solve(
     raise ConvergenceError(f"residual above {max_residual} after {max_iterations} iterations")
 
 
+def _with_received(state: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add to every node the sum that it has ``received`` in messages of a node and an amount.
+
+    Summing the state along with the messages takes one shuffle, where a join would take two.
+    """
+    rows = state.unionByName(messages.toDF("node", "received"), allowMissingColumns=True)
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns[1:]]
+    return rows.groupBy("node").agg(*sums)
+
+
 def _advance(state: DataFrame, momentum: float, step: float) -> DataFrame:
+    """Step along the new search direction; ``effect`` is the matrix times that direction."""
     direction = f"(residual / diagonal + {momentum}D * direction)"
-    direction_image = f"(image + {momentum}D * direction_image)"
+    effect = f"(residual - received + {momentum}D * effect)"
     return state.selectExpr(
         "node",
         "diagonal",
         f"solution + {step}D * {direction} AS solution",
-        f"residual - {step}D * {direction_image} AS residual",
+        f"residual - {step}D * {effect} AS residual",
         f"{direction} AS direction",
-        f"{direction_image} AS direction_image",
+        f"{effect} AS effect",
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from touchline.functions.scoring import published_count
 from touchline.operators.skew import HeavyKeys, group_limit
 from touchline.sources.scratch import materialize, materialize_counted
 
@@ -34,25 +35,32 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of every group from 1, as an int column called ``name``."""
-    numbered = with_running_totals(rows, keys, order, **{name: F.lit(1)})
-    return numbered.withColumn(name, F.col(name).cast("int"))
+    numbered = with_running_totals(rows, keys, order, {name: F.lit(1)})
+    return numbered.withColumn(name, published_count(F.col(name)))
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    amounts: Mapping[str, Column],
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add the sum of each non-null amount over a group's rows up to and including this one.
 
     Ordinary groups take a plain window. Heavy ones are cut into consecutive slices that are
     summed side by side, and each slice then adds the totals of the slices before it.
+
+    ``then`` is further work per group. It is applied to both kinds of groups separately, so the
+    ordinary ones, which are partitioned by then, are not shuffled again.
     """
     rows, row_count = materialize_counted(rows)
     heavy = HeavyKeys.find(rows, keys, row_count)
     if not heavy:
-        return _sum_within(rows, keys, order, amounts)
+        return then(_sum_within(rows, keys, order, amounts))
     ordinary = _sum_within(rows.where(~heavy.include(keys)), keys, order, amounts)
     sliced = cut_into_slices(rows.where(heavy.include(keys)), [*keys, *order], heavy.tasks)
-    return ordinary.unionByName(_sum_across_slices(sliced, keys, order, amounts))
+    return then(ordinary).unionByName(then(_sum_across_slices(sliced, keys, order, amounts)))
 
 
 def cut_into_slices(rows: DataFrame, order: Order, slices: int) -> DataFrame:

@@ -7,7 +7,7 @@ remains of them without the piece is still as close, so a crowded block is cut a
 rule until all blocks are small. No pair is lost, and the whole text counts, however long.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.sources.scratch import materialize, materialize_and_measure
@@ -70,35 +70,29 @@ def _candidates(entries: DataFrame, max_edits: int, block_side_limit: int) -> Da
 
 
 def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Move every entry to the blocks of the pieces that it could share with a similar text."""
-    cuts = [
-        _piece(index, shift, max_edits)
-        for index in range(max_edits + 1)
-        for shift in range(-index, index + 1)
-    ]
-    return entries.select("text_no", "extra", F.inline(F.array_compact(F.array(*cuts))))
+    """Move every entry to the blocks of the pieces that it could share with a similar text.
 
-
-def _piece(index: int, shift: int, max_edits: int) -> Column:
-    """One piece of an entry, found ``shift`` characters from its place in the patterns.
-
-    It is enough to look for a piece with at most ``index`` edits before it and the rest after it,
-    which bounds the shift from both sides.
+    It is enough to look for piece number n with at most n edits before it and the others after it,
+    which bounds from both sides how far it can be shifted in a probe.
     """
     pieces = max_edits + 1
-    start, end = (f"int(size * {bound} div {pieces})" for bound in (index, index + 1))
-    return F.expr(
-        f"""
-        IF(
-            IF(extra IS NULL, {shift} = 0, abs(extra - ({shift})) <= {max_edits - index})
-                AND {start} + {shift} >= 0 AND {end} + {shift} <= length(rest),
-            named_struct(
-                'block', xxhash64(
-                    block, {index}, substr(rest, {start} + {shift} + 1, {end} - {start})),
-                'size', size - ({end} - {start}),
-                'rest', left(rest, {start} + {shift}) || substr(rest, {end} + {shift} + 1)),
-            NULL)
-        """
+    places = [f"({n}, {shift})" for n in range(pieces) for shift in range(-n, n + 1)]
+    return (
+        entries.selectExpr("*", f"inline(array({', '.join(places)})) AS (piece, shift)")
+        .where(f"IF(extra IS NULL, shift = 0, abs(extra - shift) <= {max_edits} - piece)")
+        .selectExpr(
+            "*",
+            f"int(size * piece div {pieces}) + shift AS start",
+            f"int(size * (piece + 1) div {pieces}) + shift AS stop",
+        )
+        .where("start >= 0 AND stop <= size + coalesce(extra, 0)")
+        .selectExpr(
+            "text_no",
+            "extra",
+            "xxhash64(block, piece, substr(rest, start + 1, stop - start)) AS block",
+            "size - (stop - start) AS size",
+            "left(rest, start) || substr(rest, stop + 1) AS rest",
+        )
     )
 
 

@@ -43,18 +43,21 @@ class HeavyKeys:
     tasks: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int) -> "HeavyKeys":
-        """Count the groups of ``rows`` and keep those above the group limit.
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], row_count: float = math.inf, patience: int = 1
+    ) -> "HeavyKeys":
+        """Count the groups of ``rows`` and keep those above ``patience`` times the group limit.
 
-        ``row_count`` is an upper bound on a group, which saves the count for a small table.
+        A known ``row_count`` saves the count for a table too small to have such a group.
         """
         spark = rows.sparkSession
-        if row_count <= group_limit(spark):
+        limit = patience * group_limit(spark)
+        if row_count <= limit:
             return cls()
         heaviest = (
             rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
             .count()
-            .where(F.col("count") > group_limit(spark))
+            .where(F.col("count") > limit)
             .orderBy(F.desc("count"), "key_hash")
             .take(MAX_HEAVY_KEYS)
         )

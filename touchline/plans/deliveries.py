@@ -4,17 +4,18 @@ from pyspark.sql import SparkSession
 
 from touchline import schemas
 from touchline.sources import warehouse
+from touchline.sources.folders import check_folders
 from touchline.sources.line_tables import export_files
 from touchline.sources.scratch import scratch_folder
 
 
 class Deliveries:
-    """Exports line tables on request into one new scratch folder, ``input_dir``."""
+    """Exports line tables on request into ``input_dir``, by default a new scratch folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, input_dir: str | None = None):
         self._spark = spark
         self._data_dir = data_dir
-        self.input_dir = scratch_folder(spark, "deliveries")
+        self.input_dir = input_dir or scratch_folder(spark, "deliveries")
 
     def export_matches(self) -> str:
         """Write the match CSV files and return their folder."""
@@ -30,3 +31,12 @@ class Deliveries:
         """Write the archived team-season files and return their folder."""
         lines = warehouse.read_archive_lines(self._spark, self._data_dir)
         return export_files(lines, f"{self.input_dir}/archive")
+
+
+def export_deliveries(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the line tables of a warehouse to a new folder as match, team and archive files."""
+    check_folders(spark, inputs=[data_dir], outputs=[output_dir])
+    deliveries = Deliveries(spark, data_dir, output_dir)
+    deliveries.export_matches()
+    deliveries.export_teams()
+    deliveries.export_archive()

@@ -22,7 +22,8 @@ from touchline.sources.team_season_tsv import read_team_season_files, write_team
 
 _LEAGUE_COVERAGE = """
     WITH lines AS (
-        SELECT team_id, count(*) AS lines FROM IDENTIFIER(:prefix || 'team_seasons') GROUP BY team_id
+        SELECT team_id, count(*) AS lines
+        FROM IDENTIFIER(:prefix || 'team_seasons') GROUP BY team_id
     ), delivered AS (
         SELECT league, count(*) AS team_lines, coalesce(sum(lines), 0) AS team_season_lines
         FROM IDENTIFIER(:prefix || 'team_export') LEFT JOIN lines USING (team_id)

@@ -27,6 +27,9 @@ cloudpickle.register_pickle_by_value(elo_replay)
 # Beyond this many matches in a season, each of them moves a team's rating proportionally less.
 FULL_WEIGHT_MATCHES = 20
 
+# Replaying a league in parts takes about this many passes, so it pays only with more parts.
+_USUAL_PASSES = 30
+
 _PLAYING_ORDER = ["match_date", "match_id"]
 
 
@@ -40,7 +43,7 @@ def ratings_by_match(matches: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     results, match_count = materialize_counted(
         matches.select("league", "season", "home_team_id", "away_team_id", result, *_PLAYING_ORDER)
     )
-    heavy = HeavyKeys.find(results, ["league"], match_count)
+    heavy = HeavyKeys.find(results, ["league"], match_count, patience=_USUAL_PASSES)
     if heavy:
         is_heavy = heavy.include(["league"])
         parts = cut_into_slices(results.where(is_heavy), ["league", *_PLAYING_ORDER], heavy.tasks)
@@ -120,8 +123,8 @@ def _replay_in_parts(parts: DataFrame, tolerance: float) -> DataFrame:
         )
         if measured["correction"] <= tolerance:
             return first_row(ratings, ["team_id", "season"], [F.desc("part")])
-        seeds = openings.selectExpr(
-            "league", f"part AS {SLICE}", "0 AS season", "team_id AS home_team_id", "opening AS result"
+        seeds = openings.select("league", "part", F.lit(0), "team_id", "opening").toDF(
+            "league", SLICE, "season", "home_team_id", "result"
         )
         rows = parts.unionByName(seeds, allowMissingColumns=True)
 
@@ -142,7 +145,8 @@ def _corrected_openings(ratings: DataFrame) -> DataFrame:
     return (
         closes.groupBy("league", "team_id")
         .agg(F.sort_array(F.collect_list("close")).alias("closes"))
-        .selectExpr("league", "team_id", f"inline(arrays_zip(closes, {chained})) AS (close, opening)")
+        .selectExpr("*", f"inline(arrays_zip(closes, {chained})) AS (close, opening)")
         .where(F.isnotnull("close"))
-        .selectExpr("* EXCEPT (close)", "close.part", "opening - close.opening AS correction")
+        .selectExpr("*", "close.part", "opening - close.opening AS correction")
+        .drop("closes", "close")
     )

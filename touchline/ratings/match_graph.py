@@ -1,12 +1,14 @@
 """Ratings and groupings on the graph whose nodes are teams and whose edges are matches."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.communities import find_communities
 from touchline.operators.connectivity import connected_components, distances_from
+from touchline.operators.graph import Graph, node_numbering
 from touchline.operators.linear import pagerank, solve
-from touchline.operators.matches import decided_matches
 from touchline.operators.ordered import first_row
 from touchline.operators.pairs import from_both_sides, pair_records
 from touchline.operators.skew import HeavyKeys
@@ -16,85 +18,88 @@ from touchline.sources.scratch import materialize, materialize_counted
 PRIOR_MATCHES = 2
 
 
+def team_graph(matches: DataFrame, per: Sequence[str] = ()) -> tuple[DataFrame, Graph]:
+    """The teams with their ``node``, ``matches``, ``wins`` and ``losses``, and their graph.
+
+    Teams that met have an edge each way, with their meetings as ``weight`` and the ``wins`` and
+    ``losses`` of its node. With ``per=["season"]`` the nodes are team-seasons, so that one run of
+    an algorithm covers all seasons.
+    """
+    keys = [*per, "team_id"]
+    records, pair_count = materialize_counted(
+        pair_records(matches, per).select(*per, "side_a", "side_b", "matches", "a_wins", "b_wins")
+    )
+    sides = from_both_sides(records)
+    sums = [F.sum(name).alias(name) for name in ("matches", "wins", "losses")]
+    teams = materialize(sides.groupBy(*keys).agg(*sums))
+    number = node_numbering(teams, keys)
+    edges = sides.select(
+        number(*keys).alias("node"),
+        number(*per, "opponent_id").alias("neighbour"),
+        F.col("matches").alias("weight"),
+        "wins",
+        "losses",
+    )
+    return teams.withColumn("node", number(*keys)), Graph.of(edges, 2 * pair_count)
+
+
 def colley_ratings(matches: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     """Rate each team-season by wins and losses, corrected for its opponents (Colley, 2002).
 
     The diagonal of the system exceeds the rest of its row by ``PRIOR_MATCHES``, so a residual of
     that many times ``tolerance`` proves every rating to be within ``tolerance``.
     """
-    records = pair_records(matches, per=["season"]).drop("a_goals", "b_goals", "last_meeting")
-    edges = from_both_sides(materialize(records)).withColumns(_season_ends("team_id", "opponent_id"))
-    teams = materialize(
-        edges.groupBy("node").agg(*(F.sum(n).alias(n) for n in ("matches", "wins", "losses")))
-    )
+    teams, graph = team_graph(matches, per=["season"])
     equations = teams.selectExpr(
         "node", f"{PRIOR_MATCHES} + matches AS diagonal", "(wins - losses) / 2 AS target"
     )
-    links = edges.selectExpr("node", "neighbour", "matches AS weight")
-    above_even = solve(equations, links, max_residual=PRIOR_MATCHES * tolerance)
+    meetings = graph.with_edges(graph.edges.drop("wins", "losses"))
+    above_even = solve(equations, meetings, max_residual=PRIOR_MATCHES * tolerance)
     return teams.join(above_even, "node").selectExpr(
-        "node.team_id", "node.season", "matches", "wins", "losses", "0.5D + solution AS rating"
+        "team_id", "season", "matches", "wins", "losses", "0.5D + solution AS rating"
     )
 
 
 def credit_ranks(matches: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank over all seasons, in which every lost match passes credit to its winner."""
-    defeats = (
-        decided_matches(matches)
-        .groupBy(F.col("loser_id").alias("node"), F.col("winner_id").alias("neighbour"))
-        .agg(F.count("*").alias("weight"))
-    )
-    return pagerank(defeats, iterations).withColumnRenamed("node", "team_id")
+    teams, graph = team_graph(matches)
+    defeats = graph.edges.where("losses > 0").selectExpr("node", "neighbour", "losses AS weight")
+    ranks = pagerank(graph.with_edges(defeats), iterations)
+    return teams.join(ranks, "node").select("team_id", "pagerank")
 
 
 def linked_groups(matches: DataFrame) -> DataFrame:
     """The sets of teams that chains of matches link in each season, named by their smallest id."""
-    edges = from_both_sides(pair_records(matches, per=["season"]))
-    components = connected_components(edges.withColumns(_season_ends("team_id", "opponent_id")))
-    return _describe_groups(components.select("node.*", "component"), "component").select(
-        "season", "team_id", "group_id", "group_size"
-    )
+    teams, graph = team_graph(matches, per=["season"])
+    members = teams.join(connected_components(graph), "node").select("season", "team_id", "leader")
+    return _describe_groups(members)
 
 
 def win_chains(matches: DataFrame) -> DataFrame:
     """The fewest wins that lead from each season's team with the most wins to any other team."""
-    wins = materialize(decided_matches(matches).groupBy("season", "winner_id", "loser_id").count())
-    win_counts = wins.groupBy("season", "winner_id").agg(F.sum("count").alias("wins"))
-    leaders = first_row(win_counts, ["season"], [F.desc("wins"), "winner_id"])
-    sources = materialize(leaders.selectExpr("season", "winner_id AS source_id"))
-    reached = distances_from(
-        sources.select(_season_node("source_id").alias("node")),
-        wins.withColumns(_season_ends("winner_id", "loser_id")).select("node", "neighbour"),
-    )
+    teams, graph = team_graph(matches, per=["season"])
+    best = first_row(teams.where("wins > 0"), ["season"], [F.desc("wins"), "team_id"])
+    sources = materialize(best.selectExpr("season", "team_id AS source_id", "node"))
+    victories = graph.with_edges(graph.edges.where("wins > 0").select("node", "neighbour"))
     return (
-        reached.select("node.*", "distance")
-        .join(sources, "season")
+        teams.join(distances_from(sources, victories), "node")
+        .join(sources.drop("node"), "season")
         .select("season", "team_id", "source_id", "distance")
     )
 
 
 def playing_communities(matches: DataFrame) -> DataFrame:
     """Communities of teams that mostly play each other, named by their smallest id."""
-    edges = from_both_sides(pair_records(matches)).selectExpr(
-        "team_id AS node", "opponent_id AS neighbour", "matches AS weight"
-    )
-    members = find_communities(edges).withColumnRenamed("node", "team_id")
-    return _describe_groups(members, "community").selectExpr("team_id", "group_id AS community_id")
-
-
-def _season_node(team: str) -> Column:
-    return F.struct("season", F.col(team).alias("team_id"))
-
-
-def _season_ends(team: str, other: str) -> dict[str, Column]:
-    """An edge between team-seasons; all seasons share one graph and are handled at once."""
-    return {"node": _season_node(team), "neighbour": _season_node(other)}
+    teams, graph = team_graph(matches)
+    members = teams.join(find_communities(graph), "node").select("team_id", "leader")
+    return _describe_groups(members).selectExpr("team_id", "group_id AS community_id")
 
 
-def _describe_groups(members: DataFrame, group: str) -> DataFrame:
-    """Add each group's smallest team id and its size. One group often holds nearly all teams."""
+def _describe_groups(members: DataFrame) -> DataFrame:
+    """Replace ``leader`` by the group's smallest id and size. One group often has most teams."""
     members, member_count = materialize_counted(members)
-    groups = members.groupBy(group).agg(
+    groups = members.groupBy("leader").agg(
         F.min("team_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return HeavyKeys.find(members, [group], member_count).join(members, groups, [group])
+    heavy = HeavyKeys.find(members, ["leader"], member_count)
+    return heavy.join(members, groups, ["leader"]).drop("leader")

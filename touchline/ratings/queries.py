@@ -40,7 +40,7 @@ def win_chain_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """League-like communities found from the schedule alone, beside each team's registered league."""
+    """League-like communities found from the schedule alone, beside the registered leagues."""
     communities = match_graph.playing_communities(_played(spark, data_dir))
     placed = with_league(communities, read_teams(spark, data_dir), how="left")
     return placed.select("team_id", "league", "community_id")

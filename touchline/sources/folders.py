@@ -23,9 +23,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the sub-folders that a Spark job has written to the end, in ascending order."""
-    file_system, pattern = resolve(spark, f"{folder}/*/_SUCCESS")
+def finished_subfolders(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Sorted names of the sub-folders with a ``prefix`` that Spark has written to the end."""
+    file_system, pattern = resolve(spark, f"{folder}/{prefix}*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 

@@ -9,7 +9,7 @@ at a time.
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.ordered import first_row
-from touchline.sources.folders import finished_subfolders
+from touchline.sources.folders import FolderError, finished_subfolders
 
 _NUMBER = "_batch_number"
 _DELETED = "_deleted"
@@ -37,6 +37,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 24
+    _known_batches: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a batch was applied.
@@ -97,8 +98,16 @@ class KeyedTable:
         return StructType.fromDDL(self.schema).fieldNames()
 
     def _batch_numbers(self) -> dict[str, int]:
-        folders = finished_subfolders(self.spark, f"{self.folder}/batches")
-        return {batch: int(number) for number, batch in (name.split("-", 1) for name in folders)}
+        """Applied batches never change, so after the first look only the next number is sought."""
+        known = self._known_batches
+        while folders := finished_subfolders(
+            self.spark, f"{self.folder}/batches", f"{len(known):08d}-" if known else ""
+        ):
+            for number, batch in (folder.split("-", 1) for folder in folders):
+                if int(number) != len(known) or batch in known:
+                    raise FolderError(f"batches are missing or doubled in {self.folder}")
+                known[batch] = len(known)
+        return known
 
     def _snapshots(self) -> list[int]:
         return [int(name) for name in finished_subfolders(self.spark, f"{self.folder}/snapshots")]
@@ -114,7 +123,7 @@ class KeyedTable:
     ) -> DataFrame:
         start = max((count for count in self._snapshots() if count <= end), default=0)
         folders = [self._snapshot_folder(start)] if start else []
-        folders += [self._batch_folder(n, batch) for batch, n in numbers.items() if start <= n < end]
+        folders += [self._batch_folder(n, name) for name, n in numbers.items() if start <= n < end]
         rows = self._load(folders)
         if matching is not None and folders:
             rows = rows.join(matching, matching.columns, "left_semi")

@@ -25,7 +25,7 @@ def import_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     numbered = with_running_totals(
-        lines, ["file_name"], ["file_block_start", "read_order"], line_no=F.lit(1)
+        lines, ["file_name"], ["file_block_start", "read_order"], {"line_no": F.lit(1)}
     )
     return numbered.select("file_name", "line_no", "line")
 
@@ -35,16 +35,19 @@ def without_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1)
 
 
-def export_files(lines: DataFrame, folder: str, header: str | None = None) -> str:
+def export_files(
+    lines: DataFrame, folder: str, header: str | None = None, lines_per_file: int = 0
+) -> str:
     """Write a line table to a new folder as text files that the file jobs can process again.
 
     Every task writes the lines that it reads, so there is no shuffle and a huge delivery comes
     back as many files. For formats with a ``header``, each new file starts with it in place of
-    the first lines of the delivered files, and empty lines are left out.
+    the first lines of the delivered files, and empty lines are left out. A positive
+    ``lines_per_file`` starts a further file after that many lines.
     """
     if header is None:
-        lines.select("line").write.text(folder)
+        lines.select("line").write.option("maxRecordsPerFile", lines_per_file).text(folder)
     else:
         body = without_headers(lines).select(F.col("line").alias(header))
-        body.write.options(**_VERBATIM).csv(folder, header=True)
+        body.write.options(**_VERBATIM, maxRecordsPerFile=lines_per_file).csv(folder, header=True)
     return folder

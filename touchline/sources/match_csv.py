@@ -86,7 +86,7 @@ def typed_matches(checked: DataFrame, named_by: SeasonNaming = "end") -> DataFra
 
 
 def valid_matches(checked: DataFrame, named_by: SeasonNaming = "end") -> DataFrame:
-    """The typed matches of the valid lines; a bad kick-off or crowd does not make a line invalid."""
+    """The typed matches of the valid lines, which may still have a bad kick-off or crowd."""
     return typed_matches(checked, named_by).where(F.isnull("reason")).drop("reason")
 
 

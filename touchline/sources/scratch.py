@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times or would grow too long."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

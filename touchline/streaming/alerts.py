@@ -52,7 +52,8 @@ class AttendanceRecordStream(StreamJob):
 
     def _compare(self, batch: str, crowds: DataFrame) -> None:
         """Reports are reduced to deliveries first, so the window has a row per team and hour."""
-        known = self.last_deliveries.read(before=batch, matching=crowds.select("team_id").distinct())
+        hosts = crowds.select("team_id").distinct()
+        known = self.last_deliveries.read(before=batch, matching=hosts)
         in_order = Window.partitionBy("team_id").orderBy("received_at")
         record = F.greatest(
             F.max("attendance").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = Lock()
 
 
 class StreamJob(ABC):
@@ -39,7 +41,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume all outputs; ``trigger`` goes to ``DataStreamWriter.trigger``."""
         queries = []
-        with _state_settings(self.spark):
+        with _settings_lock, _state_settings(self.spark):
             for name, writer in self.writers(stream).items():
                 timed = writer.trigger(**trigger) if trigger else writer
                 queries.append(timed.start(checkpointLocation=f"{self.folder}/checkpoints/{name}"))

@@ -2,7 +2,9 @@
 
 from touchline.analytics.duckdb_sql import FINAL_TABLES
 from touchline.operators.duckdb_sql import MEMBERS, SCORED_REPORTS, SCORED_SIDES
-from touchline.plans.duckdb_sql import exact_totals, league_summary
+from touchline.plans.duckdb_sql import TEAM_SEASONS, exact_totals, league_summary
+
+CURRENT_TEAM_SEASONS = TEAM_SEASONS
 
 SUMMARY_BY_TEAM = league_summary(
     exact_totals(f"{SCORED_SIDES} JOIN teams USING (team_id)", "team_id")

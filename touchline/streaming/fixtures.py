@@ -8,7 +8,9 @@ from touchline.functions.calendar import period_number
 from touchline.operators.matches import TEAM_IDS, appearances
 from touchline.streaming.base import StreamJob, first_seen, for_each_batch, store_state_changes
 
-_SPELL_SCHEMA = "team_id string, spell_start timestamp_ntz, spell_end timestamp_ntz, fixtures bigint"
+_SPELL_SCHEMA = (
+    "team_id string, spell_start timestamp_ntz, spell_end timestamp_ntz, fixtures bigint"
+)
 _LEG_SCHEMA = (
     "match_id string, home_team_id string, away_team_id string, match_date timestamp_ntz, "
     "return_match_id string, return_date timestamp_ntz"

@@ -1,15 +1,17 @@
 """Feeding a streaming job with stored history, in the order in which it arrived.
 
 This starts a new job from the warehouse, or rebuilds one after its rules have changed. The history
-lands in the job's inbox in instalments, and the job resumes from its checkpoint for each.
+lands in ``inbox`` in the job's folder, where live deliveries can follow it.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.sources.line_tables import export_files
-from touchline.sources.match_csv import watch_match_files
+from touchline.sources.match_csv import read_match_files, watch_match_files
 from touchline.sources.warehouse import watch_reports
 from touchline.streaming.base import StreamJob
 
@@ -33,10 +35,10 @@ def replay_feed(job: StreamJob, feed: DataFrame, instalments: int = INSTALMENTS)
 def replay_match_files(
     job: StreamJob, lines: DataFrame, instalments: int = INSTALMENTS
 ) -> DataFrame:
-    """Run a job on the files of a line table, whole files at a time, and return its result."""
+    """Run a job on a line table, a share of its files per micro-batch, and return its result."""
     inbox = f"{job.folder}/inbox"
-    instalment = F.pmod(F.hash("file_name"), F.lit(instalments))
-    for number in range(instalments):
-        export_files(lines.where(instalment == number), f"{inbox}/{number}", schemas.MATCH_HEADER)
-        job.catch_up(watch_match_files(job.spark, inbox))
+    export_files(lines, inbox, schemas.MATCH_HEADER, math.ceil(lines.count() / instalments))
+    file_count = len(read_match_files(job.spark, inbox).inputFiles())
+    share = str(math.ceil(file_count / instalments))
+    job.catch_up(watch_match_files(job.spark, inbox, maxFilesPerTrigger=share))
     return job.result()

@@ -31,8 +31,9 @@ class TeamSeasonStream(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         checked = match_csv.check_match_lines(stream)
         rejected = match_csv.rejected_lines(checked).writeStream.format("parquet")
+        totals = team_totals(match_csv.valid_matches(checked))
         return {
-            "team_seasons": for_each_batch(team_totals(match_csv.valid_matches(checked)), self._store),
+            "team_seasons": for_each_batch(totals, self._store),
             "rejected": rejected.option("path", self.rejected_dir),
         }
 
