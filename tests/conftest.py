@@ -6,11 +6,14 @@ from contextlib import ExitStack
 import pytest
 
 from tests import warehouses
-from tests.sessions import AS_IF_LARGE, changed_settings
-from touchline.session import build_session
+from touchline.operators.skew import GROUP_LIMIT_SETTING
+from touchline.session import build_session, changed_settings
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Small tables take the paths of large ones: nothing is broadcast, and most groups count as heavy.
+AS_IF_LARGE = {GROUP_LIMIT_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

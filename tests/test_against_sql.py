@@ -3,7 +3,7 @@
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tests.sessions import changed_settings, run_all
+from tests.side_by_side import run_all
 from touchline.analytics import duckdb_sql as analytics_sql
 from touchline.analytics import queries as analytics
 from touchline.audits import duckdb_sql as audits_sql
@@ -15,6 +15,7 @@ from touchline.models import queries as models
 from touchline.plans import duckdb_sql as plans_sql
 from touchline.plans import queries as plans
 from touchline.plans import steps
+from touchline.session import changed_settings
 from touchline.streaming import duckdb_sql as streaming_sql
 from touchline.streaming import queries as streaming
 

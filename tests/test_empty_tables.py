@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.sessions import changed_settings, run_all
+from tests.side_by_side import run_all
 from tests.warehouses import write_warehouse
 from touchline.cli import QUERIES
+from touchline.session import changed_settings
 
 
 @pytest.fixture(scope="module")

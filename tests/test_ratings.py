@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_rows
-from tests.sessions import changed_settings, run_all
+from tests.side_by_side import run_all
 from tests.warehouses import Report, Team, write_warehouse
 from touchline.operators.connectivity import find_roots
 from touchline.operators.graph import Graph, node_numbering
 from touchline.operators.linear import ConvergenceError, solve
 from touchline.operators.skew import GROUP_LIMIT_SETTING
 from touchline.ratings import elo, queries
+from touchline.session import changed_settings
 
 PLAIN_VERSIONS = {
     queries.global_elo_ratings: (brute_force.elo_by_season, 1e-12),

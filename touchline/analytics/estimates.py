@@ -60,10 +60,13 @@ def active_teams(activity: DataFrame, months: int = 12) -> DataFrame:
 
 def crowd_quantiles(feed: DataFrame, teams: DataFrame) -> DataFrame:
     """Approximate percentiles of reported home crowds per league and season."""
-    crowds = feed.where(F.isnotnull("match_date") & (F.col("attendance") >= 0))
+    crowds = feed.where(F.isnotnull("match_date") & (F.col("attendance") >= 0)).select(
+        "home_team_id", "match_date", "attendance"
+    )
+    busy = HeavyKeys.find(crowds, ["home_team_id"])
     quantiles = F.percentile_approx("attendance", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        with_league(crowds, teams, "home_team_id")
+        with_league(crowds, teams, "home_team_id", busy=busy)
         .groupBy("league", season_of("match_date").alias("season"))
         .agg(F.count("*").alias("matches"), quantiles.alias("quantiles"))
         .withColumns({name: F.get("quantiles", index) for index, name in enumerate(QUANTILES)})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.scoring import goals_per_match, published_count, whole_matches
 from touchline.functions.text import compact_json
 from touchline.operators.ordered import with_position
+from touchline.operators.skew import NO_HEAVY_KEYS, HeavyKeys
 from touchline.operators.team_seasons import add_totals
 
 RankedUnit = Literal["team_season", "team"]
@@ -19,14 +20,16 @@ def with_league(
     team: str = "team_id",
     name: str = "league",
     how: str = "inner",
+    busy: HeavyKeys = NO_HEAVY_KEYS,
 ) -> DataFrame:
     """Add the league of ``team``; an inner join drops unknown teams and teams without a league.
 
     The register grows with the data, so there is no broadcast hint. Spark broadcasts it while its
-    size allows; beyond that, adaptive execution splits the partition of a busy club.
+    size allows; beyond that, adaptive execution splits the partition of a busy club. It goes by
+    compressed bytes and can miss one with very narrow rows, so known ``busy`` clubs are salted.
     """
     members = teams.where(F.isnotnull("league")).select("team_id", "league").toDF(team, name)
-    return rows.join(members, team, how)
+    return busy.join(rows, members, [team], how)
 
 
 def with_both_leagues(matches: DataFrame, teams: DataFrame, how: str = "inner") -> DataFrame:

@@ -95,3 +95,6 @@ class HeavyKeys:
         """Inner or left join of skewed ``rows`` with ``values``, which has one row per key."""
         scattered, replicated = self.scatter(rows, keys), self.replicate(values, keys)
         return scattered.join(replicated, self.salted(keys), how).drop(SALT)
+
+
+NO_HEAVY_KEYS = HeavyKeys()

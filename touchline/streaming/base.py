@@ -1,14 +1,14 @@
 """What all streaming jobs share: a folder for checkpoints and tables, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from touchline.session import changed_settings
 from touchline.sources.keyed_table import KeyedTable
 
 # Results may arrive years late and still count, so state is never evicted and must not live on the
@@ -20,7 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_settings_lock = Lock()
+
+_starting = Lock()
 
 
 class StreamJob(ABC):
@@ -38,18 +39,31 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it stands now."""
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start or resume all outputs; ``trigger`` goes to ``DataStreamWriter.trigger``."""
+    def start(
+        self, stream: DataFrame, partitions: int | None = None, **trigger
+    ) -> list[StreamingQuery]:
+        """Start or resume all outputs; ``trigger`` goes to ``DataStreamWriter.trigger``.
+
+        The first start fixes the number of state ``partitions`` for good. By default it is the
+        session's number of shuffle partitions.
+        """
+        conf = self.spark.conf
         queries = []
-        with _settings_lock, _state_settings(self.spark):
+        # A query copies the session's settings when it starts, so they can be taken back at once.
+        with _starting:
+            settings = {name: conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+            if partitions:
+                settings["spark.sql.shuffle.partitions"] = partitions
             for name, writer in self.writers(stream).items():
                 timed = writer.trigger(**trigger) if trigger else writer
-                queries.append(timed.start(checkpointLocation=f"{self.folder}/checkpoints/{name}"))
+                timed = timed.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+                with changed_settings(self.spark, settings):
+                    queries.append(timed.start())
         return queries
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, and stop."""
-        queries = self.start(stream, availableNow=True)
+        queries = self.start(stream, partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -96,16 +110,3 @@ def first_seen(stream: DataFrame) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be taken back at once."""
-    added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)

@@ -79,8 +79,8 @@ class BusySpellStream(StreamJob):
 class ReturnLegStream(StreamJob):
     """Appends every fixture with each return leg within ``max_days``, whichever arrives first.
 
-    The stream is joined with itself on the two teams and a period of ``max_days``, so a fixture
-    meets only the nearby fixtures of the same pair.
+    The stream is joined with itself on the two teams and a period of time, so a fixture meets
+    only the nearby fixtures of the same pair.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_days: int = 21):
@@ -94,12 +94,15 @@ class ReturnLegStream(StreamJob):
             .select("match_id", *TEAM_IDS, "match_date")
             .dropDuplicates()
         )
-        period = period_number("match_date", self.max_days)
-        first_legs = fixtures.withColumn("period", F.explode(F.array(period, period + 1)))
+        # Periods are several waits long, so that few fixtures have to wait in two of them.
+        kickoff, length = F.col("match_date"), 4 * self.max_days
+        period = period_number(kickoff, length)
+        last_period = period_number(kickoff + _days(self.max_days), length)
+        first_legs = fixtures.withColumn("period", F.explode(F.sequence(period, last_period)))
         return_legs = fixtures.select("*", period).toDF(
             "return_match_id", *reversed(TEAM_IDS), "return_date", "period"
         )
-        wait = F.col("return_date") - F.col("match_date")
+        wait = F.col("return_date") - kickoff
         pairs = (
             first_legs.join(return_legs, [*TEAM_IDS, "period"])
             .where((wait > _days(0)) & (wait <= _days(self.max_days)))

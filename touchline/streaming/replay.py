@@ -5,11 +5,13 @@ lands in ``inbox`` in the job's folder, where live deliveries can follow it.
 """
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
+from touchline.operators.skew import tasks_for
 from touchline.sources.line_tables import export_files
 from touchline.sources.match_csv import read_match_files, watch_match_files
 from touchline.sources.warehouse import watch_reports
@@ -17,18 +19,21 @@ from touchline.streaming.base import StreamJob
 
 INSTALMENTS = 2
 
+# A row in a state store takes about this many times the work of a row in a batch task.
+_STATE_COST = 10
+
 
 def replay_feed(job: StreamJob, feed: DataFrame, instalments: int = INSTALMENTS) -> DataFrame:
     """Run a job on the feed in equal spans of ``received_at`` and return its result."""
     inbox = f"{job.folder}/inbox"
-    day = F.unix_date(F.to_date("received_at"))
-    first, last = feed.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
+    received = F.col("received_at")
+    day = F.unix_date(F.to_date(received))
+    first, last, row_count = feed.agg(F.min(day), F.max(day), F.count("*")).fillna(0).first()
     days = [first + (last + 1 - first) * part // instalments for part in range(instalments + 1)]
     bounds = [F.date_from_unix_date(F.lit(number)).cast("timestamp_ntz") for number in days]
-    received = F.col("received_at")
-    for start, end in zip(bounds, bounds[1:]):
+    for start, end in pairwise(bounds):
         feed.where((received >= start) & (received < end)).write.mode("append").parquet(inbox)
-        job.catch_up(watch_reports(job.spark, inbox))
+        job.catch_up(watch_reports(job.spark, inbox), _state_partitions(job, row_count))
     return job.result()
 
 
@@ -37,8 +42,15 @@ def replay_match_files(
 ) -> DataFrame:
     """Run a job on a line table, a share of its files per micro-batch, and return its result."""
     inbox = f"{job.folder}/inbox"
-    export_files(lines, inbox, schemas.MATCH_HEADER, math.ceil(lines.count() / instalments))
+    line_count = lines.count()
+    export_files(lines, inbox, schemas.MATCH_HEADER, math.ceil(line_count / instalments))
     file_count = len(read_match_files(job.spark, inbox).inputFiles())
     share = str(math.ceil(file_count / instalments))
-    job.catch_up(watch_match_files(job.spark, inbox, maxFilesPerTrigger=share))
+    stream = watch_match_files(job.spark, inbox, maxFilesPerTrigger=share)
+    job.catch_up(stream, _state_partitions(job, line_count))
     return job.result()
+
+
+def _state_partitions(job: StreamJob, row_count: int) -> int:
+    """Spark never merges state partitions, so a short history should not get all it could have."""
+    return tasks_for(job.spark, _STATE_COST * row_count)
