@@ -102,11 +102,18 @@ def test_salts_spread_heavy_keys_and_leave_the_join_exact(spark, lopsided, confi
     assert len(heavy.hashes) == 3
     sizes = heavy.scatter(lopsided, ["key"]).groupBy("key", SALT).count()
     assert sizes.agg(F.max("count")).first()[0] < 200
-    for how in ("inner", "left"):
+    for how in ("inner", "left", "left_semi", "left_anti"):
         expected = lopsided.join(names, "key", how).collect()
         assert_rows(heavy.join(lopsided, names, ["key"], how), expected)
 
 
+def test_salts_spread_exact_copies(spark, configure):
+    configure({GROUP_LIMIT_SETTING: 200})
+    copies = spark.range(0, 3200, numPartitions=32).select(F.lit("same").alias("key"))
+    salted = HeavyKeys.find(copies, ["key"]).scatter(copies, ["key"])
+    assert salted.groupBy(SALT).count().agg(F.max("count")).first()[0] <= 1000
+
+
 def test_slices_are_even_and_in_order(lopsided):
     sliced = cut_into_slices(lopsided, [F.desc("id")], 6)
     slices = sorted(sliced.groupBy(SLICE).agg(F.max("id"), F.min("id"), F.count("*")).collect())

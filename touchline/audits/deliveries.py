@@ -8,6 +8,7 @@ from touchline.functions.calendar import month_start, seconds_between
 from touchline.functions.parsing import is_blank
 from touchline.operators.matches import first_reports, scored_reports
 from touchline.operators.medians import value_counts, with_median
+from touchline.operators.skew import HeavyKeys
 from touchline.sources.match_csv import check_match_lines
 from touchline.sources.scratch import materialize
 
@@ -38,14 +39,13 @@ def repeated_matches(feed: DataFrame) -> DataFrame:
 
     Few matches repeat, so a narrow count finds them before any distinct values are counted.
     """
-    repeated = materialize(
-        feed.groupBy("match_id").count().where(F.col("count") > 1).select("match_id")
-    )
+    repeated = materialize(feed.groupBy("match_id").count().where(F.col("count") > 1))
+    flooded = HeavyKeys.among(repeated, ["match_id"])
     deliveries = F.count_distinct("received_at")
     variants = F.count_distinct(F.struct(*schemas.REPORT_VALUES))
     kind = F.when(variants > 1, "changed").when(deliveries > 1, "resent").otherwise("copied")
     return (
-        feed.join(repeated, "match_id", "left_semi")
+        flooded.join(feed, repeated.select("match_id"), ["match_id"], "left_semi")
         .groupBy("match_id")
         .agg(
             F.count("*").alias("row_count"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.calendar import moment_literal
 from touchline.maintenance import backfill, current_matches, history, register, totals
 from touchline.operators.matches import first_reports
+from touchline.operators.skew import HeavyKeys
 from touchline.operators.team_seasons import mean_goals
 from touchline.sources.parquet import replace_table
 from touchline.sources.scratch import scratch_folder
@@ -50,7 +51,8 @@ def match_results_upsert(
     feed = read_feed(spark, data_dir)
     table = current_matches.match_table(spark, scratch_folder(spark, "matches"))
     table.apply("history", first_reports(feed.where(F.col("received_at") < moment_literal(since))))
-    pending = feed.join(table.read(), ["match_id", "received_at"], "left_anti")
+    delivery = ["match_id", "received_at"]
+    pending = HeavyKeys.find(feed, delivery).join(feed, table.read(), delivery, "left_anti")
     current_matches.upsert_reports(table, "recent", pending)
     return table.effect_of("recent")
 

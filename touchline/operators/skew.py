@@ -50,19 +50,24 @@ class HeavyKeys:
 
         A known ``row_count`` saves the count for a table too small to have such a group.
         """
-        spark = rows.sparkSession
-        limit = patience * group_limit(spark)
-        if row_count <= limit:
+        if row_count <= patience * group_limit(rows.sparkSession):
             return cls()
-        heaviest = (
-            rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .count()
-            .where(F.col("count") > limit)
-            .orderBy(F.desc("count"), "key_hash")
+        return cls._above_limit(rows.groupBy(F.xxhash64(*keys)).count(), patience)
+
+    @classmethod
+    def among(cls, counts: DataFrame, keys: Sequence[str]) -> "HeavyKeys":
+        """The same from groups whose ``count`` is already known."""
+        return cls._above_limit(counts.select(F.xxhash64(*keys), "count"))
+
+    @classmethod
+    def _above_limit(cls, hashed_counts: DataFrame, patience: int = 1) -> "HeavyKeys":
+        spark = hashed_counts.sparkSession
+        heaviest = dict(
+            hashed_counts.where(F.col("count") > patience * group_limit(spark))
+            .orderBy(F.desc("count"))
             .take(MAX_HEAVY_KEYS)
         )
-        heavy_rows = sum(group["count"] for group in heaviest)
-        return cls(tuple(group["key_hash"] for group in heaviest), tasks_for(spark, heavy_rows))
+        return cls(tuple(heaviest), tasks_for(spark, sum(heaviest.values())))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -72,10 +77,14 @@ class HeavyKeys:
         return F.xxhash64(*keys).isin(*self.hashes)
 
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Salt the rows of heavy groups by their content, so that a retried task salts alike."""
+        """Salt the rows of heavy groups.
+
+        The salt comes from a row's content and input partition, which spreads exact copies too,
+        and not from chance, so a retried task sends every row to the same place again.
+        """
         if not self:
             return rows
-        salt = F.pmod(F.hash(*rows.columns), F.lit(self.tasks))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.tasks))
         return rows.withColumn(SALT, F.when(self.include(keys), salt).otherwise(0))
 
     def replicate(self, values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,7 +101,7 @@ class HeavyKeys:
     def join(
         self, rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """Inner or left join of skewed ``rows`` with ``values``, which has one row per key."""
+        """Join skewed ``rows`` with ``values`` of one row per key: inner, left, semi or anti."""
         scattered, replicated = self.scatter(rows, keys), self.replicate(values, keys)
         return scattered.join(replicated, self.salted(keys), how).drop(SALT)
 

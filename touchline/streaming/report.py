@@ -10,6 +10,7 @@ from touchline.functions.scoring import match_goals
 from touchline.maintenance.totals import TOTALS_SCHEMA, add_to_stored
 from touchline.operators.leagues import summarise_leagues, with_league
 from touchline.operators.matches import scored_reports
+from touchline.operators.skew import HeavyKeys
 from touchline.operators.team_seasons import TEAM_SEASON, published_stats, team_totals
 from touchline.sources import match_csv
 from touchline.sources.folders import finished_subfolders
@@ -110,7 +111,8 @@ class WeeklyGoalsStream(StreamJob):
         return self.weeks.read()
 
     def _add(self, batch: str, reports: DataFrame) -> None:
-        placed = with_league(reports, self.teams, "home_team_id")
+        busy = HeavyKeys.find(reports, ["home_team_id"])
+        placed = with_league(reports, self.teams, "home_team_id", busy=busy)
         is_late = F.col("is_late")
         increments = placed.groupBy(*self.weeks.keys).agg(
             F.count_if(~is_late).alias("matches"),
