@@ -15,6 +15,8 @@ from touchline.models import queries as models
 from touchline.plans import duckdb_sql as plans_sql
 from touchline.plans import queries as plans
 from touchline.plans import steps
+from touchline.ratings import duckdb_sql as ratings_sql
+from touchline.ratings import queries as ratings
 from touchline.session import changed_settings
 from touchline.streaming import duckdb_sql as streaming_sql
 from touchline.streaming import queries as streaming
@@ -59,6 +61,7 @@ STATEMENTS = {
     audits.league_realignment_impact: audits_sql.REALIGNMENT,
     audits.late_arrival_report: audits_sql.ARRIVAL_DELAYS,
     audits.schedule_clashes: audits_sql.DOUBLE_BOOKINGS,
+    audits.duplicate_team_candidates: audits_sql.LOOKALIKE_TEAMS,
     analytics.team_career_totals: analytics_sql.CAREER_TOTALS,
     analytics.league_season_rollup: analytics_sql.SEASON_ROLLUP,
     analytics.league_standings: analytics_sql.FINAL_TABLES,
@@ -81,6 +84,10 @@ STATEMENTS = {
     analytics.attendance_outliers: analytics_sql.CROWD_OUTLIERS,
     analytics.kickoff_slot_profile: analytics_sql.SLOT_PROFILE,
     models.team_scoring_trend: models_sql.SCORING_TRENDS,
+    ratings.global_elo_ratings: ratings_sql.ELO_BY_SEASON,
+    ratings.team_pagerank: ratings_sql.PAGERANK,
+    ratings.competition_groups: ratings_sql.LINKED_GROUPS,
+    ratings.win_chain_distance: ratings_sql.WIN_CHAINS,
     streaming.stream_team_season_job: streaming_sql.CURRENT_TEAM_SEASONS,
     streaming.stream_league_summary: streaming_sql.SUMMARY_BY_TEAM,
     streaming.stream_distinct_reports: streaming_sql.DISTINCT_REPORTS,

@@ -110,10 +110,12 @@ def test_ratings_converge_for_teams_that_meet_very_often(spark, tmp_path):
 
 
 def test_the_solver_does_not_return_an_unfinished_solution(spark):
-    equations = spark.createDataFrame([(1, 3, 1), (2, 4, 0)], "node int, diagonal int, target int")
+    equations = spark.createDataFrame(
+        [(1, 3, 2, 1), (2, 4, 3, 0)], "node int, diagonal int, margin int, target int"
+    )
     edges = spark.createDataFrame([(1, 2, 1), (2, 1, 1)], "node int, neighbour int, weight int")
     with pytest.raises(ConvergenceError):
-        solve(equations, Graph.of(edges, 2), max_residual=1e-9, max_iterations=1)
+        solve(equations, Graph.of(edges, 2), tolerance=1e-9, max_iterations=1)
 
 
 def test_nodes_whose_hashes_clash_still_get_numbers_of_their_own(spark):

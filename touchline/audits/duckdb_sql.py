@@ -120,3 +120,21 @@ REALIGNMENT = f"""
            coalesce(sum(played) FILTER (now = league), 0)::BIGINT // 2 AS matches_after
     FROM (SELECT *, unnest(list_distinct([was, now])) AS league FROM moves) GROUP BY league
 """
+
+# DuckDB counts edits in bytes, so each pair's letters are first mapped to one-byte characters.
+LOOKALIKE_TEAMS = """
+    WITH cleaned AS (
+        SELECT team_id, lower(trim(name, ' ')) AS name, lower(trim(city, ' ')) AS city FROM teams
+    )
+    SELECT team_a, team_b, city, edits
+    FROM (
+        SELECT a.team_id AS team_a, b.team_id AS team_b, city,
+               array_to_string(list_distinct(string_split(a.name || b.name, '')), '') AS letters,
+               array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS narrow,
+               levenshtein(translate(a.name, letters, narrow),
+                           translate(b.name, letters, narrow))::INT AS edits
+        FROM cleaned a JOIN cleaned b USING (city)
+        WHERE a.team_id < b.team_id AND city <> '' AND a.name <> '' AND b.name <> ''
+    )
+    WHERE edits <= 2
+"""

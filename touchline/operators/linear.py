@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.graph import Graph
-from touchline.sources.scratch import materialize_and_measure
+from touchline.sources.scratch import materialize, materialize_and_measure
 
 
 class ConvergenceError(RuntimeError):
@@ -37,38 +37,43 @@ def pagerank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame:
 
 
 def solve(
-    equations: DataFrame, graph: Graph, max_residual: float, max_iterations: int = 1000
+    equations: DataFrame, graph: Graph, tolerance: float, max_iterations: int = 1000
 ) -> DataFrame:
     """Find the ``solution`` x of ``diagonal * x - sum(weight * x of neighbour) = target`` per node.
 
-    The system must be symmetric and positive definite. It is solved by conjugate gradients with
-    the diagonal as preconditioner, in the form of Chronopoulos and Gear (1989), whose inner
-    products can all be taken while an iteration's one table is written.
+    Edges must run both ways, and each diagonal must exceed its node's weights by a positive
+    ``margin``. The method is conjugate gradients with the diagonal as preconditioner, in the form
+    of Chronopoulos and Gear (1989), whose inner products are all taken while one table is written.
+    It stops once the residuals prove that no solution is off by more than ``tolerance``.
     """
     measures = {
         "energy": F.expr("sum(residual * residual / diagonal)"),
         "curvature": F.expr("sum((residual - received) * residual / diagonal)"),
-        "worst": F.expr("coalesce(max(abs(residual)), 0)"),
+        "error_bound": F.expr("coalesce(max(abs(residual) / allowance), 0)"),
     }
-    state = equations.selectExpr(
-        "node",
-        "double(diagonal) AS diagonal",
-        "0D AS solution",
-        "double(target) AS residual",
-        "0D AS direction",
-        "0D AS effect",
-    )
-    energy, step = float("inf"), 1.0
     with graph.sending() as send:
+        # Residuals equal to the margins move no solution by more than 1, and neither do residuals
+        # equal to what the margins pass on. Their mean allows a hub as much as its size calls for.
+        passed_on = send(equations).selectExpr("neighbour", "weight * margin / diagonal")
+        state = materialize(_with_received(equations, passed_on)).selectExpr(
+            "node",
+            "diagonal",
+            "(margin + received) / 2 AS allowance",
+            "0D AS solution",
+            "double(target) AS residual",
+            "0D AS direction",
+            "0D AS effect",
+        )
+        energy, step = float("inf"), 1.0
         for _ in range(max_iterations):
             pulls = send(state).selectExpr("neighbour", "weight * residual / diagonal")
             state, measured = materialize_and_measure(_with_received(state, pulls), **measures)
-            if measured["worst"] <= max_residual:
+            if measured["error_bound"] <= tolerance:
                 return state.select("node", "solution")
             momentum, energy = measured["energy"] / energy, measured["energy"]
             step = energy / (measured["curvature"] - momentum * energy / step)
             state = _advance(state, momentum, step)
-    raise ConvergenceError(f"residual above {max_residual} after {max_iterations} iterations")
+    raise ConvergenceError(f"not within {tolerance} after {max_iterations} iterations")
 
 
 def _with_received(state: DataFrame, messages: DataFrame) -> DataFrame:
@@ -88,6 +93,7 @@ def _advance(state: DataFrame, momentum: float, step: float) -> DataFrame:
     return state.selectExpr(
         "node",
         "diagonal",
+        "allowance",
         f"solution + {step}D * {direction} AS solution",
         f"residual - {step}D * {effect} AS residual",
         f"{direction} AS direction",

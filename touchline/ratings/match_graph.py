@@ -46,15 +46,16 @@ def team_graph(matches: DataFrame, per: Sequence[str] = ()) -> tuple[DataFrame,
 def colley_ratings(matches: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     """Rate each team-season by wins and losses, corrected for its opponents (Colley, 2002).
 
-    The diagonal of the system exceeds the rest of its row by ``PRIOR_MATCHES``, so a residual of
-    that many times ``tolerance`` proves every rating to be within ``tolerance``.
+    Every rating is within ``tolerance`` of the exact solution of its season's equations.
     """
     teams, graph = team_graph(matches, per=["season"])
     equations = teams.selectExpr(
-        "node", f"{PRIOR_MATCHES} + matches AS diagonal", "(wins - losses) / 2 AS target"
+        "node",
+        f"{PRIOR_MATCHES} AS margin",
+        f"{PRIOR_MATCHES} + matches AS diagonal",
+        "(wins - losses) / 2 AS target",
     )
-    meetings = graph.with_edges(graph.edges.drop("wins", "losses"))
-    above_even = solve(equations, meetings, max_residual=PRIOR_MATCHES * tolerance)
+    above_even = solve(equations, graph.with_edges(graph.edges.drop("wins", "losses")), tolerance)
     return teams.join(above_even, "node").selectExpr(
         "team_id", "season", "matches", "wins", "losses", "0.5D + solution AS rating"
     )
