@@ -59,6 +59,8 @@ STATEMENTS = {
     audits.team_id_audit: audits_sql.VANISHING_TEAMS,
     audits.league_total_reconciliation: audits_sql.RECONCILED_TOTALS,
     audits.league_realignment_impact: audits_sql.REALIGNMENT,
+    audits.league_report_overcount: audits_sql.OVERCOUNT,
+    audits.league_suggestions: audits_sql.LIKELY_LEAGUES,
     audits.late_arrival_report: audits_sql.ARRIVAL_DELAYS,
     audits.schedule_clashes: audits_sql.DOUBLE_BOOKINGS,
     audits.duplicate_team_candidates: audits_sql.LOOKALIKE_TEAMS,

@@ -28,6 +28,7 @@ def test_report_with_options(tmp_path, capsys):
 def test_exported_deliveries_can_be_reprocessed(spark, odd_dir, tmp_path):
     folders = [str(tmp_path / name) for name in ("in", "seasons", "summary")]
     assert cli.main(["export-lines", odd_dir, folders[0]]) == 0
+    assert cli.main(["export-lines", odd_dir, folders[0]]) == 1
     assert cli.main(["report", *folders]) == 0
     assert_matches_sql(read_league_summary(spark, folders[2]), odd_dir, LEAGUE_REPORT)
 

@@ -113,13 +113,15 @@ def test_seasons_named_by_start_and_one_rank_per_team(spark, folders):
     assert_rows(summary, [(*SUMMARY[0][:3], ranking("CD")), (*SUMMARY[1][:3], ranking("AB"))])
 
 
-def test_malformed_lines_are_reported_and_skipped(spark, folders, caplog):
+def test_malformed_lines_are_reported_and_skipped(spark, folders, tmp_path, caplog):
     # Lines broken on purpose.
     broken = [MATCH_HEADER, "m7,A,B", "", "m8,A,B,x,1,2019-01-01T12:00", "m9,A,B,1,1,TBD", "m10,A"]
     write_files(Path(folders.matches), {"part-2.csv": broken})
 
-    skipped = report.run_team_seasons(spark, folders.matches, folders.seasons)
+    quarantine = str(tmp_path / "quarantine")
+    skipped = report.run_team_seasons(spark, folders.matches, folders.seasons, "end", quarantine)
 
+    assert spark.read.parquet(quarantine).count() == 4
     assert skipped == {"short_line": 2, "bad_home_score": 1, "bad_date": 1}
     assert "short_line" in caplog.text
     assert sorted(written_lines(folders.seasons)) == TEAM_SEASON_LINES

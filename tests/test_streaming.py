@@ -1,6 +1,10 @@
 """The streaming jobs across restarts, retried batches and files that arrive out of order."""
 
+import os
 import random
+import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -106,6 +110,38 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, tmp_path
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    job = DistinctReportStream(spark, str(tmp_path))
+    deliver(job, Report("m1"))
+    restored = tmp_path / "inbox" / "from backup" / "0.parquet"
+    write_reports(restored, [Report("m2")])
+    os.utime(restored, (MONDAY.timestamp(),) * 2)
+    deliver(job, Report("m3"))
+    assert job.result().count() == 3
+
+
+def test_a_running_job_waits_on_an_empty_inbox_and_ends_when_it_fails(spark, tmp_path):
+    inbox, job_dir = write_files(tmp_path / "inbox", {}), str(tmp_path / "job")
+
+    def land(name: str, *lines: str) -> None:
+        Path(write_files(tmp_path / "upload", {name: lines}), name).rename(Path(inbox, name))
+
+    def wait_until(condition: Callable[[], object]) -> None:
+        while not condition() and not running.done():
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(run_stream, spark, "team-seasons", inbox, job_dir, every="1 second")
+        wait_until(lambda: spark.streams.active)
+        land("a.csv", schemas.MATCH_HEADER, "m,A,A,1,2,2018-01")
+        wait_until(lambda: not TeamSeasonStream(spark, job_dir).totals.is_new())
+        land("b.csv.gz", "made up text that is not gzip")
+        assert "FAILED_READ_FILE" in str(running.exception(timeout=120))
+
+    assert not spark.streams.active
+    assert_rows(TeamSeasonStream(spark, job_dir).result(), [("A", 2018, 2, 1.5)])
+
+
 def test_every_delivery_publishes_a_new_summary(spark, tmp_path, teams):
     job = LeagueSummaryStream(spark, str(tmp_path / "job"), teams)
     deliver(job, Report("m1"))

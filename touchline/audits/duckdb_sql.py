@@ -5,10 +5,13 @@ from string import ascii_lowercase, ascii_uppercase
 from touchline.maintenance.duckdb_sql import UPDATED_REGISTER
 from touchline.operators.duckdb_sql import (
     CHECKED_MATCH_LINES,
+    LATEST_REPORTS,
     MEMBERS,
     PLAYED_SIDES,
     SCORED_REPORTS,
     SCORED_SIDES,
+    appearances,
+    scored,
 )
 from touchline.schemas import MATCH_HEADER
 
@@ -138,3 +141,25 @@ LOOKALIKE_TEAMS = """
     )
     WHERE edits <= 2
 """
+
+OVERCOUNT = f"""
+    SELECT league, count(*) FILTER (NOT latest) // 2 AS reported_matches,
+           count(*) FILTER (latest) // 2 AS current_matches,
+           2 * avg(goals) FILTER (NOT latest) AS reported_avg_goals,
+           2 * avg(goals) FILTER (latest) AS current_avg_goals
+    FROM (
+        SELECT team_id, goals, false AS latest FROM {SCORED_SIDES}
+        UNION ALL
+        SELECT team_id, goals, true FROM {appearances(scored(LATEST_REPORTS))}
+    )
+    JOIN {MEMBERS} USING (team_id) GROUP BY league
+"""
+
+LIKELY_LEAGUES = f"""
+    SELECT s.team_id, league AS suggested_league, count(*) AS matches,
+           count(*) / sum(count(*)) OVER (PARTITION BY s.team_id) AS share
+    FROM {PLAYED_SIDES} s JOIN {MEMBERS} opponent ON opponent.team_id = s.opponent_id
+    WHERE s.team_id NOT IN (SELECT team_id FROM {MEMBERS})
+    GROUP BY s.team_id, league
+    QUALIFY row_number() OVER (PARTITION BY s.team_id ORDER BY count(*) DESC, league) = 1
+"""

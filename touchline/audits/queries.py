@@ -51,6 +51,17 @@ def league_realignment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_impact.realignment(scored_reports(read_feed(spark, data_dir)), updated)
 
 
+def league_report_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far copies, resends and superseded versions inflate each league's reported figures."""
+    return report_impact.overcount(read_feed(spark, data_dir), read_teams(spark, data_dir))
+
+
+def league_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely league for every team that is unknown or has none, from whom it plays."""
+    matches = played_matches(read_feed(spark, data_dir))
+    return report_impact.likely_leagues(matches, read_teams(spark, data_dir))
+
+
 def duplicate_team_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of registered teams that may be one club, judged by city and name."""
     return duplicate_teams.lookalike_teams(read_teams(spark, data_dir))

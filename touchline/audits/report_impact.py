@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scoring import goals_per_match, whole_matches
 from touchline.functions.text import fold_id
-from touchline.operators.leagues import with_both_leagues
-from touchline.operators.matches import SCORES, TEAM_IDS, appearances
+from touchline.operators.leagues import with_both_leagues, with_league
+from touchline.operators.matches import (
+    SCORES,
+    TEAM_IDS,
+    appearances,
+    latest_reports,
+    scored_reports,
+)
+from touchline.operators.pairs import from_both_sides, pair_records
 from touchline.operators.team_seasons import team_totals
 
 
@@ -92,3 +99,45 @@ def realignment(matches: DataFrame, updated_register: DataFrame) -> DataFrame:
             whole_matches(F.sum(F.when(after, played).otherwise(0))).alias("matches_after"),
         )
     )
+
+
+def overcount(feed: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each league's reported figures beside those with every match counted once, as last reported.
+
+    The report counts copies, resends and superseded versions like any other report.
+    """
+    reported = team_totals(scored_reports(feed), keys=["team_id"])
+    current = team_totals(scored_reports(latest_reports(feed)), keys=["team_id"])
+    both = reported.join(current.toDF("team_id", "played", "scored"), "team_id", "left")
+    reported_sides, current_sides = F.sum("matches_played"), F.zeroifnull(F.sum("played"))
+    return (
+        with_league(both, teams)
+        .groupBy("league")
+        .agg(
+            whole_matches(reported_sides).alias("reported_matches"),
+            whole_matches(current_sides).alias("current_matches"),
+            goals_per_match(F.sum("total_goals"), reported_sides).alias("reported_avg_goals"),
+            goals_per_match(F.sum("scored"), current_sides).alias("current_avg_goals"),
+        )
+    )
+
+
+def likely_leagues(matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """For each team that the report loses, the league whose teams it plays most often.
+
+    ``share`` is that league's part of its matches against teams with any league. Ties go to the
+    league whose name comes first.
+    """
+    meetings = from_both_sides(pair_records(matches))
+    lost = with_league(meetings, teams, how="left_anti")
+    counts = (
+        with_league(lost, teams, "opponent_id", "suggested_league")
+        .groupBy("team_id", "suggested_league")
+        .agg(F.sum("matches").alias("met"))
+    )
+    favourite = F.min(F.struct(-F.col("met"), "suggested_league"))
+    return counts.groupBy("team_id").agg(
+        favourite["suggested_league"].alias("suggested_league"),
+        F.max("met").alias("matches"),
+        (F.max("met") / F.sum("met")).alias("share"),
+    )

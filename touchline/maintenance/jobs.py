@@ -22,7 +22,7 @@ def run_match_upsert(
 
     Team-season totals in ``totals_dir`` follow the table: a replaced version is taken back.
     """
-    check_folders(spark, inputs=[report_dir], outputs=[table_dir, *filter(None, [totals_dir])])
+    check_folders(spark, inputs=[report_dir], outputs=[table_dir, totals_dir])
     table = current_matches.match_table(spark, table_dir)
     current_matches.upsert_reports(table, batch, read_reports(spark, report_dir))
     if totals_dir:

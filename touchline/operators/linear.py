@@ -77,13 +77,11 @@ def solve(
 
 
 def _with_received(state: DataFrame, messages: DataFrame) -> DataFrame:
-    """Add to every node the sum that it has ``received`` in messages of a node and an amount.
-
-    Summing the state along with the messages takes one shuffle, where a join would take two.
-    """
-    rows = state.unionByName(messages.toDF("node", "received"), allowMissingColumns=True)
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns[1:]]
-    return rows.groupBy("node").agg(*sums)
+    """Add to every node the sum that it has ``received`` in messages of a node and an amount."""
+    sums = messages.toDF("node", "amount").groupBy("node").agg(F.expr("sum(amount) AS amount"))
+    # The sums are partitioned by node already, so a broadcast would only add a stage.
+    joined = state.join(sums.hint("merge"), "node", "left")
+    return joined.selectExpr("* EXCEPT (amount)", "coalesce(amount, 0) AS received")
 
 
 def _advance(state: DataFrame, momentum: float, step: float) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from touchline import schemas
 from touchline.sources import warehouse
-from touchline.sources.folders import check_folders
+from touchline.sources.folders import FolderError, check_folders, has_data_files
 from touchline.sources.line_tables import export_files
 from touchline.sources.scratch import scratch_folder
 
@@ -36,6 +36,8 @@ class Deliveries:
 def export_deliveries(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Write the line tables of a warehouse to a new folder as match, team and archive files."""
     check_folders(spark, inputs=[data_dir], outputs=[output_dir])
+    if has_data_files(spark, output_dir):
+        raise FolderError(f"output folder is not empty: {output_dir}")
     deliveries = Deliveries(spark, data_dir, output_dir)
     deliveries.export_matches()
     deliveries.export_teams()

@@ -20,6 +20,7 @@ from touchline.operators.team_seasons import (
     restore_totals,
     team_totals,
 )
+from touchline.plans.loads import quarantine_match_lines
 from touchline.sources import match_csv
 from touchline.sources.catalog import ReportTables
 from touchline.sources.folders import check_folders
@@ -48,15 +49,23 @@ def league_report(
 
 
 def run_team_seasons(
-    spark: SparkSession, match_dir: str, output_dir: str, named_by: SeasonNaming = "end"
+    spark: SparkSession,
+    match_dir: str,
+    output_dir: str,
+    named_by: SeasonNaming = "end",
+    quarantine_dir: str | None = None,
 ) -> dict[str, int]:
     """Stage one: write matches played and mean goals scored per team and season.
 
     Malformed lines are skipped. Their number per reason is counted in the same scan, logged and
-    returned; :func:`touchline.plans.loads.quarantine_match_files` lists the lines themselves.
+    returned. With a ``quarantine_dir``, a second scan stores the lines themselves there.
     """
-    check_folders(spark, inputs=[match_dir], outputs=[output_dir])
-    checked = match_csv.check_match_lines(match_csv.read_match_files(spark, match_dir))
+    check_folders(spark, inputs=[match_dir], outputs=[output_dir, quarantine_dir])
+    lines = match_csv.read_match_files(spark, match_dir)
+    if quarantine_dir:
+        quarantine_match_lines(lines, quarantine_dir)
+
+    checked = match_csv.check_match_lines(lines)
     # Malformed lines are summed along with the rest and leave only in the last stage. There they
     # are few rows, and a retried task cannot count them twice.
     totals = team_totals(match_csv.typed_matches(checked, named_by), [*TEAM_SEASON, "reason"])

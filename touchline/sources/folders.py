@@ -5,6 +5,9 @@ from itertools import combinations, product
 
 from pyspark.sql import SparkSession
 
+# By default a file stream silently skips a file that is stamped a week earlier than the newest.
+WATCH_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+
 
 class FolderError(ValueError):
     """A job was given folders that it cannot safely run on."""
@@ -43,7 +46,12 @@ def has_data_files(spark: SparkSession, folder: str) -> bool:
     return False
 
 
-def check_folders(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str] = ()) -> None:
+def check_folders(
+    spark: SparkSession,
+    inputs: Sequence[str],
+    outputs: Sequence[str | None] = (),
+    allow_empty: bool = False,
+) -> None:
     """Refuse missing or empty inputs, and outputs that overlap an input or each other.
 
     Jobs call this first, so a wrong argument never costs an earlier result or an input.
@@ -51,9 +59,10 @@ def check_folders(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[
     for folder in inputs:
         if not exists(spark, folder):
             raise FolderError(f"input folder does not exist: {folder}")
-        if not has_data_files(spark, folder):
+        if not allow_empty and not has_data_files(spark, folder):
             raise FolderError(f"input folder is empty: {folder}")
-    for output, other in [*product(outputs, inputs), *combinations(outputs, 2)]:
+    wanted = [output for output in outputs if output is not None]
+    for output, other in [*product(wanted, inputs), *combinations(wanted, 2)]:
         outer, inner = sorted((_as_prefix(spark, output), _as_prefix(spark, other)), key=len)
         if inner.startswith(outer):
             raise FolderError(f"output folder {output} overlaps {other}")

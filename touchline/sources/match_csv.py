@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.functions.calendar import SeasonNaming, season_of_month
 from touchline.functions.parsing import is_blank, leading_fields, strict_int, strict_minute
+from touchline.sources.folders import WATCH_OPTIONS
 
 REJECT_REASONS = ("short_line", "bad_home_score", "bad_away_score", "bad_date")
 
@@ -31,7 +32,8 @@ def read_match_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_match_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """:func:`read_match_files` as a stream; ``options`` go to Spark's file source."""
-    lines = spark.readStream.schema(_LINE_SCHEMA).options(**_WHOLE_LINES, **options).csv(folder)
+    reader = spark.readStream.schema(_LINE_SCHEMA).options(**WATCH_OPTIONS | _WHOLE_LINES | options)
+    lines = reader.csv(folder)
     return lines.select("_metadata.file_name", "*").toDF("file_name", "line")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
+from touchline.sources.folders import WATCH_OPTIONS
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,8 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_reports(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """:func:`read_reports` as a stream; ``options`` go to Spark's file source."""
-    return spark.readStream.schema(schemas.MATCH_RESULTS).options(**options).parquet(folder)
+    reader = spark.readStream.schema(schemas.MATCH_RESULTS).options(**WATCH_OPTIONS | options)
+    return reader.parquet(folder)
 
 
 def read_teams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """What all streaming jobs share: a folder for checkpoints and tables, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -63,19 +64,24 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, and stop."""
-        queries = self.start(stream, partitions, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        await_all(self.start(stream, partitions, availableNow=True))
 
     def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> KeyedTable:
         """A stored table of this job; one without ``keys`` is only appended to."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def for_each_batch(stream: DataFrame, apply: Callable[[str, DataFrame], None]) -> DataStreamWriter:
     """Call ``apply`` with each micro-batch and a name that is the same if the batch is retried."""
 
@@ -110,3 +116,17 @@ def first_seen(stream: DataFrame) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
+
+
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in append mode, which a stream join needs.
+
+    ``dropDuplicates`` has no map-side step, so copies are first dropped within each Arrow batch.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()

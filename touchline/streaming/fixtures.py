@@ -6,7 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.functions.calendar import period_number
 from touchline.operators.matches import TEAM_IDS, appearances
-from touchline.streaming.base import StreamJob, first_seen, for_each_batch, store_state_changes
+from touchline.streaming.base import (
+    StreamJob,
+    distinct_rows,
+    first_seen,
+    for_each_batch,
+    store_state_changes,
+)
 
 _SPELL_SCHEMA = (
     "team_id string, spell_start timestamp_ntz, spell_end timestamp_ntz, fixtures bigint"
@@ -89,11 +95,8 @@ class ReturnLegStream(StreamJob):
         self.pairs_dir = f"{folder}/pairs"
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        fixtures = (
-            stream.where("home_team_id != away_team_id AND match_date IS NOT NULL")
-            .select("match_id", *TEAM_IDS, "match_date")
-            .dropDuplicates()
-        )
+        scheduled = stream.where("home_team_id != away_team_id AND match_date IS NOT NULL")
+        fixtures = distinct_rows(scheduled.select("match_id", *TEAM_IDS, "match_date"))
         # Periods are several waits long, so that few fixtures have to wait in two of them.
         kickoff, length = F.col("match_date"), 4 * self.max_days
         period = period_number(kickoff, length)

@@ -9,7 +9,7 @@ from touchline.sources.folders import FolderError, check_folders
 from touchline.sources.match_csv import watch_match_files
 from touchline.sources.warehouse import watch_reports
 from touchline.streaming.alerts import AttendanceRecordStream, DistinctReportStream
-from touchline.streaming.base import StreamJob
+from touchline.streaming.base import StreamJob, await_all
 from touchline.streaming.fixtures import BusySpellStream, ReturnLegStream
 from touchline.streaming.report import LeagueSummaryStream, TeamSeasonStream, WeeklyGoalsStream
 from touchline.streaming.standings import LiveStandingsStream
@@ -46,20 +46,23 @@ def run_stream(
     job_dir: str,
     register_dir: str | None = None,
     every: str | None = None,
+    max_batch_bytes: str | None = None,
 ) -> DataFrame:
     """Process the files that have landed since the last run; with ``every``, keep doing so.
 
     The inbox holds match CSV files for team-seasons and Parquet reports for all other jobs. Jobs
-    about leagues need the team register as a Parquet table. ``every`` is text like "10 minutes".
+    about leagues need the team register as a Parquet table. ``every`` is text like "10 minutes",
+    and ``max_batch_bytes`` divides a backlog into several micro-batches.
     """
-    check_folders(spark, inputs=[inbox_dir, *filter(None, [register_dir])], outputs=[job_dir])
+    check_folders(spark, inputs=[inbox_dir], outputs=[job_dir], allow_empty=bool(every))
     stream_job = _create(spark, job, job_dir, register_dir)
     watch = watch_match_files if job == "team-seasons" else watch_reports
+    options = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    stream = watch(spark, inbox_dir, **options)
     if every:
-        stream_job.start(watch(spark, inbox_dir), processingTime=every)
-        spark.streams.awaitAnyTermination()
+        await_all(stream_job.start(stream, processingTime=every))
     else:
-        stream_job.catch_up(watch(spark, inbox_dir))
+        stream_job.catch_up(stream)
     return stream_job.result()
 
 
@@ -68,4 +71,5 @@ def _create(spark: SparkSession, job: JobName, job_dir: str, register_dir: str |
         return _PLAIN_JOBS[job](spark, job_dir)
     if not register_dir:
         raise FolderError(f"{job} needs the folder of the team register")
+    check_folders(spark, inputs=[register_dir], outputs=[job_dir])
     return _LEAGUE_JOBS[job](spark, job_dir, spark.read.schema(schemas.TEAMS).parquet(register_dir))
