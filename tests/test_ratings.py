@@ -15,7 +15,7 @@ from touchline.operators.connectivity import find_roots
 from touchline.operators.graph import Graph, node_numbering
 from touchline.operators.linear import ConvergenceError, solve
 from touchline.operators.skew import GROUP_LIMIT_SETTING
-from touchline.ratings import elo, queries
+from touchline.ratings import match_elo, queries
 from touchline.session import changed_settings
 
 PLAIN_VERSIONS = {
@@ -56,7 +56,7 @@ def test_elo_of_a_league_cut_into_many_parts(spark, tmp_path, configure):
     ]
     small_league = [Team("A", league="South"), Team("B", league="South")]
     data_dir = write_warehouse(tmp_path, [*reports, Report("m")], teams + small_league)
-    with patch.object(elo, "cut_into_slices", wraps=elo.cut_into_slices) as cut:
+    with patch.object(match_elo, "cut_into_slices", wraps=match_elo.cut_into_slices) as cut:
         ratings = queries.league_elo_history(spark, data_dir)
 
     assert cut.call_args.args[-1] == 24

@@ -9,11 +9,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.scoring import DRAW_POINTS, WIN_POINTS, by_outcome, points_won
-from touchline.operators.matches import appearances
+from touchline.operators.matches import PLAYING_ORDER, appearances
 from touchline.operators.ordered import with_look_back, with_running_totals
 
-PLAYING_ORDER = ["match_date", "match_id"]
-
 _TEAM = ["team_id"]
 
 

@@ -1,7 +1,7 @@
 """Graphs as DataFrames of edges from ``node`` to ``neighbour``, for iterative algorithms.
 
 Nodes are 64-bit numbers, which keeps the many shuffles narrow. Every algorithm writes its state to
-the shared scratch folder after each pass, so plans stay short and a lost executor costs one pass.
+the shared scratch folder as it goes, so plans stay short and a lost executor costs little work.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -1,4 +1,4 @@
-"""Linear algebra on a weighted graph: PageRank and sparse linear systems."""
+"""Sparse linear systems with one equation per node of a weighted graph."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,31 +11,6 @@ class ConvergenceError(RuntimeError):
     """An iterative method did not reach its tolerance."""
 
 
-def pagerank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame:
-    """The ``pagerank`` of every ``node`` after a fixed number of iterations from equal ranks.
-
-    A node passes its rank to its neighbours in proportion to the edges' ``weight``; a node
-    without edges shares it among all nodes.
-    """
-    unpassed = F.expr("coalesce(sum(IF(outflow = 0, pagerank, 0)), 0)")
-    ends = graph.edges.selectExpr("stack(2, node, double(weight), neighbour, 0D) AS (node, sent)")
-    nodes = ends.groupBy("node").agg(F.sum("sent").alias("outflow"))
-    # Ranks average 1 until the end, so that the first pass needs no node count.
-    ranks, measured = materialize_and_measure(
-        nodes.withColumn("pagerank", F.lit(1.0)), unpassed=unpassed, nodes=F.count("*")
-    )
-    node_count = max(measured["nodes"], 1)
-    with graph.sending() as send:
-        for _ in range(iterations):
-            base = 1 - damping + damping * measured["unpassed"] / node_count
-            shares = send(ranks).selectExpr("neighbour", "weight * pagerank / outflow")
-            updated = _with_received(ranks.drop("pagerank"), shares).selectExpr(
-                "node", "outflow", f"{base}D + {damping}D * received AS pagerank"
-            )
-            ranks, measured = materialize_and_measure(updated, unpassed=unpassed)
-    return ranks.select("node", (F.col("pagerank") / node_count).alias("pagerank"))
-
-
 def solve(
     equations: DataFrame, graph: Graph, tolerance: float, max_iterations: int = 1000
 ) -> DataFrame:

@@ -5,35 +5,47 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 
 START_RATING = 1500.0
 RATING_SCALE = 400.0
 K_FACTOR = 20.0
 
-OUTPUT_SCHEMA = (
-    "league string, part int, team_id string, season int, "
-    "opening double, rating double, sensitivity double"
+OUTPUT = pa.schema(
+    {
+        "league": pa.string(),
+        "part": pa.int32(),
+        "team_id": pa.string(),
+        "season": pa.int32(),
+        "opening": pa.float64(),
+        "rating": pa.float64(),
+        "sensitivity": pa.float64(),
+    }
 )
 
 _SLOPE = K_FACTOR * math.log(10) / RATING_SCALE
 _OUTPUT_BATCH = 10_000
 
 
-def replay(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rate rows of ``league, part, season, home, away, result``, sorted in playing order.
 
     A row without an away team sets the home team's opening rating to its ``result``. Rows stream
     through; only the ratings of the current part are kept in memory.
     """
-    rows = (row for batch in batches for row in zip(*(batch[name].tolist() for name in batch)))
+    rows = (row for batch in batches for row in zip(*map(_as_list, batch.columns)))
     ratings = (
         (*part, *season_end)
         for part, matches in groupby(rows, key=itemgetter(0, 1))
         for season_end in _replay_part(matches)
     )
     while chunk := list(islice(ratings, _OUTPUT_BATCH)):
-        yield pd.DataFrame(chunk)
+        yield pa.record_batch(list(zip(*chunk)), schema=OUTPUT)
+
+
+def _as_list(column: pa.Array) -> list:
+    """The way through NumPy is many times faster than ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def _replay_part(matches: Iterable[tuple]) -> Iterator[tuple]:

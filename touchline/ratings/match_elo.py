@@ -1,37 +1,23 @@
-"""Elo ratings: match by match within leagues, and season by season across all of them."""
-
-from functools import reduce
+"""Match-by-match Elo ratings within leagues."""
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.functions.scoring import by_outcome
-from touchline.operators.matches import SCORES
+from touchline.operators.matches import PLAYING_ORDER, SCORES
 from touchline.operators.ordered import SLICE, cut_into_slices, first_row
-from touchline.operators.pairs import from_both_sides, pair_records
 from touchline.operators.skew import HeavyKeys
 from touchline.ratings import elo_replay
-from touchline.ratings.elo_replay import K_FACTOR, RATING_SCALE, START_RATING
-from touchline.sources.parquet import replace_split_table
-from touchline.sources.scratch import (
-    materialize,
-    materialize_and_measure,
-    materialize_counted,
-    scratch_folder,
-)
+from touchline.sources.scratch import materialize, materialize_and_measure, materialize_counted
 
 # The update travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(elo_replay)
 
-# Beyond this many matches in a season, each of them moves a team's rating proportionally less.
-FULL_WEIGHT_MATCHES = 20
-
 # Replaying a league in parts takes about this many passes, so it pays only with more parts.
 _USUAL_PASSES = 30
 
-_PLAYING_ORDER = ["match_date", "match_id"]
-
 
 def ratings_by_match(matches: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Every team's ``rating`` after each of its seasons, from matches with a shared ``league``.
@@ -41,12 +27,12 @@ def ratings_by_match(matches: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """
     result = by_outcome(1.0, 0.5, 0.0, *SCORES).alias("result")
     results, match_count = materialize_counted(
-        matches.select("league", "season", "home_team_id", "away_team_id", result, *_PLAYING_ORDER)
+        matches.select("league", "season", "home_team_id", "away_team_id", result, *PLAYING_ORDER)
     )
     heavy = HeavyKeys.find(results, ["league"], match_count, patience=_USUAL_PASSES)
     if heavy:
         is_heavy = heavy.include(["league"])
-        parts = cut_into_slices(results.where(is_heavy), ["league", *_PLAYING_ORDER], heavy.tasks)
+        parts = cut_into_slices(results.where(is_heavy), ["league", *PLAYING_ORDER], heavy.tasks)
         whole = results.where(~is_heavy).withColumn(SLICE, F.lit(0))
         ratings = _replay(whole).union(_replay_in_parts(parts, tolerance))
     else:
@@ -54,58 +40,12 @@ def ratings_by_match(matches: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     return ratings.select("league", "team_id", "season", "rating")
 
 
-def ratings_by_season(matches: DataFrame) -> DataFrame:
-    """Every team's rating before and after each of its seasons, with the season as rating period.
-
-    All matches of a season use the ratings at its start, so a season is one join and one sum.
-    """
-    spark = matches.sparkSession
-    meetings = pair_records(matches, per=["season"]).selectExpr(
-        "season", "side_a", "side_b", "matches", "a_wins + draws / 2 AS a_result"
-    )
-    meetings = replace_split_table(meetings, scratch_folder(spark, "meetings"), "season")
-    pair_counts = dict(meetings.groupBy("season").count().collect())
-    busy = HeavyKeys.find(from_both_sides(meetings), ["team_id"], sum(pair_counts.values()))
-
-    ratings = meetings.limit(0).selectExpr(
-        "side_a AS team_id", "season", "matches", "0D AS rating_before", "0D AS rating_after"
-    )
-    seasons = [ratings]
-    for season in sorted(pair_counts):
-        rated = _rate_season(meetings.where(F.col("season") == season), seasons[-1], busy)
-        seasons.append(materialize(rated).withColumn("season", F.lit(season)))
-    return reduce(DataFrame.unionByName, seasons).where(F.col("matches") > 0)
-
-
-def _rate_season(meetings: DataFrame, previous: DataFrame, busy: HeavyKeys) -> DataFrame:
-    """The ratings of all teams known so far after one more season; idle ones have 0 matches."""
-    ratings = previous.select("team_id", "rating_after")
-    for side in "ab":
-        side_ratings = ratings.toDF(f"side_{side}", f"rating_{side}")
-        meetings = busy.join(meetings, side_ratings, [f"side_{side}"], "left")
-    expected = f"1 / (1 + pow(10, (rating_b - rating_a) / {RATING_SCALE}D))"
-    weight = f"{K_FACTOR}D * least(1, {FULL_WEIGHT_MATCHES} / greatest(matches, 1))"
-    return (
-        meetings.fillna(START_RATING, ["rating_a", "rating_b"])
-        .selectExpr("*", f"a_result - matches * {expected} AS surplus")
-        .selectExpr(
-            "matches",
-            """stack(2, side_a, rating_a, surplus, side_b, rating_b, -surplus)
-                AS (team_id, rating, surplus)""",
-        )
-        .union(ratings.selectExpr("0", "*", "0D"))
-        .groupBy("team_id", F.col("rating").alias("rating_before"))
-        .agg(F.sum("matches").alias("matches"), F.sum("surplus").alias("surplus"))
-        .selectExpr("* EXCEPT (surplus)", f"rating_before + {weight} * surplus AS rating_after")
-    )
-
-
 def _replay(rows: DataFrame) -> DataFrame:
     return (
         rows.repartition("league", SLICE)
-        .sortWithinPartitions("league", SLICE, *_PLAYING_ORDER)
+        .sortWithinPartitions("league", SLICE, *PLAYING_ORDER)
         .select("league", SLICE, "season", "home_team_id", "away_team_id", "result")
-        .mapInPandas(elo_replay.replay, elo_replay.OUTPUT_SCHEMA)
+        .mapInArrow(elo_replay.replay, from_arrow_schema(elo_replay.OUTPUT))
     )
 
 
@@ -139,7 +79,7 @@ def _corrected_openings(ratings: DataFrame) -> DataFrame:
     )
     chained = f"""aggregate(
         closes,
-        array({START_RATING}D),
+        array({elo_replay.START_RATING}D),
         (openings, c) -> array_append(
             openings, c.rating + c.sensitivity * (element_at(openings, -1) - c.opening)))"""
     return (

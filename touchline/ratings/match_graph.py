@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from touchline.operators.communities import find_communities
 from touchline.operators.connectivity import connected_components, distances_from
 from touchline.operators.graph import Graph, node_numbering
-from touchline.operators.linear import pagerank, solve
+from touchline.operators.linear import solve
 from touchline.operators.ordered import first_row
+from touchline.operators.pagerank import pagerank
 from touchline.operators.pairs import from_both_sides, pair_records
 from touchline.operators.skew import HeavyKeys
 from touchline.sources.scratch import materialize, materialize_counted

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.leagues import league_matches, with_league
 from touchline.operators.matches import played_matches
-from touchline.ratings import elo, match_graph
+from touchline.ratings import match_elo, match_graph, season_elo
 from touchline.sources.warehouse import read_feed, read_teams
 
 
 def league_elo_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match-by-match Elo ratings within each league, at the end of every season."""
     matches = league_matches(_played(spark, data_dir), read_teams(spark, data_dir))
-    return elo.ratings_by_match(matches)
+    return match_elo.ratings_by_match(matches)
 
 
 def global_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo ratings on one scale for all leagues, updated once a season."""
-    return elo.ratings_by_season(_played(spark, data_dir))
+    return season_elo.ratings_by_season(_played(spark, data_dir))
 
 
 def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
