@@ -23,7 +23,7 @@ class Match(NamedTuple):
 def played_matches(data_dir: str) -> list[Match]:
     """The matches of a warehouse in playing order."""
     sql = f"""
-        SELECT season, home_team_id, away_team_id, (sign(home_score - away_score) + 1) / 2
+        SELECT season, home_team_id, away_team_id, (sign(home_score::BIGINT - away_score) + 1) / 2
         FROM {PLAYED_MATCHES} ORDER BY match_date, match_id
     """
     return [Match(*row) for row in sql_rows(data_dir, sql)]

@@ -38,6 +38,13 @@ def test_no_pair_is_lost_when_crowded_blocks_are_cut_again(spark, max_edits, blo
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_name_with_many_holders_gives_every_pair_once(spark, tmp_path):
+    teams = [Team(f"t{number}", "Owls" if number % 5 else "Owl", "Bay") for number in range(60)]
+    candidates = queries.duplicate_team_candidates(spark, write_warehouse(tmp_path, teams=teams))
+    assert_rows(candidates, brute_force.lookalikes([team[:3] for team in teams]))
+
+
 def test_very_long_names_are_compared_to_their_last_letter(spark, tmp_path):
     name = "".join(random.Random(1).choices("abcdef", k=5000))
     teams = [
@@ -93,6 +100,13 @@ def test_second_entries_join_their_club_and_namesakes_do_not(spark, club_dir):
     )
 
 
+def test_ids_that_met_do_not_share_an_identity_through_a_third(spark, tmp_path):
+    teams = [Team(team, "Bay Owls", "Bay") for team in ("old", "new", "newer")]
+    reports = [Report(f"m{n}", "old", "guest", match_date=datetime(2016, 3, 1)) for n in range(3)]
+    data_dir = write_warehouse(tmp_path, [*reports, Report("derby", "new", "newer")], teams)
+    assert queries.team_identities(spark, data_dir).where("team_id != identity_id").isEmpty()
+
+
 def test_seasons_are_restated_per_identity(spark, club_dir):
     seasons = queries.team_identity_merge(spark, club_dir)
     assert_rows(

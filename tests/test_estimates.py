@@ -101,8 +101,8 @@ def test_sketches_hold_with_far_more_teams_than_they_can_list(spark, tmp_path):
 def test_the_sample_estimates_goals_within_its_error(spark, data_dir):
     exact = sql_rows(
         data_dir,
-        f"""SELECT season, count(*), avg(home_score + away_score),
-            stddev_pop(home_score + away_score)
+        f"""SELECT season, count(*), avg(home_score::BIGINT + away_score),
+            stddev_pop(home_score::BIGINT + away_score)
         FROM {PLAYED_MATCHES} GROUP BY ALL ORDER BY ALL""",
     )
     found = sorted(queries.sampled_goal_average(spark, data_dir).collect())

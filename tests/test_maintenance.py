@@ -113,9 +113,9 @@ def test_corrections_move_and_void_results_once(spark, tmp_path, feed_of):
     )
     table = totals.totals_table(spark, str(tmp_path))
     totals.merge_reports(table, "first", first_reports(feed))
+    changes = totals.net_changes(totals.ledger_entries(feed).where("is_correction"))
     for _ in range(2):
-        changed = totals.apply_corrections(table, "fixes", totals.replaced_reports(feed))
-        assert changed.count() == 6
+        assert totals.apply_changes(table, "fixes", changes).count() == 6
         assert_rows(
             table.read(),
             [("A", 2020, 1, 1), ("E", 2020, 1, 0), ("A", 2021, 1, 1), ("B", 2021, 1, 0)],

@@ -7,14 +7,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.comparing import assert_rows, connect
-from tests.warehouses import ODD_TEAMS, Report, Team, odd_reports, write_warehouse
+from tests.comparing import assert_rows, connect, sql_rows
+from tests.warehouses import EXTREME_REPORTS, ODD_TEAMS, Report, Team, odd_reports, write_warehouse
 from touchline.models import queries
 from touchline.operators.duckdb_sql import PLAYED_MATCHES, PLAYED_SIDES
 
 FORECASTS = [queries.match_outcome_model, queries.expected_goals_model, queries.attendance_model]
 HELD_OUT_FROM = datetime(2024, 8, 1)
 SCORES = ["home_score", "away_score"]
+STYLE_POINTS = f"""
+    SELECT team_id, avg(goals), avg(goals_against) FROM {PLAYED_SIDES}
+    WHERE goals BETWEEN 0 AND 15 AND goals_against BETWEEN 0 AND 15
+    GROUP BY team_id HAVING count(*) >= 10
+"""
 
 
 def forecast(query, spark, data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -65,7 +70,7 @@ def test_predicted_crowds_beat_the_overall_median(spark, sample_dir):
 
 @pytest.mark.parametrize("query", FORECASTS)
 def test_held_out_results_do_not_reach_a_prediction(spark, tmp_path, query):
-    reports = odd_reports(random.Random(5))
+    reports = odd_reports(random.Random(5)) + EXTREME_REPORTS
     reports.append(Report("debut", "unseen", "also unseen", match_date=HELD_OUT_FROM))
 
     def with_other_result(report: Report) -> Report:
@@ -101,13 +106,7 @@ def test_a_new_host_gets_the_crowd_of_its_league(spark, tmp_path):
 
 def test_styles_are_tight_clusters_of_the_right_points(spark, sample_dir):
     styles = queries.team_style_clusters(spark, sample_dir)
-    with connect(sample_dir) as connection:
-        expected = connection.sql(
-            f"""SELECT team_id, avg(goals), avg(goals_against) FROM {PLAYED_SIDES}
-            WHERE goals BETWEEN 0 AND 15 AND goals_against BETWEEN 0 AND 15
-            GROUP BY team_id HAVING count(*) >= 10"""
-        )
-        assert_rows(styles.drop("cluster_id"), expected.fetchall())
+    assert_rows(styles.drop("cluster_id"), sql_rows(sample_dir, STYLE_POINTS))
 
     teams = styles.toPandas()
     points = teams[["avg_scored", "avg_conceded"]]
@@ -129,6 +128,16 @@ def test_fewer_distinct_teams_than_styles(spark, tmp_path):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_odd_rows_all_get_a_finite_surprise_and_their_teams_a_style(spark, odd_dir):
+    scored = queries.unusual_result_scores(spark, odd_dir).where("surprise BETWEEN 0 AND 1e9")
+    played = sql_rows(odd_dir, f"SELECT match_id FROM {PLAYED_MATCHES}")
+    assert_rows(scored.select("match_id"), played)
+
+    styles = queries.team_style_clusters(spark, odd_dir).where("cluster_id BETWEEN 0 AND 3")
+    assert_rows(styles.drop("cluster_id"), sql_rows(odd_dir, STYLE_POINTS))
+
+
 def test_planted_entry_errors_are_the_only_suspects(spark, tmp_path):
     chance = random.Random(2)
     usual_crowds = {"village": 300, "town": 3000, "city": 30_000, "port": 9000}

@@ -144,6 +144,16 @@ def test_communities_are_at_least_as_tight_as_the_leagues(spark, sample_dir):
     assert brute_force.modularity(matches, found) >= brute_force.modularity(matches, leagues)
 
 
+def test_communities_of_odd_rows_cover_every_team_once(spark, odd_dir):
+    rows = queries.schedule_communities(spark, odd_dir).collect()
+    matches = brute_force.played_matches(odd_dir)
+    found = {row.team_id: row.community_id for row in rows}
+
+    assert sorted(row.team_id for row in rows) == sorted({t for m in matches for t in m[1:3]})
+    assert all(found[name] == name <= team for team, name in found.items())
+    assert brute_force.modularity(matches, found) >= 0
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_communities_recover_loosely_linked_and_unlinked_leagues(spark, tmp_path):
     groups = [[f"{letter}{number}" for number in range(8)] for letter in "abc"]

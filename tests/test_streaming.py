@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.side_by_side import run_all
 from tests.warehouses import (
     ODD_TEAMS,
     Report,
@@ -22,6 +23,7 @@ from tests.warehouses import (
     written_lines,
 )
 from touchline import schemas
+from touchline.session import changed_settings
 from touchline.sources.match_csv import watch_match_files
 from touchline.sources.warehouse import read_teams, watch_reports
 from touchline.streaming import duckdb_sql
@@ -33,6 +35,16 @@ from touchline.streaming.report import LeagueSummaryStream, TeamSeasonStream, We
 from touchline.streaming.standings import LiveStandingsStream
 
 MONDAY = datetime(2020, 3, 2)
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": 2}
+FINAL_RESULTS = {
+    "league-summary": duckdb_sql.SUMMARY_BY_TEAM,
+    "weekly-goals": duckdb_sql.WEEKLY_GOALS,
+    "live-standings": duckdb_sql.LIVE_STANDINGS,
+    "distinct-reports": duckdb_sql.DISTINCT_REPORTS,
+    "attendance-records": duckdb_sql.ATTENDANCE_RECORDS,
+    "busy-spells": duckdb_sql.BUSY_SPELLS,
+    "return-legs": duckdb_sql.RETURN_LEGS,
+}
 
 
 def deliver(job: StreamJob, *reports: Report) -> None:
@@ -52,7 +64,7 @@ def stop_before_last_commit(job_dir: Path) -> None:
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(configure):
-    configure({"spark.sql.shuffle.partitions": 2})
+    configure(FEW_PARTITIONS)
 
 
 @pytest.fixture
@@ -60,34 +72,34 @@ def teams(spark, tmp_path):
     return read_teams(spark, write_warehouse(tmp_path / "data", teams=map(Team, "ABC")))
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        ("league-summary", duckdb_sql.SUMMARY_BY_TEAM),
-        ("weekly-goals", duckdb_sql.WEEKLY_GOALS),
-        ("live-standings", duckdb_sql.LIVE_STANDINGS),
-        ("distinct-reports", duckdb_sql.DISTINCT_REPORTS),
-        ("attendance-records", duckdb_sql.ATTENDANCE_RECORDS),
-        ("busy-spells", duckdb_sql.BUSY_SPELLS),
-        ("return-legs", duckdb_sql.RETURN_LEGS),
-    ],
-    ids=lambda value: value if " " not in value else "sql",
-)
-def test_restarts_and_a_retried_batch_give_the_batch_result(spark, tmp_path, job, sql):
+def run_with_stops(spark, job: str, folder: Path) -> None:
+    """Deliver odd reports in three parts, with a restart for each and a retry of the second."""
     reports = odd_reports(random.Random(11))
     if job == "attendance-records":
         reports.sort(key=lambda report: report.received_at)
-    data_dir = write_warehouse(tmp_path / "data", reports, ODD_TEAMS)
-    folders = str(tmp_path / "inbox"), str(tmp_path / "job"), f"{data_dir}/teams.parquet"
+    data_dir = write_warehouse(folder / "data", reports, ODD_TEAMS)
+    folders = str(folder / "inbox"), str(folder / "job"), f"{data_dir}/teams.parquet"
 
     for number, part in enumerate((reports[:300], reports[300:600], reports[600:])):
-        write_reports(tmp_path / "inbox" / f"{number}.parquet", part)
+        write_reports(folder / "inbox" / f"{number}.parquet", part)
         result = run_stream(spark, job, *folders)
         if number == 1:
-            stop_before_last_commit(tmp_path / "job")
+            stop_before_last_commit(folder / "job")
 
     assert not result.isEmpty()
-    assert_matches_sql(result, data_dir, sql)
+    assert_matches_sql(result, data_dir, FINAL_RESULTS[job])
+
+
+@pytest.fixture(scope="module")
+def runs_with_stops(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("stops")
+    with changed_settings(spark, FEW_PARTITIONS):
+        return run_all(lambda job: run_with_stops(spark, job, root / job), FINAL_RESULTS)
+
+
+@pytest.mark.parametrize("job", FINAL_RESULTS)
+def test_restarts_and_a_retried_batch_give_the_batch_result(runs_with_stops, job):
+    runs_with_stops[job].result()
 
 
 def test_match_files_count_once_and_bad_lines_are_set_aside(spark, tmp_path):

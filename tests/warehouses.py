@@ -97,6 +97,19 @@ ODD_TEAMS = [
     Team("idle", "Idle", "Hill", "Dormant", "Kim"),
 ]
 
+# Values at the limits of their types, and dates far from the usual ones.
+EXTREME_REPORTS = [
+    Report("widest", "a", "b", 2**31 - 1, -(2**31), datetime(2017, 10, 15, 0, 30), 2**31 - 1),
+    Report("highest", "b", "a", 2**31 - 1, 2**31 - 1, datetime(2017, 10, 16), 2**31 - 1),
+    Report("lowest", "a", "c", -(2**31), -(2**31), datetime(2024, 9, 1), -(2**31)),
+    Report("shrunk", "c", "a", -(2**31), 2**31 - 1),
+    Report("shrunk", "c", "a", 0, 0, received_at=datetime(2025, 1, 1)),
+    Report("old", "a", "b", match_date=datetime(1969, 12, 31, 23, 59, 59, 999_999)),
+    Report("old return", "b", "a", match_date=datetime(1970, 1, 1)),
+    Report("ancient", "a", "b", match_date=datetime(1500, 3, 1), received_at=datetime(1500, 3, 2)),
+    Report("", "b", "a", match_date=datetime(2300, 7, 31), received_at=datetime(2300, 8, 1)),
+]
+
 # Lines broken on purpose, in every way that the readers have a rule for.
 ODD_MATCH_LINES = [
     "",
@@ -198,7 +211,7 @@ ODD_ARCHIVE_FILES = {
 def write_odd_warehouse(folder: Path, seed: int = 7) -> str:
     """A warehouse in which one club hosts a third of the matches and all dirt is common."""
     chance = random.Random(seed)
-    reports = odd_reports(chance)
+    reports = odd_reports(chance) + EXTREME_REPORTS
     lines = [_csv_line(report) for report in odd_reports(chance)] + ODD_MATCH_LINES
     chance.shuffle(lines)
     match_files = {

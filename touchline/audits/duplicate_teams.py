@@ -8,20 +8,31 @@ from touchline.operators.connectivity import find_roots
 from touchline.operators.matches import TEAM_IDS
 from touchline.operators.ordered import first_row
 from touchline.operators.similar_text import similar_texts
+from touchline.operators.skew import HeavyKeys
 from touchline.operators.team_seasons import mean_goals, team_totals
 from touchline.sources.scratch import materialize
 
 MAX_NAME_EDITS = 2
 
+_SECOND_NAME = ["scope", "text_b"]
+
 
 def lookalike_teams(teams: DataFrame) -> DataFrame:
-    """Every pair of teams in one city whose names are at most two edits apart, ignoring case."""
+    """Every pair of teams in one city whose names are at most two edits apart, ignoring case.
+
+    Distinct names are compared, and then expanded to their holders. The pairs of a name grow with
+    the square of its holders, so that is the size by which it is spread over tasks.
+    """
     names = teams.select("team_id", clean_name("city"), clean_name("name"))
     names = names.toDF("team_id", "scope", "text").dropna()
+    pair_counts = names.groupBy("scope", "text").agg(F.pow(F.count("*"), 2).alias("count"))
+    common = HeavyKeys.among(pair_counts, ["scope", "text"])
+    firsts, seconds = names.toDF("first", "scope", "text_a"), names.toDF("second", *_SECOND_NAME)
+    with_first = similar_texts(names, MAX_NAME_EDITS).join(firsts, ["scope", "text_a"])
+    if common:
+        with_first = common.partition(with_first, _SECOND_NAME, common.tasks)
     return (
-        similar_texts(names, MAX_NAME_EDITS)
-        .join(names.toDF("first", "scope", "text_a"), ["scope", "text_a"])
-        .join(names.toDF("second", "scope", "text_b"), ["scope", "text_b"])
+        with_first.join(common.replicate(seconds, _SECOND_NAME), common.salted(_SECOND_NAME))
         .where("edits > 0 OR first < second")
         .selectExpr(
             "least(first, second) AS team_a",
@@ -37,14 +48,16 @@ def club_identities(register: DataFrame, export: DataFrame, matches: DataFrame)
 
     A renamed club keeps its id and is known by both names. An id is taken for a second entry of a
     club with more matches if they have shared a city, a league and nearly a name, were never both
-    active beyond one season of change-over, and never played each other. ``matches`` is read twice.
+    active beyond one season of change-over, and never played each other. No identity holds two ids
+    that have met. ``matches`` is read several times.
     """
     entries = materialize(
         register.withColumn("newest", F.lit(False))
         .unionByName(export.withColumn("newest", F.lit(True)))
         .join(_careers(matches), "team_id", "left")
     )
-    roots = find_roots(_second_entries(entries, matches)).toDF("team_id", "original")
+    roots = find_roots(_second_entries(entries, matches))
+    roots = _without_rivals(roots, matches).toDF("team_id", "original")
     names = first_row(entries, ["team_id"], [F.desc("newest")]).select("team_id", "name")
     return (
         names.join(roots, "team_id", "left")
@@ -111,3 +124,13 @@ def _second_entries(entries: DataFrame, matches: DataFrame) -> DataFrame:
     )
     closest = first_row(strangers, ["node"], ["edits", F.desc("original")])
     return closest.selectExpr("node", "original.team_id AS leader")
+
+
+def _without_rivals(roots: DataFrame, matches: DataFrame) -> DataFrame:
+    """Undo the merges of ids that reached one identity by different links although they met."""
+    members = materialize(roots.union(roots.select("leader", "leader")).distinct())
+    inner_matches = matches.join(members.toDF("home_team_id", "leader"), "home_team_id").join(
+        members.toDF("away_team_id", "leader"), ["away_team_id", "leader"]
+    )
+    rivals = inner_matches.select(F.explode(F.array(*TEAM_IDS)).alias("node")).distinct()
+    return roots.join(rivals, "node", "left_anti")

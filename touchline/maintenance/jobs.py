@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.maintenance import backfill, current_matches, totals
 from touchline.sources.folders import check_folders, exists
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import read_reports
 
 
@@ -26,8 +27,8 @@ def run_match_upsert(
     table = current_matches.match_table(spark, table_dir)
     current_matches.upsert_reports(table, batch, read_reports(spark, report_dir))
     if totals_dir:
-        changes = current_matches.signed_changes(table, batch)
-        totals.apply_corrections(totals.totals_table(spark, totals_dir), batch, changes)
+        changes = materialize(totals.net_changes(current_matches.signed_changes(table, batch)))
+        totals.apply_changes(totals.totals_table(spark, totals_dir), batch, changes)
     return table.written_by(batch)
 
 

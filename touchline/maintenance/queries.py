@@ -13,7 +13,7 @@ from touchline.operators.matches import first_reports
 from touchline.operators.skew import HeavyKeys
 from touchline.operators.team_seasons import mean_goals
 from touchline.sources.parquet import replace_table
-from touchline.sources.scratch import scratch_folder
+from touchline.sources.scratch import materialize, scratch_folder
 from touchline.sources.warehouse import read_feed, read_team_lines, read_teams
 
 
@@ -59,10 +59,11 @@ def match_results_upsert(
 
 def team_season_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all corrections to the totals of first reports, and list the groups that changed."""
-    feed = read_feed(spark, data_dir)
+    entries = totals.ledger_entries(read_feed(spark, data_dir))
+    changes = materialize(totals.net_changes(entries, per=["is_correction"]))
     table = totals.totals_table(spark, scratch_folder(spark, "totals"))
-    totals.merge_reports(table, "first-reports", first_reports(feed))
-    return totals.apply_corrections(table, "corrections", totals.replaced_reports(feed)).select(
+    totals.apply_changes(table, "first-reports", changes.where("NOT is_correction"))
+    return totals.apply_changes(table, "corrections", changes.where("is_correction")).select(
         "team_id",
         "season",
         F.col("matches_played").alias("matches"),

@@ -1,5 +1,7 @@
 """Stored team-season totals that take in new matches and corrections without rereading history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,10 @@ def totals_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def add_to_stored(table: KeyedTable, increments: DataFrame) -> DataFrame:
     """The new rows of the keys in ``increments``: their stored measures plus the increments."""
-    keys = list(table.keys)
-    measures = [name for name in increments.columns if name not in keys]
     if table.is_new():
         return increments
+    keys = list(table.keys)
+    measures = [name for name in increments.columns if name not in keys]
     increments = materialize(increments)
     stored = table.read(matching=increments.select(*keys))
     stored = stored.select(*keys, F.struct(*measures).alias("stored"))
@@ -36,34 +38,46 @@ def merge_reports(table: KeyedTable, batch: str, reports: DataFrame) -> None:
         table.apply(batch, add_to_stored(table, team_totals(scored_reports(reports))))
 
 
-def replaced_reports(feed: DataFrame) -> DataFrame:
-    """For every match that changed: its first report with ``sign`` -1 and its latest with 1."""
+def ledger_entries(feed: DataFrame) -> DataFrame:
+    """The feed as signed reports, which add up to the latest version of every match.
+
+    A match's first report has ``sign`` 1. If its latest differs, two rows marked ``is_correction``
+    follow: the first report with -1 and the latest with 1.
+    """
     version = F.struct(*schemas.REPORT_VALUES)
     first, latest = F.min_by(version, "received_at"), F.max_by(version, "received_at")
     return (
         feed.groupBy("match_id")
         .agg(first.alias("first"), latest.alias("latest"))
-        .where(F.col("first") != F.col("latest"))
-        .selectExpr("stack(2, -1, first, 1, latest) AS (sign, version)")
-        .select("sign", "version.*")
+        .selectExpr(
+            "first != latest AS changed",
+            """stack(3, false, 1, first, true, -1, first, true, 1, latest)
+                AS (is_correction, sign, version)""",
+        )
+        .where("changed OR NOT is_correction")
+        .select("is_correction", "sign", "version.*")
     )
 
 
-def apply_corrections(table: KeyedTable, batch: str, signed_reports: DataFrame) -> DataFrame:
-    """Take back reports with ``sign`` -1, add those with 1, and delete groups left empty.
-
-    Returns the groups that this batch changed, with their new totals and the differences.
-    """
+def net_changes(signed_reports: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """``matches_change`` and ``goals_change`` of the team-seasons that signed reports change."""
     sign = F.col("sign").cast("bigint")
-    changes = materialize(
+    return (
         appearances(scored_reports(signed_reports))
-        .groupBy(*TEAM_SEASON)
+        .groupBy(*per, *TEAM_SEASON)
         .agg(
             F.sum(sign).alias("matches_change"),
             F.sum(sign * F.col("goals")).alias("goals_change"),
         )
-        .where((F.col("matches_change") != 0) | (F.col("goals_change") != 0))
+        .where("matches_change != 0 OR goals_change != 0")
     )
+
+
+def apply_changes(table: KeyedTable, batch: str, changes: DataFrame) -> DataFrame:
+    """Apply net changes to the stored totals once, deleting groups left without matches.
+
+    Returns the changes with the new totals. ``changes`` is read more than once.
+    """
     stored = table.read(before=batch, matching=changes.select(*TEAM_SEASON))
     corrected = changes.join(stored, list(TEAM_SEASON), "left").withColumns(
         {

@@ -77,8 +77,7 @@ class Graph:
         """
         keys = self.hubs.salted(NODE)
         tasks = tasks_for(self.edges.sparkSession, self.edge_count)
-        cached = self.hubs.scatter(self.edges, NODE).repartition(tasks, *keys)
-        cached = cached.sortWithinPartitions(*keys).persist()
+        cached = self.hubs.partition(self.edges, NODE, tasks).sortWithinPartitions(*keys).persist()
         try:
             yield lambda values: cached.join(self.hubs.replicate(values, NODE), keys).drop(SALT)
         finally:

@@ -87,8 +87,12 @@ class HeavyKeys:
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.tasks))
         return rows.withColumn(SALT, F.when(self.include(keys), salt).otherwise(0))
 
+    def partition(self, rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+        """Scatter the rows over a fixed number of partitions, on which a later join can rely."""
+        return self.scatter(rows, keys).repartition(tasks, *self.salted(keys))
+
     def replicate(self, values: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Repeat the row of each heavy key once for every salt."""
+        """Repeat the rows of each heavy key once for every salt."""
         if not self:
             return values
         last_salt = F.when(self.include(keys), self.tasks - 1).otherwise(0)
@@ -101,7 +105,7 @@ class HeavyKeys:
     def join(
         self, rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """Join skewed ``rows`` with ``values`` of one row per key: inner, left, semi or anti."""
+        """Join skewed ``rows`` with ``values``, as an inner, left, semi or anti join."""
         scattered, replicated = self.scatter(rows, keys), self.replicate(values, keys)
         return scattered.join(replicated, self.salted(keys), how).drop(SALT)
 

@@ -26,6 +26,7 @@ def ratings_by_season(matches: DataFrame) -> DataFrame:
     )
     folder = scratch_folder(matches.sparkSession, "meetings")
     meetings = replace_split_table(records, folder, "season")
+    # The calendar bounds the number of seasons.
     pairs_per_season = dict(meetings.groupBy("season").count().collect())
     busy = HeavyKeys.find(from_both_sides(meetings), ["team_id"], sum(pairs_per_season.values()))
 

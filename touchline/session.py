@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Observed metrics arrive through this queue, which must not drop events on a busy cluster.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording the Python call site of every column expression doubles the time to build plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
