@@ -1,4 +1,6 @@
-"""No query fails on a warehouse that has no rows yet."""
+"""On a warehouse that has no rows yet, every query works and has its documented columns."""
+
+from pathlib import Path
 
 import pytest
 
@@ -7,17 +9,28 @@ from tests.warehouses import write_warehouse
 from touchline.cli import QUERIES
 from touchline.session import changed_settings
 
+CATALOGUE = Path(__file__).parents[1] / "docs" / "queries.md"
+
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     empty_dir = write_warehouse(tmp_path_factory.mktemp("empty"))
+
+    def columns_and_rows(name: str) -> tuple[list, list]:
+        result = QUERIES[name](spark, empty_dir)
+        return result.dtypes, result.collect()
+
     with changed_settings(spark, {"spark.sql.shuffle.partitions": 1}):
-        return run_all(lambda name: QUERIES[name](spark, empty_dir).collect(), reversed(QUERIES))
+        return run_all(columns_and_rows, reversed(QUERIES))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(results, name):
-    rows = results[name].result()
+def test_empty_tables_give_an_empty_result_with_the_documented_columns(results, name):
+    columns, rows = results[name].result()
+
+    section = CATALOGUE.read_text("utf-8").split(f"### {name}\n\n")[1]
+    documented = " ".join(section.split("\n\n")[1].split())
+    assert ", ".join(map(" ".join, columns)) == documented
     if name == "match_quality_checks":
         assert [row[1:] for row in rows] == [(0, None)] * 9
     else:
