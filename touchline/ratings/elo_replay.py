@@ -1,7 +1,9 @@
 """The match-by-match Elo update, which runs inside tasks on rows that Spark has sorted."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -48,23 +50,33 @@ def _as_list(column: pa.Array) -> list:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
+@dataclass(slots=True)
+class _Team:
+    """``sensitivity`` is the share of an error in the ``opening`` that is still in the rating."""
+
+    opening: float = START_RATING
+    rating: float = START_RATING
+    sensitivity: float = 1.0
+    last_season: int | None = None
+
+
 def _replay_part(matches: Iterable[tuple]) -> Iterator[tuple]:
-    """Yield each team's rating at its season ends, and how much of its opening rating is in it."""
-    openings, ratings, sensitivities = {}, {}, {}
+    """Yield the state of each team at the end of every season that it plays in."""
+    teams = defaultdict(_Team)
     for season, season_matches in groupby(matches, key=itemgetter(2)):
-        active = set()
-        for *_, home, away, result in season_matches:
-            if away is None:
-                openings[home] = ratings[home] = result
+        for _, _, _, home_id, away_id, result in season_matches:
+            if away_id is None:
+                teams[home_id] = _Team(opening=result, rating=result)
                 continue
-            lead = ratings.get(away, START_RATING) - ratings.get(home, START_RATING)
-            expected = 1 / (1 + 10 ** (lead / RATING_SCALE))
+            home, away = teams[home_id], teams[away_id]
+            expected = 1.0 / (1.0 + 10.0 ** ((away.rating - home.rating) / RATING_SCALE))
             gain = K_FACTOR * (result - expected)
-            retained = 1 - _SLOPE * expected * (1 - expected)
-            for team, change in ((home, gain), (away, -gain)):
-                ratings[team] = ratings.get(team, START_RATING) + change
-                sensitivities[team] = sensitivities.get(team, 1.0) * retained
-                active.add(team)
-        for team in active:
-            opening = openings.get(team, START_RATING)
-            yield team, season, opening, ratings[team], sensitivities[team]
+            home.rating += gain
+            away.rating -= gain
+            retained = 1.0 - _SLOPE * expected * (1.0 - expected)
+            home.sensitivity *= retained
+            away.sensitivity *= retained
+            home.last_season = away.last_season = season
+        for team_id, team in teams.items():
+            if team.last_season == season:
+                yield team_id, season, team.opening, team.rating, team.sensitivity
