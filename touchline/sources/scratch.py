@@ -1,11 +1,17 @@
 """Intermediate tables in the shared folder named by ``spark.checkpoint.dir``.
 
 A written table cuts the lineage, survives the loss of any executor and tells the optimizer its true
-size. Each application works in a new sub-folder of its own, which goes away when it ends.
+size. Each application works in a new sub-folder of its own, which goes away when it ends. Loops
+and streams give their tables back earlier, by :func:`release` or :func:`scratch_scope`. Only
+folders that this module has made are ever removed.
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +21,8 @@ from touchline.sources.folders import FolderError, resolve
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[dict[str, SparkSession]] = ContextVar("scratch_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,8 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times or would grow too long."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
+    _scope.get({})[folder] = spark
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[stored] = folder
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -53,6 +64,41 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove results of :func:`materialize` that no plan reads any more; others are ignored."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            _scope.get({}).pop(folder, None)
+            _remove(table.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that this thread materializes within the block, when the block ends.
+
+    The block gets a function that lets one of them outlive it, and returns that table.
+    """
+    outer, made = _scope.get({}), {}
+
+    def keep(table: DataFrame) -> DataFrame:
+        folder = _table_folders[table]
+        outer[folder] = made.pop(folder)
+        return table
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for folder, spark in made.items():
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = resolve(spark, folder)
+    file_system.delete(location, True)
+
+
 def _application_folder(spark: SparkSession, root: str) -> str:
     if root not in _application_folders:
         folder = f"{root.rstrip('/')}/touchline-{uuid4().hex}"
