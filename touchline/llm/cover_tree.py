@@ -117,15 +117,17 @@ def close_nodes(
             a, b = rows[row], columns[column]
             products = np.einsum("ij,ij->i", left.vectors[a], right.vectors[b])
             close[row, column] = products / (left.norms[a] * right.norms[b]) >= threshold
-        elif undecided.any():
-            open_rows, open_columns = undecided.any(axis=1), undecided.any(axis=0)
-            lower_rows, row_counts = left.children(level, rows[open_rows])
-            lower_columns, column_counts = right.children(level, columns[open_columns])
-            parents = np.repeat(np.flatnonzero(open_rows), row_counts)
-            undecided = undecided.take(np.repeat(np.flatnonzero(open_columns), column_counts), 1)
+        else:
+            open_rows = np.flatnonzero(undecided.any(axis=1))
+            lower_rows, counts = left.children(level, rows[open_rows])
+            parents = np.repeat(open_rows, counts)
             for start in range(0, len(parents), _NODES_PER_STEP):
                 at = slice(start, start + _NODES_PER_STEP)
-                yield from descend(level + 1, lower_rows[at], lower_columns, undecided[parents[at]])
+                inherited = undecided[parents[at]]
+                open_columns = np.flatnonzero(inherited.any(axis=0))
+                lower_columns, counts = right.children(level, columns[open_columns])
+                inherited = inherited.take(np.repeat(open_columns, counts), axis=1)
+                yield from descend(level + 1, lower_rows[at], lower_columns, inherited)
         row, column = np.divmod(np.flatnonzero(close), len(columns))
         yield level, rows[row], columns[column]
 
