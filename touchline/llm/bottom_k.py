@@ -14,28 +14,30 @@ from touchline.llm.arrays import (
     STEP,
     from_bytes,
     list_array,
+    list_lengths,
     mix,
     offsets_of,
+    owners,
     ranges,
     slices,
     struct_array,
-    to_bytes,
     unite,
     whole_groups,
 )
 from touchline.llm.words import Words, window_hashes
 
-SKETCH_TYPE = "size long, set_key binary, smallest array<long>, sketch binary"
+SKETCH_TYPE = "size long, set_key binary, sketch array<long>"
 
 _NO_VALUE = np.iinfo(np.uint32).max
+_PARITY_WORDS = 64
 
 
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are near copies, and how sketches of ``sketch_size`` values find them.
 
-    Each step that relies on sketches loses a pair right at the ``threshold`` with a probability
-    of at most ``miss``, and closer pairs far more rarely.
+    The sketches lose a pair right at the ``threshold`` with a probability of at most ``miss``,
+    and closer pairs far more rarely.
     """
 
     shingle_words: int = 5
@@ -49,10 +51,6 @@ class Similarity:
         if min(self.shingle_words, self.sketch_size) < 1:
             raise ValueError("shingles and sketches cannot be empty")
 
-    def reach(self, shared: int) -> int:
-        """How many of a set's smallest values hold the first ``shared`` that a near copy has."""
-        return next(n for n in count(shared) if self._chance_of_fewer(shared, n) <= self.miss)
-
     def least_estimate(self) -> float:
         """The estimated similarity below which a pair is not worth verifying."""
         size = self.sketch_size
@@ -84,27 +82,27 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return values[is_new], offsets_of(is_new)[offsets]
 
 
-def sketch(similarity: Similarity, indexed: int, texts: pa.Array) -> pa.Array:
-    """Describe every text's set as :data:`SKETCH_TYPE`.
-
-    ``set_key`` is a 128-bit hash of the whole set. The sketch keeps 32 bits of each retained value,
-    and ``smallest`` the ``indexed`` first ones in full, because they name inverted lists.
-    """
+def sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    """Describe every text's set as :data:`SKETCH_TYPE`; ``set_key`` is a 128-bit hash of it all."""
     values, offsets = shingle_sets(texts, similarity.shingle_words)
-    sizes, rows, width = np.diff(offsets), np.arange(len(offsets)), similarity.sketch_size
+    sizes = np.diff(offsets)
     sums = [np.cumsum(np.insert(lane, 0, 0))[offsets] for lane in (values, mix(values))]
     set_keys = np.diff(np.column_stack(sums), axis=0).ravel()
-    retained, listed = np.minimum(sizes, width), np.minimum(sizes, indexed)
-    sketches = np.full(len(sizes) * width, _NO_VALUE, np.uint32)
-    sketches[ranges(rows[:-1] * width, retained)] = values[ranges(offsets[:-1], retained)] >> 32
+    counts = np.minimum(sizes, similarity.sketch_size)
     return struct_array(
         size=sizes,
-        set_key=from_bytes(set_keys.view(np.uint8), rows * 16),
-        smallest=list_array(values[ranges(offsets[:-1], listed)].view("i8"), offsets_of(listed)),
-        sketch=from_bytes(sketches.view(np.uint8), rows * 4 * width),
+        set_key=from_bytes(set_keys.view(np.uint8), np.arange(len(offsets)) * 16),
+        sketch=list_array(values[ranges(offsets[:-1], counts)].view(np.int64), offsets_of(counts)),
     )
 
 
+def sketch_matrix(sketches: pa.Array, size: int) -> np.ndarray:
+    """Lists with the upper 32 bits of the retained values, as rows of equal length."""
+    matrix = np.full((len(sketches), size), _NO_VALUE, np.uint32)
+    matrix[np.arange(size) < list_lengths(sketches)[:, None]] = sketches.flatten().to_numpy()
+    return matrix
+
+
 def union_estimates(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For rows of sketches: the share of their union's k smallest values that both sets have."""
     size = left.shape[1]
@@ -125,7 +123,7 @@ def likely_groups(
     """
     least = similarity.least_estimate()
     for batch in whole_groups(batches, "tile"):
-        sketches = to_bytes(batch["sketch"])[0].view(np.uint32).reshape(len(batch), -1)
+        sketches = sketch_matrix(batch["sketch"], similarity.sketch_size)
         linked, roots = _connect(
             batch, similarity, lambda a, b: union_estimates(sketches[a], sketches[b]) >= least
         )
@@ -138,21 +136,28 @@ def likely_groups(
 def confirmed_links(
     similarity: Similarity, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One link per set that the exact Jaccard similarity connects with others of its tile."""
+    """A link between leaders for each set that exact Jaccard similarity connects in its tile."""
     for batch in whole_groups(batches, "tile"):
-        texts, nodes, sizes = batch["text"], batch["node"].to_numpy(), batch["size"].to_numpy()
-        sets = []
+        texts, leaders, sizes = batch["text"], batch["leader"].to_numpy(), batch["size"].to_numpy()
+        sets, parities = [], np.zeros((len(batch), _PARITY_WORDS), np.uint64)
         for part in slices(texts):
             values, offsets = shingle_sets(texts[part], similarity.shingle_words)
             sets += np.split(values, offsets[1:-1])
+            places = owners(offsets) * _PARITY_WORDS + ((values >> 6) % _PARITY_WORDS).view("i8")
+            np.bitwise_xor.at(parities[part].ravel(), places, np.uint64(1) << (values & 63))
 
         def are_near(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            pairs = zip(left.tolist(), right.tolist())
-            shared = np.array([len(np.intersect1d(sets[a], sets[b], True)) for a, b in pairs])
-            return similarity.is_reached(shared, sizes[left] + sizes[right] - shared)
+            """Every differing parity bit proves a value that is not shared, which settles most."""
+            total = sizes[left] + sizes[right]
+            unshared = np.bitwise_count(parities[left] ^ parities[right]).sum(axis=1, dtype=int)
+            shared = (total - unshared) // 2
+            for at in np.flatnonzero(similarity.is_reached(shared, total - shared)):
+                shared[at] = len(np.intersect1d(sets[left[at]], sets[right[at]], True))
+            return similarity.is_reached(shared, total - shared)
 
         linked, roots = _connect(batch, similarity, are_near)
-        yield pa.record_batch({"node": nodes[linked], "neighbour": nodes[roots]})
+        links = pa.record_batch({"node": leaders[linked], "neighbour": leaders[roots]})
+        yield links.filter(leaders[linked] != leaders[roots])
 
 
 def _connect(

@@ -1,21 +1,53 @@
-"""Groups of linked items."""
+"""Groups of linked items, by repeated local contraction.
 
+Every task unites the links that it is dealt. A node that got different leaders from different tasks
+links those leaders, and the same is done with that smaller graph until no such node is left. Links
+between duplicates are mostly stars, which the first pass settles.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import count, islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.connectivity import connected_components
-from touchline.operators.graph import Graph
-from touchline.sources.scratch import materialize, materialize_counted, scratch_scope
+from touchline.llm.arrays import unite
+from touchline.operators.connectivity import follow_merges
+from touchline.operators.skew import HeavyKeys, tasks_for
+from touchline.sources.scratch import materialize, materialize_and_measure, scratch_scope
+
+_BATCHES_AT_ONCE = 100
 
 
-def group_leaders(links: DataFrame) -> DataFrame:
-    """The ``leader`` that names the group of every ``node`` in links of node and ``neighbour``."""
-    both_ways = links.where("node != neighbour").selectExpr(
-        "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    )
+def group_leaders(links: DataFrame, link_count: int) -> DataFrame:
+    """The ``leader`` that names the group of every ``node`` in stored links to a ``neighbour``.
+
+    Each pass ranks the nodes by a fresh hash and deals a link to its lower end, so links never
+    become more, and chains shrink by a constant factor.
+    """
+    if not link_count:
+        return links.selectExpr("node", "neighbour AS leader")
+    merges, most_nodes = [], 2 * link_count
     with scratch_scope() as keep:
-        graph = Graph.of(*materialize_counted(both_ways.distinct()))
-        return keep(materialize(connected_components(graph)))
+        for seed in count():
+            ends = [F.struct(F.xxhash64(F.lit(seed), end), end) for end in ("node", "neighbour")]
+            ends = [end.cast("struct<rank: long, id: long>") for end in ends]
+            ranked = links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+            hubs = HeavyKeys.find(ranked, ["low"], link_count)
+            dealt = hubs.partition(ranked, ["low"], tasks_for(links.sparkSession, link_count))
+            offers = materialize(dealt.mapInArrow(_unite_locally, "node long, leader long"))
+            leaders, measured = materialize_and_measure(
+                offers.groupBy("node").agg(F.min("leader").alias("first"), F.count("*").alias("n")),
+                surplus=F.sum(F.col("n") - 1),
+            )
+            merges.append(keep(leaders).selectExpr("node", "first AS leader"))
+            if not (link_count := measured["surplus"]):
+                break
+            links = offers.join(leaders.where("n > 1"), "node").where("leader != first")
+            links = links.selectExpr("leader AS node", "first AS neighbour")
+        return merges[0] if seed == 0 else keep(materialize(follow_merges(merges, most_nodes)))
 
 
 def with_leader(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -23,8 +55,19 @@ def with_leader(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     return nodes.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
 
 
-def with_group_minimum(nodes: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
-    """Replace a ``column`` by its smallest value in the group of the row's ``node``."""
-    members = with_leader(nodes, leaders)
+def with_group_minimum(members: DataFrame, column: str) -> DataFrame:
+    """Replace a ``column`` by its smallest value among the rows with the same ``leader``."""
+    members = materialize(members)
     smallest = materialize(members.groupBy("leader").agg(F.min(column).alias(column)))
     return members.drop(column).join(smallest, "leader").drop("leader")
+
+
+def _unite_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = iter(batches)
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = pa.concat_arrays([batch[side] for side in ("low", "high") for batch in some])
+        ranks, ids = (field.to_numpy() for field in ends.flatten())
+        nodes, first_places, places = np.unique(ids, return_index=True, return_inverse=True)
+        by_rank = np.argsort(ranks[first_places], kind="stable")
+        labels = unite(np.arange(len(nodes)), *np.argsort(by_rank)[places].reshape(2, -1))
+        yield pa.record_batch({"node": nodes[by_rank], "leader": nodes[by_rank][labels]})

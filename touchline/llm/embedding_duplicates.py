@@ -58,11 +58,11 @@ def near_duplicate_vectors(
     )
     with scratch_scope() as keep:
         nodes, node_count = materialize_counted(distinct)
-        links = materialize(_links(nodes, node_count, threshold, block_vectors))
-        leaders = group_leaders(links)
-        groups = with_group_minimum(nodes.select("node", "key", "first_id"), leaders, "first_id")
+        links, link_count = materialize_counted(_links(nodes, node_count, threshold, block_vectors))
         counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-        linked = keep(materialize(groups.join(counts, "node").select("key", "first_id", "links")))
+        members = nodes.join(counts, "node").join(group_leaders(links, link_count), "node")
+        members = members.select("key", "links", "leader", "first_id")
+        linked = keep(materialize(with_group_minimum(members, "first_id")))
 
     def outcome(found: Column) -> dict[str, Column]:
         component = F.coalesce(found["first_id"], "vec_id").cast("long")

@@ -3,20 +3,21 @@
 One hash function maps every document to a set of shingles, whose k smallest values are its sketch.
 
 1. Documents with equal sets become one *node*.
-2. Nodes enter the inverted lists of their first retained values, where near copies overlap.
+2. Nodes enter the inverted lists of their retained values. Sketches that must overlap in t values
+   can leave out their t - 1 most common ones and still meet, which spares the longest lists.
 3. Within a list, the sketch of the union estimates the similarity and leaves likely groups.
 4. The texts of those groups are fetched, and the exact Jaccard similarity confirms their links.
 
 Steps 3 and 4 work on *tiles* of bounded size and return a row per node, never per pair. A list too
 crowded for a tile is not dropped. Its near copies are mostly united by a first pass over random
-blocks of it. After that only nodes of different groups need to meet: the list is divided by further
-retained values while that leaves too many, and then covered by pairs of blocks.
+blocks of it. After that only nodes of different groups need to meet, and pairs of blocks cover
+all those meetings.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import in_slices
@@ -34,10 +35,8 @@ from touchline.sources.scratch import (
 
 BLOCK_NODES = 256
 
-# A list is named by up to this many retained values.
-_DEEPEST_LIST = 3
-# Two independent divisions of a group into blocks almost always connect it.
-_FIRST_PASS_LISTS = 2
+# A few independent divisions of a group into blocks almost always connect it.
+_FIRST_PASS_LISTS = 3
 
 
 def near_duplicate_groups(
@@ -88,11 +87,10 @@ def drop_near_duplicates(
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """For every row: its ``key``, the ``size`` of its set, and the ``first`` key of its group."""
-    kernel = partial(sketch, similarity, similarity.reach(_DEEPEST_LIST))
 
     @F.arrow_udf(SKETCH_TYPE)
     def sketch_of(texts: pa.Array) -> pa.Array:
-        return in_slices(kernel, texts)
+        return in_slices(partial(sketch, similarity), texts)
 
     texts = docs.select(row_key().alias("key"), "text")
     with scratch_scope() as keep:
@@ -100,15 +98,14 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_nodes: int) ->
         rows = materialize(sketched.select("key", "set.*"))
         distinct = first_row(rows.where("size > 0"), ["set_key"], ["key"])
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-        leaders = _Search(texts, nodes, similarity, block_nodes).leaders()
-        firsts = nodes.selectExpr("node", "set_key", "key AS first")
-        firsts = with_group_minimum(firsts, leaders, "first")
+        members = _Search(texts, nodes, similarity, block_nodes).members()
+        firsts = with_group_minimum(members.selectExpr("leader", "set_key", "key first"), "first")
         grouped = rows.join(firsts, "set_key", "left")
         return keep(materialize(grouped.selectExpr("key", "size", "coalesce(first, key) AS first")))
 
 
 class _Search:
-    """*Postings* say that a ``node`` is in a ``list``, whose last value it has at ``position``."""
+    """*Postings* say that a ``node`` is in the ``list`` of one of its retained values."""
 
     def __init__(self, texts: DataFrame, nodes: DataFrame, similarity: Similarity, block: int):
         self.texts = texts
@@ -116,73 +113,59 @@ class _Search:
         self.similarity = similarity
         self.block = block
 
-    def leaders(self) -> DataFrame:
-        """The ``leader`` of every ``node`` that has a near copy."""
-        first_values = F.slice("smallest", 1, self.similarity.reach(1))
-        postings = self.nodes.select("node", F.posexplode(first_values).alias("position", "list"))
-        lists = materialize(postings.groupBy("list").count().where("count > 1"))
-        postings = materialize(postings.join(lists, "list"))
-
+    def members(self) -> DataFrame:
+        """The nodes, each with the ``leader`` of its group."""
+        postings = materialize(self._postings())
         crowded = F.col("count") > self.block
+        lists, found = materialize_and_measure(
+            postings.groupBy("list").count().where("count > 1"), crowded=F.count_if(crowded)
+        )
         tile = F.xxhash64("list", _block_among(self._blocks_for("count"))).alias("tile")
-        first_pass = postings.where(~crowded | (F.col("position") < _FIRST_PASS_LISTS))
+        first_pass = postings.join(lists, "list").where(~crowded | F.col("is_commonest"))
         links = self._links(first_pass.select(tile, "node", F.col("node").alias("leader")))
-        leaders = group_leaders(links)
-
-        if tiles := self._tiles_across_groups(with_leader(postings.where(crowded), leaders)):
-            further = self._links(reduce(DataFrame.union, tiles))
-            if not further.isEmpty():
-                return group_leaders(further.union(leaders.select("node", "leader")))
-        return leaders
+        leaders = group_leaders(*links)
+        members = with_leader(self.nodes, leaders)
+        if not found["crowded"]:
+            return members
+
+        rest = materialize(with_leader(postings.join(lists.where(crowded), "list"), leaders))
+        links = self._links(self._block_pairs(rest.join(materialize(_mixed_lists(rest)), "list")))
+        led = members.drop("node").withColumnRenamed("leader", "node")
+        return with_leader(led, group_leaders(*links))
+
+    def _postings(self) -> DataFrame:
+        """Every node in the lists of its shared values, less the common ones that it can spare."""
+        overlap = F.ceil(F.size("sketch") * self.similarity.least_estimate() - 1e-9)
+        values = self.nodes.withColumn("overlap", overlap).select(
+            "node", "overlap", F.explode("sketch").alias("list")
+        )
+        shared = materialize(values.groupBy("list").count().where("count > 1"))
+        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "list"))
+        return (
+            values.join(shared, "list")
+            .withColumn("place", rank - F.col("overlap"))
+            .where("place >= 0")
+            .select("node", "list", (F.col("place") < _FIRST_PASS_LISTS).alias("is_commonest"))
+        )
 
-    def _links(self, tiles: DataFrame) -> DataFrame:
-        """Enough links to connect all near copies of different leaders that share a tile."""
-        sketches = tiles.join(self.nodes.select("node", "size", "sketch"), "node")
+    def _links(self, tiles: DataFrame) -> tuple[DataFrame, int]:
+        """Enough links to connect the leaders of near copies in a tile, and their number."""
+        halves = F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int"))
+        sketches = tiles.join(self.nodes.select("node", "size", halves.alias("sketch")), "node")
         likely = _by_tile(sketches).mapInArrow(
             partial(likely_groups, self.similarity), "tile long, node long, leader long, size long"
         )
-        likely, member_count = materialize_counted(likely.distinct())
+        likely, member_count = materialize_counted(likely)
         if not member_count:
-            return likely.selectExpr("node", "leader AS neighbour")
+            return likely.selectExpr("node", "leader AS neighbour"), 0
         wanted = lookup_table(self.nodes.join(likely, "node", "left_semi").select("key", "node"))
         texts = self.texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"])
-        return materialize(
-            _by_tile(likely.join(texts, "node")).mapInArrow(
+        return materialize_counted(
+            _by_tile(likely.repartition("node").distinct().join(texts, "node")).mapInArrow(
                 partial(confirmed_links, self.similarity), "node long, neighbour long"
             )
         )
 
-    def _tiles_across_groups(self, postings: DataFrame) -> list[DataFrame]:
-        """Tiles in which the near copies in crowded lists meet, unless they share a leader."""
-        tiles = []
-        for depth in range(1, _DEEPEST_LIST + 1):
-            postings = materialize(postings.select("node", "leader", "position", "list"))
-            divisible = (F.col("outsiders") > self.block) & F.lit(depth < _DEEPEST_LIST)
-            lists, counts = materialize_and_measure(
-                _mixed_lists(postings), divided=F.count_if(divisible), tiled=F.count_if(~divisible)
-            )
-            listed = postings.join(lists, "list")
-            if counts["tiled"]:
-                tiles.append(self._block_pairs(listed.where(~divisible)))
-            if not counts["divided"]:
-                break
-            postings = self._divide(listed.where(divisible), depth + 1)
-        return tiles
-
-    def _divide(self, postings: DataFrame, depth: int) -> DataFrame:
-        """Extend lists by each value that may be the next one shared with a near copy.
-
-        All sets end in the same few marks, for pairs that share fewer than ``depth`` values.
-        """
-        marks = F.sequence(F.lit(1).cast("long"), F.lit(_DEEPEST_LIST))
-        values = F.slice(F.concat("smallest", marks), 1, self.similarity.reach(depth))
-        return (
-            postings.join(self.nodes.select("node", "smallest"), "node")
-            .select("*", F.posexplode(values).alias("next_position", "value"))
-            .where("next_position > position")
-            .withColumns({"position": F.col("next_position"), "list": F.xxhash64("list", "value")})
-        )
-
     def _block_pairs(self, postings: DataFrame) -> DataFrame:
         """Pair every block of outsiders with every other block; the main group's come last."""
         outer, inner = self._blocks_for("outsiders"), self._blocks_for("insiders")
