@@ -94,10 +94,12 @@ def _later_windows(texts: DataFrame, window: int) -> DataFrame:
     survivors = None
     with scratch_scope() as keep:
         while True:
+            is_last = length == window and survivors is not None
             runs, measured = materialize_and_measure(
-                _repeated_runs(candidates, length, window), size=F.sum(ROW_BYTES + _run_bytes())
+                _repeated_runs(candidates, length, window, is_last),
+                size=F.sum(ROW_BYTES + _run_bytes()),
             )
-            if length == window or not measured["size"]:
+            if is_last or not measured["size"]:
                 return keep(runs)
             runs = broadcast_if_small(runs, measured["size"])
             if survivors is None:
@@ -106,9 +108,9 @@ def _later_windows(texts: DataFrame, window: int) -> DataFrame:
             candidates, length = survivors.join(runs, "digest"), min(2 * length, window)
 
 
-def _repeated_runs(candidates: DataFrame, length: int, window: int) -> DataFrame:
+def _repeated_runs(candidates: DataFrame, length: int, window: int, is_last: bool) -> DataFrame:
     """One level. Texts are ranked by id in the last, and before that only told apart."""
-    if length == window:
+    if is_last:
         rank, equal = F.col("doc_id").cast("long"), Window.partitionBy("hash", "check")
         repeated = F.min("rank").over(equal) < F.col("rank")
     else:
@@ -116,7 +118,7 @@ def _repeated_runs(candidates: DataFrame, length: int, window: int) -> DataFrame
         repeated = F.min("rank").over(equal) < F.max("rank").over(equal)
     return (
         candidates.select("digest", rank.alias("rank"), "text", "starts", "ends")
-        .mapInArrow(partial(_stretches, length, window), _STRETCH_TYPE)
+        .mapInArrow(partial(_stretches, length, window, is_last), _STRETCH_TYPE)
         .withColumn("repeated", repeated)
         .where("repeated OR rank IS NULL")
         .groupBy("digest")
@@ -130,7 +132,7 @@ def _repeated_runs(candidates: DataFrame, length: int, window: int) -> DataFrame
 
 
 def _stretches(
-    length: int, window: int, batches: Iterable[pa.RecordBatch]
+    length: int, window: int, is_last: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A row for every run of candidates with the same stretch, pre-aggregated within slices.
 
@@ -145,7 +147,7 @@ def _stretches(
             ranks, hashes = rows["rank"].to_numpy(), rows["hash"].to_numpy()
             codes = rows["hash"].dictionary_encode().indices.to_numpy()
             later = ranks > _lowest_by_code(codes, ranks)
-            proven = later if length == window else np.bincount(codes, later)[codes] > 0
+            proven = later if is_last else np.bincount(codes, later)[codes] > 0
             scattered = mix((hashes ^ ranks)[proven].view(np.uint64)).view(np.int64)
             yield rows.filter(~later)
             yield (
