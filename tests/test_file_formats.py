@@ -14,7 +14,7 @@ from touchline.schemas import MATCH_HEADER, TEAM_HEADER
 from touchline.sources import match_csv
 from touchline.sources.folders import FolderError
 from touchline.sources.line_tables import import_files
-from touchline.sources.team_csv import parse_team_lines
+from touchline.sources.team_csv import parse_team_lines, read_team_files
 from touchline.sources.team_season_tsv import read_written_team_seasons, write_team_seasons
 
 KICKOFF = datetime(2018, 3, 19, 16, 15)
@@ -74,10 +74,33 @@ def test_only_the_first_line_of_a_file_is_skipped_however_it_is_split(spark, tmp
     assert_rows(match_csv.read_match_files(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("split_bytes", [300, "128m"])
+def test_a_blank_first_line_is_the_one_skipped(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    body = [f"m{number},A,B,1,0,2018-01" for number in range(40)]
+    files = {f"{n}.csv": [first, *body] for n, first in enumerate(["", "  ", "\t", "\r"] * 5)}
+    folder = write_files(tmp_path, files)
+
+    lines = match_csv.read_match_files(spark, folder)
+    assert_rows(lines, [(name, line) for name in files for line in body])
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert lines.where("line LIKE 'm0,%'").count() == len(files)
+    assert read_team_files(spark, folder).where("team_id = 'm0'").count() == len(files)
+
+
+def test_team_lines_keep_control_characters_and_know_both_escapes(spark, tmp_path):
+    rows = {
+        "\t": ("\t", None, None, None, None),
+        'A,"a ""b"", \\"c\\"",d\re,"""",x': ("A", 'a "b", "c"', "d\re", '"', "x"),
+    }
+    folder = write_files(tmp_path, {"teams.csv": [TEAM_HEADER, *rows]})
+    assert_rows(read_team_files(spark, folder), rows.values())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_importing_files_numbers_every_line_across_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0})
-    files = {"a.csv": ODD_MATCH_LINES, "b.csv": ["", "x", "x"]}
+    files = {"a.csv": [line.removesuffix("\r") for line in ODD_MATCH_LINES], "b.csv": ["", "x", "x"]}
     table = loads.load_file_lines(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
     assert_rows(
         table, [(name, *entry) for name in files for entry in enumerate(files[name], start=1)]
@@ -126,6 +149,8 @@ def test_a_bad_archive_number_nulls_only_its_own_field(spark, tmp_path):
         "D\t2010\t2 \tInfinity": ("D", "2010", None, None, None),
         "E\t2010\t2\t1e999": ("E", "2010", 2, None, None),
         "F": ("F", None, None, None, None),
+        "\ufeffG": ("\ufeffG", None, None, None, None),
+        "\x0c": ("\x0c", None, None, None, None),
     }
     folder = write_files(tmp_path / "in", {"seasons.tsv": [*rows, "", " \t"]})
     archive = loads.load_season_archive(spark, folder, str(tmp_path / "out"))

@@ -11,6 +11,7 @@ from tests.warehouses import part_files, write_files, written_lines
 from touchline.operators.leagues import preview, summarise_leagues
 from touchline.plans import league_report as report
 from touchline.plans.deliveries import Deliveries
+from touchline.plans.release import run_release
 from touchline.schemas import MATCH_HEADER, TEAM_HEADER
 from touchline.sources import match_csv
 from touchline.sources.catalog import ReportTables
@@ -95,6 +96,43 @@ def test_separate_stages_give_the_same_summary(spark, folders):
     assert_rows(summary, SUMMARY, tolerance=1e-12)
 
 
+def test_odd_ids_fare_alike_in_the_workflow_and_in_separate_stages(spark, folders):
+    lines = [MATCH_HEADER, "m7,\\N,E,3,2,2018-01", "m8,E\t9,Z,1,1,2018-01"]
+    write_files(Path(folders.matches), {"part-2.csv": lines})
+    write_files(Path(folders.teams), {"more.csv": [TEAM_HEADER, "\\N,,,Rhine", "E\t9,,,Rhine"]})
+    # The tab shifts the fields, so that the second line of E has 2018 matches with 1 goal each.
+    expected = [*SUMMARY, ("Rhine", 1009, 2020 / 1009.5, ranking("EE"))]
+
+    whole = report.run_league_report(spark, folders.input, folders.seasons, folders.summary)
+    assert_rows(whole, expected)
+    apart = report.run_league_summary(spark, folders.seasons, folders.teams, folders.summary)
+    assert_rows(apart, expected)
+
+
+def test_a_release_counts_last_lines_and_replaces_its_file_only_on_success(spark, folders, caplog):
+    output = Path(folders.summary, "leagues.json")
+    north = ("North", 3, 9 / 3.5, ranking("AB"))
+    first = run_release(spark, folders.input, str(output))
+    assert_rows(first, [("Costa", 2, 3.0, ranking("CD")), north])
+
+    corrections = ["m5,C,D,9,9,2019-03", "m5,C,D,1,0,2019-03", "m6,D,X,broken on purpose"]
+    without_id = [",D,X,1,0,2019-03"] * 2
+    write_files(Path(folders.matches), {"part-2.csv": ["", *corrections, *without_id]})
+    write_files(Path(folders.teams), {"update.csv": [TEAM_HEADER, "C,Gamma,Cádiz,,Ari Paz"]})
+    second = run_release(spark, folders.input, str(output))
+    assert_rows(second, [("Costa", 2, 1.5, ranking("D")), north])
+    assert "'short_line': 1" in caplog.text
+
+    released = output.read_text()
+    write_files(Path(folders.teams), {"corrupt.csv.gz": ["made up text that is not gzip"]})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_release(spark, folders.input, str(output))
+    with pytest.raises(FolderError, match="is a folder"):
+        run_release(spark, folders.input, folders.summary)
+    assert output.read_text() == released
+    assert list(output.parent.glob("[!.]*")) == [output]
+
+
 def test_one_plan_gives_the_same_summary_or_an_exact_one(spark, folders):
     lines = match_csv.read_match_files(spark, folders.matches)
     matches = match_csv.valid_matches(match_csv.check_match_lines(lines))
@@ -180,9 +218,10 @@ def test_an_output_may_not_overlap_an_input_or_another_output(spark, folders):
     assert len(part_files(folders.matches)) == 2
 
 
-def test_no_summary_is_published_when_stage_one_fails(spark, folders):
+@pytest.mark.parametrize("source", ["datasource1", "datasource4"])
+def test_the_earlier_summary_stays_when_either_stage_fails(spark, folders, source):
     write_files(Path(folders.summary), {"part-0": ["earlier"]})
-    write_files(Path(folders.matches), {"corrupt.csv.gz": ["made up text that is not gzip"]})
+    write_files(Path(folders.input, source), {"corrupt.csv.gz": ["made up text that is not gzip"]})
 
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         report.run_league_report(spark, folders.input, folders.seasons, folders.summary)

@@ -147,6 +147,7 @@ ODD_MATCH_LINES = [
     ",,b,1,2,2018-03-19T16:15,100",
     '#m,"a", b,1,2,2018-03-19T16:15,"1,000"',
     "m,\\N,c,1,2,2018-03-19T16:15,100",
+    "m\r1,a\rb,c,1,2,2018-03-19T16:15,100\r",
     "m,c,c,1,2,2018-03-19T16:15,100," + "x" * 5000,
 ]
 
@@ -161,6 +162,8 @@ ODD_TEAM_FILES = {
         "c,Twice,Łódź,North,Lou",
         "",
         "  ",
+        "\t",
+        'q,"Say ""hi"", twice",Bay,North,""""',
         ",No id,Bay,North,",
         TEAM_HEADER,
         "d",
@@ -180,6 +183,8 @@ ODD_TEAM_FILES = {
 
 ODD_ARCHIVE_FILES = {
     "seasons-0.tsv": [
+        "\ufeffhot\t2009\t1\t1.0",
+        "\x0c",
         "hot\t2010\t3\t1.3333334",
         "hot\t2010\t3\t1.3333334",
         "a\t2008/09\t+4\t2.5E-1\textra",

@@ -14,7 +14,7 @@ from touchline.audits import queries as audits
 from touchline.maintenance import jobs as maintenance_jobs
 from touchline.maintenance import queries as maintenance
 from touchline.models import queries as models
-from touchline.plans import deliveries, league_report, loads, steps
+from touchline.plans import deliveries, league_report, loads, release, steps
 from touchline.plans import queries as plans
 from touchline.ratings import queries as ratings
 from touchline.session import build_session
@@ -44,6 +44,7 @@ def run_query(
 
 COMMANDS = {
     "report": league_report.run_league_report,
+    "release": release.run_release,
     "team-seasons": league_report.run_team_seasons,
     "league-summary": league_report.run_league_summary,
     "load-matches": loads.load_match_files,

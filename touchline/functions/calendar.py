@@ -14,8 +14,9 @@ _NAME_OFFSETS = {"end": 0, "start": -1}
 
 
 def season_of_month(year: Column, month: Column, named_by: SeasonNaming = "end") -> Column:
-    """The season of a year and month, named by its end or start year; null beyond 32 bits."""
-    return F.try_add(year, (month >= FIRST_MONTH).cast("int") + _NAME_OFFSETS[named_by])
+    """The season of a year and month, named by its end or start year; it wraps at 32 bits."""
+    season = year.cast("bigint") + (month >= FIRST_MONTH).cast("int") + _NAME_OFFSETS[named_by]
+    return F.shiftright(F.shiftleft(season, 32), 32).cast("int")
 
 
 def season_of(moment: Column | str, named_by: SeasonNaming = "end") -> Column:

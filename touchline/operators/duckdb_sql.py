@@ -66,7 +66,8 @@ LEAGUE_MATCHES = f"""(
 LEAGUE_SIDES = appearances(LEAGUE_MATCHES)
 
 CHECKED_MATCH_LINES = f"""(
-    SELECT *, TRY_CAST(date_year::BIGINT + (date_month >= 8)::INT AS INT) AS season,
+    SELECT *, CASE WHEN date_year = 2147483647 AND date_month >= 8 THEN -2147483648
+                   ELSE date_year::BIGINT + (date_month >= 8)::INT END::INT AS season,
            CASE WHEN len(f) < 6 THEN 'short_line'
                 WHEN home_score IS NULL THEN 'bad_home_score'
                 WHEN away_score IS NULL THEN 'bad_away_score'
@@ -86,10 +87,10 @@ TEAM_EXPORT = r"""(
            f[1] AS team_id, f[2] AS name, f[3] AS city, f[4] AS league, f[5] AS coach
     FROM (
         SELECT *, list_transform(
-            regexp_extract_all(line || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1),
+            regexp_extract_all(line || ',', '("(?:[^"\\]|\\.|"")*"|[^,]*),', 1),
             lambda field: nullif(
                 CASE WHEN starts_with(field, '"')
-                     THEN regexp_replace(field[2:-2], '\\(.)', '\1', 'g') ELSE field END, '')
+                     THEN regexp_replace(field[2:-2], '[\\"](.)', '\1', 'g') ELSE field END, '')
         ) AS f
         FROM team_lines WHERE line_no <> 1 AND trim(line, ' ') <> ''
     )

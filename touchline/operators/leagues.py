@@ -32,16 +32,25 @@ def with_league(
     return busy.join(rows, members, [team], how)
 
 
-def with_both_leagues(matches: DataFrame, teams: DataFrame, how: str = "inner") -> DataFrame:
+def with_both_leagues(
+    matches: DataFrame, teams: DataFrame, how: str = "inner", busy: HeavyKeys = NO_HEAVY_KEYS
+) -> DataFrame:
     """Add ``home_league`` and ``away_league``."""
-    with_home = with_league(matches, teams, "home_team_id", "home_league", how)
-    return with_league(with_home, teams, "away_team_id", "away_league", how)
+    with_home = with_league(matches, teams, "home_team_id", "home_league", how, busy)
+    return with_league(with_home, teams, "away_team_id", "away_league", how, busy)
+
+
+def large_leagues(teams: DataFrame) -> HeavyKeys:
+    """The leagues whose tables are too long for one task."""
+    return HeavyKeys.find(teams, ["league"])
 
 
-def league_matches(matches: DataFrame, teams: DataFrame) -> DataFrame:
+def league_matches(
+    matches: DataFrame, teams: DataFrame, busy: HeavyKeys = NO_HEAVY_KEYS
+) -> DataFrame:
     """The matches whose teams share a ``league``."""
     return (
-        with_both_leagues(matches, teams)
+        with_both_leagues(matches, teams, busy=busy)
         .where(F.col("home_league") == F.col("away_league"))
         .withColumnRenamed("home_league", "league")
         .drop("away_league")
@@ -62,25 +71,29 @@ def league_rankings(members: DataFrame) -> DataFrame:
 
 
 def summarise_leagues(
-    totals: DataFrame, teams: DataFrame, rank: RankedUnit = "team_season"
+    totals: DataFrame,
+    teams: DataFrame,
+    rank: RankedUnit = "team_season",
+    wide_counts: bool = False,
 ) -> DataFrame:
     """The league summary: :func:`league_totals` and :func:`league_rankings` in one shuffle.
 
     The ranking has an entry per row of ``totals``, or one per team with ``rank="team"``. The
     published format puts a league's whole ranking in one row; :func:`rank_in_leagues` gives the
-    same ranks as separate rows, for leagues too large for that.
+    same ranks as separate rows, for leagues too large for that. ``total_matches`` has 32 bits, or
+    64 with ``wide_counts``.
     """
     members = with_league(totals, teams)
     if rank == "team":
         members = add_totals(members, keys=["league", "team_id"])
-    return members.groupBy("league").agg(*_league_measures(), _nested_ranking())
+    return members.groupBy("league").agg(*_league_measures(wide_counts), _nested_ranking())
 
 
-def rank_in_leagues(members: DataFrame) -> DataFrame:
+def rank_in_leagues(members: DataFrame, large: HeavyKeys | None = None) -> DataFrame:
     """Add ``rank_in_league``: most matches first, ties by team id and then by season, if any."""
     ties = [name for name in ("team_id", "season") if name in members.columns]
     order = [F.desc_nulls_last("matches_played"), *ties]
-    return with_position(members, ["league"], order, "rank_in_league")
+    return with_position(members, ["league"], order, "rank_in_league", large)
 
 
 def ranking_entries(summary: DataFrame) -> DataFrame:
@@ -105,10 +118,11 @@ def preview(summary: DataFrame, lines: int = 10) -> DataFrame:
     )
 
 
-def _league_measures() -> list[Column]:
+def _league_measures(wide_counts: bool = False) -> list[Column]:
     sides = F.sum("matches_played")
+    matches = whole_matches(sides)
     return [
-        published_count(whole_matches(sides)).alias("total_matches"),
+        (matches if wide_counts else published_count(matches)).alias("total_matches"),
         goals_per_match(F.sum("total_goals"), sides).alias("avg_goals_per_match"),
     ]
 

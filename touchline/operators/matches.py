@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.calendar import SeasonNaming, season_of
 from touchline.operators.ordered import first_row
+from touchline.operators.skew import HeavyKeys
 
 TEAM_IDS = ["home_team_id", "away_team_id"]
 SCORES = ["home_score", "away_score"]
@@ -59,6 +60,11 @@ def appearances(matches: DataFrame) -> DataFrame:
     ).drop(*TEAM_IDS, *SCORES)
 
 
+def busy_teams(reports: DataFrame) -> HeavyKeys:
+    """The teams with too many reports for one task, from a scan of the two id columns."""
+    return HeavyKeys.find(reports.select(F.explode(F.array(*TEAM_IDS)).alias("team")), ["team"])
+
+
 def decided_matches(matches: DataFrame) -> DataFrame:
     """The matches that are not draws, with the id and score of their winner and loser."""
     home_won = F.col("home_score") > F.col("away_score")

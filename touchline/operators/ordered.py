@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scoring import published_count
 from touchline.operators.skew import HeavyKeys, group_limit
-from touchline.sources.scratch import materialize, materialize_counted
+from touchline.sources.scratch import materialize, release
 
 Order = Sequence[Column | str]
 
@@ -33,9 +33,11 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return first_rows(rows, keys, order, 1, "_position").drop("_position")
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """Number the rows of every group from 1, as an int column called ``name``."""
-    numbered = with_running_totals(rows, keys, order, {name: F.lit(1)})
+    numbered = with_running_totals(rows, keys, order, {name: F.lit(1)}, heavy=heavy)
     return numbered.withColumn(name, published_count(F.col(name)))
 
 
@@ -45,21 +47,28 @@ def with_running_totals(
     order: Order,
     amounts: Mapping[str, Column],
     then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Add the sum of each non-null amount over a group's rows up to and including this one.
 
-    Ordinary groups take a plain window. Heavy ones are cut into consecutive slices that are
-    summed side by side, and each slice then adds the totals of the slices before it.
+    Ordinary groups take a plain window. Only heavy ones are stored, cut into consecutive slices
+    that are summed side by side, and each slice then adds the totals of the slices before it.
+
+    ``heavy`` has the values of the first key whose groups may be too large. Without it they are
+    counted in ``rows``; a caller with costly rows passes them from a cheaper source.
 
     ``then`` is further work per group. It is applied to both kinds of groups separately, so the
     ordinary ones, which are partitioned by then, are not shuffled again.
     """
-    rows, row_count = materialize_counted(rows)
-    heavy = HeavyKeys.find(rows, keys, row_count)
+    if heavy is None:
+        heavy = HeavyKeys.find(rows, keys[:1])
     if not heavy:
         return then(_sum_within(rows, keys, order, amounts))
-    ordinary = _sum_within(rows.where(~heavy.include(keys)), keys, order, amounts)
-    sliced = cut_into_slices(rows.where(heavy.include(keys)), [*keys, *order], heavy.tasks)
+    is_heavy = heavy.include(keys[:1])
+    ordinary = _sum_within(rows.where(~is_heavy), keys, order, amounts)
+    heavy_rows = materialize(rows.where(is_heavy))
+    sliced = cut_into_slices(heavy_rows, [*keys, *order], heavy.tasks)
+    release(heavy_rows)
     return then(ordinary).unionByName(then(_sum_across_slices(sliced, keys, order, amounts)))
 
 
@@ -115,11 +124,9 @@ def _sum_across_slices(
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(slice_key.alias("_slice_key"), F.struct(*before).alias(_CARRIED))
     )
-    # At most one row per heavy key plus one per slice, and both are capped.
-    bounded = F.broadcast(carried)
     return (
         _sum_within(sliced, [*keys, SLICE], order, amounts)
-        .join(bounded, slice_key == F.col("_slice_key"))
+        .join(carried, slice_key == F.col("_slice_key"))
         .withColumns({name: F.col(name) + F.col(_CARRIED)[name] for name in amounts})
         .drop(SLICE, "_slice_key", _CARRIED)
     )

@@ -1,36 +1,49 @@
 """The deliveries kept in the warehouse, as folders of files that the file jobs can reprocess."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
 from touchline.sources import warehouse
 from touchline.sources.folders import FolderError, check_folders, has_data_files
-from touchline.sources.line_tables import export_files
+from touchline.sources.line_tables import export_files, in_file_order
 from touchline.sources.scratch import scratch_folder
 
 
 class Deliveries:
-    """Exports line tables on request into ``input_dir``, by default a new scratch folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, input_dir: str | None = None):
+    """Exports line tables on request into ``input_dir``, by default a new scratch folder.
+
+    Jobs for which the last line of an id wins need an ``ordered`` export, which costs a sort.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        input_dir: str | None = None,
+        ordered: bool = False,
+    ):
         self._spark = spark
         self._data_dir = data_dir
+        self._ordered = ordered
         self.input_dir = input_dir or scratch_folder(spark, "deliveries")
 
     def export_matches(self) -> str:
         """Write the match CSV files and return their folder."""
         lines = warehouse.read_match_lines(self._spark, self._data_dir)
-        return export_files(lines, f"{self.input_dir}/{schemas.MATCH_FOLDER}", schemas.MATCH_HEADER)
+        return self._export(lines, schemas.MATCH_FOLDER, schemas.MATCH_HEADER)
 
     def export_teams(self) -> str:
         """Write the team CSV files and return their folder."""
         lines = warehouse.read_team_lines(self._spark, self._data_dir)
-        return export_files(lines, f"{self.input_dir}/{schemas.TEAM_FOLDER}", schemas.TEAM_HEADER)
+        return self._export(lines, schemas.TEAM_FOLDER, schemas.TEAM_HEADER)
 
     def export_archive(self) -> str:
         """Write the archived team-season files and return their folder."""
-        lines = warehouse.read_archive_lines(self._spark, self._data_dir)
-        return export_files(lines, f"{self.input_dir}/archive")
+        return self._export(warehouse.read_archive_lines(self._spark, self._data_dir), "archive")
+
+    def _export(self, lines: DataFrame, name: str, header: str | None = None) -> str:
+        lines = in_file_order(lines) if self._ordered else lines
+        return export_files(lines, f"{self.input_dir}/{name}", header)
 
 
 def export_deliveries(spark: SparkSession, data_dir: str, output_dir: str) -> None:
@@ -38,7 +51,7 @@ def export_deliveries(spark: SparkSession, data_dir: str, output_dir: str) -> No
     check_folders(spark, inputs=[data_dir], outputs=[output_dir])
     if has_data_files(spark, output_dir):
         raise FolderError(f"output folder is not empty: {output_dir}")
-    deliveries = Deliveries(spark, data_dir, output_dir)
+    deliveries = Deliveries(spark, data_dir, output_dir, ordered=True)
     deliveries.export_matches()
     deliveries.export_teams()
     deliveries.export_archive()

@@ -12,10 +12,10 @@ from touchline.operators.duckdb_sql import (
 )
 
 
-def league_summary(members: str) -> str:
+def league_summary(members: str, count_type: str = "INT") -> str:
     """SQL for the summary of team totals with their league, with one ranking entry per row."""
     return f"""
-        SELECT league, (sum(matches_played) // 2)::INT AS total_matches,
+        SELECT league, (sum(matches_played) // 2)::{count_type} AS total_matches,
                sum(total_goals) / nullif(sum(matches_played) / 2, 0) AS avg_goals_per_match,
                list({{'team_id': team_id, 'rank_in_league': place::INT}} ORDER BY place)
                    AS teams_ranking
@@ -39,7 +39,7 @@ def exact_totals(sides: str, keys: str) -> str:
 MATCH_FIELDS = f"""
     SELECT f[1] AS match_id, f[2] AS home_team_id, f[3] AS away_team_id, f[4] AS home_score,
            f[5] AS away_score, f[6] AS "date", f[7] AS attendance
-    FROM {CHECKED_MATCH_LINES} WHERE line_no <> 1 AND regexp_matches(line, '[^\\x00-\\x20]')
+    FROM {CHECKED_MATCH_LINES} WHERE line_no <> 1
 """
 
 PARSED_MATCH_LINES = f"""
@@ -108,6 +108,19 @@ EXACT_REPORT_BY_TEAM = league_summary(
     exact_totals(f"{appearances(VALID_MATCH_LINES)} JOIN {TEAM_EXPORT} USING (team_id)", "team_id")
 )
 
+_LAST_FIRST = "ORDER BY file_name DESC, line_no DESC"
+_LAST_MATCH_LINES = f"""(
+    FROM {VALID_MATCH_LINES}
+    QUALIFY f[1] = '' OR row_number() OVER (PARTITION BY f[1] {_LAST_FIRST}) = 1
+)"""
+_LAST_TEAM_LINES = f"""(
+    FROM {TEAM_EXPORT} WHERE team_id <> 'team_id'
+    QUALIFY row_number() OVER (PARTITION BY team_id {_LAST_FIRST}) = 1
+)"""
+_RELEASED_SIDES = f"{appearances(_LAST_MATCH_LINES)} JOIN {_LAST_TEAM_LINES} USING (team_id)"
+
+RELEASED_REPORT = league_summary(exact_totals(_RELEASED_SIDES, "team_id"), "BIGINT")
+
 ARCHIVE_SUMMARY = league_summary(f"FROM {SEASON_ARCHIVE} JOIN {TEAM_EXPORT} USING (team_id)")
 
 ARCHIVE_SUMMARY_PREVIEW = f"""

@@ -26,11 +26,7 @@ from touchline.sources.catalog import ReportTables
 from touchline.sources.folders import check_folders
 from touchline.sources.league_json import read_league_summary, write_league_summary
 from touchline.sources.team_csv import read_team_files
-from touchline.sources.team_season_tsv import (
-    read_written_team_seasons,
-    type_team_seasons,
-    write_team_seasons,
-)
+from touchline.sources.team_season_tsv import read_team_season_files, write_team_seasons
 
 logger = logging.getLogger(__name__)
 
@@ -66,17 +62,10 @@ def run_team_seasons(
         quarantine_match_lines(lines, quarantine_dir)
 
     checked = match_csv.check_match_lines(lines)
-    # Malformed lines are summed along with the rest and leave only in the last stage. There they
-    # are few rows, and a retried task cannot count them twice.
     totals = team_totals(match_csv.typed_matches(checked, named_by), [*TEAM_SEASON, "reason"])
     rejects = Observation()
-    counted = totals.observe(rejects, *map(_lines_with, match_csv.REJECT_REASONS))
-    write_team_seasons(published_stats(counted.where(F.isnull("reason"))), output_dir)
-
-    skipped = {reason: count for reason, count in rejects.get.items() if count}
-    if skipped:
-        logger.warning("skipped malformed match lines in %s: %s", match_dir, skipped)
-    return skipped
+    write_team_seasons(published_stats(count_rejects(totals, rejects)), output_dir)
+    return log_rejects(rejects, match_dir)
 
 
 def run_league_summary(
@@ -93,9 +82,9 @@ def run_league_summary(
     """
     check_folders(spark, inputs=[team_season_dir, team_dir], outputs=[output_dir])
     tables = ReportTables(spark, table_prefix)
-    totals = restore_totals(type_team_seasons(tables.register_team_seasons(team_season_dir)))
-    summary = summarise_leagues(totals, tables.register_teams(team_dir), rank)
-    write_league_summary(summary, output_dir)
+    tables.register_team_seasons(team_season_dir)
+    tables.register_teams(team_dir)
+    write_league_summary(_stage_two(spark, team_season_dir, team_dir, rank), output_dir)
     return tables.register_summary(output_dir)
 
 
@@ -117,12 +106,36 @@ def run_league_report(
     team_dir = f"{input_dir}/{schemas.TEAM_FOLDER}"
     check_folders(spark, inputs=[match_dir, team_dir], outputs=[team_season_dir, output_dir])
     run_team_seasons(spark, match_dir, team_season_dir, named_by)
-    totals = restore_totals(read_written_team_seasons(spark, team_season_dir))
-    summary = summarise_leagues(totals, read_team_files(spark, team_dir), rank)
+    summary = _stage_two(spark, team_season_dir, team_dir, rank)
     write_league_summary(summary, output_dir, single_file)
     return read_league_summary(spark, output_dir)
 
 
+def count_rejects(totals: DataFrame, rejects: Observation) -> DataFrame:
+    """Leave out the totals that have a ``reason``, and count their lines in ``rejects``.
+
+    Malformed lines are summed along with the rest and leave only in the last stage. There they
+    are few rows, and a retried task cannot count them twice.
+    """
+    counted = totals.observe(rejects, *map(_lines_with, match_csv.REJECT_REASONS))
+    return counted.where(F.isnull("reason"))
+
+
+def log_rejects(rejects: Observation, match_dir: str) -> dict[str, int]:
+    """Log and return the number of skipped lines per reason, once the totals are written."""
+    skipped = {reason: count for reason, count in rejects.get.items() if count}
+    if skipped:
+        logger.warning("skipped malformed match lines in %s: %s", match_dir, skipped)
+    return skipped
+
+
+def _stage_two(
+    spark: SparkSession, team_season_dir: str, team_dir: str, rank: RankedUnit
+) -> DataFrame:
+    totals = restore_totals(read_team_season_files(spark, team_season_dir))
+    return summarise_leagues(totals, read_team_files(spark, team_dir), rank)
+
+
 def _lines_with(reason: str) -> Column:
     sides = F.sum(F.when(F.col("reason") == reason, F.col("matches_played")))
     return whole_matches(sides).alias(reason)

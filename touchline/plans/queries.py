@@ -13,6 +13,7 @@ from touchline.operators.team_seasons import mean_goals, restore_totals, team_to
 from touchline.plans import league_report as report
 from touchline.plans import loads
 from touchline.plans.deliveries import Deliveries
+from touchline.plans.release import run_release
 from touchline.sources import warehouse
 from touchline.sources.catalog import temporary_tables
 from touchline.sources.league_json import read_league_summary, write_league_summary
@@ -56,6 +57,14 @@ def league_report_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def league_report_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the report from the delivered files, with every match and team counted once."""
+    files = Deliveries(spark, data_dir, ordered=True)
+    files.export_matches()
+    files.export_teams()
+    return run_release(spark, files.input_dir, f"{scratch_folder(spark, 'release')}/leagues.json")
+
+
 def league_summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the summary of the archived seasons as one file and show its first ten lines."""
     output_dir = scratch_folder(spark, "league-summary")
@@ -125,8 +134,9 @@ def team_season_start_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_team_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every team once within its league, by its matches over all seasons."""
     totals = team_totals(scored_reports(warehouse.read_feed(spark, data_dir)), keys=["team_id"])
-    members = leagues.with_league(totals, warehouse.read_teams(spark, data_dir))
-    return leagues.rank_in_leagues(members.select("league", "team_id", "matches_played"))
+    teams = warehouse.read_teams(spark, data_dir)
+    members = leagues.with_league(totals, teams).select("league", "team_id", "matches_played")
+    return leagues.rank_in_leagues(members, leagues.large_leagues(teams))
 
 
 def _archive_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from touchline.sources.catalog import temporary_tables
 from touchline.sources.league_json import read_league_summary, write_league_summary
 from touchline.sources.line_tables import without_headers
 from touchline.sources.scratch import materialize, scratch_folder
-from touchline.sources.team_csv import parse_team_lines
+from touchline.sources.team_csv import parse_team_lines, read_team_files
 from touchline.sources.team_season_tsv import read_team_season_files, write_team_seasons
 
 _LEAGUE_COVERAGE = """
@@ -26,7 +26,7 @@ _LEAGUE_COVERAGE = """
         FROM IDENTIFIER(:prefix || 'team_seasons') GROUP BY team_id
     ), delivered AS (
         SELECT league, count(*) AS team_lines, coalesce(sum(lines), 0) AS team_season_lines
-        FROM IDENTIFIER(:prefix || 'team_export') LEFT JOIN lines USING (team_id)
+        FROM {teams} LEFT JOIN lines USING (team_id)
         WHERE league IS NOT NULL
         GROUP BY league
     ), published AS (
@@ -86,7 +86,8 @@ def league_total_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rankings as rows, which shows the season and match count behind every entry."""
-    return leagues.rank_in_leagues(join_team_league(spark, data_dir).drop("total_goals"))
+    members = materialize(join_team_league(spark, data_dir).drop("total_goals"))
+    return leagues.rank_in_leagues(members)
 
 
 def collect_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +111,16 @@ def sink_league_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set stage two's input lines against its published entries, in SQL over its three tables."""
+    """Set stage two's input lines against its published entries, in SQL over its tables.
+
+    Teams come from the job's own reader, since a CSV table knows only one way to escape quotes.
+    """
     files = Deliveries(spark, data_dir)
     folders = files.export_archive(), files.export_teams(), scratch_folder(spark, "league-summary")
     with temporary_tables(spark) as tables:
         run_league_summary(spark, *folders, table_prefix=tables.prefix)
-        return spark.sql(_LEAGUE_COVERAGE, args={"prefix": tables.prefix})
+        teams = read_team_files(spark, folders[1])
+        return spark.sql(_LEAGUE_COVERAGE, args={"prefix": tables.prefix}, teams=teams)
 
 
 def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:

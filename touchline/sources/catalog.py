@@ -1,4 +1,8 @@
-"""External tables that open the report's folders to SQL. Dropping one never touches its files."""
+"""External tables that open the report's folders to SQL. Dropping one never touches its files.
+
+The tables are for looking at the files. They use Spark's CSV reader, which differs from the jobs'
+own readers on blank first lines, lines of control characters and doubled quotes.
+"""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,8 +14,10 @@ from pyspark.sql.types import StructType
 
 from touchline import schemas
 from touchline.sources.folders import resolve
-from touchline.sources.team_csv import TEAM_FILE_OPTIONS
-from touchline.sources.team_season_tsv import TEAM_SEASON_FILE_OPTIONS
+
+_TEAM_OPTIONS = {"escape": "\\", "header": "true", "recursiveFileLookup": "true"}
+# The format has no quoting, so the quote is a character that ends lines.
+_TEAM_SEASON_OPTIONS = {"sep": "\t", "quote": "\r", "recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
@@ -24,12 +30,12 @@ class ReportTables:
     def register_team_seasons(self, folder: str) -> DataFrame:
         """Point ``team_seasons`` at TSV files. Fields are text, so that no bad number is hidden."""
         return self._register(
-            "team_seasons", folder, "csv", schemas.TEAM_SEASON_TEXT, TEAM_SEASON_FILE_OPTIONS
+            "team_seasons", folder, "csv", schemas.TEAM_SEASON_TEXT, _TEAM_SEASON_OPTIONS
         )
 
     def register_teams(self, folder: str) -> DataFrame:
         """Point ``team_export`` at quoted CSV files."""
-        return self._register("team_export", folder, "csv", schemas.TEAMS, TEAM_FILE_OPTIONS)
+        return self._register("team_export", folder, "csv", schemas.TEAMS, _TEAM_OPTIONS)
 
     def register_summary(self, folder: str) -> DataFrame:
         """Point ``league_summary`` at published JSON lines."""

@@ -1,5 +1,6 @@
 """Folder checks on whatever file system a path names (HDFS, an object store or a local disk)."""
 
+import re
 from collections.abc import Sequence
 from itertools import combinations, product
 
@@ -26,11 +27,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path exists and is a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, location = resolve(spark, f"{literal}/{pattern}")
+    return [found.getPath().toString() for found in file_system.globStatus(location) or []]
+
+
 def finished_subfolders(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Sorted names of the sub-folders with a ``prefix`` that Spark has written to the end."""
-    file_system, pattern = resolve(spark, f"{folder}/{prefix}*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return sorted(path.split("/")[-2] for path in find_paths(spark, folder, f"{prefix}*/_SUCCESS"))
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name in one step, whether or not that name is taken."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, location = resolve(spark, target)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, resolve(spark, source)[1], location, options)
 
 
 def has_data_files(spark: SparkSession, folder: str) -> bool:

@@ -1,10 +1,14 @@
 """The published league summary: one compact JSON object per line."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions.text import compact_json
+from touchline.sources.folders import exists, find_paths, replace_file, resolve
+from touchline.sources.scratch import materialize, scratch_scope
 
 
 def summary_line() -> Column:
@@ -16,12 +20,29 @@ def write_league_summary(summary: DataFrame, folder: str, single_file: bool = Fa
     """Replace ``folder`` by the summary; a ``single_file`` lists the leagues in ascending order.
 
     The lines are always computed and encoded in parallel. For a single file, one last task only
-    sorts and writes the finished lines.
+    sorts and writes the finished lines. An earlier summary is not touched until all new lines
+    have been computed, so a failure on the way leaves it whole.
     """
     lines = summary.select("league", summary_line().alias("line"))
-    if single_file:
-        lines = lines.repartition(1).sortWithinPartitions("league")
-    lines.select("line").write.mode("overwrite").text(folder)
+    with scratch_scope():
+        if exists(summary.sparkSession, folder):
+            lines = materialize(lines)
+        if single_file:
+            lines = lines.repartition(1).sortWithinPartitions("league")
+        lines.select("line").write.mode("overwrite").text(folder)
+
+
+def release_league_summary(summary: DataFrame, path: str) -> None:
+    """Write the summary as one file beside ``path``, and then give it that name."""
+    spark = summary.sparkSession
+    file_system, target = resolve(spark, path)
+    staging = f"{target.getParent().toString()}/_release-{uuid4().hex}"
+    try:
+        write_league_summary(summary, staging, single_file=True)
+        (written,) = find_paths(spark, staging, "part-*")
+        replace_file(spark, written, path)
+    finally:
+        file_system.delete(resolve(spark, staging)[1], True)
 
 
 def read_league_summary(spark: SparkSession, folder: str) -> DataFrame:

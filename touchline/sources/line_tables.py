@@ -4,29 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.ordered import with_running_totals
-
-# With line breaks as its special characters, the CSV writer leaves every line as it is.
-_VERBATIM = {
-    "sep": "\n",
-    "quote": "\r",
-    "comment": "\r",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from touchline.sources.text_lines import read_lines, row_in_task
 
 
 def import_files(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the text files of a folder into a line table, keeping headers and blank lines."""
-    lines = spark.read.text(folder).select(
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
-    )
-    numbered = with_running_totals(
-        lines, ["file_name"], ["file_block_start", "read_order"], {"line_no": F.lit(1)}
-    )
+    lines, order = read_lines(spark, folder), ["split_start", "split_row"]
+    numbered = with_running_totals(lines, ["file_name"], order, {"line_no": F.lit(1)})
     return numbered.select("file_name", "line_no", "line")
 
 
@@ -35,19 +19,24 @@ def without_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1)
 
 
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """Sort a line table, so that an export keeps the order of lines across its files."""
+    return lines.orderBy("file_name", "line_no")
+
+
 def export_files(
-    lines: DataFrame, folder: str, header: str | None = None, lines_per_file: int = 0
+    lines: DataFrame, folder: str, header: str | None = None, lines_per_file: int = 10**9
 ) -> str:
     """Write a line table to a new folder as text files that the file jobs can process again.
 
     Every task writes the lines that it reads, so there is no shuffle and a huge delivery comes
-    back as many files. For formats with a ``header``, each new file starts with it in place of
-    the first lines of the delivered files, and empty lines are left out. A positive
-    ``lines_per_file`` starts a further file after that many lines.
+    back as many files. Each starts with the ``header``, in place of the first lines of the
+    delivered files. In a format without one it starts with a blank line, and all lines end in CR
+    LF, so that a reader takes no line's own characters for a byte order mark or a line break.
     """
-    if header is None:
-        lines.select("line").write.option("maxRecordsPerFile", lines_per_file).text(folder)
-    else:
-        body = without_headers(lines).select(F.col("line").alias(header))
-        body.write.options(**_VERBATIM, maxRecordsPerFile=lines_per_file).csv(folder, header=True)
+    body = lines if header is None else without_headers(lines)
+    opens_file = row_in_task() % lines_per_file == 0
+    written = F.when(opens_file, F.array(F.lit(header or ""), "line")).otherwise(F.array("line"))
+    writer = body.select("line", written.alias("lines")).select(F.explode("lines")).write
+    writer.options(maxRecordsPerFile=lines_per_file + 1, lineSep="\r\n").text(folder)
     return folder

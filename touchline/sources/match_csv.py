@@ -4,37 +4,24 @@ Lines are read whole and parsed by expressions, so that files, streams and line
 same rules and a rejected line can be shown exactly as it was delivered.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline import schemas
 from touchline.functions.calendar import SeasonNaming, season_of_month
 from touchline.functions.parsing import is_blank, leading_fields, strict_int, strict_minute
-from touchline.sources.folders import WATCH_OPTIONS
+from touchline.sources.text_lines import after_first_lines, read_lines
 
 REJECT_REASONS = ("short_line", "bad_home_score", "bad_away_score", "bad_date")
 
 # Field positions, in the order of the header.
 _MATCH_ID, _HOME_ID, _AWAY_ID, _HOME_SCORE, _AWAY_SCORE, _DATE, _ATTENDANCE = range(7)
 
-# Unlike the text reader, the CSV reader skips each file's header however the file is split among
-# tasks. Line breaks as separator and quote make it hand over every line as one field.
-_WHOLE_LINES = {"header": "true", "sep": "\n", "quote": "\r", "recursiveFileLookup": "true"}
-# That field is named after the header, so Spark warns about a file that starts with anything else.
-_LINE_SCHEMA = f"`{schemas.MATCH_HEADER}` string"
-
 
 def read_match_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``line`` of all match files in a folder, without each file's header."""
-    lines = spark.read.schema(_LINE_SCHEMA).options(**_WHOLE_LINES).csv(folder)
-    return lines.select("_metadata.file_name", "*").toDF("file_name", "line")
-
-
-def watch_match_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """:func:`read_match_files` as a stream; ``options`` go to Spark's file source."""
-    reader = spark.readStream.schema(_LINE_SCHEMA).options(**WATCH_OPTIONS | _WHOLE_LINES | options)
-    lines = reader.csv(folder)
-    return lines.select("_metadata.file_name", "*").toDF("file_name", "line")
+    """``file_name`` and ``line`` of all match files in a folder, after each file's first line."""
+    return after_first_lines(read_lines(spark, folder)).select("file_name", "line")
 
 
 def split_match_lines(lines: DataFrame) -> DataFrame:
@@ -72,9 +59,14 @@ def check_match_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_matches(checked: DataFrame, named_by: SeasonNaming = "end") -> DataFrame:
-    """Checked lines as matches with their ``reason``. Ids stay verbatim; bad values are null."""
-    return checked.select(
+def typed_matches(
+    checked: DataFrame, named_by: SeasonNaming = "end", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Checked lines as matches, with their ``reason`` and further columns to ``keep``.
+
+    Blank lines are left out, ids stay verbatim, and bad values are null.
+    """
+    return checked.where(~is_blank("line")).select(
         F.get("fields", _MATCH_ID).alias("match_id"),
         F.get("fields", _HOME_ID).alias("home_team_id"),
         F.get("fields", _AWAY_ID).alias("away_team_id"),
@@ -84,6 +76,7 @@ def typed_matches(checked: DataFrame, named_by: SeasonNaming = "end") -> DataFra
         strict_int(F.get("fields", _ATTENDANCE)).alias("attendance"),
         season_of_month(F.col("year"), F.col("month"), named_by).alias("season"),
         "reason",
+        *keep,
     )
 
 

@@ -1,27 +1,46 @@
-"""Team files: comma-separated with a header line; fields may be quoted, with backslash escapes."""
+"""Team files: comma-separated with a header line.
 
-from pyspark.sql import DataFrame, SparkSession
+A field may be wrapped in quotes. Inside it a quote is written doubled or after a backslash, and a
+backslash doubled. Spark's CSV parser knows only one of these escapes at a time.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions.parsing import is_blank
 from touchline.sources.line_tables import without_headers
+from touchline.sources.text_lines import after_first_lines, read_lines
 
-_DIALECT = {"sep": ",", "quote": '"', "escape": "\\"}
-
-TEAM_FILE_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+# A field with the comma after it, and an escaped character within quotes.
+_FIELD = r'("(?:[^"\\]++|\\(?s:.)|"")*+"|[^,]*+),'
+_ESCAPE = r'\\(["\\])|"(")'
 
 
 def read_team_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line after each file's header. Empty and missing fields are null."""
-    return spark.read.schema(schemas.TEAMS).options(**TEAM_FILE_OPTIONS).csv(folder)
+    """One row per line that is not blank, after each file's first line."""
+    return typed_teams(after_first_lines(read_lines(spark, folder)).select("line"))
 
 
 def parse_team_lines(lines: DataFrame) -> DataFrame:
     """The rows of :func:`read_team_files` from a line table, with ``file_name`` and ``line_no``."""
-    team = F.from_csv("line", schemas.TEAMS, _DIALECT)
+    return typed_teams(without_headers(lines))
+
+
+def typed_teams(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` that is not blank by its fields. Empty and missing ones are null."""
+    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD), 1)
+    names = ["team_id", *schemas.TEAM_VALUES]
+    # Behind a generator, filters on the fields cannot make Spark split the line again.
     return (
-        without_headers(lines)
-        .where(~is_blank("line"))
-        .select("file_name", "line_no", F.inline(F.array(team)))
+        lines.where(~is_blank("line"))
+        .withColumn("line", F.explode(F.array(fields)))
+        .withColumns({name: _unquoted(F.get("line", at)) for at, name in enumerate(names)})
+        .drop("line")
     )
+
+
+def _unquoted(field: Column) -> Column:
+    is_quoted = field.startswith('"') & field.endswith('"')
+    inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), _ESCAPE, "$1$2")
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)

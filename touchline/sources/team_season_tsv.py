@@ -3,15 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline import schemas
 from touchline.functions.parsing import is_blank, leading_fields, strict_double, strict_int
+from touchline.sources.text_lines import read_lines
 
 FIELDS = ("team_id", "season", "matches_played", "avg_goals_per_match")
 NULL_TEXT = "\\N"
 
-# The format has no quoting, so the quote is a character that no line can hold.
-TEAM_SEASON_FILE_OPTIONS = {"sep": "\t", "quote": "\r", "recursiveFileLookup": "true"}
-
 
 def team_season_line() -> Column:
     """A team-season row as one line of the file format."""
@@ -30,7 +27,7 @@ def read_written_team_seasons(spark: SparkSession, folder: str) -> DataFrame:
 
     The numbers are taken from the end of the line, so an id that is empty or holds a tab survives.
     """
-    lines = spark.read.text(folder).select(F.split("value", "\t").alias("fields"))
+    lines = read_lines(spark, folder).select(F.split("line", "\t").alias("fields"))
     return lines.select(
         F.array_join(F.slice("fields", 1, F.size("fields") - 3), "\t").alias("team_id"),
         F.element_at("fields", -3).try_cast("int").alias("season"),
@@ -41,8 +38,7 @@ def read_written_team_seasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_team_season_files(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per line that is not blank, from files of any origin."""
-    reader = spark.read.schema(schemas.TEAM_SEASON_TEXT).options(**TEAM_SEASON_FILE_OPTIONS)
-    return type_team_seasons(reader.csv(folder))
+    return parse_team_season_lines(read_lines(spark, folder))
 
 
 def parse_team_season_lines(lines: DataFrame) -> DataFrame:
@@ -51,10 +47,10 @@ def parse_team_season_lines(lines: DataFrame) -> DataFrame:
         leading_fields("line", "\t", len(FIELDS)).alias("fields")
     )
     texts = [F.get("fields", index).alias(name) for index, name in enumerate(FIELDS)]
-    return type_team_seasons(split.select(*texts))
+    return _typed(split.select(*texts))
 
 
-def type_team_seasons(texts: DataFrame) -> DataFrame:
+def _typed(texts: DataFrame) -> DataFrame:
     """Give the four text fields their types.
 
     Empty, missing and ``\\N`` fields are null, and a bad number nulls only its own field. The
