@@ -2,6 +2,7 @@
 
 import os
 from contextlib import ExitStack
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +51,17 @@ def as_if_large(configure):
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def scratch_tables(spark):
+    """A function that counts the scratch tables made since the test began that are still there."""
+
+    def tables() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*"))
+
+    earlier = tables()
+    return lambda: len(tables() - earlier)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic warehouse with 20,000 reports."""

@@ -50,6 +50,20 @@ class TestKeyedTable:
         assert_rows(table.effect_of("b-1"), [(1, 2, "updated"), (2, 1, "kept")])
         assert_rows(table.effect_of("b-2"), [(1, 2, "kept"), (3, 3, "inserted")])
 
+    def test_snapshots_merge_only_recent_batches_and_old_files_can_go(self, table):
+        table.apply("earlier-run", self.rows(table, (-1, 0), (1, 0)))
+        lean = replace(table, keep_history=False)
+        for number in range(1, 11):
+            rows = self.rows(lean, (number, number), (number - 1, None))
+            lean.apply(f"b-{number}", rows, delete_when=F.isnull("value"))
+
+        holding = {path.parent.name for path in part_files(table.folder)}
+        recent = {"00000008-b-8", "00000009-b-9", "00000010-00000008", "00000010-b-10"}
+        assert holding == {"00000000-earlier-run", "00000008", *recent}
+        assert_rows(table.read(), [(-1, 0), (10, 10)])
+        assert_rows(table.read(before="b-10"), [(-1, 0), (9, 9)])
+        assert table.has_batch("b-1")
+
     def test_a_repeated_batch_is_ignored(self, table):
         for name, value in (("first", 1), ("second", 2), ("first", 3)):
             table.apply(name, self.rows(table, (1, value)))
@@ -89,6 +103,29 @@ def test_a_batch_of_totals_is_added_once(spark, tmp_path):
     assert_rows(stored, [("A", 2020, 3, 5), ("B", 2020, 2, 0), ("", 2020, 1, 2)])
 
 
+def test_batches_are_stored_without_reading_the_table(spark, tmp_path, feed_of):
+    merges = {
+        totals.merge_reports: totals.totals_table(spark, str(tmp_path / "totals")),
+        current_matches.upsert_reports: current_matches.match_table(spark, str(tmp_path / "m")),
+    }
+    for merge, table in merges.items():
+        merge(table, "first", feed_of(Report("m1")))
+        for part in part_files(table.folder):
+            part.write_text("made up text that is not Parquet")
+        merge(table, "second", feed_of(Report("m1", received_at=LATER)))
+        assert not table.written_by("second").isEmpty()
+
+
+def test_a_lookup_reads_only_the_files_of_its_season(spark, tmp_path):
+    history = [Report(str(year), match_date=datetime(year, 3, 1)) for year in range(2015, 2025)]
+    for batch, reports in (("history", history), ("recent", history[-1:])):
+        write_reports(tmp_path / batch / "0.parquet", reports)
+        touched = jobs.run_totals_merge(spark, str(tmp_path / batch), str(tmp_path / "t"), batch)
+
+    assert_rows(touched, [("A", 2024, 2, 2), ("B", 2024, 2, 0)])
+    assert_rows(spark.read.parquet(*touched.inputFiles()).select("season").distinct(), [(2024,)])
+
+
 def test_upserts_in_any_order_end_in_the_latest_reports_and_their_totals(spark, tmp_path, feed_of):
     reports = odd_reports(random.Random(1), matches=150)
     table_dir, totals_dir = str(tmp_path / "matches"), str(tmp_path / "totals")

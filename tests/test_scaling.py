@@ -15,12 +15,12 @@ from touchline.analytics.standings import team_records
 from touchline.operators import skew
 from touchline.operators.graph import Graph
 from touchline.operators.leagues import league_matches
-from touchline.operators.matches import played_matches, scored_reports
+from touchline.operators.matches import appearances, played_matches, scored_reports
 from touchline.operators.ordered import SLICE, cut_into_slices, with_running_totals
 from touchline.operators.skew import GROUP_LIMIT_SETTING, SALT, HeavyKeys
 from touchline.plans.league_report import league_report
 from touchline.sources.folders import FolderError
-from touchline.sources.scratch import materialize, shared_root
+from touchline.sources.scratch import materialize, release, scratch_scope, shared_root
 from touchline.sources.warehouse import read_feed, read_teams
 
 
@@ -70,17 +70,32 @@ def test_a_busy_club_is_split_when_the_register_cannot_be_broadcast(spark, tmp_p
     ]
     data_dir = write_warehouse(tmp_path, reports, map(Team, ids))
     matches = played_matches(read_feed(spark, data_dir))
-    records = team_records(league_matches(matches, read_teams(spark, data_dir)))
+    sides = appearances(league_matches(matches, read_teams(spark, data_dir)))
+    records = sides.groupBy("league", "season", "team_id").sum("goals", "goals_against")
 
     assert len(records.collect()) == len(ids)
     assert "SortMergeJoin(skew=true)" in plan_of(records)
 
 
+def test_tables_join_the_register_with_pairs_and_not_with_matches(spark, sample_dir):
+    matches = played_matches(read_feed(spark, sample_dir))
+    below_joins = plan_of(team_records(matches, read_teams(spark, sample_dir))).split("Join")[-1]
+    assert re.search(r"HashAggregate\(keys=\[season#\d+, side_a#\d+, side_b#", below_joins)
+
+
+def test_nothing_is_stored_for_form_and_tables_without_heavy_groups(
+    spark, sample_dir, scratch_tables
+):
+    for query in (analytics.team_form, analytics.team_streaks, analytics.league_standings):
+        query(spark, sample_dir)
+    assert scratch_tables() == 0
+
+
 def test_ordinary_teams_are_shuffled_once_for_their_streaks(spark, sample_dir, configure):
     configure({GROUP_LIMIT_SETTING: 1000})
     plan = plan_of(analytics.team_streaks(spark, sample_dir))
     ordinary, heavy = re.split(r"\n   \+- ", plan)
-    assert ordinary.count("Exchange") == 1
+    assert re.findall(r"Exchange \w+\((\w+)", ordinary) == ["team_id", "match_id"]
     assert SLICE in heavy and SLICE not in ordinary
 
 
@@ -141,6 +156,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scopes_and_release_remove_only_scratch_tables(spark, sample_dir, scratch_tables):
+    feed = read_feed(spark, sample_dir)
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        with scratch_scope() as keep:
+            kept = keep(materialize(materialize(spark.range(3))))
+        assert (scratch_tables(), kept.count()) == (1, 3)
+        release(materialize(kept), kept.select("id"), feed)
+        assert scratch_tables() == 1 and not feed.isEmpty()
+        raise ZeroDivisionError
+    assert scratch_tables() == 0
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     def session_without_folder(master: str) -> SimpleNamespace:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -24,13 +24,15 @@ from tests.warehouses import (
 )
 from touchline import schemas
 from touchline.session import changed_settings
-from touchline.sources.match_csv import watch_match_files
-from touchline.sources.warehouse import read_teams, watch_reports
+from touchline.sources.scratch import materialize
+from touchline.sources.text_lines import watch_lines
+from touchline.sources.warehouse import read_feed, read_teams, watch_reports
 from touchline.streaming import duckdb_sql
 from touchline.streaming.alerts import AttendanceRecordStream, DistinctReportStream
-from touchline.streaming.base import STATE_SETTINGS, StreamJob
+from touchline.streaming.base import STATE_SETTINGS, StreamJob, for_each_batch
 from touchline.streaming.fixtures import BusySpellStream
 from touchline.streaming.jobs import run_stream
+from touchline.streaming.replay import replay_feed
 from touchline.streaming.report import LeagueSummaryStream, TeamSeasonStream, WeeklyGoalsStream
 from touchline.streaming.standings import LiveStandingsStream
 
@@ -106,16 +108,45 @@ def test_match_files_count_once_and_bad_lines_are_set_aside(spark, tmp_path):
     job = TeamSeasonStream(spark, str(tmp_path / "job"))
     for name, goals in (("b.csv", 1), ("a.csv", 2)):
         lines = [schemas.MATCH_HEADER, f"m,A,B,{goals},0,2018-01-01T12:00,1", "broken on purpose"]
-        job.catch_up(watch_match_files(spark, write_files(tmp_path / "inbox", {name: lines})))
+        job.catch_up(watch_lines(spark, write_files(tmp_path / "inbox", {name: lines})))
         stop_before_last_commit(tmp_path / "job")
 
     assert_rows(job.result(), [("A", 2018, 2, 1.5), ("B", 2018, 2, 0.0)])
     assert_rows(
-        spark.read.parquet(job.rejected_dir),
+        job.rejected.read(),
         [(name, "broken on purpose", "short_line") for name in ("a.csv", "b.csv")],
     )
 
 
+def test_a_stream_skips_exactly_the_first_line_of_each_file(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0})
+    sizes = {"": 1, "  ": 2, "m,A,B,9,9,2018-01": 3, schemas.MATCH_HEADER: 60}
+    files = {f"{n}.csv": [first, *["m,A,B,1,0,2018-01"] * n] for first, n in sizes.items()}
+    inbox = write_files(tmp_path / "inbox", files)
+    result = run_stream(spark, "team-seasons", inbox, str(tmp_path / "job"))
+    assert_rows(result, [("A", 2018, 66, 1.0), ("B", 2018, 66, 0.0)])
+
+
+def test_scratch_tables_do_not_pile_up_over_micro_batches(spark, tmp_path, scratch_tables):
+    for number in range(30):
+        write_reports(tmp_path / "inbox" / f"{number}.parquet", [Report(f"m{number}")])
+    counts, stream = [], watch_reports(spark, str(tmp_path / "inbox"), maxFilesPerTrigger="1")
+
+    def store(batch: str, rows) -> None:
+        materialize(rows)
+        counts.append(scratch_tables())
+
+    writer = for_each_batch(stream, store).option("checkpointLocation", str(tmp_path / "job"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert counts == [1] * 30 and scratch_tables() == 0
+
+
+def test_a_short_history_gets_as_many_state_partitions_as_the_session(spark, tmp_path):
+    feed = read_feed(spark, write_warehouse(tmp_path / "data", [Report("m")]))
+    replay_feed(DistinctReportStream(spark, str(tmp_path)), feed, instalments=1)
+    assert len(list(tmp_path.glob("checkpoints/reports/state/0/[0-9]*"))) == 2
+
+
 def test_state_is_kept_off_the_heap_without_changing_the_session(spark, tmp_path):
     deliver(DistinctReportStream(spark, str(tmp_path)), Report("m"))
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoints/reports/offsets/0").read_text()
@@ -155,13 +186,15 @@ def test_a_running_job_waits_on_an_empty_inbox_and_ends_when_it_fails(spark, tmp
 
 
 def test_every_delivery_publishes_a_new_summary(spark, tmp_path, teams):
-    job = LeagueSummaryStream(spark, str(tmp_path / "job"), teams)
+    job = LeagueSummaryStream(spark, str(tmp_path / "job"), teams, editions=2)
     deliver(job, Report("m1"))
     first_edition = job.latest_edition()
     deliver(job, Report("m2", "B", "C", 3, 0))
 
     assert '"total_matches":1' in written_lines(first_edition)[0]
     assert_rows(job.result(), [("North", 2, 2.0, [("B", 1), ("A", 2), ("C", 3)])])
+    deliver(job, Report("m3"))
+    assert not Path(first_edition).exists() and len(list(tmp_path.glob("job/summary/*"))) == 2
 
 
 def test_a_week_closes_fourteen_days_after_its_monday(spark, tmp_path, teams):
@@ -188,6 +221,15 @@ def test_a_voided_result_leaves_the_table_even_after_a_stop_half_way(spark, tmp_
     )
 
 
+def test_a_correction_follows_teams_that_have_changed_their_league(spark, tmp_path, teams):
+    deliver(LiveStandingsStream(spark, str(tmp_path / "job"), teams), Report("m", "A", "B", 2, 0))
+    job = LiveStandingsStream(spark, str(tmp_path / "job"), teams.replace("North", "South"))
+    deliver(job, Report("m", "A", "B", 0, 3, received_at=datetime(2021, 1, 1)))
+    assert_rows(
+        job.result(), [("South", 2020, "B", 1, 3, 3, 1), ("South", 2020, "A", 1, 0, -3, 2)]
+    )
+
+
 def test_a_delivery_in_two_files_raises_one_alert(spark, tmp_path):
     job = AttendanceRecordStream(spark, str(tmp_path))
     later = MONDAY + timedelta(1)

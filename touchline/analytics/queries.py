@@ -7,8 +7,7 @@ statistics count each match once, as last reported.
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.analytics import crowds, estimates, league_stats, sequences, standings, team_stats
-from touchline.operators.leagues import league_matches
-from touchline.operators.matches import played_matches, scored_reports
+from touchline.operators.matches import busy_teams, played_matches, scored_reports
 from touchline.operators.pairs import pair_records
 from touchline.operators.team_seasons import restore_totals
 from touchline.sources.parquet import replace_table
@@ -19,22 +18,22 @@ from touchline.sources.warehouse import read_archive_lines, read_feed, read_team
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table of every league and season."""
-    return standings.final_tables(_league_matches(spark, data_dir))
+    return standings.final_tables(_played(spark, data_dir), read_teams(spark, data_dir))
 
 
 def standings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every league table as it stood at the end of each month."""
-    return standings.monthly_tables(_league_matches(spark, data_dir))
+    return standings.monthly_tables(_played(spark, data_dir), read_teams(spark, data_dir))
 
 
 def league_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion, runner-up and winning margin of every league and season."""
-    return standings.champions(_league_matches(spark, data_dir))
+    return standings.champions(_played(spark, data_dir), read_teams(spark, data_dir))
 
 
 def league_competitive_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly the points are spread in every league and season."""
-    return standings.competitive_balance(_league_matches(spark, data_dir))
+    return standings.competitive_balance(_played(spark, data_dir), read_teams(spark, data_dir))
 
 
 def league_season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +90,12 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last five results of both teams after every match."""
-    return sequences.recent_form(_played(spark, data_dir))
+    return sequences.recent_form(_played(spark, data_dir), busy_teams(read_feed(spark, data_dir)))
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest winning, unbeaten and losing run of every team."""
-    return sequences.longest_runs(_played(spark, data_dir))
+    return sequences.longest_runs(_played(spark, data_dir), busy_teams(read_feed(spark, data_dir)))
 
 
 def rest_day_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +157,3 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _played(spark: SparkSession, data_dir: str) -> DataFrame:
     return played_matches(read_feed(spark, data_dir))
-
-
-def _league_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return league_matches(_played(spark, data_dir), read_teams(spark, data_dir))

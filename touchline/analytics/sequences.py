@@ -1,6 +1,7 @@
 """What depends on the order of a team's matches: form, streaks and rest between matches.
 
-A busy club can have a large share of all matches, so none of these puts a team in one task.
+A busy club can have a large share of all matches, so none of these puts a team in one task. Passing
+the ``busy`` clubs saves a pass over the matches to find them.
 """
 
 from functools import partial
@@ -11,18 +12,19 @@ from pyspark.sql import functions as F
 from touchline.functions.scoring import DRAW_POINTS, WIN_POINTS, by_outcome, points_won
 from touchline.operators.matches import PLAYING_ORDER, appearances
 from touchline.operators.ordered import with_look_back, with_running_totals
+from touchline.operators.skew import HeavyKeys
 
 _TEAM = ["team_id"]
 
 
-def recent_form(matches: DataFrame, length: int = 5) -> DataFrame:
+def recent_form(matches: DataFrame, busy: HeavyKeys | None = None, length: int = 5) -> DataFrame:
     """After every match of a team: its last ``length`` results, their points and mean goals."""
     amounts = {"match_number": F.lit(1), "goals_so_far": F.col("goals")}
-    sides = _outcomes(matches, "goals")
-    return with_running_totals(sides, _TEAM, PLAYING_ORDER, amounts, partial(_form, length=length))
+    sides, form = _outcomes(matches, "goals"), partial(_form, length=length)
+    return with_running_totals(sides, _TEAM, PLAYING_ORDER, amounts, form, busy)
 
 
-def longest_runs(matches: DataFrame) -> DataFrame:
+def longest_runs(matches: DataFrame, busy: HeavyKeys | None = None) -> DataFrame:
     """Every team's longest winning, unbeaten and losing run, and when the winning one began.
 
     Within a run the number of earlier results of the other kinds stands still, so those running
@@ -30,7 +32,8 @@ def longest_runs(matches: DataFrame) -> DataFrame:
     """
     letters = {"wins": "W", "draws": "D", "losses": "L"}
     counts = {name: (F.col("outcome") == letter).cast("int") for name, letter in letters.items()}
-    return with_running_totals(_outcomes(matches), _TEAM, PLAYING_ORDER, counts, _longest_runs)
+    sides = _outcomes(matches)
+    return with_running_totals(sides, _TEAM, PLAYING_ORDER, counts, _longest_runs, busy)
 
 
 def results_by_rest(matches: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
-"""League tables and what follows from them. The input is matches with a shared ``league``."""
+"""League tables and what follows from them. Only matches whose teams share a league count."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.calendar import FIRST_MONTH, month_start
-from touchline.functions.scoring import outcome_counts, points_won
-from touchline.operators.matches import appearances
+from touchline.functions.scoring import DRAW_POINTS, WIN_POINTS
+from touchline.operators.leagues import large_leagues, with_league
 from touchline.operators.medians import value_counts
 from touchline.operators.ordered import first_rows, with_position
+from touchline.operators.pairs import from_both_sides, pair_records
 from touchline.sources.scratch import materialize
 
 LEAGUE_SEASON = ["league", "season"]
@@ -19,35 +20,43 @@ def table_order() -> list[Column]:
     return [F.desc("points"), difference.desc(), F.desc("goals_for"), F.asc("team_id")]
 
 
-def team_records(matches: DataFrame, *per: Column) -> DataFrame:
-    """Results, goals and points per league, season and team, and ``per`` further columns."""
+def team_records(matches: DataFrame, teams: DataFrame, *per: str) -> DataFrame:
+    """Results, goals and points per league, season and team, and ``per`` further columns.
+
+    Matches are reduced to the records of pairs before they meet the register, so a busy club
+    enters the joins once per opponent and not once per match.
+    """
+    pairs = with_league(pair_records(matches, ["season", *per]), teams, "side_a")
+    inside = with_league(pairs, teams, "side_b", "other_league").where("league = other_league")
     return (
-        appearances(matches)
+        from_both_sides(inside)
         .groupBy(*LEAGUE_SEASON, "team_id", *per)
         .agg(
-            F.count("*").alias("played"),
-            *outcome_counts("goals", "goals_against", ("wins", "draws", "losses")),
+            F.sum("matches").alias("played"),
+            *(F.sum(name).alias(name) for name in ("wins", "draws", "losses")),
             F.sum("goals").alias("goals_for"),
             F.sum("goals_against").alias("goals_against"),
-            F.sum(points_won()).alias("points"),
+            (WIN_POINTS * F.sum("wins") + DRAW_POINTS * F.sum("draws")).alias("points"),
         )
     )
 
 
-def final_tables(matches: DataFrame) -> DataFrame:
+def final_tables(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """The table of every league and season."""
-    return with_position(team_records(matches), LEAGUE_SEASON, table_order(), "position")
+    records = team_records(matches, teams)
+    return with_position(records, LEAGUE_SEASON, table_order(), "position", large_leagues(teams))
 
 
-def monthly_tables(matches: DataFrame) -> DataFrame:
+def monthly_tables(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Every league's table at the end of each month in which the league played.
 
     A team's running totals hold until its next active month, so idle teams keep their place
     without a join of all teams with all months.
     """
     measures = ["played", "points", "goals_for", "goals_against"]
+    dated = matches.withColumn("month_start", month_start("match_date"))
     monthly = materialize(
-        team_records(matches, month_start("match_date").alias("month_start")).select(
+        team_records(dated, teams, "month_start").select(
             *LEAGUE_SEASON, "team_id", "month_start", *measures
         )
     )
@@ -62,7 +71,8 @@ def monthly_tables(matches: DataFrame) -> DataFrame:
         .withColumn("month_start", F.explode(held_months))
         .join(league_months, ["league", "month_start"], "left_semi")
     )
-    return with_position(standing, ["league", "month_start"], table_order(), "position").select(
+    table = ["league", "month_start"]
+    return with_position(standing, table, table_order(), "position", large_leagues(teams)).select(
         *LEAGUE_SEASON,
         "month_start",
         "team_id",
@@ -73,9 +83,9 @@ def monthly_tables(matches: DataFrame) -> DataFrame:
     )
 
 
-def champions(matches: DataFrame) -> DataFrame:
+def champions(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Champion, runner-up and winning margin per league and season, with the title count."""
-    top_two = first_rows(team_records(matches), LEAGUE_SEASON, table_order(), 2)
+    top_two = first_rows(team_records(matches, teams), LEAGUE_SEASON, table_order(), 2)
     own_titles = Window.partitionBy("champion_id").orderBy("season")
     return (
         top_two.groupBy(*LEAGUE_SEASON)
@@ -89,13 +99,13 @@ def champions(matches: DataFrame) -> DataFrame:
     )
 
 
-def competitive_balance(matches: DataFrame) -> DataFrame:
+def competitive_balance(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """The Gini coefficient of points and the best team's share, per league and season.
 
     In the sum of differences over all pairs, a team's points count once for every team below it
     and against it once for every team above. That takes one row per distinct points total.
     """
-    counts = value_counts(team_records(matches), LEAGUE_SEASON, "points")
+    counts = value_counts(team_records(matches, teams), LEAGUE_SEASON, "points")
     ascending = Window.partitionBy(*LEAGUE_SEASON).orderBy("points")
     teams, points = F.col("occurrences"), F.col("points")
     reached = F.sum(teams).over(ascending)

@@ -6,31 +6,32 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.operators.matches import latest_reports
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.scratch import materialize
+
+MATCH_LAYOUT = {"keys": ["match_id"], "newest_by": ["received_at"], "part_by": "hash(match_id)"}
 
 
 def match_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored current matches in ``folder``."""
-    return KeyedTable(spark, folder, schemas.MATCH_RESULTS, ["match_id"])
+    return KeyedTable(spark, folder, schemas.MATCH_RESULTS, **MATCH_LAYOUT)
 
 
 def upsert_reports(table: KeyedTable, batch: str, reports: DataFrame) -> None:
-    """Keep the latest report of each match in the batch, be it the stored one or a new one.
+    """Store the batch's latest report of each match, without reading the table.
 
-    The winner replaces the whole row, nulls included, so batches may come in any order.
+    A read takes the latest of all, nulls included, so batches may come in any order.
     """
-    if table.has_batch(batch):
-        return
-    winners = latest_reports(reports)
-    if not table.is_new():
-        arrived = materialize(winners)
-        stored = table.read(matching=arrived.select("match_id"))
-        winners = latest_reports(stored.unionByName(arrived))
-    table.apply(batch, winners)
+    table.apply(batch, latest_reports(reports))
 
 
 def signed_changes(table: KeyedTable, batch: str) -> DataFrame:
-    """The rows that an applied batch stored, with ``sign`` 1, and those it replaced, with -1."""
-    stored = table.written_by(batch)
-    replaced = table.read(before=batch, matching=stored.select("match_id"))
-    return stored.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
+    """The rows of an applied batch that won, with ``sign`` 1, and those they replaced, with -1."""
+    arrived = table.written_by(batch)
+    stored = table.read(before=batch, matching=arrived.select("match_id"))
+    return (
+        arrived.select("match_id", F.struct("*").alias("new"))
+        .join(stored.select("match_id", F.struct("*").alias("old")), "match_id", "left")
+        .where("old IS NULL OR old.received_at <= new.received_at")
+        .selectExpr("stack(2, new, 1, old, -1) AS (report, sign)")
+        .where("report IS NOT NULL")
+        .select("report.*", "sign")
+    )

@@ -71,3 +71,27 @@ VERSION_HISTORY = """
     )
     WINDOW versions AS (PARTITION BY match_id ORDER BY received_at)
 """
+
+_MONTHS = "(SELECT DISTINCT date_trunc('month', received_at)::DATE AS edition FROM match_results)"
+_EDITIONS = f"""(
+    FROM {_MONTHS} JOIN match_results ON received_at < edition + INTERVAL 1 MONTH
+    QUALIFY row_number() OVER (PARTITION BY edition, match_id ORDER BY received_at DESC) = 1
+)"""
+
+MONTHLY_RESTATEMENTS = f"""
+    WITH figures AS (
+        SELECT league, season, edition, count(*) AS sides, sum(goals)::BIGINT AS scored
+        FROM {appearances(scored(_EDITIONS))} JOIN teams USING (team_id)
+        WHERE league IS NOT NULL GROUP BY ALL
+    ), filled AS (
+        SELECT league, season, edition AS month_start, coalesce(sides, 0) AS appearances,
+               coalesce(scored, 0) AS goals
+        FROM (FROM (SELECT DISTINCT league, season FROM figures), {_MONTHS})
+        LEFT JOIN figures USING (league, season, edition)
+    )
+    SELECT *, goals / nullif(appearances / 2, 0) AS avg_goals_per_match,
+           appearances - lag(appearances, 1, 0) OVER editions AS appearances_change,
+           goals - lag(goals, 1, 0) OVER editions AS goals_change
+    FROM filled WINDOW editions AS (PARTITION BY league, season ORDER BY month_start)
+    QUALIFY appearances_change <> 0 OR goals_change <> 0
+"""

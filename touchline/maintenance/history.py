@@ -20,7 +20,7 @@ def version_history(feed: DataFrame) -> DataFrame:
     flooded = HeavyKeys.find(feed, _MATCH)
     if flooded:
         ordinary = _versions(feed.where(~flooded.include(_MATCH)))
-        versions = ordinary.unionByName(_versions_in_slices(feed.where(flooded.include(_MATCH))))
+        versions = ordinary.unionByName(_versions_in_slices(feed, flooded))
     else:
         versions = _versions(feed)
     valid_from = F.col("received_at").alias("valid_from")
@@ -37,11 +37,13 @@ def _versions(reports: DataFrame) -> DataFrame:
     )
 
 
-def _versions_in_slices(reports: DataFrame) -> DataFrame:
+def _versions_in_slices(feed: DataFrame, flooded: HeavyKeys) -> DataFrame:
     """:func:`_versions` for matches that have too many reports for one task."""
-    deliveries = with_position(reports.distinct(), _MATCH, _ARRIVAL, "delivery")
+    reports = materialize(feed.where(flooded.include(_MATCH)).distinct())
+    deliveries = with_position(reports, _MATCH, _ARRIVAL, "delivery", flooded)
     changes = with_look_back(deliveries, _MATCH, "delivery", 1, _is_change).where("is_change")
-    versions = materialize(with_position(changes.drop("delivery"), _MATCH, _ARRIVAL, "version"))
+    changes = materialize(changes.drop("delivery"))
+    versions = materialize(with_position(changes, _MATCH, _ARRIVAL, "version"))
     ends = versions.selectExpr("match_id", "version - 1 AS version", "received_at AS valid_to")
     return versions.join(ends, ["match_id", "version"], "left")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.maintenance import backfill, current_matches, totals
 from touchline.sources.folders import check_folders, exists
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, scratch_scope
 from touchline.sources.warehouse import read_reports
 
 
@@ -13,7 +13,7 @@ def run_totals_merge(spark: SparkSession, report_dir: str, table_dir: str, batch
     check_folders(spark, inputs=[report_dir], outputs=[table_dir])
     table = totals.totals_table(spark, table_dir)
     totals.merge_reports(table, batch, read_reports(spark, report_dir))
-    return table.written_by(batch)
+    return table.read(matching=table.written_by(batch).select(*table.keys))
 
 
 def run_match_upsert(
@@ -27,8 +27,9 @@ def run_match_upsert(
     table = current_matches.match_table(spark, table_dir)
     current_matches.upsert_reports(table, batch, read_reports(spark, report_dir))
     if totals_dir:
-        changes = materialize(totals.net_changes(current_matches.signed_changes(table, batch)))
-        totals.apply_changes(totals.totals_table(spark, totals_dir), batch, changes)
+        with scratch_scope():
+            changes = materialize(totals.net_changes(current_matches.signed_changes(table, batch)))
+            totals.apply_changes(totals.totals_table(spark, totals_dir), batch, changes)
     return table.written_by(batch)
 
 

@@ -7,13 +7,12 @@ has arrived since, and returns the outcome.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline import schemas
 from touchline.functions.calendar import moment_literal
-from touchline.maintenance import backfill, current_matches, history, register, totals
-from touchline.operators.matches import first_reports
-from touchline.operators.skew import HeavyKeys
+from touchline.maintenance import backfill, current_matches, history, register, restatements, totals
 from touchline.operators.team_seasons import mean_goals
 from touchline.sources.parquet import replace_table
-from touchline.sources.scratch import materialize, scratch_folder
+from touchline.sources.scratch import materialize, release, scratch_folder
 from touchline.sources.warehouse import read_feed, read_team_lines, read_teams
 
 
@@ -48,12 +47,18 @@ def match_results_upsert(
     spark: SparkSession, data_dir: str, since: str = "2024-01-01"
 ) -> DataFrame:
     """Upsert corrections and new matches into the first reports received before ``since``."""
-    feed = read_feed(spark, data_dir)
+    report = F.struct(*schemas.REPORT_VALUES, "received_at")
+    first, latest = F.min_by(report, "received_at"), F.max_by(report, "received_at")
+    is_stored = F.min("received_at") < moment_literal(since)
+    is_pending = ~is_stored | (F.min("received_at") < F.max("received_at"))
+    batches = {"history": F.when(is_stored, first), "recent": F.when(is_pending, latest)}
+    by_match = read_feed(spark, data_dir).groupBy("match_id")
+    both = materialize(by_match.agg(*(row.alias(name) for name, row in batches.items())))
+
     table = current_matches.match_table(spark, scratch_folder(spark, "matches"))
-    table.apply("history", first_reports(feed.where(F.col("received_at") < moment_literal(since))))
-    delivery = ["match_id", "received_at"]
-    pending = HeavyKeys.find(feed, delivery).join(feed, table.read(), delivery, "left_anti")
-    current_matches.upsert_reports(table, "recent", pending)
+    for name in batches:
+        table.apply(name, both.where(F.isnotnull(name)).select("match_id", f"{name}.*"))
+    release(both)
     return table.effect_of("recent")
 
 
@@ -84,3 +89,9 @@ def match_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every match with its period of validity, to reproduce old reports."""
     versions = history.version_history(read_feed(spark, data_dir))
     return replace_table(versions, scratch_folder(spark, "history"))
+
+
+def league_report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league's season figures as known at the end of every month that changed them."""
+    teams = read_teams(spark, data_dir)
+    return restatements.monthly_restatements(read_feed(spark, data_dir), teams)

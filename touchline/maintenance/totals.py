@@ -9,33 +9,18 @@ from touchline import schemas
 from touchline.operators.matches import appearances, scored_reports
 from touchline.operators.team_seasons import TEAM_SEASON, team_totals
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.scratch import materialize
 
 TOTALS_SCHEMA = "team_id string, season int, matches_played bigint, total_goals bigint"
 
 
 def totals_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored totals in ``folder``."""
-    return KeyedTable(spark, folder, TOTALS_SCHEMA, TEAM_SEASON)
-
-
-def add_to_stored(table: KeyedTable, increments: DataFrame) -> DataFrame:
-    """The new rows of the keys in ``increments``: their stored measures plus the increments."""
-    if table.is_new():
-        return increments
-    keys = list(table.keys)
-    measures = [name for name in increments.columns if name not in keys]
-    increments = materialize(increments)
-    stored = table.read(matching=increments.select(*keys))
-    stored = stored.select(*keys, F.struct(*measures).alias("stored"))
-    sums = {name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in measures}
-    return increments.join(stored, keys, "left").withColumns(sums).drop("stored")
+    """The stored totals in ``folder``. A batch holds what it adds, and a read sums that up."""
+    return KeyedTable(spark, folder, TOTALS_SCHEMA, TEAM_SEASON, summed=True, part_by="season")
 
 
 def merge_reports(table: KeyedTable, batch: str, reports: DataFrame) -> None:
-    """Add a batch of reports to the stored totals. A batch name is never added twice."""
-    if not table.has_batch(batch):
-        table.apply(batch, add_to_stored(table, team_totals(scored_reports(reports))))
+    """Add a batch of reports to the stored totals, without reading them, once per batch name."""
+    table.apply(batch, team_totals(scored_reports(reports)))
 
 
 def ledger_entries(feed: DataFrame) -> DataFrame:
@@ -78,12 +63,12 @@ def apply_changes(table: KeyedTable, batch: str, changes: DataFrame) -> DataFram
 
     Returns the changes with the new totals. ``changes`` is read more than once.
     """
+    increments = changes.select(*TEAM_SEASON, "matches_change", "goals_change")
+    table.apply(batch, increments.toDF(*TEAM_SEASON, "matches_played", "total_goals"))
     stored = table.read(before=batch, matching=changes.select(*TEAM_SEASON))
-    corrected = changes.join(stored, list(TEAM_SEASON), "left").withColumns(
+    return changes.join(stored, list(TEAM_SEASON), "left").withColumns(
         {
             "matches_played": F.zeroifnull("matches_played") + F.col("matches_change"),
             "total_goals": F.zeroifnull("total_goals") + F.col("goals_change"),
         }
     )
-    table.apply(batch, corrected, delete_when=F.col("matches_played") == 0)
-    return corrected

@@ -1,51 +1,72 @@
 """A stored table with one row per key that changes by named batches, each applied at most once.
 
-Parquet cannot be updated in place, and rewriting a large table for a small batch is wasteful. So a
-batch writes only the rows it changes, to ``batches/<number>-<name>``, and a read takes the newest
-row of every key. A batch counts once Spark has put its success marker there: one that was stopped
-half way is invisible, and one that is repeated is recognised by its name. A table has one writer
-at a time.
+Parquet cannot be updated in place, and reading a large table for a small batch is wasteful. So a
+batch only writes its own rows, to ``batches/<number>-<name>``, and a read merges the rows of every
+key. A batch counts once Spark has put its success marker there: one that was stopped half way is
+invisible, and one that is repeated is recognised by its name. A table has one writer at a time.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.ordered import first_row
-from touchline.sources.folders import FolderError, finished_subfolders
+from touchline.sources.folders import FolderError, find_paths, finished_subfolders, resolve
+
+PARTS = 16
 
 _NUMBER = "_batch_number"
 _DELETED = "_deleted"
+_PART = "_part"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The table in ``folder``; it is empty until the first batch is applied.
 
-    After every ``snapshot_every`` batches the current rows are written to ``snapshots``, so a read
-    never has more than that many batches to merge. A table without ``keys`` is only appended to
-    and needs no snapshots.
+    Of a key's rows the last in ``newest_by`` and then in batch order counts. In a ``summed`` table
+    they are added up instead, and a key whose sums are all zero is gone. A table without ``keys``
+    is only appended to.
+
+    ``part_by`` is an integer SQL expression over the keys, such as the season. It divides all files
+    into :data:`PARTS` parts, and a lookup reads only the parts of the keys that it asks for.
+
+    Every ``snapshot_every`` batches are merged into a snapshot, as many snapshots into a larger
+    one, and so on. So reads open few folders, and a row is rewritten only a few times ever. Without
+    ``keep_history`` this object removes files that it wrote itself once snapshots have long
+    replaced them; then only the state before the latest batch can still be read.
     """
 
     spark: SparkSession
     folder: str
     schema: str
-    keys: Sequence[str]
+    keys: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
+    summed: bool = False
+    part_by: str | None = None
     snapshot_every: int = 24
+    keep_history: bool = True
     _known_batches: dict[str, int] = field(default_factory=dict, init=False, repr=False)
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False)
 
     def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a batch was applied.
 
-        ``matching`` has some of the key columns and restricts the read to rows that agree with it.
+        ``matching`` has some of the key columns, among them those of ``part_by``, and restricts the
+        read to rows that agree with it. It is read twice.
         """
         numbers = self._batch_numbers()
-        return self._rows_before(numbers.get(before, len(numbers)), numbers, matching)
+        folders = self._folders(0, numbers.get(before, len(numbers)))
+        if matching is None or not folders:
+            return self._visible(self._merged(self._load(folders), len(folders)))
+        rows = self._load(self._parts(folders, matching))
+        rows = rows.join(matching, matching.columns, "left_semi")
+        return self._visible(self._merged(rows, len(folders)))
 
     def is_new(self) -> bool:
         """Tell whether no batch has been applied yet."""
@@ -56,7 +77,7 @@ class KeyedTable:
         return batch in self._batch_numbers()
 
     def apply(self, batch: str, rows: DataFrame, delete_when: Column | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key once; nothing happens for a known batch.
+        """Merge in ``rows``, which hold each key once; nothing happens for a known batch.
 
         Rows for which ``delete_when`` is true take their key out of the table instead.
         """
@@ -66,31 +87,32 @@ class KeyedTable:
         if batch in numbers:
             return
         number = len(numbers)
-        snapshot_due = self.keys and number and number % self.snapshot_every == 0
-        if snapshot_due and number not in self._snapshots():
-            current = self._rows_before(number, numbers)
-            self._write(current, self._snapshot_folder(number), number - 1)
-        self._write(rows, self._batch_folder(number, batch), number, delete_when)
+        if number and number % self.snapshot_every == 0:
+            self._take_snapshot(number)
+        deleted = F.lit(False) if delete_when is None else delete_when
+        marked = rows.select(*self._columns, F.lit(number).alias(_NUMBER), deleted.alias(_DELETED))
+        self._write(marked, self._batch_folder(number, batch))
 
     def written_by(self, batch: str) -> DataFrame:
-        """The rows that an applied batch inserted or replaced."""
+        """The rows that an applied batch brought."""
         return self._visible(self._load([self._batch_folder(self._batch_numbers()[batch], batch)]))
 
     def effect_of(self, batch: str) -> DataFrame:
         """The rows just after a batch, with its ``action`` on each: inserted, updated or kept."""
         number = self._batch_numbers()[batch]
-        old = self.read(before=batch).select(*self.keys, F.struct("*").alias("old"))
-        new = self._load([self._batch_folder(number, batch)]).select(
-            *self.keys, F.struct(*self._columns).alias("new"), _DELETED
-        )
+        rows = self._load([*self._folders(0, number), self._batch_folder(number, batch)])
         action = (
-            F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
+            F.when(F.col(f"after.{_NUMBER}") < number, "kept")
+            .when(~F.col(f"before.{_DELETED}"), "updated")
+            .otherwise("inserted")
         )
+        before = self._merged_row(F.col(_NUMBER) < number)
         return (
-            old.join(new, list(self.keys), "full")
-            .where(~F.col(_DELETED).eqNullSafe(True))
-            .select(F.coalesce("new", "old").alias("row"), action.alias("action"))
-            .select("row.*", "action")
+            rows.groupBy(*self.keys)
+            .agg(before.alias("before"), self._merged_row(F.lit(True)).alias("after"))
+            .select(*self.keys, "after.*", action.alias("action"))
+            .where(~F.col(_DELETED))
+            .select(*self._columns, "action")
         )
 
     @cached_property
@@ -109,42 +131,88 @@ class KeyedTable:
                 known[batch] = len(known)
         return known
 
-    def _snapshots(self) -> list[int]:
-        return [int(name) for name in finished_subfolders(self.spark, f"{self.folder}/snapshots")]
-
     def _batch_folder(self, number: int, batch: str) -> str:
         return f"{self.folder}/batches/{number:08d}-{batch}"
 
-    def _snapshot_folder(self, batch_count: int) -> str:
-        return f"{self.folder}/snapshots/{batch_count:08d}"
-
-    def _rows_before(
-        self, end: int, numbers: dict[str, int], matching: DataFrame | None = None
-    ) -> DataFrame:
-        start = max((count for count in self._snapshots() if count <= end), default=0)
-        folders = [self._snapshot_folder(start)] if start else []
-        folders += [self._batch_folder(n, name) for name, n in numbers.items() if start <= n < end]
-        rows = self._load(folders)
-        if matching is not None and folders:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if self.keys and len(folders) > 1:
-            rows = first_row(rows, self.keys, [F.desc(_NUMBER)])
-        return self._visible(rows)
+    def _folders(self, start: int, end: int) -> list[str]:
+        """The fewest snapshots and batches that hold the batches from ``start`` to before ``end``.
+
+        A snapshot is named by its end, and then by its start unless that is 0.
+        """
+        snapshots, batches, folders = {}, list(self._known_batches), []
+        for name in finished_subfolders(self.spark, f"{self.folder}/snapshots"):
+            beyond, _, first = name.partition("-")
+            snapshots[int(beyond)] = int(first or 0), f"{self.folder}/snapshots/{name}"
+        while end > start:
+            single = end - 1, self._batch_folder(end - 1, batches[end - 1])
+            end, folder = snapshots.get(end, single)
+            folders.append(folder)
+        return folders
+
+    def _take_snapshot(self, end: int) -> None:
+        span = self.snapshot_every
+        while span > 1 and end % (span * self.snapshot_every) == 0:
+            span *= self.snapshot_every
+        folders = self._folders(end - span, end)
+        if len(folders) == 1:
+            return
+        if not self.keep_history:
+            for folder in self._own_folders - set(self._folders(0, end)):
+                self._remove_rows(folder)
+        rows = self._merged(self._load(folders), len(folders))
+        if span == end:
+            self._write(rows.where(~F.col(_DELETED)), f"{self.folder}/snapshots/{end:08d}")
+        else:
+            self._write(rows, f"{self.folder}/snapshots/{end:08d}-{end - span:08d}")
+
+    def _remove_rows(self, folder: str) -> None:
+        """The success marker stays, so that a batch of that name is still recognised."""
+        self._own_folders.remove(folder)
+        for path in find_paths(self.spark, folder, f"{{part-*,{_PART}=*}}"):
+            file_system, location = resolve(self.spark, path)
+            file_system.delete(location, True)
+
+    def _merged(self, rows: DataFrame, folder_count: int) -> DataFrame:
+        if not self.keys or folder_count < 2:
+            return rows
+        merged = rows.groupBy(*self.keys).agg(self._merged_row(F.lit(True)).alias("row"))
+        return merged.select(*self.keys, "row.*")
+
+    def _merged_row(self, counts: Column) -> Column:
+        """An aggregate of the rows of a key for which ``counts`` holds, without the key itself."""
+        values = [name for name in self._columns if name not in self.keys]
+        if self.summed:
+            sums = [F.zeroifnull(F.sum(F.when(counts, F.col(name)))) for name in values]
+            is_gone = ~reduce(or_, (total != 0 for total in sums))
+            row = F.struct(*(s.alias(n) for s, n in zip(sums, values)), is_gone.alias(_DELETED))
+        else:
+            age = F.when(counts, F.struct(*self.newest_by, _NUMBER))
+            row = F.max_by(F.struct(*values, _DELETED), age)
+        return row.withField(_NUMBER, F.max(_NUMBER))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(_DELETED)).select(*self._columns)
 
+    def _part(self) -> Column:
+        return F.zeroifnull(F.pmod(F.expr(self.part_by), F.lit(PARTS))).alias(_PART)
+
+    def _parts(self, folders: list[str], matching: DataFrame) -> list[str]:
+        if not self.part_by:
+            return folders
+        numbers = [str(row[0]) for row in matching.select(self._part()).distinct().collect()]
+        pattern = f"{_PART}={{{','.join(numbers)}}}"
+        return [path for folder in folders for path in find_paths(self.spark, folder, pattern)]
+
     def _load(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {_NUMBER} int, {_DELETED} boolean")
-        return reader.parquet(*folders) if folders else reader.parquet().limit(0)
-
-    def _write(
-        self, rows: DataFrame, folder: str, number: int, delete_when: Column | None = None
-    ) -> None:
-        deleted = F.lit(False) if delete_when is None else delete_when
-        (
-            rows.select(*self._columns, F.lit(number).alias(_NUMBER), deleted.alias(_DELETED))
-            .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(folder)
-        )
+        rows = reader.option("recursiveFileLookup", "true").parquet(*folders)
+        return rows if folders else rows.limit(0)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write
+        if self.part_by:
+            ordered = rows.select("*", self._part()).sortWithinPartitions(_PART, *self.keys)
+            writer = ordered.write.partitionBy(_PART).option("partitionOverwriteMode", "static")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(folder)
+        self._own_folders.add(folder)

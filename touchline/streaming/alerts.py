@@ -39,7 +39,9 @@ class AttendanceRecordStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.alerts = self.table("alerts", _DELIVERY_SCHEMA, ["team_id", "received_at"])
-        self.last_deliveries = self.table("last_deliveries", _DELIVERY_SCHEMA, ["team_id"])
+        self.last_deliveries = self.table(
+            "last_deliveries", _DELIVERY_SCHEMA, ["team_id"], part_by="hash(team_id)"
+        )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         crowds = stream.where("home_team_id IS NOT NULL AND attendance >= 0").selectExpr(

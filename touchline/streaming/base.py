@@ -1,16 +1,16 @@
 """What all streaming jobs share: a folder for checkpoints and tables, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from threading import Lock
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchline.session import changed_settings
 from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.scratch import scratch_scope
 
 # Results may arrive years late and still count, so state is never evicted and must not live on the
 # heap. These apply unless the session has made its own choice.
@@ -66,9 +66,10 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, and stop."""
         await_all(self.start(stream, partitions, availableNow=True))
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> KeyedTable:
-        """A stored table of this job; one without ``keys`` is only appended to."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), **layout) -> KeyedTable:
+        """A stored table of this job, which does not keep its superseded micro-batches."""
+        folder = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, folder, schema, keys, keep_history=False, **layout)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -83,10 +84,14 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[str, DataFrame], None]) -> DataStreamWriter:
-    """Call ``apply`` with each micro-batch and a name that is the same if the batch is retried."""
+    """Call ``apply`` with each micro-batch and a name that is the same if the batch is retried.
+
+    The scratch tables that it makes are removed after each call.
+    """
 
     def apply_named(rows: DataFrame, batch_id: int) -> None:
-        apply(f"micro-batch-{batch_id:08d}", rows)
+        with scratch_scope():
+            apply(f"micro-batch-{batch_id:08d}", rows)
 
     return stream.writeStream.outputMode("update").foreachBatch(apply_named)
 
@@ -116,17 +121,3 @@ def first_seen(stream: DataFrame) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-
-
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in append mode, which a stream join needs.
-
-    ``dropDuplicates`` has no map-side step, so copies are first dropped within each Arrow batch.
-    """
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()

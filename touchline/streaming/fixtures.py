@@ -6,21 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.functions.calendar import period_number
 from touchline.operators.matches import TEAM_IDS, appearances
-from touchline.streaming.base import (
-    StreamJob,
-    distinct_rows,
-    first_seen,
-    for_each_batch,
-    store_state_changes,
-)
+from touchline.streaming.base import StreamJob, first_seen, for_each_batch, store_state_changes
 
 _SPELL_SCHEMA = (
     "team_id string, spell_start timestamp_ntz, spell_end timestamp_ntz, fixtures bigint"
 )
-_LEG_SCHEMA = (
-    "match_id string, home_team_id string, away_team_id string, match_date timestamp_ntz, "
-    "return_match_id string, return_date timestamp_ntz"
+_FIXTURE_SCHEMA = (
+    "match_id string, home_team_id string, away_team_id string, match_date timestamp_ntz"
 )
+_LEG_SCHEMA = f"{_FIXTURE_SCHEMA}, return_match_id string, return_date timestamp_ntz"
 
 
 class BusySpellStream(StreamJob):
@@ -35,7 +29,9 @@ class BusySpellStream(StreamJob):
         self.gap_days = gap_days
         self.min_fixtures = min_fixtures
         self.fixtures = self.table("fixtures", "team_id string, match_date timestamp_ntz")
-        self.spells = self.table("spells", _SPELL_SCHEMA, ["team_id", "spell_start"])
+        self.spells = self.table(
+            "spells", _SPELL_SCHEMA, ["team_id", "spell_start"], part_by="hash(team_id)"
+        )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         fixtures = appearances(stream).select("team_id", "match_id", "match_date").dropna()
@@ -85,37 +81,56 @@ class BusySpellStream(StreamJob):
 class ReturnLegStream(StreamJob):
     """Appends every fixture with each return leg within ``max_days``, whichever arrives first.
 
-    The stream is joined with itself on the two teams and a period of time, so a fixture meets
-    only the nearby fixtures of the same pair.
+    Fixtures are stored by period of time. New ones are joined with the stored ones on the two teams
+    and the period, so a micro-batch reads only nearby periods and a fixture meets only its pair.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_days: int = 21):
         super().__init__(spark, folder)
         self.max_days = max_days
-        self.pairs_dir = f"{folder}/pairs"
+        self.fixtures = self.table("fixtures", f"{_FIXTURE_SCHEMA}, period long", part_by="period")
+        self.pairs = self.table("pairs", _LEG_SCHEMA)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         scheduled = stream.where("home_team_id != away_team_id AND match_date IS NOT NULL")
-        fixtures = distinct_rows(scheduled.select("match_id", *TEAM_IDS, "match_date"))
-        # Periods are several waits long, so that few fixtures have to wait in two of them.
-        kickoff, length = F.col("match_date"), 4 * self.max_days
-        period = period_number(kickoff, length)
-        last_period = period_number(kickoff + _days(self.max_days), length)
-        first_legs = fixtures.withColumn("period", F.explode(F.sequence(period, last_period)))
-        return_legs = fixtures.select("*", period).toDF(
-            "return_match_id", *reversed(TEAM_IDS), "return_date", "period"
-        )
-        wait = F.col("return_date") - kickoff
-        pairs = (
-            first_legs.join(return_legs, [*TEAM_IDS, "period"])
+        fixtures = first_seen(scheduled.select("match_id", *TEAM_IDS, "match_date"))
+        return {"pairs": for_each_batch(fixtures, self._pair)}
+
+    def result(self) -> DataFrame:
+        return self.pairs.read()
+
+    def _pair(self, batch: str, new_fixtures: DataFrame) -> None:
+        """A new fixture takes every return leg, and the first legs of earlier micro-batches."""
+        kickoff, wait = F.col("match_date"), _days(self.max_days)
+        new_fixtures = new_fixtures.withColumn("period", self._period(kickoff))
+        store_state_changes(self.fixtures, batch, new_fixtures)
+        new = self.fixtures.written_by(batch)
+
+        def with_periods(start: Column, end: Column) -> DataFrame:
+            periods = F.sequence(self._period(start), self._period(end))
+            return new.withColumn("period", F.explode(periods))
+
+        ahead, behind = with_periods(kickoff, kickoff + wait), with_periods(kickoff - wait, kickoff)
+        later = self.fixtures.read(matching=_other_legs(ahead))
+        earlier = self.fixtures.read(before=batch, matching=_other_legs(behind))
+        self.pairs.apply(batch, self._legs(ahead, later).unionByName(self._legs(earlier, behind)))
+
+    def _legs(self, first_legs: DataFrame, return_legs: DataFrame) -> DataFrame:
+        returns = return_legs.toDF("return_match_id", *reversed(TEAM_IDS), "return_date", "period")
+        wait = F.col("return_date") - F.col("match_date")
+        return (
+            first_legs.join(returns, [*TEAM_IDS, "period"])
             .where((wait > _days(0)) & (wait <= _days(self.max_days)))
             .where("match_id != return_match_id")
-            .select(*fixtures.columns, "return_match_id", "return_date")
         )
-        return {"pairs": pairs.writeStream.format("parquet").option("path", self.pairs_dir)}
 
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(_LEG_SCHEMA).parquet(self.pairs_dir)
+    def _period(self, moment: Column) -> Column:
+        """Periods are several waits long, so that few fixtures have to look into two of them."""
+        return period_number(moment, 4 * self.max_days)
+
+
+def _other_legs(fixtures: DataFrame) -> DataFrame:
+    return fixtures.select(*TEAM_IDS, "period").toDF(*reversed(TEAM_IDS), "period")
 
 
 def _days(count: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
 from touchline.sources.folders import FolderError, check_folders
-from touchline.sources.match_csv import watch_match_files
+from touchline.sources.text_lines import watch_lines
 from touchline.sources.warehouse import watch_reports
 from touchline.streaming.alerts import AttendanceRecordStream, DistinctReportStream
 from touchline.streaming.base import StreamJob, await_all
@@ -56,7 +56,7 @@ def run_stream(
     """
     check_folders(spark, inputs=[inbox_dir], outputs=[job_dir], allow_empty=bool(every))
     stream_job = _create(spark, job, job_dir, register_dir)
-    watch = watch_match_files if job == "team-seasons" else watch_reports
+    watch = watch_lines if job == "team-seasons" else watch_reports
     options = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
     stream = watch(spark, inbox_dir, **options)
     if every:

@@ -11,29 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.operators.skew import tasks_for
+from touchline.sources.folders import find_paths
 from touchline.sources.line_tables import export_files
-from touchline.sources.match_csv import read_match_files, watch_match_files
+from touchline.sources.text_lines import watch_lines
 from touchline.sources.warehouse import watch_reports
 from touchline.streaming.base import StreamJob
 
 INSTALMENTS = 2
 
-# A row in a state store takes about this many times the work of a row in a batch task.
-_STATE_COST = 10
 
+def replay_feed(
+    job: StreamJob, feed: DataFrame, instalments: int = INSTALMENTS, partitions: int | None = None
+) -> DataFrame:
+    """Run a job on the feed in equal spans of ``received_at`` and return its result.
 
-def replay_feed(job: StreamJob, feed: DataFrame, instalments: int = INSTALMENTS) -> DataFrame:
-    """Run a job on the feed in equal spans of ``received_at`` and return its result."""
+    Choose the state ``partitions`` for the job's whole life; see :meth:`StreamJob.start`.
+    """
     inbox = f"{job.folder}/inbox"
     received = F.col("received_at")
     day = F.unix_date(F.to_date(received))
-    first, last, row_count = feed.agg(F.min(day), F.max(day), F.count("*")).fillna(0).first()
+    first, last = feed.agg(F.min(day), F.max(day)).fillna(0).first()
     days = [first + (last + 1 - first) * part // instalments for part in range(instalments + 1)]
     bounds = [F.date_from_unix_date(F.lit(number)).cast("timestamp_ntz") for number in days]
     for start, end in pairwise(bounds):
         feed.where((received >= start) & (received < end)).write.mode("append").parquet(inbox)
-        job.catch_up(watch_reports(job.spark, inbox), _state_partitions(job, row_count))
+        job.catch_up(watch_reports(job.spark, inbox), partitions)
     return job.result()
 
 
@@ -42,15 +44,7 @@ def replay_match_files(
 ) -> DataFrame:
     """Run a job on a line table, a share of its files per micro-batch, and return its result."""
     inbox = f"{job.folder}/inbox"
-    line_count = lines.count()
-    export_files(lines, inbox, schemas.MATCH_HEADER, math.ceil(line_count / instalments))
-    file_count = len(read_match_files(job.spark, inbox).inputFiles())
-    share = str(math.ceil(file_count / instalments))
-    stream = watch_match_files(job.spark, inbox, maxFilesPerTrigger=share)
-    job.catch_up(stream, _state_partitions(job, line_count))
+    export_files(lines, inbox, schemas.MATCH_HEADER, lines.count() // instalments + 1)
+    share = str(math.ceil(len(find_paths(job.spark, inbox, "part-*")) / instalments))
+    job.catch_up(watch_lines(job.spark, inbox, maxFilesPerTrigger=share))
     return job.result()
-
-
-def _state_partitions(job: StreamJob, row_count: int) -> int:
-    """Spark never merges state partitions, so a short history should not get all it could have."""
-    return tasks_for(job.spark, _STATE_COST * row_count)

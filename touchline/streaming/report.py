@@ -7,61 +7,59 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchline import schemas
 from touchline.functions.calendar import week_start
 from touchline.functions.scoring import match_goals
-from touchline.maintenance.totals import TOTALS_SCHEMA, add_to_stored
+from touchline.maintenance.totals import TOTALS_SCHEMA
 from touchline.operators.leagues import summarise_leagues, with_league
 from touchline.operators.matches import scored_reports
 from touchline.operators.skew import HeavyKeys
 from touchline.operators.team_seasons import TEAM_SEASON, published_stats, team_totals
 from touchline.sources import match_csv
-from touchline.sources.folders import finished_subfolders
+from touchline.sources.folders import finished_subfolders, resolve
 from touchline.sources.league_json import read_league_summary, write_league_summary
-from touchline.streaming.base import StreamJob, for_each_batch, store_state_changes
+from touchline.sources.text_lines import after_first_lines, numbered
+from touchline.streaming.base import StreamJob, for_each_batch
 
 
 class TeamSeasonStream(StreamJob):
     """Keeps stage one's statistics current from a stream of match file lines.
 
-    Each micro-batch stores the team-seasons that it changed. Malformed lines go to ``rejected``.
+    Each micro-batch stores what it adds to the totals. Malformed lines go to ``rejected``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = self.table("team_seasons", TOTALS_SCHEMA, TEAM_SEASON)
-        self.rejected_dir = f"{folder}/rejected"
+        self.totals = self.table("team_seasons", TOTALS_SCHEMA, TEAM_SEASON, summed=True)
+        self.rejected = self.table("rejected", "file_name string, line string, reason string")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        checked = match_csv.check_match_lines(stream)
-        rejected = match_csv.rejected_lines(checked).writeStream.format("parquet")
-        totals = team_totals(match_csv.valid_matches(checked))
-        return {
-            "team_seasons": for_each_batch(totals, self._store),
-            "rejected": rejected.option("path", self.rejected_dir),
-        }
+        return {"team_seasons": for_each_batch(stream, self._add)}
 
     def result(self) -> DataFrame:
         return published_stats(self.totals.read())
 
-    def _store(self, batch: str, changed: DataFrame) -> None:
-        store_state_changes(self.totals, batch, changed)
+    def _add(self, batch: str, lines: DataFrame) -> None:
+        checked = match_csv.check_match_lines(after_first_lines(numbered(lines)))
+        self.rejected.apply(batch, match_csv.rejected_lines(checked))
+        self.totals.apply(batch, team_totals(match_csv.valid_matches(checked)))
 
 
 class LeagueSummaryStream(StreamJob):
     """Republishes the league summary, with one rank per team, from a stream of reports.
 
     Every edition is a new folder of JSON lines under ``summary``, so readers never meet a half
-    written one; :meth:`latest_edition` names the current one.
+    written one; :meth:`latest_edition` names the current one. Of the editions that a run publishes,
+    it keeps the last ``editions``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, teams: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, teams: DataFrame, editions: int = 24):
         super().__init__(spark, folder)
         self.teams = teams
-        self.totals = self.table(
-            "teams", "team_id string, matches_played bigint, total_goals bigint", ["team_id"]
-        )
+        self.editions = editions
+        schema = "team_id string, matches_played bigint, total_goals bigint"
+        self.totals = self.table("teams", schema, ["team_id"], summed=True)
+        self._published: list[str] = []
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = team_totals(scored_reports(stream), keys=["team_id"])
-        return {"summary": for_each_batch(totals, self._publish)}
+        return {"summary": for_each_batch(scored_reports(stream), self._publish)}
 
     def latest_edition(self) -> str:
         """The folder of the newest complete summary."""
@@ -73,10 +71,15 @@ class LeagueSummaryStream(StreamJob):
     def result(self) -> DataFrame:
         return read_league_summary(self.spark, self.latest_edition())
 
-    def _publish(self, batch: str, changed: DataFrame) -> None:
-        store_state_changes(self.totals, batch, changed)
-        summary = summarise_leagues(self.totals.read(), self.teams)
-        write_league_summary(summary, f"{self.folder}/summary/{batch}")
+    def _publish(self, batch: str, reports: DataFrame) -> None:
+        self.totals.apply(batch, team_totals(reports, keys=["team_id"]))
+        edition = f"{self.folder}/summary/{batch}"
+        write_league_summary(summarise_leagues(self.totals.read(), self.teams), edition)
+        if edition not in self._published:
+            self._published.append(edition)
+        if len(self._published) > self.editions:
+            file_system, oldest = resolve(self.spark, self._published.pop(0))
+            file_system.delete(oldest, True)
 
 
 class WeeklyGoalsStream(StreamJob):
@@ -96,6 +99,7 @@ class WeeklyGoalsStream(StreamJob):
             "weeks",
             "league string, week_start date, matches bigint, goals bigint, late_rows bigint",
             ["league", "week_start"],
+            summed=True,
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -120,4 +124,4 @@ class WeeklyGoalsStream(StreamJob):
             F.count_if(is_late).alias("late_rows"),
         )
         self.late.apply(batch, placed.where(is_late))
-        self.weeks.apply(batch, add_to_stored(self.weeks, increments))
+        self.weeks.apply(batch, increments)

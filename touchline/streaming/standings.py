@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from touchline import schemas
 from touchline.analytics.standings import LEAGUE_SEASON, table_order
 from touchline.functions.scoring import points_won
-from touchline.maintenance.current_matches import match_table, signed_changes, upsert_reports
-from touchline.operators.leagues import league_matches
-from touchline.operators.matches import appearances, proper_matches
+from touchline.maintenance.current_matches import MATCH_LAYOUT, signed_changes
+from touchline.operators.leagues import large_leagues, with_both_leagues
+from touchline.operators.matches import appearances, busy_teams, latest_reports, proper_matches
 from touchline.operators.ordered import with_position
 from touchline.sources.scratch import materialize
 from touchline.streaming.base import StreamJob, for_each_batch
@@ -24,15 +25,17 @@ class LiveStandingsStream(StreamJob):
     """Keeps the current version of every match, and the league tables that follow from them.
 
     A micro-batch subtracts the versions that it replaces, adds the new ones, and ranks only the
-    tables that this touches. ``teams`` must not change over the life of the folder, because a
-    result has to be taken back from the league that it was added to.
+    tables that this touches. Every version is stored with the league that its teams shared when it
+    arrived, so it is taken back from the right table even if ``teams`` has changed since.
     """
 
     def __init__(self, spark: SparkSession, folder: str, teams: DataFrame):
         super().__init__(spark, folder)
         self.teams = teams
-        self.matches = match_table(spark, f"{folder}/matches")
-        self.standings = self.table("standings", _SCHEMA, _KEYS)
+        self.large_leagues = large_leagues(teams)
+        placed_reports = f"{schemas.MATCH_RESULTS}, league string"
+        self.matches = self.table("matches", placed_reports, **MATCH_LAYOUT)
+        self.standings = self.table("standings", _SCHEMA, _KEYS, part_by="season")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"standings": for_each_batch(stream, self._update)}
@@ -43,21 +46,25 @@ class LiveStandingsStream(StreamJob):
         )
 
     def _update(self, batch: str, reports: DataFrame) -> None:
-        upsert_reports(self.matches, batch, reports)
+        placed = with_both_leagues(latest_reports(reports), self.teams, "left", busy_teams(reports))
+        shared_league = F.expr("IF(home_league = away_league, home_league, NULL)")
+        self.matches.apply(batch, placed.withColumn("league", shared_league))
+
         changes = materialize(self._changes(batch))
         stored = self.standings.read(matching=changes.select(*LEAGUE_SEASON).distinct())
         sums = [F.sum(name).alias(name) for name in changes.columns if name not in _KEYS]
         tables = stored.drop("position").unionByName(changes).groupBy(*_KEYS).agg(*sums)
         is_gone = F.col("played") == 0
-        ranked = with_position(tables, LEAGUE_SEASON, [is_gone, *table_order()], "position")
+        order = [is_gone, *table_order()]
+        ranked = with_position(tables, LEAGUE_SEASON, order, "position", self.large_leagues)
         self.standings.apply(batch, ranked, delete_when=is_gone)
 
     def _changes(self, batch: str) -> DataFrame:
         """What the batch adds to each team's record, less what it takes back."""
-        signed = signed_changes(self.matches, batch)
+        signed = signed_changes(self.matches, batch).where(F.isnotnull("league"))
         sign = F.col("sign").cast("bigint")
         return (
-            appearances(league_matches(proper_matches(signed), self.teams))
+            appearances(proper_matches(signed))
             .groupBy(*_KEYS)
             .agg(
                 F.sum(sign).alias("played"),
