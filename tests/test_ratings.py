@@ -11,6 +11,7 @@ from tests import brute_force
 from tests.comparing import assert_rows
 from tests.side_by_side import run_all
 from tests.warehouses import Report, Team, write_warehouse
+from touchline.operators import connectivity
 from touchline.operators.connectivity import find_roots
 from touchline.operators.graph import Graph, node_numbering
 from touchline.operators.linear import ConvergenceError, solve
@@ -56,10 +57,14 @@ def test_elo_of_a_league_cut_into_many_parts(spark, tmp_path, configure):
     ]
     small_league = [Team("A", league="South"), Team("B", league="South")]
     data_dir = write_warehouse(tmp_path, [*reports, Report("m")], teams + small_league)
-    with patch.object(match_elo, "cut_into_slices", wraps=match_elo.cut_into_slices) as cut:
+    with (
+        patch.object(match_elo, "cut_into_slices", wraps=match_elo.cut_into_slices) as cut,
+        patch.object(match_elo, "_replay_moved", wraps=match_elo._replay_moved) as replay,
+    ):
         ratings = queries.league_elo_history(spark, data_dir)
 
-    assert cut.call_args.args[-1] == 24
+    assert cut.call_args.args[-1] == 24 > 1 + replay.call_count
+    assert all(min(call.args[-1]) > done for done, call in enumerate(replay.call_args_list))
     matches, leagues = brute_force.played_matches(data_dir), brute_force.leagues(data_dir)
     assert_rows(ratings, brute_force.elo_by_match(matches, leagues), tolerance=1e-11)
 
@@ -96,17 +101,28 @@ def test_groups_follow_chains_of_any_length(spark, tmp_path):
     assert_rows(queries.competition_groups(spark, data_dir), expected)
 
 
-def test_win_chains_run_to_their_end_and_skip_unreached_teams(spark, tmp_path):
+def test_win_chains_run_to_their_end_and_skip_unreached_teams(spark, tmp_path, monkeypatch):
+    written, store = [], connectivity.materialize_and_measure
+
+    def store_counted(rows, **measures):
+        stored, measured = store(rows, **measures, written=F.count("*"))
+        written.append(measured["written"])
+        return stored, measured
+
+    monkeypatch.setattr(connectivity, "materialize_and_measure", store_counted)
     data_dir = write_warehouse(tmp_path, chain(11) + chain(2, "u"))
     expected = [(2020, f"t{number:03d}", "t000", number) for number in range(12)]
     assert_rows(queries.win_chain_distance(spark, data_dir), expected)
+    assert written == [1] * 12 + [0]
 
 
-def test_ratings_converge_for_teams_that_meet_very_often(spark, tmp_path):
+def test_ratings_converge_for_teams_that_meet_very_often(spark, tmp_path, scratch_tables):
     derby = [Report(f"d{number}", "t000", "t001", number % 3, 1) for number in range(3000)]
     data_dir = write_warehouse(tmp_path, derby + chain(4))
     expected = brute_force.colley(brute_force.played_matches(data_dir))
     assert_rows(queries.schedule_adjusted_ratings(spark, data_dir), expected, tolerance=0.0005)
+    # The pairs, the teams and the last iteration.
+    assert scratch_tables() == 3
 
 
 def test_the_solver_does_not_return_an_unfinished_solution(spark):

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from touchline.operators.connectivity import follow_merges
 from touchline.operators.graph import NODE, Graph
-from touchline.sources.scratch import materialize, materialize_and_measure, materialize_counted
+from touchline.operators.skew import HeavyKeys
+from touchline.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    materialize_counted,
+    release,
+    scratch_scope,
+)
 
 
 def find_communities(graph: Graph, min_gain: float = 0.005) -> DataFrame:
@@ -20,37 +27,46 @@ def find_communities(graph: Graph, min_gain: float = 0.005) -> DataFrame:
 
     Work stops where further sweeps or levels raise modularity by less than ``min_gain``.
     """
-    merges = []
-    while True:
-        leaders, gain = _move_nodes(graph, min_gain)
-        merges.append(leaders)
-        if gain < min_gain:
-            return follow_merges(merges)
-        merged = graph.relabelled(leaders).groupBy("node", "neighbour")
-        graph = Graph.of(*materialize_counted(merged.agg(F.sum("weight").alias("weight"))))
+    merges, edge_count = [], graph.edge_count
+    with scratch_scope() as keep:
+        while True:
+            leaders, gain = _move_nodes(graph, min_gain)
+            merges.append(keep(leaders).select("node", "leader"))
+            if gain < min_gain:
+                return follow_merges(merges, edge_count)
+            merged = graph.relabelled(leaders).groupBy("node", "neighbour")
+            graph = Graph.of(*materialize_counted(merged.agg(F.sum("weight").alias("weight"))))
 
 
 def _move_nodes(graph: Graph, min_gain: float) -> tuple[DataFrame, float]:
     """Sweep from single nodes until modularity levels off; return the communities and the gain."""
     degrees = graph.edges.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
-    degrees, measured = materialize_and_measure(degrees, total=F.sum("degree"))
+    degrees, measured = materialize_and_measure(
+        degrees.withColumn("leader", F.col("node")), total=F.sum("degree")
+    )
     total = measured["total"] or 1.0
     measures = {
         "modularity": F.zeroifnull(F.sum("own_surplus")) / total,
         "expected_gain": F.zeroifnull(F.sum("advantage")) * 2 / total,
     }
-    proposed, tried = degrees.withColumn("leader", F.col("node")), []
+    proposed, best, modularities = degrees, degrees, []
     with graph.with_edges(_sweep_edges(graph, degrees)).sending() as send:
         # Two nodes that move at once can swap places for ever; moving only upward ends that.
         for upward_only in cycle((True, False)):
             current = proposed
-            moves = _choose(_options(send, current, total), upward_only)
-            proposed, measured = materialize_and_measure(moves, **measures)
-            tried.append((measured["modularity"], current))
-            stalled = len(tried) > 2 and tried[-1][0] - tried[-3][0] < min_gain
+            with scratch_scope() as keep:
+                moves = _choose(_options(send, current, total, graph.edge_count), upward_only)
+                proposed, measured = materialize_and_measure(moves, **measures)
+                keep(proposed)
+            modularities.append(measured["modularity"])
+            if modularities[-1] > max(modularities[:-1], default=-1):
+                best, current = current, best
+            if current is not degrees:
+                release(current)
+            stalled = len(modularities) > 2 and modularities[-1] - modularities[-3] < min_gain
             if stalled or measured["expected_gain"] < min_gain:
-                modularity, best = max(tried, key=lambda attempt: attempt[0])
-                return best.select("node", "leader"), modularity - tried[0][0]
+                release(proposed)
+                return best, max(modularities) - modularities[0]
 
 
 def _sweep_edges(graph: Graph, degrees: DataFrame) -> DataFrame:
@@ -61,15 +77,18 @@ def _sweep_edges(graph: Graph, degrees: DataFrame) -> DataFrame:
     return incoming.union(degrees.selectExpr("node", "node", "0", "degree"))
 
 
-def _options(send: Callable[[DataFrame], DataFrame], nodes: DataFrame, total: float) -> DataFrame:
+def _options(
+    send: Callable[[DataFrame], DataFrame], nodes: DataFrame, total: float, most_nodes: int
+) -> DataFrame:
     """One row per node and community that it is in or next to, with the ``worth`` of being there.
 
     ``surplus`` is the weight of the node's edges into the community beyond what chance gives;
     the worth is the same with the node itself taken out of the community.
     """
     volumes = materialize(nodes.groupBy("leader").agg(F.sum("degree").alias("volume")))
+    giants = HeavyKeys.find(nodes, ["leader"], most_nodes)
     return (
-        send(nodes.select("node", "leader").join(volumes, "leader"))
+        send(giants.join(nodes.select("node", "leader"), volumes, ["leader"]))
         .groupBy("neighbour", "degree", "leader", "volume")
         .agg(
             F.sum("weight").alias("weight"),

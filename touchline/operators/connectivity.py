@@ -1,5 +1,6 @@
 """Connected components, shortest chains and the roots of a forest."""
 
+import math
 from functools import reduce
 from itertools import count
 
@@ -7,7 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.graph import NODE, Graph
-from touchline.sources.scratch import materialize, materialize_counted
+from touchline.operators.skew import HeavyKeys
+from touchline.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    materialize_counted,
+    release,
+)
+
+_TABLES_PER_MERGE = 8
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -18,44 +27,64 @@ def connected_components(graph: Graph) -> DataFrame:
     shrinks by a constant factor, so passes grow with the logarithm of the longest chain.
     """
     graph = graph.with_edges(graph.edges.select("node", "neighbour"))
-    merges = []
+    merges, edge_count = [], graph.edge_count
     for seed in count():
         merges.append(materialize(_leaders(graph, seed)))
         remaining = graph.relabelled(merges[-1]).where("node != neighbour").distinct()
-        graph = Graph.of(*materialize_counted(remaining))
+        earlier, graph = graph, Graph.of(*materialize_counted(remaining))
+        release(earlier.edges)
         if not graph.edge_count:
-            return follow_merges(merges)
+            release(graph.edges)
+            return follow_merges(merges, edge_count)
 
 
-def follow_merges(merges: list[DataFrame]) -> DataFrame:
+def follow_merges(merges: list[DataFrame], most_nodes: float = math.inf) -> DataFrame:
     """Chain tables of ``node`` and ``leader``, each of which merges the leaders of the one before.
 
     The chain is folded from its small end, so the largest table is joined only once.
     """
-    return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
+    return reduce(lambda later, earlier: _follow(earlier, later, most_nodes), reversed(merges))
 
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Replace the ``leader`` of every ``node`` in a forest by its root, halving paths each pass."""
-    links = materialize(links)
+    links, node_count = materialize_counted(links)
     while not links.join(links.selectExpr("node AS leader"), "leader", "left_semi").isEmpty():
-        links = materialize(_follow(links, links))
+        earlier, links = links, materialize(_follow(links, links, node_count))
+        release(earlier)
     return links
 
 
 def distances_from(sources: DataFrame, graph: Graph) -> DataFrame:
-    """The ``distance`` in edges from the nearest source to every ``node`` that can be reached."""
-    reached, reached_count = sources.select("node", F.lit(0).alias("distance")), 0
+    """The ``distance`` in edges from its source to every ``node`` that can be reached.
+
+    ``sources`` has a ``node`` and the number of its ``search``; the searches are few and share no
+    nodes. A hop writes only the nodes that are new, and compares them only with the nodes of
+    searches that still go on.
+    """
+    frontier, reached = sources.select("search", "node"), []
     with graph.sending() as send:
         for distance in count():
-            frontier = reached.where(F.col("distance") == distance)
-            offers = reached.union(send(frontier).selectExpr("neighbour", "distance + 1"))
-            earlier_count = reached_count
-            reached, reached_count = materialize_counted(
-                offers.groupBy("node").agg(F.min("distance").alias("distance"))
+            frontier, measured = materialize_and_measure(
+                frontier.withColumn("distance", F.lit(distance)), going=F.collect_set("search")
             )
-            if reached_count == earlier_count:
-                return reached
+            reached.append(frontier)
+            if not measured["going"]:
+                return reduce(DataFrame.unionByName, reached).drop("search")
+            _merge_earlier_hops(reached, distance)
+            known = reduce(DataFrame.unionByName, reached)
+            known = known.where(F.col("search").isin(measured["going"]))
+            offers = send(frontier).groupBy(F.col("neighbour").alias("node"))
+            frontier = offers.agg(F.min("search").alias("search")).join(known, "node", "left_anti")
+
+
+def _merge_earlier_hops(reached: list[DataFrame], hops: int) -> None:
+    """Keep the plan short: every few tables become one, and so do every few of those."""
+    while hops and hops % _TABLES_PER_MERGE == 0:
+        tables = reached[-1 - _TABLES_PER_MERGE : -1]
+        reached[-1 - _TABLES_PER_MERGE : -1] = [materialize(reduce(DataFrame.unionByName, tables))]
+        release(*tables)
+        hops //= _TABLES_PER_MERGE
 
 
 def _leaders(graph: Graph, seed: int) -> DataFrame:
@@ -70,7 +99,7 @@ def _leaders(graph: Graph, seed: int) -> DataFrame:
     )
 
 
-def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    return earlier.join(later.toDF("leader", "next_leader"), "leader", "left").selectExpr(
-        "node", "coalesce(next_leader, leader) AS leader"
-    )
+def _follow(earlier: DataFrame, later: DataFrame, most_nodes: float) -> DataFrame:
+    giants = HeavyKeys.find(earlier, ["leader"], most_nodes)
+    joined = giants.join(earlier, later.toDF("leader", "next_leader"), ["leader"], "left")
+    return joined.selectExpr("node", "coalesce(next_leader, leader) AS leader")

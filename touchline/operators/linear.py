@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.graph import Graph
-from touchline.sources.scratch import materialize, materialize_and_measure
+from touchline.sources.scratch import materialize, materialize_and_measure, release
 
 
 class ConvergenceError(RuntimeError):
@@ -30,7 +30,8 @@ def solve(
         # Residuals equal to the margins move no solution by more than 1, and neither do residuals
         # equal to what the margins pass on. Their mean allows a hub as much as its size calls for.
         passed_on = send(equations).selectExpr("neighbour", "weight * margin / diagonal")
-        state = materialize(_with_received(equations, passed_on)).selectExpr(
+        stored = materialize(_with_received(equations, passed_on))
+        state = stored.selectExpr(
             "node",
             "diagonal",
             "(margin + received) / 2 AS allowance",
@@ -42,12 +43,14 @@ def solve(
         energy, step = float("inf"), 1.0
         for _ in range(max_iterations):
             pulls = send(state).selectExpr("neighbour", "weight * residual / diagonal")
-            state, measured = materialize_and_measure(_with_received(state, pulls), **measures)
+            earlier = stored
+            stored, measured = materialize_and_measure(_with_received(state, pulls), **measures)
+            release(earlier)
             if measured["error_bound"] <= tolerance:
-                return state.select("node", "solution")
+                return stored.select("node", "solution")
             momentum, energy = measured["energy"] / energy, measured["energy"]
             step = energy / (measured["curvature"] - momentum * energy / step)
-            state = _advance(state, momentum, step)
+            state = _advance(stored, momentum, step)
     raise ConvergenceError(f"not within {tolerance} after {max_iterations} iterations")
 
 

@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.graph import NODE, Graph
-from touchline.sources.scratch import materialize, materialize_and_measure, materialize_counted
+from touchline.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    materialize_counted,
+    release,
+)
 
 _ITERATIONS_PER_TABLE = 5
 
@@ -35,7 +40,8 @@ def pagerank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame:
         "node", "neighbour", (damping * F.col("weight") / F.col("outflow")).alias("weight")
     )
     flows = flows.union(nodes.select(pool, "node", equal_share))
-    with _with_flows_to_pool(graph.with_edges(flows), nodes, pool).sending() as send:
+    graph, stored = _with_flows_to_pool(graph.with_edges(flows), nodes, pool), ranks
+    with graph.sending() as send:
         for remaining in reversed(range(iterations)):
             ranks = (
                 send(ranks)
@@ -44,6 +50,9 @@ def pagerank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame:
             )
             if remaining % _ITERATIONS_PER_TABLE == 0:
                 ranks = materialize(ranks)
+                release(stored)
+                stored = ranks
+    release(nodes, graph.edges)
     return ranks.where(F.col("node") != pool)
 
 

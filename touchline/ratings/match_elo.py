@@ -1,4 +1,10 @@
-"""Match-by-match Elo ratings within leagues."""
+"""Match-by-match Elo ratings within leagues.
+
+A league is one or more consecutive *parts* in time, and parts are replayed side by side. Then each
+part's opening ratings are compared with the closing ratings of the parts before it, and only the
+parts whose openings have moved are replayed again (multiple shooting). The openings of a league's
+first part never move, so a league that fits into one part is replayed exactly once.
+"""
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -10,34 +16,58 @@ from touchline.operators.matches import PLAYING_ORDER, SCORES
 from touchline.operators.ordered import SLICE, cut_into_slices, first_row
 from touchline.operators.skew import HeavyKeys
 from touchline.ratings import elo_replay
-from touchline.sources.scratch import materialize, materialize_and_measure, materialize_counted
+from touchline.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    materialize_counted,
+    release,
+    scratch_scope,
+)
 
 # The update travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(elo_replay)
 
-# Replaying a league in parts takes about this many passes, so it pays only with more parts.
+# Parts take up to this many passes to settle, so dividing a league pays only with more parts.
 _USUAL_PASSES = 30
+_UNDIVIDED = -1
 
 
 def ratings_by_match(matches: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Every team's ``rating`` after each of its seasons, from matches with a shared ``league``.
 
-    Leagues are independent, so they are replayed side by side. A league too large for one task is
-    cut into parts in time; see :func:`_replay_in_parts`, which ``tolerance`` applies to.
+    An opening rating that would move by no more than ``tolerance`` is settled.
     """
+    with scratch_scope() as keep:
+        parts = _cut_into_parts(matches)
+        first_pass = keep(materialize(_replay(parts)))
+        divided = first_pass.where(F.col("part") != _UNDIVIDED)
+        while True:
+            openings, measured = materialize_and_measure(
+                _corrected_openings(divided),
+                moved=F.collect_set(F.when(F.abs("correction") > tolerance, F.col("part"))),
+            )
+            if not measured["moved"]:
+                break
+            earlier = divided
+            divided = keep(materialize(_replay_moved(parts, divided, openings, measured["moved"])))
+            release(earlier, openings)
+    season_ends = first_row(divided, ["team_id", "season"], [F.desc("part")])
+    ratings = first_pass.where(F.col("part") == _UNDIVIDED).union(season_ends)
+    return ratings.select("league", "team_id", "season", "rating")
+
+
+def _cut_into_parts(matches: DataFrame) -> DataFrame:
     result = by_outcome(1.0, 0.5, 0.0, *SCORES).alias("result")
     results, match_count = materialize_counted(
         matches.select("league", "season", "home_team_id", "away_team_id", result, *PLAYING_ORDER)
     )
     heavy = HeavyKeys.find(results, ["league"], match_count, patience=_USUAL_PASSES)
+    is_heavy = heavy.include(["league"])
+    parts = results.where(~is_heavy).withColumn(SLICE, F.lit(_UNDIVIDED))
     if heavy:
-        is_heavy = heavy.include(["league"])
-        parts = cut_into_slices(results.where(is_heavy), ["league", *PLAYING_ORDER], heavy.tasks)
-        whole = results.where(~is_heavy).withColumn(SLICE, F.lit(0))
-        ratings = _replay(whole).union(_replay_in_parts(parts, tolerance))
-    else:
-        ratings = _replay(results.withColumn(SLICE, F.lit(0)))
-    return ratings.select("league", "team_id", "season", "rating")
+        order = ["league", *PLAYING_ORDER]
+        parts = parts.union(cut_into_slices(results.where(is_heavy), order, heavy.tasks))
+    return parts
 
 
 def _replay(rows: DataFrame) -> DataFrame:
@@ -49,24 +79,15 @@ def _replay(rows: DataFrame) -> DataFrame:
     )
 
 
-def _replay_in_parts(parts: DataFrame, tolerance: float) -> DataFrame:
-    """Replay all parts at once from estimated opening ratings, until those stop changing.
-
-    This is multiple shooting. Pass n starts its first n parts from their true ratings, so the
-    loop ends after one pass per part at the latest; as ratings forget, it ends far sooner.
-    """
-    rows = parts
-    while True:
-        ratings = materialize(_replay(rows))
-        openings, measured = materialize_and_measure(
-            _corrected_openings(ratings), correction=F.max(F.abs("correction"))
-        )
-        if measured["correction"] <= tolerance:
-            return first_row(ratings, ["team_id", "season"], [F.desc("part")])
-        seeds = openings.select("league", "part", F.lit(0), "team_id", "opening").toDF(
-            "league", SLICE, "season", "home_team_id", "result"
-        )
-        rows = parts.unionByName(seeds, allowMissingColumns=True)
+def _replay_moved(
+    parts: DataFrame, ratings: DataFrame, openings: DataFrame, moved: list[int]
+) -> DataFrame:
+    """Replace the ratings of the ``moved`` parts; the files of the others are not even read."""
+    seeds = openings.select("league", "part", F.lit(0), "team_id", "opening").toDF(
+        "league", SLICE, "season", "home_team_id", "result"
+    )
+    rows = parts.unionByName(seeds, allowMissingColumns=True).where(F.col(SLICE).isin(moved))
+    return ratings.where(~F.col("part").isin(moved)).union(_replay(rows))
 
 
 def _corrected_openings(ratings: DataFrame) -> DataFrame:

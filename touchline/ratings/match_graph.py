@@ -83,9 +83,10 @@ def win_chains(matches: DataFrame) -> DataFrame:
     best = first_row(teams.where("wins > 0"), ["season"], [F.desc("wins"), "team_id"])
     sources = materialize(best.selectExpr("season", "team_id AS source_id", "node"))
     victories = graph.with_edges(graph.edges.where("wins > 0").select("node", "neighbour"))
+    searches = sources.selectExpr("season AS search", "node")
     one_per_season = F.broadcast(sources.drop("node"))
     return (
-        teams.join(distances_from(sources, victories), "node")
+        teams.join(distances_from(searches, victories), "node")
         .join(one_per_season, "season")
         .select("season", "team_id", "source_id", "distance")
     )

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.leagues import league_matches, with_league
-from touchline.operators.matches import played_matches
+from touchline.operators.matches import busy_teams, played_matches
 from touchline.ratings import match_elo, match_graph, season_elo
 from touchline.sources.warehouse import read_feed, read_teams
 
 
 def league_elo_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match-by-match Elo ratings within each league, at the end of every season."""
-    matches = league_matches(_played(spark, data_dir), read_teams(spark, data_dir))
+    feed = read_feed(spark, data_dir)
+    matches = league_matches(played_matches(feed), read_teams(spark, data_dir), busy_teams(feed))
     return match_elo.ratings_by_match(matches)
 
 
