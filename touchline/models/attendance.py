@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.matches import TEAM_IDS
+from touchline.operators.skew import NO_HEAVY_KEYS, HeavyKeys
 from touchline.sources.scratch import materialize, materialize_and_measure
 
 # The weight, in matches, with which each estimate is pulled toward its default.
@@ -21,9 +22,12 @@ class CrowdModel:
     hosts: DataFrame
     visitors: DataFrame
     slots: DataFrame
+    busy: HeavyKeys
 
     @classmethod
-    def fit(cls, matches: DataFrame, teams: DataFrame, weight: Column) -> "CrowdModel":
+    def fit(
+        cls, matches: DataFrame, teams: DataFrame, weight: Column, busy: HeavyKeys = NO_HEAVY_KEYS
+    ) -> "CrowdModel":
         """Fit host levels to the matches with a crowd, and both effects to what those leave."""
         crowds, measured = materialize_and_measure(
             matches.where(F.col("attendance") > 0).select(
@@ -33,7 +37,8 @@ class CrowdModel:
         )
         overall_level = measured["level"] or 0.0
         hosts = materialize(_host_levels(crowds, teams, overall_level))
-        remainders = crowds.join(hosts, "home_team_id").withColumn("rest", F.expr("size - level"))
+        hosted = busy.join(crowds, hosts, ["home_team_id"])
+        remainders = hosted.withColumn("rest", F.expr("size - level"))
         effects = materialize(
             remainders.groupingSets([["away_team_id"], ["slot"]], "away_team_id", "slot").agg(
                 _weighted_mean("rest", EFFECT_PRIOR).alias("effect")
@@ -41,17 +46,16 @@ class CrowdModel:
         )
         visitors = effects.where(F.isnull("slot")).selectExpr("away_team_id", "effect AS pull")
         slots = effects.where(F.isnotnull("slot")).selectExpr("slot", "effect AS timing")
-        return cls(overall_level, hosts, visitors, slots)
+        return cls(overall_level, hosts, visitors, slots, busy)
 
     def predict(self, fixtures: DataFrame) -> DataFrame:
         """Add ``predicted_attendance``, from the teams and the kick-off alone."""
         level = F.coalesce("level", F.lit(self.overall_level))
         crowd = F.exp(level + F.zeroifnull("pull") + F.zeroifnull("timing"))
         hours_of_week = F.broadcast(self.slots)
+        hosted = self.busy.join(fixtures.select("*", _slot()), self.hosts, ["home_team_id"], "left")
         return (
-            fixtures.select("*", _slot())
-            .join(self.hosts, "home_team_id", "left")
-            .join(self.visitors, "away_team_id", "left")
+            self.busy.join(hosted, self.visitors, ["away_team_id"], "left")
             .join(hours_of_week, "slot", "left")
             .select(*fixtures.columns, crowd.alias("predicted_attendance"))
         )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.matches import SCORES, TEAM_IDS, appearances
-from touchline.sources.scratch import materialize, materialize_and_measure
+from touchline.operators.skew import NO_HEAVY_KEYS, HeavyKeys
+from touchline.sources.scratch import materialize, materialize_and_measure, release
 
 # Scores outside this range are taken for entry errors and teach a model nothing.
 PLAUSIBLE_SCORES = (0, 15)
@@ -30,15 +31,19 @@ def has_plausible_scores() -> Column:
 class GoalModel:
     """A side's expected goals are its venue's mean times its attack and the opponent's defence.
 
-    ``factors`` has ``team_id``, ``attack`` and ``defence``; both are 1 for an average team.
+    ``factors`` has ``team_id``, ``attack`` and ``defence``; both are 1 for an average team. Joins
+    to them are salted for the ``busy`` clubs.
     """
 
     home_mean: float
     away_mean: float
     factors: DataFrame
+    busy: HeavyKeys = NO_HEAVY_KEYS
 
     @classmethod
-    def fit(cls, matches: DataFrame, weight: Column, sweeps: int = 3) -> "GoalModel":
+    def fit(
+        cls, matches: DataFrame, weight: Column, sweeps: int = 3, busy: HeavyKeys = NO_HEAVY_KEYS
+    ) -> "GoalModel":
         """Fit by iterative scaling: a factor is actual over expected goals, given the opponents.
 
         Matches are summed per pairing once, so the sweeps do not depend on their number.
@@ -55,8 +60,11 @@ class GoalModel:
         means = [1.0 if overall[score] is None else overall[score] for score in SCORES]
         factors = pairings.limit(0).selectExpr("home_team_id AS team_id", "1D attack", "1D defence")
         for _ in range(sweeps):
-            factors = materialize(cls(*means, factors)._rescaled(pairings))
-        return cls(*means, factors)
+            earlier, factors = factors, materialize(cls(*means, factors, busy)._rescaled(pairings))
+            release(earlier)
+        if sweeps:
+            release(pairings)
+        return cls(*means, factors, busy)
 
     def expected_goals(self, fixtures: DataFrame) -> DataFrame:
         """Add ``expected_home_goals`` and ``expected_away_goals``; new teams count as average."""
@@ -95,9 +103,9 @@ class GoalModel:
 
     def _with_factors(self, fixtures: DataFrame) -> DataFrame:
         for side in ("home", "away"):
-            names = [f"{side}_attack", f"{side}_defence"]
-            factors = self.factors.toDF(f"{side}_team_id", *names)
-            fixtures = fixtures.join(factors, f"{side}_team_id", "left").fillna(1.0, names)
+            team, names = f"{side}_team_id", [f"{side}_attack", f"{side}_defence"]
+            factors = self.factors.toDF(team, *names)
+            fixtures = self.busy.join(fixtures, factors, [team], "left").fillna(1.0, names)
         return fixtures
 
     def _rescaled(self, pairings: DataFrame) -> DataFrame:

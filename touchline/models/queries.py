@@ -11,7 +11,9 @@ from touchline.functions.calendar import moment_literal
 from touchline.models import surprise, team_profiles
 from touchline.models.attendance import CrowdModel
 from touchline.models.goals import GoalModel
-from touchline.operators.matches import SCORES, TEAM_IDS, played_matches, scored_reports
+from touchline.models.title_odds import title_odds
+from touchline.operators.matches import SCORES, TEAM_IDS, busy_teams, played_matches, scored_reports
+from touchline.operators.skew import HeavyKeys
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import read_feed, read_teams
 
@@ -25,17 +27,17 @@ def match_outcome_model(
     spark: SparkSession, data_dir: str, held_out_from: str = LATEST_SEASON_START
 ) -> DataFrame:
     """The probabilities of a home win, a draw and an away win for every held-out match."""
-    history, fixtures = _split(spark, data_dir, held_out_from, SCORES)
-    forecast = GoalModel.fit(history, _recency(held_out_from)).outcome_probabilities(fixtures)
-    return forecast.select("match_id", "p_home", "p_draw", "p_away")
+    history, fixtures, busy = _split(spark, data_dir, held_out_from, SCORES)
+    model = GoalModel.fit(history, _recency(held_out_from), busy=busy)
+    return model.outcome_probabilities(fixtures).select("match_id", "p_home", "p_draw", "p_away")
 
 
 def expected_goals_model(
     spark: SparkSession, data_dir: str, held_out_from: str = LATEST_SEASON_START
 ) -> DataFrame:
     """The expected goals of both sides for every held-out match."""
-    history, fixtures = _split(spark, data_dir, held_out_from, SCORES)
-    forecast = GoalModel.fit(history, _recency(held_out_from)).expected_goals(fixtures)
+    history, fixtures, busy = _split(spark, data_dir, held_out_from, SCORES)
+    forecast = GoalModel.fit(history, _recency(held_out_from), busy=busy).expected_goals(fixtures)
     return forecast.select("match_id", "expected_home_goals", "expected_away_goals")
 
 
@@ -43,11 +45,17 @@ def attendance_model(
     spark: SparkSession, data_dir: str, held_out_from: str = LATEST_SEASON_START
 ) -> DataFrame:
     """The expected crowd of every held-out match, whether or not one was reported."""
-    history, fixtures = _split(spark, data_dir, held_out_from, ["attendance"])
-    model = CrowdModel.fit(history, read_teams(spark, data_dir), _recency(held_out_from))
+    history, fixtures, busy = _split(spark, data_dir, held_out_from, ["attendance"])
+    model = CrowdModel.fit(history, read_teams(spark, data_dir), _recency(held_out_from), busy)
     return model.predict(fixtures).select("match_id", "predicted_attendance")
 
 
+def season_title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's expected final points and chance of the title, as of 1 January."""
+    feed = read_feed(spark, data_dir)
+    return title_odds(played_matches(feed), read_teams(spark, data_dir), busy_teams(feed))
+
+
 def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four playing styles, by goals scored and conceded."""
     return team_profiles.playing_styles(played_matches(read_feed(spark, data_dir)))
@@ -66,12 +74,12 @@ def unusual_result_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split(
     spark: SparkSession, data_dir: str, held_out_from: str, outcomes: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The earlier matches with their ``outcomes``, and the held-out ones without."""
+) -> tuple[DataFrame, DataFrame, HeavyKeys]:
+    """The earlier matches with their ``outcomes``, the held-out ones without, and busy clubs."""
     played = played_matches(read_feed(spark, data_dir))
     matches = materialize(played.select("match_id", *TEAM_IDS, "match_date", *outcomes))
     held_out = F.col("match_date") >= moment_literal(held_out_from)
-    return matches.where(~held_out), matches.where(held_out).drop(*outcomes)
+    return matches.where(~held_out), matches.where(held_out).drop(*outcomes), busy_teams(matches)
 
 
 def _recency(today: str) -> Column:

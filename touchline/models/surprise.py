@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.models.attendance import CrowdModel
 from touchline.models.goals import GoalModel
+from touchline.operators.matches import busy_teams
 from touchline.schemas import REPORT_VALUES
 from touchline.sources.scratch import materialize
 
@@ -22,8 +23,9 @@ def surprises(matches: DataFrame, teams: DataFrame, threshold: float = 5.0) -> D
     The spread of crowds is taken from the median error, which the errors sought cannot inflate.
     """
     matches = materialize(matches.select("match_id", *REPORT_VALUES))
-    goals = GoalModel.fit(matches, weight=F.lit(1.0), sweeps=2)
-    crowds = CrowdModel.fit(matches, teams, weight=F.lit(1.0))
+    busy = busy_teams(matches)
+    goals = GoalModel.fit(matches, weight=F.lit(1.0), sweeps=2, busy=busy)
+    crowds = CrowdModel.fit(matches, teams, weight=F.lit(1.0), busy=busy)
 
     crowd_error = F.abs(F.log1p("attendance") - F.log1p("predicted_attendance"))
     typical_error = crowds.predict(matches).agg(F.percentile_approx(crowd_error, 0.5)).first()[0]
