@@ -107,6 +107,20 @@ def test_ids_that_met_do_not_share_an_identity_through_a_third(spark, tmp_path):
     assert queries.team_identities(spark, data_dir).where("team_id != identity_id").isEmpty()
 
 
+def test_misspelt_ids_and_a_successor_that_met_its_original_are_merged(spark, tmp_path):
+    teams = [Team(team, "Bay Owls", "Bay") for team in ("old", "new", "twin")] + [Team("TWIN")]
+    careers = {"old": [2016, 2017], " OLD": [2018], "new": [2018], "twin": [2016, 2018]}
+    reports = [
+        Report(f"{team}-{year}", team, "TWIN", match_date=datetime(year, 3, 1))
+        for team, years in careers.items()
+        for year in years
+    ]
+    reports.append(Report("derby", "New", "old", match_date=datetime(2018, 4, 1)))
+    identities = queries.team_identities(spark, write_warehouse(tmp_path, reports, teams))
+    merged = identities.where("team_id != identity_id").select("team_id", "identity_id")
+    assert_rows(merged, [(" OLD", "old"), ("new", "old"), ("New", "old")])
+
+
 def test_seasons_are_restated_per_identity(spark, club_dir):
     seasons = queries.team_identity_merge(spark, club_dir)
     assert_rows(

@@ -1,9 +1,9 @@
 """Clubs that are registered under several ids, which splits their statistics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.text import clean_name
+from touchline.functions.text import clean_name, fold_id
 from touchline.operators.connectivity import find_roots
 from touchline.operators.matches import TEAM_IDS
 from touchline.operators.ordered import first_row
@@ -44,25 +44,32 @@ def lookalike_teams(teams: DataFrame) -> DataFrame:
 
 
 def club_identities(register: DataFrame, export: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every id of the register or the export with its ``identity_id`` and that one's newest name.
-
-    A renamed club keeps its id and is known by both names. An id is taken for a second entry of a
-    club with more matches if they have shared a city, a league and nearly a name, were never both
-    active beyond one season of change-over, and never played each other. No identity holds two ids
-    that have met. ``matches`` is read several times.
+    """Every known id, and every misspelling of one, with its ``identity_id`` and that one's name.
+
+    An unknown id that differs from a known one only in case or outer spaces is that id. A renamed
+    club keeps its id and is known by both names. An id is taken for a second entry of a club with
+    more matches if they have shared a city, a league and nearly a name, and were never both active
+    beyond one season. A match between the two speaks against that, unless that season is a clear
+    change-over: it ends a longer career of one id and opens that of the other. Apart from this,
+    no identity holds two ids that have met. ``matches`` is read several times.
     """
-    entries = materialize(
-        register.withColumn("newest", F.lit(False))
-        .unionByName(export.withColumn("newest", F.lit(True)))
-        .join(_careers(matches), "team_id", "left")
-    )
-    roots = find_roots(_second_entries(entries, matches))
-    roots = _without_rivals(roots, matches).toDF("team_id", "original")
+    known = register.withColumn("newest", F.lit(False))
+    known = materialize(known.unionByName(export.withColumn("newest", F.lit(True))))
+    totals = materialize(team_totals(matches))
+    misspelt = materialize(_misspellings(totals, known))
+    entries = materialize(known.join(_careers(totals, misspelt), "team_id", "left"))
+    meetings = materialize(_meetings(matches, misspelt))
+    links = materialize(_second_entries(entries, meetings))
+    roots = _without_rivals(find_roots(links), links, meetings).toDF("known_id", "original")
+
     names = first_row(entries, ["team_id"], [F.desc("newest")]).select("team_id", "name")
+    names = materialize(names)
     return (
-        names.join(roots, "team_id", "left")
-        .select("team_id", "name", F.coalesce("original", "team_id").alias("identity_id"))
-        .join(materialize(names.toDF("identity_id", "identity_name")), "identity_id")
+        names.withColumn("known_id", F.col("team_id"))
+        .unionByName(misspelt, allowMissingColumns=True)
+        .join(roots, "known_id", "left")
+        .select("team_id", "name", F.coalesce("original", "known_id").alias("identity_id"))
+        .join(names.toDF("identity_id", "identity_name"), "identity_id")
         .select("team_id", "name", "identity_id", "identity_name")
     )
 
@@ -83,9 +90,34 @@ def identity_seasons(register: DataFrame, export: DataFrame, matches: DataFrame)
     )
 
 
-def _careers(matches: DataFrame) -> DataFrame:
+def _misspellings(totals: DataFrame, known: DataFrame) -> DataFrame:
+    """The unknown ids in use that fold to the same text as a ``known_id``."""
+    folded = fold_id("team_id").alias("folded")
+    spellings = known.groupBy(folded).agg(F.min("team_id").alias("known_id"))
+    unknown = totals.select("team_id").distinct().join(known, "team_id", "left_anti")
+    return unknown.select("team_id", folded).join(spellings, "folded").drop("folded")
+
+
+def _respelt(rows: DataFrame, misspelt: DataFrame, team: str) -> DataFrame:
+    joined = rows.join(misspelt.toDF(team, "known_id"), team, "left")
+    return joined.withColumn(team, F.coalesce("known_id", team)).drop("known_id")
+
+
+def _meetings(matches: DataFrame, misspelt: DataFrame) -> DataFrame:
+    """Every ``pair`` of different ids that have met, as a sorted array."""
+    pairings = matches.select(*TEAM_IDS).distinct()
+    for team in TEAM_IDS:
+        pairings = _respelt(pairings, misspelt, team)
+    return pairings.where("home_team_id != away_team_id").select(_pair(*TEAM_IDS)).distinct()
+
+
+def _pair(first: str, second: str) -> Column:
+    return F.sort_array(F.array(first, second)).alias("pair")
+
+
+def _careers(totals: DataFrame, misspelt: DataFrame) -> DataFrame:
     return (
-        team_totals(matches)
+        _respelt(totals, misspelt, "team_id")
         .groupBy("team_id")
         .agg(
             F.sum("matches_played").alias("matches"),
@@ -95,7 +127,7 @@ def _careers(matches: DataFrame) -> DataFrame:
     )
 
 
-def _second_entries(entries: DataFrame, matches: DataFrame) -> DataFrame:
+def _second_entries(entries: DataFrame, meetings: DataFrame) -> DataFrame:
     """Links from a ``node`` to its ``leader``, which always has the higher standing.
 
     Ids are compared only with the leading holder of each name, so a name with very many holders
@@ -116,21 +148,27 @@ def _second_entries(entries: DataFrame, matches: DataFrame) -> DataFrame:
         .join(holders, ["scope", "text"])
         .where("club < original")
         .where(f"club.matches = 0 OR {overlap} <= 1")
-        .withColumn("pair", F.expr("sort_array(array(club.team_id, original.team_id))"))
+        .select("club", "original", "edits", _pair("club.team_id", "original.team_id"))
+        .join(meetings.withColumn("met", F.lit(True)), "pair", "left")
+        .where(F.isnull("met") | _hands_over("original", "club") | _hands_over("club", "original"))
+        .selectExpr("club.team_id AS node", "original", "edits", "met")
     )
-    opponents = matches.select(F.sort_array(F.array(*TEAM_IDS)).alias("pair")).distinct()
-    strangers = candidates.join(opponents, "pair", "left_anti").selectExpr(
-        "club.team_id AS node", "original", "edits"
-    )
-    closest = first_row(strangers, ["node"], ["edits", F.desc("original")])
+    closest = first_row(candidates, ["node"], ["edits", "met", F.desc("original")])
     return closest.selectExpr("node", "original.team_id AS leader")
 
 
-def _without_rivals(roots: DataFrame, matches: DataFrame) -> DataFrame:
+def _hands_over(old: str, new: str) -> Column:
+    return F.expr(f"{old}.debut < {new}.debut AND {old}.farewell = {new}.debut")
+
+
+def _without_rivals(roots: DataFrame, links: DataFrame, meetings: DataFrame) -> DataFrame:
     """Undo the merges of ids that reached one identity by different links although they met."""
     members = materialize(roots.union(roots.select("leader", "leader")).distinct())
-    inner_matches = matches.join(members.toDF("home_team_id", "leader"), "home_team_id").join(
-        members.toDF("away_team_id", "leader"), ["away_team_id", "leader"]
+    inner_meetings = (
+        meetings.join(links.select(_pair("node", "leader")), "pair", "left_anti")
+        .selectExpr("pair", "pair[0] AS one", "pair[1] AS other")
+        .join(members.toDF("one", "leader"), "one")
+        .join(members.toDF("other", "leader"), ["other", "leader"])
     )
-    rivals = inner_matches.select(F.explode(F.array(*TEAM_IDS)).alias("node")).distinct()
+    rivals = inner_meetings.select(F.explode("pair").alias("node")).distinct()
     return roots.join(rivals, "node", "left_anti")

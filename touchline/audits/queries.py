@@ -34,7 +34,7 @@ def schedule_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_quality.double_bookings(played_matches(read_feed(spark, data_dir)))
 
 
-def team_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams that silently drop out of the league report, with repairs for misspelt ids."""
     return report_impact.vanishing_teams(read_feed(spark, data_dir), read_teams(spark, data_dir))
 
