@@ -25,6 +25,7 @@ STATEMENTS = {
     plans.team_season_job: plans_sql.TEAM_SEASONS,
     plans.league_summary_job: plans_sql.ARCHIVE_SUMMARY,
     plans.league_report_workflow: plans_sql.LEAGUE_REPORT,
+    plans.league_report_release: plans_sql.RELEASED_REPORT,
     plans.league_summary_preview: plans_sql.ARCHIVE_SUMMARY_PREVIEW,
     plans.league_ranking_entries: plans_sql.ARCHIVE_RANKING_ENTRIES,
     plans.match_files_load: plans_sql.TYPED_MATCHES,
@@ -53,10 +54,11 @@ STATEMENTS = {
     maintenance.team_season_corrections: maintenance_sql.CORRECTED_TOTALS,
     maintenance.team_register_upsert: maintenance_sql.UPDATED_REGISTER,
     maintenance.match_version_history: maintenance_sql.VERSION_HISTORY,
+    maintenance.league_report_restatements: maintenance_sql.MONTHLY_RESTATEMENTS,
     audits.match_file_audit: audits_sql.LINE_ACCOUNTS,
     audits.match_quality_checks: audits_sql.RULE_FAILURES,
     audits.repeated_match_audit: audits_sql.REPEATED_MATCHES,
-    audits.team_id_audit: audits_sql.VANISHING_TEAMS,
+    audits.team_reference_audit: audits_sql.VANISHING_TEAMS,
     audits.league_total_reconciliation: audits_sql.RECONCILED_TOTALS,
     audits.league_realignment_impact: audits_sql.REALIGNMENT,
     audits.league_report_overcount: audits_sql.OVERCOUNT,
