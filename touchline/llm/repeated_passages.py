@@ -109,7 +109,10 @@ def _later_windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_runs(candidates: DataFrame, length: int, window: int, is_last: bool) -> DataFrame:
-    """One level. Texts are ranked by id in the last, and before that only told apart."""
+    """One level. Texts are ranked by id in the last, and before that only told apart.
+
+    Sorting the texts makes a retried task form the same slices, and so send the same rows.
+    """
     if is_last:
         rank, equal = F.col("doc_id").cast("long"), Window.partitionBy("hash", "check")
         repeated = F.min("rank").over(equal) < F.col("rank")
@@ -118,6 +121,7 @@ def _repeated_runs(candidates: DataFrame, length: int, window: int, is_last: boo
         repeated = F.min("rank").over(equal) < F.max("rank").over(equal)
     return (
         candidates.select("digest", rank.alias("rank"), "text", "starts", "ends")
+        .sortWithinPartitions("digest")
         .mapInArrow(partial(_stretches, length, window, is_last), _STRETCH_TYPE)
         .withColumn("repeated", repeated)
         .where("repeated OR rank IS NULL")
