@@ -85,8 +85,9 @@ def with_fingerprints(docs: DataFrame, versions: Mapping[str, str] | None = None
     for label, name in others.items():
         results[f"{label}_fingerprint"] = F.col(name)
         results[f"near_{label}"] = likeness(F.col(own), F.col(name))
-    hashed = docs.withColumns({name: fingerprint(F.col(text)) for name, text in texts.items()})
-    return hashed.withColumns(results).drop(*texts)
+    # Behind a generator, a filter on the results cannot make Spark hash the texts again.
+    prints = F.struct(*(fingerprint(F.col(text)).alias(name) for name, text in texts.items()))
+    return docs.select("*", F.inline(F.array(prints))).withColumns(results).drop(*texts)
 
 
 def combine_fingerprints(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
