@@ -25,12 +25,7 @@ from touchline.llm.tables import (
 )
 from touchline.llm.words import WORD_PATTERN
 from touchline.operators.ordered import with_running_totals
-from touchline.sources.scratch import (
-    materialize,
-    materialize_and_measure,
-    materialize_counted,
-    scratch_scope,
-)
+from touchline.sources.scratch import materialize, materialize_and_measure, scratch_scope
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -56,8 +51,8 @@ def plan_mix(
 ) -> DataFrame:
     """Add ``size`` in words, the source's ``source_size`` and ``target``, and ``copies`` to take.
 
-    ``weights`` maps each ``source`` to its weight (others get none), or is a sequence that is dealt
-    round to the sources in ascending order; null is a source too and comes last. The sources share
+    ``weights`` maps each ``source`` to its weight (others get none), or is a sequence that repeats
+    over the sources in ascending order; null is a source too and comes last. The sources share
     ``budget`` times all words. A target stops at ``max_epochs`` times its source's size, and the
     excess goes to the other sources by weight.
 
@@ -101,8 +96,10 @@ def _with_plan(
     with scratch_scope() as keep:
         drawn = materialize(docs.select("source", size, key))
         sources = _targets(drawn, weights, budget, max_epochs)
-        sources, source_count = materialize_counted(_with_cut_offs(sources, drawn))
-        sources = broadcast_if_small(keep(sources), 2 * ROW_BYTES * source_count)
+        sources, measured = materialize_and_measure(
+            _with_cut_offs(sources, drawn), size=F.sum(ROW_BYTES + _name_bytes("source"))
+        )
+        sources = broadcast_if_small(keep(sources), measured["size"])
 
     def plan(source: Column) -> dict[str, Column]:
         own = F.col(name)
@@ -119,6 +116,10 @@ def _with_plan(
     return with_lookup(docs.withColumn(name, F.struct(size, key)), F.col("source"), sources, plan)
 
 
+def _name_bytes(source: str) -> Column:
+    return F.zeroifnull(F.octet_length(source))
+
+
 def _sampling_key(quality: Column, seed: int) -> Column:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12)
     weight = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LEAST_QUALITY))
@@ -181,7 +182,8 @@ def _with_cut_offs(sources: DataFrame, drawn: DataFrame) -> DataFrame:
     last_bands = lookup_table(
         with_lookup(bands, source, sources, lambda s: {"room": s["remainder"] - F.col("spent")})
         .where("room > 0 AND room <= size")
-        .selectExpr("struct(source, band) AS place", "room", "key_before")
+        .selectExpr("struct(source, band) AS place", "room", "key_before"),
+        _name_bytes("place.source"),
     )
     cut_offs = (
         banded.join(last_bands, F.expr("struct(source, band) = place"))
