@@ -22,7 +22,8 @@ from touchline.llm import queries
 from touchline.llm.piece_encoding import Codec, Tokenizer
 from touchline.llm.pieces import MODEL_NAME, read_vocabulary
 
-ALPHABETS = [" a", " ▁\t\nx", "ab", "-=*# ", "etaoinshr  ", "0123 .,", "é語\U0001f600\U000e0041\x00�"]
+ALPHABETS = [" a", " ▁\t\nx", "ab", "-=*# ", "etaoinshr  ", "0123 .,"]
+ALPHABETS += ["é語\U0001f600\U000e0041\x00\ufffd"]
 
 
 @pytest.fixture(scope="module")

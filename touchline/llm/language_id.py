@@ -96,13 +96,13 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     or has no letter is ``und`` with score 0, and so is every text if nothing was learned. Only the
     text decides, so repeated rows agree.
     """
-    return with_derived(docs, _best_language(models), partial(_verdict, models))
+    return with_derived(docs, _best_language(models), partial(_prediction, models))
 
 
 def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float = 0.65) -> DataFrame:
     """The unchanged rows to which :func:`identify_languages` gives a language and ``min_score``."""
-    verdict = _verdict(models, _best_language(models))
-    return docs.where((verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= min_score))
+    found = _prediction(models, _best_language(models))
+    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
 def word_likelihoods(
@@ -136,7 +136,7 @@ def _best_language(models: LanguageModels) -> Column:
     return best_language(F.make_valid_utf8("text"))
 
 
-def _verdict(models: LanguageModels, best: Column) -> dict[str, Column]:
+def _prediction(models: LanguageModels, best: Column) -> dict[str, Column]:
     readable = F.col("text").rlike(r"\p{L}") & F.lit(models.languages != [UNDETERMINED])
     language = F.get(F.lit(models.languages), best["label"].cast("int"))
     return {

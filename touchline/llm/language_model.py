@@ -64,7 +64,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from every token of ``docs``; a null text is empty and repeated rows count again.
 
-    The counts of at most ``broadcast_words`` words pass through the driver. The same files give the
+    The counts of at most ``broadcast_words`` words are broadcast. The same files give the
     same model; another division into partitions gives a slightly different one. Without documents,
     all classes are equally likely.
     """

@@ -120,7 +120,7 @@ class Codec:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped])
+            return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in escaped])
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
         spaced = pc.replace_substring(enclosed(texts, before=" "), SPACE_MARK, " ")

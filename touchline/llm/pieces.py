@@ -32,7 +32,7 @@ class Vocabulary:
 
 
 def read_vocabulary(model_path: str | None = None) -> Vocabulary:
-    """Read a model file on the driver, by default :data:`MODEL_NAME` in ``$TOKENIZER_DIR``.
+    """Read a local model file, by default :data:`MODEL_NAME` in ``$TOKENIZER_DIR``.
 
     The model must fall back to bytes, put a space before the text and change it in no other way,
     and have pieces that are made of known characters and have spaces only at their start.

@@ -3,7 +3,7 @@
 Equal texts form one *node* of a graph. Nodes start in a balanced placement. In each sweep a join
 tells every node where its neighbours are, it asks for the shard that cuts the fewest of its edges,
 and moves are granted by gain while all shards stay within their quota (Ugander and Backstrom,
-2013). The driver sees only sums over bounded numbers of cells and lots, never single nodes.
+2013). Only sums over bounded numbers of cells and lots are collected.
 """
 
 import heapq
