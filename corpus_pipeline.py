@@ -4,8 +4,12 @@ Every stage takes the documents that the one before kept, and all but the last r
 columns. An empty table passes through all stages, and further columns are carried along unchanged
 up to the last. Between stages the documents are written to the shared scratch folder, so a lost
 executor never costs more than the work of one stage.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from touchline.llm.personal_data import sanitise
 from touchline.llm.piece_encoding import Tokenizer
 from touchline.llm.queries import STANDARD_MIX
 from touchline.llm.tables import read_documents, text_or_empty
+from touchline.session import build_session
 from touchline.sources.scratch import materialize, release, scratch_scope
 
 
@@ -85,3 +90,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, keep(materialize(stage(spark, docs, sf_dir)))
         release(earlier)
     return docs
+
+
+if __name__ == "__main__":
+    data_dir, output_dir = sys.argv[1:]
+    run(build_session(), data_dir).write.parquet(output_dir)
