@@ -15,6 +15,9 @@ pytest.register_assert_rewrite("tests.comparing")
 # Small tables take the paths of large ones: nothing is broadcast, and most groups count as heavy.
 AS_IF_LARGE = {GROUP_LIMIT_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+# Thousands of tiny jobs are over before the optimizing compiler would pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,6 +28,7 @@ def spark(tmp_path_factory):
         {
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -45,7 +45,7 @@ TEAMS = [
 VALID_LINE = "m,A,B,1,0,2018-01"
 FILES = {
     "match_lines": {
-        "a.csv": [f"﻿{MATCH_HEADER}", VALID_LINE, "", " ", "broken on purpose"],
+        "a.csv": [f"\ufeff{MATCH_HEADER}", VALID_LINE, "", " ", "broken on purpose"],
         "b.csv": [VALID_LINE, VALID_LINE],
     },
     "team_lines": {"teams.csv": [TEAM_HEADER, "C,,Hill,South,"]},

@@ -100,7 +100,8 @@ def test_team_lines_keep_control_characters_and_know_both_escapes(spark, tmp_pat
 @pytest.mark.usefixtures("as_if_large")
 def test_importing_files_numbers_every_line_across_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0})
-    files = {"a.csv": [line.removesuffix("\r") for line in ODD_MATCH_LINES], "b.csv": ["", "x", "x"]}
+    odd_lines = [line.removesuffix("\r") for line in ODD_MATCH_LINES]
+    files = {"a.csv": odd_lines, "b.csv": ["", "x", "x"]}
     table = loads.load_file_lines(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
     assert_rows(
         table, [(name, *entry) for name in files for entry in enumerate(files[name], start=1)]

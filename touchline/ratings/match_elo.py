@@ -39,20 +39,20 @@ def ratings_by_match(matches: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """
     with scratch_scope() as keep:
         parts = _cut_into_parts(matches)
-        first_pass = keep(materialize(_replay(parts)))
-        divided = first_pass.where(F.col("part") != _UNDIVIDED)
-        while True:
+        is_divided = F.col("part") != _UNDIVIDED
+        first_pass, measured = materialize_and_measure(_replay(parts), moved=F.bool_or(is_divided))
+        divided = keep(first_pass).where(is_divided)
+        while measured["moved"]:
             openings, measured = materialize_and_measure(
                 _corrected_openings(divided),
                 moved=F.collect_set(F.when(F.abs("correction") > tolerance, F.col("part"))),
             )
-            if not measured["moved"]:
-                break
-            earlier = divided
-            divided = keep(materialize(_replay_moved(parts, divided, openings, measured["moved"])))
-            release(earlier, openings)
+            if moved := measured["moved"]:
+                earlier = divided
+                divided = keep(materialize(_replay_moved(parts, divided, openings, moved)))
+                release(earlier, openings)
     season_ends = first_row(divided, ["team_id", "season"], [F.desc("part")])
-    ratings = first_pass.where(F.col("part") == _UNDIVIDED).union(season_ends)
+    ratings = first_pass.where(~is_divided).union(season_ends)
     return ratings.select("league", "team_id", "season", "rating")
 
 
