@@ -43,6 +43,7 @@ def test_all_pieces_and_random_texts_encode_and_decode_as_in_the_library(codec,
     texts += ["".join(chance.choices(pieces, k=8)) for _ in range(20_000)]
     texts += ["".join(chance.choices(pieces, k=8)).replace(" ", "") for _ in range(10_000)]
     texts += ["".join(chance.choices(signs, k=n % 90)) for signs in ALPHABETS for n in range(900)]
+    texts += ["".join(chance.choices(signs, k=5001)) for signs in ("x", "=", " ", "acgt", "-=")]
 
     expected, encoded = library.encode(texts), codec.encode(pa.array(texts))
     assert encoded.to_pylist() == expected

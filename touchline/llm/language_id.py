@@ -8,7 +8,7 @@ itself is never trained. Texts are read in lower case, without ASCII digits and
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -168,6 +168,9 @@ def _forward(automaton: Automaton, lattice: Lattice, log_probabilities: np.ndarr
             paths = forward.take(origins, 0) + log_probabilities.take(pieces, 0)
             total[: len(pieces)] += np.exp(paths - scale[: len(pieces)])
         forward[ends] = scale + np.log(total)
+    for end, pieces, origins in _long_arcs(automaton, lattice):
+        paths = forward.take(origins, 0) + log_probabilities.take(pieces, 0)
+        forward[end] = np.logaddexp.reduce(paths)
     return forward
 
 
@@ -186,6 +189,16 @@ def _arcs(
     return ends, arcs
 
 
+def _long_arcs(
+    automaton: Automaton, lattice: Lattice, backwards: bool = False
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The end of each long prefix, with its matches and the positions before them."""
+    matches = cache(lambda longest: np.array(automaton.matches(longest)))
+    for end, longest in lattice.long_prefixes(backwards):
+        pieces = matches(longest)
+        yield end, pieces, end - automaton.lengths[pieces]
+
+
 def _expected_counts(
     automaton: Broadcast, log_probabilities: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -206,14 +219,19 @@ def _piece_counts(
 ) -> np.ndarray:
     """The backward pass: a word's count flows from its end along the arcs, by their posteriors."""
     lattice = Lattice(automaton, words.dictionary)
-    forward = _forward(automaton, lattice, log_probabilities)[:, 0]
+    forward, own = _forward(automaton, lattice, log_probabilities)[:, 0], log_probabilities[:, 0]
     counts, flow = np.zeros(len(log_probabilities)), np.zeros(len(forward))
     flow[lattice.lasts] = np.bincount(words.indices.to_numpy())[lattice.words]
+
+    def pass_back(ends: np.ndarray | int, pieces: np.ndarray, origins: np.ndarray) -> None:
+        shares = flow[ends] * np.exp(forward[origins] + own[pieces] - forward[ends])
+        np.add.at(counts, pieces, shares)
+        np.add.at(flow, origins, shares)
+
+    for arc in _long_arcs(automaton, lattice, backwards=True):
+        pass_back(*arc)
     for length, ends in lattice.prefixes(backwards=True):
         ends, arcs = _arcs(automaton, lattice, length, ends)
         for pieces, origins in arcs:
-            at = ends[: len(pieces)]
-            posterior = np.exp(forward[origins] + log_probabilities[pieces, 0] - forward[at])
-            np.add.at(counts, pieces, flow[at] * posterior)
-            np.add.at(flow, origins, flow[at] * posterior)
+            pass_back(ends[: len(pieces)], pieces, origins)
     return counts

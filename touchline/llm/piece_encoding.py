@@ -8,6 +8,7 @@ backwards (van Antwerpen and Neubeck, 2024). Each distinct word of a batch is en
 """
 
 import re
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -167,6 +168,12 @@ class Codec:
                 clashing = self._merges.clashes(last[ends - sizes[doubtful]], pieces)
                 ends, pieces = ends[clashing], self._automaton.shorter[pieces[clashing]]
                 last[ends] = pieces
+
+        matches = cache(self._automaton.matches)
+        fits = cache(lambda *pair: not len(self._merges.clashes(*np.array(pair)[:, None])))
+        for end, longest in lattice.long_prefixes():
+            *longer, single = matches(longest)
+            last[end] = next((p for p in longer if fits(last.item(end - lengths[p]), p)), single)
         return last
 
 

@@ -16,6 +16,8 @@ MODEL_NAME = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
 _CODE_POINT_BITS = 21
+# Longer than any piece. Few runs are longer still, too few to be worth handling in step.
+_STEPPED_LENGTH = 512
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,10 @@ class Automaton:
         self._moves = pd.Index(np.array(moves, np.int64))
         self._matches = np.array([pieces.get(ending, -1) for ending in states])
 
+    def matches(self, longest: int) -> list[int]:
+        """All pieces that end where this one is the longest."""
+        return [longest, *self.matches(int(self.shorter[longest]))] if longest >= 0 else []
+
     def longest_matches(self, characters: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The longest piece that ends at each character, which has ``before`` more in its word."""
         longest = np.full(len(characters), self.unknown_id)
@@ -125,7 +131,13 @@ class Lattice:
         return len(self.longest)
 
     def prefixes(self, backwards: bool = False) -> Iterator[tuple[int, np.ndarray]]:
-        """Each length, with the last positions of the runs' prefixes of that length."""
-        lengths = range(1, len(self._longer) + 1)
+        """Each usual length, with the last positions of the runs' prefixes of that length."""
+        lengths = range(1, min(len(self._longer), _STEPPED_LENGTH) + 1)
         for length in reversed(lengths) if backwards else lengths:
             yield length, self.firsts[: self._longer[length - 1]] + (length - 1)
+
+    def long_prefixes(self, backwards: bool = False) -> Iterator[tuple[int, int]]:
+        """The last position and longest match of every prefix beyond those of :meth:`prefixes`."""
+        starts = self.firsts + _STEPPED_LENGTH
+        ends = ranges(starts, np.maximum(self.lasts + 1 - starts, 0))[:: -1 if backwards else 1]
+        return zip(map(int, ends), map(int, self.longest[ends]))
