@@ -52,6 +52,13 @@ def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(opened[:length]) > 0
 
 
+def lowest_by_code(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For every value, the lowest among those with the same small non-negative code."""
+    lowest = np.full(codes.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(lowest, codes, values)
+    return lowest[codes]
+
+
 def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the classes of ``left`` and ``right`` pair by pair; a class is its smallest index."""
     while (apart := labels[left] != labels[right]).any():

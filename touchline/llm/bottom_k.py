@@ -15,6 +15,7 @@ from touchline.llm.arrays import (
     from_bytes,
     list_array,
     list_lengths,
+    lowest_by_code,
     mix,
     offsets_of,
     owners,
@@ -156,8 +157,9 @@ def confirmed_links(
             return similarity.is_reached(shared, total - shared)
 
         linked, roots = _connect(batch, similarity, are_near)
-        links = pa.record_batch({"node": leaders[linked], "neighbour": leaders[roots]})
-        yield links.filter(leaders[linked] != leaders[roots])
+        lowest = lowest_by_code(roots, leaders[linked])
+        links = pa.record_batch({"node": leaders[linked], "neighbour": lowest})
+        yield links.filter(leaders[linked] != lowest)
 
 
 def _connect(

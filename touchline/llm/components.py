@@ -6,11 +6,11 @@ between duplicates are mostly stars, which the first pass settles.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import unite
@@ -24,30 +24,25 @@ _BATCHES_AT_ONCE = 100
 def group_leaders(links: DataFrame, link_count: int) -> DataFrame:
     """The ``leader`` that names the group of every ``node`` in stored links to a ``neighbour``.
 
-    Each pass ranks the nodes by a fresh hash and deals a link to its lower end, so links never
-    become more, and chains shrink by a constant factor.
+    A link is dealt to its higher end, which unites all lower neighbours of that node. So links
+    never become more, and a star takes two passes. After the first pass, nodes are ranked by a
+    fresh hash each time, so that chains shrink by a constant factor.
     """
     if not link_count:
         return links.selectExpr("node", "neighbour AS leader")
     merges, most_nodes = [], 2 * link_count
     with scratch_scope() as keep:
-        for seed in count():
-            ends = [F.struct(F.xxhash64(F.lit(seed), end), end) for end in ("node", "neighbour")]
-            ends = [end.cast("struct<rank: long, id: long>") for end in ends]
-            ranked = links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-            hubs = HeavyKeys.find(ranked, ["low"], link_count)
-            dealt = hubs.partition(ranked, ["low"], tasks_for(links.sparkSession, link_count))
-            offers = materialize(dealt.mapInArrow(_unite_locally, "node long, leader long"))
-            leaders, measured = materialize_and_measure(
-                offers.groupBy("node").agg(F.min("leader").alias("first"), F.count("*").alias("n")),
-                surplus=F.sum(F.col("n") - 1),
+        while link_count:
+            offers, measured = materialize_and_measure(
+                _offers(links, link_count, seed=len(merges)), surplus=F.sum(F.size("leaders") - 1)
             )
-            merges.append(keep(leaders).selectExpr("node", "first AS leader"))
-            if not (link_count := measured["surplus"]):
-                break
-            links = offers.join(leaders.where("n > 1"), "node").where("leader != first")
-            links = links.selectExpr("leader AS node", "first AS neighbour")
-        return merges[0] if seed == 0 else keep(materialize(follow_merges(merges, most_nodes)))
+            merges.append(offers.selectExpr("node", "leaders[0] AS leader"))
+            links = offers.selectExpr("explode(leaders) AS node", "leaders[0] AS neighbour")
+            links, link_count = links.where("node != neighbour"), measured["surplus"]
+        if len(merges) > 1:
+            return keep(materialize(follow_merges(merges, most_nodes)))
+        keep(offers)
+        return merges[0]
 
 
 def with_leader(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -62,6 +57,25 @@ def with_group_minimum(members: DataFrame, column: str) -> DataFrame:
     return members.drop(column).join(smallest, "leader").drop("leader")
 
 
+def _offers(links: DataFrame, link_count: int, seed: int) -> DataFrame:
+    """The ascending ``leaders`` of every ``node``, of which it gets one per task at most."""
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
+
+    ends = ranked("node"), ranked("neighbour")
+    links = links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    return (
+        HeavyKeys.find(links, ["high"], link_count)
+        .partition(links, ["high"], tasks_for(links.sparkSession, link_count))
+        .sortWithinPartitions("high.id", "low.id")
+        .mapInArrow(_unite_locally, "node long, leader long")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
+    )
+
+
 def _unite_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = iter(batches)
     while some := list(islice(batches, _BATCHES_AT_ONCE)):

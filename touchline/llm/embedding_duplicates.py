@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import list_lengths, struct_array
+from touchline.llm.arrays import list_lengths, lowest_by_code, struct_array
 from touchline.llm.components import group_leaders, with_group_minimum
 from touchline.llm.cover_tree import CoverTree, chord, directions, link_trees, spread_centres
 from touchline.llm.tables import share, with_lookup
@@ -165,8 +165,8 @@ def _traverse(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[p
             if same.as_py():
                 links = links[: len(left.ids)] - 1
             ids, at = np.concatenate([left.ids, right.ids]), np.flatnonzero(links > 0)
-            found = {"node": ids[at], "neighbour": ids[labels[at]], "links": links[at]}
-            yield pa.record_batch(found)
+            lowest = lowest_by_code(labels, ids)
+            yield pa.record_batch({"node": ids[at], "neighbour": lowest[at], "links": links[at]})
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -24,6 +24,7 @@ from touchline.llm.arrays import (
     covered,
     in_slices,
     list_lengths,
+    lowest_by_code,
     mix,
     offsets_of,
     slices,
@@ -150,7 +151,7 @@ def _stretches(
             rows = _runs_by_stretch(part, length, window)
             ranks, hashes = rows["rank"].to_numpy(), rows["hash"].to_numpy()
             codes = rows["hash"].dictionary_encode().indices.to_numpy()
-            later = ranks > _lowest_by_code(codes, ranks)
+            later = ranks > lowest_by_code(codes, ranks)
             proven = later if is_last else np.bincount(codes, later)[codes] > 0
             scattered = mix((hashes ^ ranks)[proven].view(np.uint64)).view(np.int64)
             yield rows.filter(~later)
@@ -217,12 +218,6 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(halves, np.roll(halves, -(width // 2)))
 
 
-def _lowest_by_code(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    lowest = np.full(len(codes), np.iinfo(np.int64).max)
-    np.minimum.at(lowest, codes, values)
-    return lowest[codes]
-
-
 def _all_windows() -> dict[str, Column]:
     return {"starts": F.lit([0]), "ends": F.lit([_BEYOND_ANY_TEXT])}
 
