@@ -120,7 +120,8 @@ def likely_groups(
 ) -> Iterator[pa.RecordBatch]:
     """Narrow tiles down to the groups of sets that the sketches' estimates connect.
 
-    A group becomes a new ``tile``, named by its members, so one found in several lists is known.
+    A group becomes a new ``tile``, named by its lowest node and by the ``part`` of its list. So
+    the variants of a group that the lists of that node give are verified together, once.
     """
     least = similarity.least_estimate()
     for batch in whole_groups(batches, "tile"):
@@ -128,10 +129,10 @@ def likely_groups(
         linked, roots = _connect(
             batch, similarity, lambda a, b: union_estimates(sketches[a], sketches[b]) >= least
         )
-        names = np.zeros(len(batch), np.uint64)
-        np.add.at(names, roots, mix(batch["node"].to_numpy()[linked].view(np.uint64) + STEP))
-        members = batch.select(["node", "leader", "size"]).take(linked)
-        yield members.add_column(0, "tile", pa.array(names[roots].view(np.int64)))
+        members = batch.select(["part", "node", "leader", "size"]).take(linked)
+        lowest = mix(lowest_by_code(roots, members["node"].to_numpy()).view(np.uint64) + STEP)
+        names = lowest.view(np.int64) ^ members["part"].to_numpy()
+        yield members.set_column(0, "tile", pa.array(names))
 
 
 def confirmed_links(
@@ -158,8 +159,8 @@ def confirmed_links(
 
         linked, roots = _connect(batch, similarity, are_near)
         lowest = lowest_by_code(roots, leaders[linked])
-        links = pa.record_batch({"node": leaders[linked], "neighbour": lowest})
-        yield links.filter(leaders[linked] != lowest)
+        links = np.unique(np.stack([leaders[linked], lowest])[:, leaders[linked] != lowest], axis=1)
+        yield pa.record_batch({"node": links[0], "neighbour": links[1]})
 
 
 def _connect(

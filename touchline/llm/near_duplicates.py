@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import in_slices
 from touchline.llm.bottom_k import SKETCH_TYPE, Similarity, confirmed_links, likely_groups, sketch
 from touchline.llm.components import group_leaders, with_group_minimum, with_leader
-from touchline.llm.tables import lookup_table, row_key, unused_name, with_lookup
+from touchline.llm.tables import (
+    ROW_BYTES,
+    broadcast_if_small,
+    lookup_table,
+    row_key,
+    unused_name,
+    with_lookup,
+)
 from touchline.operators.ordered import first_row
 from touchline.sources.scratch import (
     materialize,
@@ -120,9 +127,9 @@ class _Search:
         lists, found = materialize_and_measure(
             postings.groupBy("list").count().where("count > 1"), crowded=F.count_if(crowded)
         )
-        tile = F.xxhash64("list", _block_among(self._blocks_for("count"))).alias("tile")
+        part = F.pmod(F.xxhash64("list", "node"), self._blocks_for("count")).alias("part")
         first_pass = postings.join(lists, "list").where(~crowded | F.col("is_commonest"))
-        links = self._links(first_pass.select(tile, "node", F.col("node").alias("leader")))
+        links = self._links(first_pass.select("list", part, "node", F.col("node").alias("leader")))
         leaders = group_leaders(*links)
         members = with_leader(self.nodes, leaders)
         if not found["crowded"]:
@@ -149,19 +156,21 @@ class _Search:
         )
 
     def _links(self, tiles: DataFrame) -> tuple[DataFrame, int]:
-        """Enough links to connect the leaders of near copies in a tile, and their number."""
+        """Links that connect the leaders of near copies in a ``part`` of a list, and how many."""
         halves = F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int"))
+        tiles = tiles.withColumn("tile", F.xxhash64("list", "part")).drop("list")
         sketches = tiles.join(self.nodes.select("node", "size", halves.alias("sketch")), "node")
         likely = _by_tile(sketches).mapInArrow(
             partial(likely_groups, self.similarity), "tile long, node long, leader long, size long"
         )
-        likely, member_count = materialize_counted(likely)
+        likely, member_count = materialize_counted(likely.distinct())
         if not member_count:
             return likely.selectExpr("node", "leader AS neighbour"), 0
-        wanted = lookup_table(self.nodes.join(likely, "node", "left_semi").select("key", "node"))
+        wanted = self.nodes.join(likely, "node", "left_semi").select("key", "node")
+        wanted = broadcast_if_small(wanted, ROW_BYTES * member_count)
         texts = self.texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"])
         return materialize_counted(
-            _by_tile(likely.repartition("node").distinct().join(texts, "node")).mapInArrow(
+            _by_tile(likely.join(texts, "node")).mapInArrow(
                 partial(confirmed_links, self.similarity), "node long, neighbour long"
             )
         )
@@ -172,16 +181,18 @@ class _Search:
         inside = F.col("leader") == F.col("main_leader")
         own = F.when(inside, outer + _block_among(inner)).otherwise(_block_among(outer))
         partners = F.when(inside, outer).otherwise(outer + inner)
-        tile = F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other"))
+        part = F.xxhash64(F.least("own", "other"), F.greatest("own", "other"))
         return (
             postings.withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
             .where("own != other")
-            .select(tile.alias("tile"), "node", "leader")
+            .select("list", part.alias("part"), "node", "leader")
         )
 
     def _blocks_for(self, node_count: str) -> Column:
-        return F.ceil(F.col(node_count) / self.block)
+        """A power of two, so that lists with nearly the same nodes get nearly the same blocks."""
+        doublings = F.ceil(F.log2(F.ceil(F.col(node_count) / self.block)))
+        return F.pow(2, doublings).cast("long")
 
 
 def _mixed_lists(postings: DataFrame) -> DataFrame:
@@ -200,7 +211,7 @@ def _mixed_lists(postings: DataFrame) -> DataFrame:
 
 
 def _block_among(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("list", "node"), blocks)
+    return F.pmod(F.xxhash64("node"), blocks)
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:

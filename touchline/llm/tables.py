@@ -82,14 +82,14 @@ def with_lookup(
     )
 
 
-def broadcast_if_small(stored: DataFrame, byte_count: int | None) -> DataFrame:
+def broadcast_if_small(values: DataFrame, byte_count: int | None) -> DataFrame:
     """Hint a broadcast if the measured size allows; otherwise a join shuffles both sides.
 
     Findings are far smaller than the texts that they belong to, so it pays to broadcast them
     beyond Spark's usual threshold. In a shuffled join, adaptive execution splits hot keys.
     """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if (byte_count or 0) <= limit else stored
+    limit = int(values.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(values) if (byte_count or 0) <= limit else values
 
 
 def lookup_table(values: DataFrame, further_bytes: Column | int = 0) -> DataFrame:
