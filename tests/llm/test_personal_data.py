@@ -17,7 +17,7 @@ from tests.llm.corpora import (
     without_clashing_columns,
 )
 from touchline.llm import queries
-from touchline.llm.personal_data import PATTERNS, find_personal_data, redacted, sanitise
+from touchline.llm.personal_data import PATTERNS, Policy, find_personal_data, redacted, sanitise
 
 CARD = "4111 1111-1111 1111"
 OVERLAPPING = "+10.20.30.40, 4111111111111111@example.org!"
@@ -60,13 +60,15 @@ def test_odd_rows_and_random_text_agree_with_plain_patterns(spark):
     assert [row["clean"] for row in rows if row["text"] == OVERLAPPING] == ["[PHONE], [EMAIL]!"]
 
 
-def test_disclosing_terms_are_generalised_or_removed(spark):
+@pytest.mark.parametrize(("needs_second_text", "name"), [(True, "Zebedee"), (False, "[TERM]")])
+def test_disclosing_terms_are_generalised_or_removed(spark, needs_second_text, name):
     texts = {
         "Ask Harlowe of Quixby at hq@example.org today": "Ask Har* of [TERM] at [EMAIL] today",
         "HQ@example.org is Harlowe, Quixby.": "[EMAIL] is Har*, [TERM].",
-        "Once only: Zebedee has +1 555 010 0199": "Once only: Zebedee has [PHONE]",
+        "Zebedee is at +1 555 010 0199": f"{name} is at [PHONE]",
         "Ask of the hard harvest today, as is. " * 30 + "at " * 50 + prose(1, 500): None,
     }
     docs = [Doc(number, text) for number, text in enumerate([*texts, *texts, None])]
-    cleaned = {row.doc_id: row.text for row in sanitise(frame(spark, docs)).collect()}
+    policy = Policy(needs_second_text=needs_second_text)
+    cleaned = {row.doc_id: row.text for row in sanitise(frame(spark, docs), policy).collect()}
     assert cleaned == {doc.doc_id: texts.get(doc.text) or doc.text for doc in docs}

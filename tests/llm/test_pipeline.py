@@ -60,11 +60,11 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
 
 def test_the_whole_run_ends_in_the_ids_of_masked_texts(spark, tmp_path):
     # The address is made up for the test.
-    text = "please write to kim@example.org"
-    data_dir = write_corpus(tmp_path, [Doc(1, text), Doc(2, text.upper()), Doc(3, "123")])
-    result = corpus_pipeline.run(spark, data_dir)
+    text, plea = "please write to Quixby kim@example.org", "please write to " * 50
+    docs = [Doc(1, text), Doc(2, text.upper()), Doc(3, "123"), Doc(4, plea)]
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, docs))
     decoded = result.select("doc_id", corpus_pipeline.Tokenizer(spark).decode("ids"))
-    assert list(map(tuple, decoded.collect())) == [(1, "please write to [EMAIL]")] * 2
+    assert set(map(tuple, decoded.collect())) == {(1, "please write to [TERM] [EMAIL]"), (4, plea)}
 
 
 @pytest.fixture(scope="module")

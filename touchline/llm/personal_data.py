@@ -1,8 +1,8 @@
 """Personal data, and the terms that would give it away, in DataFrame functions only.
 
 Patterns find the *entities* to protect: e-mail and IP addresses, card and phone numbers. Masking
-them is not enough if a word beside them, such as a rare surname, stands next to the same entity all
-over the corpus. Following Sánchez and Batet (2016), a term *t* discloses an entity *c* if
+them is not enough if a word beside them, such as a rare surname, occurs hardly anywhere else in
+the corpus. Following Sánchez and Batet (2016), a term *t* discloses an entity *c* if
 
     PMI(c; t) >= disclosure * IC(c),  with  PMI = log(p(c | t) / p(c))  and  IC = -log p(c).
 
@@ -11,6 +11,8 @@ share among the occurrences of *t*. A disclosing term is generalised to its firs
 removed if those disclose the entity as well.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,8 +50,22 @@ _STEM_LETTERS = 3
 _WHOLE, _STEM, _ANY = range(3)
 
 
+@dataclass(frozen=True)
+class Policy:
+    """Which terms, that is runs of letters, count as disclosing.
+
+    They stand within ``reach`` characters of an entity and tell the share ``disclosure`` of its
+    information. With ``needs_second_text`` they must do so in two different texts, which spares
+    rare words that are there by chance, but also a surname that is given only once.
+    """
+
+    disclosure: float = 0.9
+    reach: int = 60
+    needs_second_text: bool = False
+
+
 def find_personal_data(
-    docs: DataFrame, disclosure: float = 0.9, reach: int = 60, name: str = "spans"
+    docs: DataFrame, policy: Policy = Policy(), name: str = "spans"
 ) -> DataFrame:
     """Add an array ``name`` of the text's sensitive spans, in the order of their ``start``.
 
@@ -58,17 +74,15 @@ def find_personal_data(
     is matched from the left on its own, so kinds may overlap; matches that fail their check (octets
     up to 255, 16 to 19 digits passing Luhn, 8 to 15 digits) are dropped.
 
-    Terms are runs of letters within ``reach`` characters of an entity. They are judged only if they
-    stand near it in two different texts, because one text and its copies prove nothing. So a text
-    without entities has no spans, and neither has a null text. Ids play no part, and repeated rows
-    get the same spans.
+    Terms are judged only near an entity, so a text without one has no spans, and neither has a
+    null text. Ids play no part, and repeated rows get the same spans.
     """
     with scratch_scope() as keep:
-        mentions = materialize(_mentions(docs, reach))
+        mentions = materialize(_mentions(docs, policy.reach))
         masks = mentions.selectExpr(
             "digest", "start", "end", "kind", "'[' || upper(kind) || ']' AS replacement"
         )
-        spans = _in_order(masks.unionByName(_disclosing_terms(docs, mentions, disclosure)))
+        spans = _in_order(masks.unionByName(_disclosing_terms(docs, mentions, policy)))
         spans, measured = materialize_and_measure(spans, rows=F.sum(1 + F.size("spans")))
         found = broadcast_if_small(keep(spans), ROW_BYTES * (measured["rows"] or 0))
     nothing = F.array().cast(SPAN_TYPE)
@@ -77,10 +91,10 @@ def find_personal_data(
     )
 
 
-def sanitise(docs: DataFrame, disclosure: float = 0.9, reach: int = 60) -> DataFrame:
+def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Replace the spans of :func:`find_personal_data` in ``text``; a null text stays null."""
     spans = unused_name()
-    found = find_personal_data(docs, disclosure, reach, spans)
+    found = find_personal_data(docs, policy, spans)
     return found.withColumn("text", redacted(F.col("text"), F.col(spans))).drop(spans)
 
 
@@ -168,7 +182,7 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(from_right, worth), F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
-def _disclosing_terms(docs: DataFrame, mentions: DataFrame, disclosure: float) -> DataFrame:
+def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Spans for the terms that disclose an entity near which they stand."""
     nearby = materialize(_nearby_terms(mentions))
     nearby = nearby.select("*", F.posexplode(_forms(F.col("term"))).alias("level", "form"))
@@ -176,7 +190,8 @@ def _disclosing_terms(docs: DataFrame, mentions: DataFrame, disclosure: float) -
     pairs = materialize(
         nearby.groupBy("entity", "level", "form")
         .agg(F.sum("copies").alias("together"), (F.min(text) < F.max(text)).alias("recurs"))
-        .where("recurs")
+        .where(F.col("recurs") | F.lit(not policy.needs_second_text))
+        .drop("recurs")
     )
     frequencies, measured = materialize_and_measure(
         _form_frequencies(docs).join(pairs.select("form").distinct(), "form"),
@@ -190,7 +205,7 @@ def _disclosing_terms(docs: DataFrame, mentions: DataFrame, disclosure: float) -
         pairs.where(F.col("level") != _ANY)
         .join(frequencies, "form")
         .join(priors, "entity")
-        .where((information > 0) & (information >= -disclosure * F.log("prior")))
+        .where((information > 0) & (information >= -policy.disclosure * F.log("prior")))
         .select("entity", "form")
     )
     replacement = F.when(F.max("level") == _STEM, "[TERM]").otherwise(_stem(F.col("term")))
