@@ -41,7 +41,7 @@ from touchline.llm.tables import (
 )
 from touchline.llm.words import Words, window_hashes
 from touchline.operators.ordered import first_row
-from touchline.sources.scratch import materialize, materialize_and_measure, scratch_scope
+from touchline.sources.scratch import materialize, materialize_and_measure, release, scratch_scope
 
 WINDOW_WORDS = 50
 
@@ -67,7 +67,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         .where("first_id < last_id")
         .drop("last_id")
     )
-    cuts = lookup_table(_later_windows(texts, window).join(copied, "digest", "full"), _run_bytes())
+    repeated = _later_windows(texts, window)
+    cuts = lookup_table(repeated.join(copied, "digest", "full"), _run_bytes())
+    release(repeated)
 
     @F.arrow_udf("text string, n_words long, n_removed long")
     def without_windows(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -76,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     name = unused_name()
     is_later_copy = F.col("doc_id") > F.col(name)["first_id"]
     runs = [
-        F.when(is_later_copy, whole).otherwise(F.col(name)[side])
+        F.when(is_later_copy, whole).when(F.isnotnull("doc_id"), F.col(name)[side])
         for side, whole in _all_windows().items()
     ]
     return with_derived(
