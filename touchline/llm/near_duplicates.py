@@ -44,6 +44,7 @@ BLOCK_NODES = 256
 
 # A few independent divisions of a group into blocks almost always connect it.
 _FIRST_PASS_LISTS = 3
+_ROUNDING = 1e-6
 
 
 def near_duplicate_groups(
@@ -129,44 +130,48 @@ class _Search:
         )
         part = F.pmod(F.xxhash64("list", "node"), self._blocks_for("count")).alias("part")
         first_pass = postings.join(lists, "list").where(~crowded | F.col("is_commonest"))
-        links = self._links(first_pass.select("list", part, "node", F.col("node").alias("leader")))
+        tiles = first_pass.select("list", part, "node", "size", F.col("node").alias("leader"))
+        links = self._links(tiles, self.nodes)
         leaders = group_leaders(*links)
         members = with_leader(self.nodes, leaders)
         if not found["crowded"]:
             return members
 
-        rest = materialize(with_leader(postings.join(lists.where(crowded), "list"), leaders))
-        links = self._links(self._block_pairs(rest.join(materialize(_mixed_lists(rest)), "list")))
+        rest, rest_count = materialize_counted(
+            with_leader(postings.join(lists.where(crowded), "list"), leaders)
+        )
+        tiles = self._block_pairs(rest.join(materialize(_mixed_lists(rest)), "list"))
+        concerned = broadcast_if_small(rest.select("node"), ROW_BYTES * rest_count)
+        links = self._links(tiles, self.nodes.join(concerned, "node", "left_semi"))
         led = members.drop("node").withColumnRenamed("leader", "node")
         return with_leader(led, group_leaders(*links))
 
     def _postings(self) -> DataFrame:
         """Every node in the lists of its shared values, less the common ones that it can spare."""
-        overlap = F.ceil(F.size("sketch") * self.similarity.least_estimate() - 1e-9)
-        values = self.nodes.withColumn("overlap", overlap).select(
-            "node", "overlap", F.explode("sketch").alias("list")
-        )
+        retained = F.least("size", F.lit(self.similarity.sketch_size))
+        overlap = F.ceil(retained * self.similarity.least_estimate() - _ROUNDING)
+        values = self.nodes.select("node", "size", F.explode("sketch").alias("list"))
         shared = materialize(values.groupBy("list").count().where("count > 1"))
         rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "list"))
         return (
             values.join(shared, "list")
-            .withColumn("place", rank - F.col("overlap"))
+            .withColumn("place", rank - overlap)
             .where("place >= 0")
-            .select("node", "list", (F.col("place") < _FIRST_PASS_LISTS).alias("is_commonest"))
+            .selectExpr("node", "size", "list", f"place < {_FIRST_PASS_LISTS} AS is_commonest")
         )
 
-    def _links(self, tiles: DataFrame) -> tuple[DataFrame, int]:
+    def _links(self, tiles: DataFrame, nodes: DataFrame) -> tuple[DataFrame, int]:
         """Links that connect the leaders of near copies in a ``part`` of a list, and how many."""
         halves = F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int"))
-        tiles = tiles.withColumn("tile", F.xxhash64("list", "part")).drop("list")
-        sketches = tiles.join(self.nodes.select("node", "size", halves.alias("sketch")), "node")
+        tiles = self._comparable(tiles.withColumn("tile", F.xxhash64("list", "part")).drop("list"))
+        sketches = tiles.join(nodes.select("node", halves.alias("sketch")), "node")
         likely = _by_tile(sketches).mapInArrow(
             partial(likely_groups, self.similarity), "tile long, node long, leader long, size long"
         )
         likely, member_count = materialize_counted(likely.distinct())
         if not member_count:
             return likely.selectExpr("node", "leader AS neighbour"), 0
-        wanted = self.nodes.join(likely, "node", "left_semi").select("key", "node")
+        wanted = nodes.join(likely, "node", "left_semi").select("key", "node")
         wanted = broadcast_if_small(wanted, ROW_BYTES * member_count)
         texts = self.texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"])
         return materialize_counted(
@@ -175,6 +180,13 @@ class _Search:
             )
         )
 
+    def _comparable(self, tiles: DataFrame) -> DataFrame:
+        """Leave out the nodes whose tile has no other set of nearly their size."""
+        by_size, size = Window.partitionBy("tile").orderBy("size"), F.col("size")
+        ratio = F.greatest(F.lag(size).over(by_size) / size, size / F.lead(size).over(by_size))
+        is_near = F.col("ratio") >= self.similarity.threshold - _ROUNDING
+        return tiles.withColumn("ratio", ratio).where(is_near).drop("ratio")
+
     def _block_pairs(self, postings: DataFrame) -> DataFrame:
         """Pair every block of outsiders with every other block; the main group's come last."""
         outer, inner = self._blocks_for("outsiders"), self._blocks_for("insiders")
@@ -186,7 +198,7 @@ class _Search:
             postings.withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
             .where("own != other")
-            .select("list", part.alias("part"), "node", "leader")
+            .select("list", part.alias("part"), "node", "size", "leader")
         )
 
     def _blocks_for(self, node_count: str) -> Column:
