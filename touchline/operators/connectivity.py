@@ -74,8 +74,14 @@ def distances_from(sources: DataFrame, graph: Graph) -> DataFrame:
             _merge_earlier_hops(reached, distance)
             known = reduce(DataFrame.unionByName, reached)
             known = known.where(F.col("search").isin(measured["going"]))
-            offers = send(frontier).groupBy(F.col("neighbour").alias("node"))
-            frontier = offers.agg(F.min("search").alias("search")).join(known, "node", "left_anti")
+            frontier = (
+                send(frontier)
+                .selectExpr("search", "neighbour AS node")
+                .unionByName(known, allowMissingColumns=True)
+                .groupBy("search", "node")
+                .agg(F.min("distance").alias("distance"))
+                .where(F.isnull("distance"))
+            )
 
 
 def _merge_earlier_hops(reached: list[DataFrame], hops: int) -> None:
