@@ -27,7 +27,7 @@ def run_release(spark: SparkSession, input_dir: str, output_file: str) -> DataFr
     """Release the report on a delivery folder as one JSON-lines file, and return its rows.
 
     Of the lines with one id, the last by file name and position counts. Malformed match lines are
-    logged and skipped. The new file replaces the old in one step, so a failed run changes nothing.
+    logged and skipped. The new file replaces the old only when complete, so a failure keeps that.
     """
     match_dir = f"{input_dir}/{schemas.MATCH_FOLDER}"
     team_dir = f"{input_dir}/{schemas.TEAM_FOLDER}"

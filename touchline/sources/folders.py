@@ -46,13 +46,12 @@ def finished_subfolders(spark: SparkSession, folder: str, prefix: str = "") -> l
 
 
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a name that may be taken; on HDFS and local disks this is one atomic step."""
+    """Give a finished file a name that may be taken; on HDFS this is one atomic step."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
-    if not (file_system.getScheme() == "file" and file_system.rename(old, new)):
-        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileUtil.rename(file_system, old, new, options)
+    file_system, location = resolve(spark, target)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, resolve(spark, source)[1], location, options)
 
 
 def has_data_files(spark: SparkSession, folder: str) -> bool:
