@@ -110,8 +110,15 @@ def in_slices(
     kernel: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array, size: int = SLICE_BYTES
 ) -> pa.Array:
     """Apply a kernel to :func:`slices` of ``texts`` and of other columns, and join the results."""
-    parts = slices(texts, size)
-    return pa.concat_arrays([kernel(texts[at], *(other[at] for other in others)) for at in parts])
+    parts = [kernel(texts[at], *(other[at] for other in others)) for at in slices(texts, size)]
+    give_back_memory()
+    return pa.concat_arrays(parts)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, since an idle Python worker would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
@@ -123,7 +130,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     """Cut batches that are sorted by a numeric ``key`` anew, so that no group is divided."""
     waiting = []
     for batch in batches:
-        step = max(1, len(batch) * 8 * SLICE_BYTES // max(batch.nbytes, 1))
+        step = max(1, len(batch) * 2 * SLICE_BYTES // max(batch.nbytes, 1))
         for start in range(0, len(batch), step):
             part = batch[start : start + step]
             keys = part[key].to_numpy()
@@ -136,3 +143,4 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
             waiting.append(part[last_start:])
     if waiting:
         yield pa.concat_batches(waiting)
+    give_back_memory()

@@ -119,7 +119,7 @@ def word_likelihoods(
 
 def _best_language(models: LanguageModels) -> Column:
     automaton, log_probabilities = models.automaton, models.log_probabilities
-    slice_bytes = 64 * SLICE_BYTES // max(len(models.languages), 4)
+    slice_bytes = 16 * SLICE_BYTES // max(len(models.languages), 4)
 
     def judge(texts: pa.Array) -> pa.Array:
         words, offsets = _letter_words(texts)
@@ -208,7 +208,7 @@ def _expected_counts(
         for label in pc.unique(batch["label"]).to_pylist():
             texts = batch["text"].filter(pc.equal(batch["label"], label))
             own = log_probabilities.value[:, [label]]
-            for at in slices(texts, 2 * SLICE_BYTES):
+            for at in slices(texts):
                 counts[:, label] += _piece_counts(automaton.value, own, _letter_words(texts[at])[0])
     pieces, labels = np.nonzero(counts)
     yield pa.record_batch({"piece": pieces, "label": labels, "count": counts[pieces, labels]})

@@ -8,6 +8,7 @@ backwards (van Antwerpen and Neubeck, 2024). Each distinct word of a batch is en
 """
 
 import re
+from collections.abc import Iterator
 from functools import cache
 from itertools import pairwise
 
@@ -26,6 +27,7 @@ from touchline.llm.arrays import (
     list_array,
     list_lengths,
     offsets_of,
+    slices,
     struct_array,
     to_bytes,
 )
@@ -36,6 +38,7 @@ from touchline.llm.words import SPACE
 _UNKNOWN_TEXT = " ⁇ "
 _NEVER = np.iinfo(np.int32).max
 _CACHE_SLOTS = 2_097_143
+_TEXT_BYTES, _WORD_BYTES = 4 * SLICE_BYTES, SLICE_BYTES // 2
 
 
 class Tokenizer:
@@ -71,13 +74,12 @@ class Tokenizer:
         """A struct of the text's ``ids`` and of those ``decoded``, in one visit to Python."""
         codec = self._codec
 
-        def there_and_back(texts: pa.Array) -> pa.Array:
-            ids = codec.value.encode(texts)
-            return struct_array(ids=ids, decoded=codec.value.decode(ids))
-
         @F.arrow_udf("ids array<int>, decoded string")
-        def round_trip(texts: pa.Array) -> pa.Array:
-            return in_slices(there_and_back, texts, size=8 * SLICE_BYTES)
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for at in slices(texts, _TEXT_BYTES):
+                    ids = codec.value.encode(texts[at])
+                    yield struct_array(ids=ids, decoded=codec.value.decode(ids))
 
         return round_trip(F.make_valid_utf8(text))
 
@@ -103,7 +105,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The framed ids of every text."""
-        return in_slices(self._encode_texts, texts, size=16 * SLICE_BYTES)
+        return in_slices(self._encode_texts, texts, size=_TEXT_BYTES)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of every list of ids; each byte that is not valid UTF-8 becomes U+FFFD."""
@@ -131,7 +133,8 @@ class Codec:
         starts_word[offsets] = True
         bounds = np.flatnonzero(starts_word)
         words = from_bytes(data, bounds).dictionary_encode()
-        encoded = in_slices(self._encode_words, words.dictionary).take(words.indices)
+        encoded = in_slices(self._encode_words, words.dictionary, size=_WORD_BYTES)
+        encoded = encoded.take(words.indices)
         offsets = encoded.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
         frames = np.tile(self._frame, len(texts))
         ids = np.insert(encoded.values.to_numpy(), np.repeat(offsets, 2)[1:-1], frames)

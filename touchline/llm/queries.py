@@ -5,6 +5,7 @@ to compare; the operators behind the queries return the texts, spans and ids the
 """
 
 import hashlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -106,13 +107,14 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, as little-endian 32-bit numbers, and their text."""
 
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(trips: pa.Array) -> pa.Array:
-        ids, decoded = trips.flatten()
-        return struct_array(
-            n_tokens=pc.list_value_length(ids).cast(pa.int64()),
-            ids_sha256=[_sha256(row.values.to_numpy().astype("<u4")) for row in ids],
-            decoded_sha256=[_sha256(text.as_buffer()) for text in decoded],
-        )
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for trips in batches:
+            ids, decoded = trips.flatten()
+            yield struct_array(
+                n_tokens=pc.list_value_length(ids).cast(pa.int64()),
+                ids_sha256=[_sha256(row.values.to_numpy().astype("<u4")) for row in ids],
+                decoded_sha256=[_sha256(text.as_buffer()) for text in decoded],
+            )
 
     digested = digests(Tokenizer(spark).round_trip("text")).alias("digests")
     return read_documents(spark, data_dir).select("doc_id", digested).select("doc_id", "digests.*")
