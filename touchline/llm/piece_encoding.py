@@ -38,7 +38,7 @@ from touchline.llm.words import SPACE
 _UNKNOWN_TEXT = " ⁇ "
 _NEVER = np.iinfo(np.int32).max
 _CACHE_SLOTS = 2_097_143
-_TEXT_BYTES, _WORD_BYTES = 4 * SLICE_BYTES, SLICE_BYTES // 2
+_TEXT_BYTES, _WORD_BYTES = 2 * SLICE_BYTES, SLICE_BYTES // 4
 
 
 class Tokenizer:
