@@ -23,6 +23,9 @@ from touchline.llm.tables import read_documents, text_or_empty
 from touchline.session import build_session
 from touchline.sources.scratch import materialize, release, scratch_scope
 
+# Spark's default batches of 64 MB are held several times over, outside the executor's heap.
+ARROW_BATCH_BYTES = "4m"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages learned from the ``lang`` labels.
@@ -30,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts, texts without letters and even mixtures go. Documents with a null label are judged
     like the others; without any label nothing can be learned, and nothing stays.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, train_language_models(docs))
 
 
@@ -38,6 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     One of repeated rows stays, null ids come last, and texts without words are left alone.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -62,6 +67,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text is empty and has only the begin and end ids.
     """
+    _use_small_batches(spark)
     trip = Tokenizer(spark).round_trip("text").alias("trip")
     return docs.select("doc_id", "lang", "source", "text", trip).select(
         "doc_id",
@@ -73,6 +79,11 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     )
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """The setting stays in the session, because a stage's result is computed after it returns."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("minhash_near_dedup", remove_near_duplicates),
