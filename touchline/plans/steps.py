@@ -23,7 +23,7 @@ from touchline.sources.team_season_tsv import read_team_season_files, write_team
 _LEAGUE_COVERAGE = """
     WITH lines AS (
         SELECT team_id, count(*) AS lines
-        FROM IDENTIFIER(:prefix || 'team_seasons') GROUP BY team_id
+        FROM {seasons} GROUP BY team_id
     ), delivered AS (
         SELECT league, count(*) AS team_lines, coalesce(sum(lines), 0) AS team_season_lines
         FROM {teams} LEFT JOIN lines USING (team_id)
@@ -113,14 +113,18 @@ def sink_league_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set stage two's input lines against its published entries, in SQL over its tables.
 
-    Teams come from the job's own reader, since a CSV table knows only one way to escape quotes.
+    The inputs come from the job's own readers, since CSV tables alter some odd lines.
     """
     files = Deliveries(spark, data_dir)
     folders = files.export_archive(), files.export_teams(), scratch_folder(spark, "league-summary")
     with temporary_tables(spark) as tables:
         run_league_summary(spark, *folders, table_prefix=tables.prefix)
-        teams = read_team_files(spark, folders[1])
-        return spark.sql(_LEAGUE_COVERAGE, args={"prefix": tables.prefix}, teams=teams)
+        return spark.sql(
+            _LEAGUE_COVERAGE,
+            args={"prefix": tables.prefix},
+            seasons=read_team_season_files(spark, folders[0]),
+            teams=read_team_files(spark, folders[1]),
+        )
 
 
 def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
