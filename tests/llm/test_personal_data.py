@@ -60,6 +60,13 @@ def test_odd_rows_and_random_text_agree_with_plain_patterns(spark):
     assert [row["clean"] for row in rows if row["text"] == OVERLAPPING] == ["[PHONE], [EMAIL]!"]
 
 
+def test_a_long_contact_list_keeps_all_that_is_between_its_addresses(spark):
+    line = "\ufeff\U0001f600 \x00 {}\ufeff\ufffe;\n"
+    docs = [Doc(1, line.format("kim@example.org") * 50_000), Doc(2, "kim@example.org")]
+    cleaned = {row.doc_id: row.text for row in sanitise(frame(spark, docs)).collect()}
+    assert cleaned == {1: line.format("[EMAIL]") * 50_000, 2: "[EMAIL]"}
+
+
 @pytest.mark.parametrize(("needs_second_text", "name"), [(True, "Zebedee"), (False, "[TERM]")])
 def test_disclosing_terms_are_generalised_or_removed(spark, needs_second_text, name):
     texts = {

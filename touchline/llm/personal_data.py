@@ -11,6 +11,7 @@ share among the occurrences of *t*. A disclosing term is generalised to its firs
 removed if those disclose the entity as well.
 """
 
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -99,15 +100,26 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced; a span that lies within earlier ones just vanishes."""
+    """The text with each span replaced; a span that lies within earlier ones just vanishes.
 
-    def up_to_end(span: Column) -> Column:
-        gap = F.greatest(span["start"] - span["resume"], F.lit(0))
-        between = F.substring(text, span["resume"] + 1, gap)
-        return F.when(span["end"] > span["resume"], F.concat(between, span["replacement"]))
+    The text is cut as UTF-32, where a position is found without a scan from the start, so the time
+    is linear however many spans there are.
+    """
+
+    def rebuilt(wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            part = F.substring(wide, 4 * start + 1, 4 * F.greatest(end - start, F.lit(0)))
+            # The decoder drops a leading byte order mark, which must not be one of the text's.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
+
+        def up_to_end(span: Column) -> Column:
+            replaced = F.concat(between(span["resume"], span["start"]), span["replacement"])
+            return F.when(span["end"] > span["resume"], replaced)
+
+        rest = between(F.array_max(spans["end"]), F.shiftright(F.length(wide), 2))
+        return F.concat(F.array_join(F.transform(spans, up_to_end), ""), rest)
 
-    rest = F.substr(text, F.array_max(spans["end"]) + 1)
-    changed = F.concat(F.array_join(F.transform(spans, up_to_end), ""), rest)
+    changed = F.transform(F.array(F.encode(text, "UTF-32")), rebuilt)[0]
     return F.when(F.size(spans) > 0, changed).otherwise(text)
 
 
