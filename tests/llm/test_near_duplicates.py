@@ -50,6 +50,16 @@ def test_no_link_is_lost_in_crowded_lists_or_at_the_threshold(spark):
     assert_rows(near_duplicate_groups(rows, Similarity(shingle_words=2), block_nodes=4), expected)
 
 
+def test_a_chain_of_very_long_texts_stays_linked_across_blocks(spark):
+    words = prose(30, 60_000).split()
+    # Neighbours share 82% of their shingles, but only 76% at the one wider step.
+    starts = [0, 3000, 6000, 9000, 12_000, 16_000, 19_000, 22_000, 25_000]
+    docs = [Doc(start, " ".join(words[start : start + 30_000])) for start in starts]
+    grouped = near_duplicate_groups(frame(spark, docs), block_nodes=3)
+    expected = [(start, 0 if start < 16_000 else 16_000) for start in starts]
+    assert_rows(grouped.select("doc_id", "component_id"), expected)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     groups = {frozenset(group) for group in plain.near_copies(ODD_DOCS, width=5)[1]}
     expected = [

@@ -139,14 +139,10 @@ def confirmed_links(
     similarity: Similarity, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A link between leaders for each set that exact Jaccard similarity connects in its tile."""
-    for batch in whole_groups(batches, "tile"):
-        texts, leaders, sizes = batch["text"], batch["leader"].to_numpy(), batch["size"].to_numpy()
-        sets, parities = [], np.zeros((len(batch), _PARITY_WORDS), np.uint64)
-        for part in slices(texts):
-            values, offsets = shingle_sets(texts[part], similarity.shingle_words)
-            sets += np.split(values, offsets[1:-1])
-            places = owners(offsets) * _PARITY_WORDS + ((values >> 6) % _PARITY_WORDS).view("i8")
-            np.bitwise_xor.at(parities[part].ravel(), places, np.uint64(1) << (values & 63))
+    for batch in whole_groups(_as_sets(similarity, batches), "tile"):
+        leaders, sizes = batch["leader"].to_numpy(), batch["size"].to_numpy()
+        sets = np.split(batch["set"].flatten().to_numpy(), offsets_of(sizes)[1:-1])
+        parities = batch["parities"].flatten().to_numpy().reshape(-1, _PARITY_WORDS)
 
         def are_near(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             """Every differing parity bit proves a value that is not shared, which settles most."""
@@ -163,6 +159,23 @@ def confirmed_links(
         yield pa.record_batch({"node": links[0], "neighbour": links[1]})
 
 
+def _as_sets(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace every ``text`` by its ``set`` and by the ``parities`` of its counts in hash bins."""
+    for batch in batches:
+        for at in slices(batch["text"]):
+            rows = batch[at]
+            values, offsets = shingle_sets(rows["text"], similarity.shingle_words)
+            parities = np.zeros(len(rows) * _PARITY_WORDS, np.uint64)
+            places = owners(offsets) * _PARITY_WORDS + ((values >> 6) % _PARITY_WORDS).view("i8")
+            np.bitwise_xor.at(parities, places, np.uint64(1) << (values & 63))
+            parities = pa.FixedSizeListArray.from_arrays(parities, _PARITY_WORDS)
+            yield (
+                rows.drop_columns("text")
+                .append_column("set", list_array(values, offsets))
+                .append_column("parities", parities)
+            )
+
+
 def _connect(
     batch: pa.RecordBatch,
     similarity: Similarity,

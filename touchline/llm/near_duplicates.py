@@ -11,7 +11,7 @@ One hash function maps every document to a set of shingles, whose k smallest val
 Steps 3 and 4 work on *tiles* of bounded size and return a row per node, never per pair. A list too
 crowded for a tile is not dropped. Its near copies are mostly united by a first pass over random
 blocks of it. After that only nodes of different groups need to meet, and pairs of blocks cover
-all those meetings.
+all those meetings. Likewise, a likely group of very long texts is verified in pairs of blocks.
 """
 
 from functools import partial
@@ -42,6 +42,9 @@ from touchline.sources.scratch import (
 
 BLOCK_NODES = 256
 
+# A block has room for this many shingles per node, which is 32 MB of hashes by default.
+_SHINGLES_PER_NODE = 1 << 14
+
 # A few independent divisions of a group into blocks almost always connect it.
 _FIRST_PASS_LISTS = 3
 _ROUNDING = 1e-6
@@ -168,7 +171,7 @@ class _Search:
         likely = _by_tile(sketches).mapInArrow(
             partial(likely_groups, self.similarity), "tile long, node long, leader long, size long"
         )
-        likely, member_count = materialize_counted(likely.distinct())
+        likely, member_count = materialize_counted(self._within_memory(likely.distinct()))
         if not member_count:
             return likely.selectExpr("node", "leader AS neighbour"), 0
         wanted = nodes.join(likely, "node", "left_semi").select("key", "node")
@@ -187,6 +190,19 @@ class _Search:
         is_near = F.col("ratio") >= self.similarity.threshold - _ROUNDING
         return tiles.withColumn("ratio", ratio).where(is_near).drop("ratio")
 
+    def _within_memory(self, groups: DataFrame) -> DataFrame:
+        """Cut the groups with too many shingles into blocks, and make each pair of those a tile."""
+        group = Window.partitionBy("tile")
+        before = F.sum("size").over(group.orderBy("node")) - F.col("size")
+        tile = F.xxhash64("tile", F.least("own", "other"), F.greatest("own", "other"))
+        return (
+            groups.withColumn("own", F.floor(before / (self.block * _SHINGLES_PER_NODE)))
+            .withColumn("blocks", F.collect_set("own").over(group))
+            .withColumn("other", F.explode("blocks"))
+            .where("own != other OR size(blocks) = 1")
+            .select(tile.alias("tile"), "node", "leader", "size")
+        )
+
     def _block_pairs(self, postings: DataFrame) -> DataFrame:
         """Pair every block of outsiders with every other block; the main group's come last."""
         outer, inner = self._blocks_for("outsiders"), self._blocks_for("insiders")
