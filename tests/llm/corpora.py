@@ -24,7 +24,7 @@ SCHEMA = pa.schema(zip(Doc._fields, [pa.int64(), *[pa.string()] * 3, pa.int64()]
 # Names that the operators use for working columns, and one that needs quoting.
 CLASHING = (
     "key node leader count first digest starts ends rank hash start end kind value weight band "
-    "token label text_hash place range topic cell tile trip a.b"
+    "token label text_hash place range topic cell tile trip _position _salt _slice a.b"
 ).split()
 
 

@@ -31,7 +31,7 @@ from touchline.llm.tables import (
     unused_name,
     with_lookup,
 )
-from touchline.operators.ordered import first_row
+from touchline.operators.ordered import first_row, first_rows
 from touchline.sources.scratch import (
     materialize,
     materialize_and_measure,
@@ -86,13 +86,14 @@ def drop_near_duplicates(
         .where("count > 1 OR NOT is_first")
     )
     release(grouped)
-    key, is_first = unused_name(), unused_name()
+    key, is_first, position = unused_name(), unused_name(), unused_name()
     judged = with_lookup(docs, row_key(), surplus, lambda found: {is_first: found["is_first"]})
     staying = judged.where(F.isnull(is_first))
     if not surplus.where("is_first").isEmpty():
         repeated = judged.where(F.col(is_first)).withColumn(key, row_key())
         content = F.xxhash64(F.struct("*").cast("string"))
-        staying = staying.union(first_row(repeated, [key], [content]).drop(key))
+        firsts = first_rows(repeated, [key], [content], 1, position)
+        staying = staying.union(firsts.drop(key, position))
     return staying.drop(is_first)
 
 
