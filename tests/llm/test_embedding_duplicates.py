@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.llm import plain
 from tests.llm.corpora import columns_of, in_order, with_clashing_columns, without_clashing_columns
+from tests.traffic import shuffled_bytes
 from touchline.llm import cover_tree, duckdb_sql, queries
 from touchline.llm.cover_tree import CoverTree, chord, directions, link_trees
 from touchline.llm.embedding_duplicates import near_duplicate_vectors
@@ -85,3 +86,18 @@ def test_huge_and_tiny_vectors_keep_their_direction():
     assert directions(np.array([[3e300, 4e300], [3e-300, 4e-300]])) == pytest.approx(
         np.array([[0.6, 0.8]] * 2)
     )
+
+
+def test_trees_are_not_shuffled_once_per_partner(spark):
+    vectors = np.random.default_rng(3).normal(size=(1200, 64))
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), ["vec_id", "embedding"])
+    sent = shuffled_bytes(spark, lambda: near_duplicate_vectors(rows, block_vectors=50))
+    assert sent < 3 * vectors.nbytes
+
+
+def test_stored_trees_keep_every_bit():
+    doubles = clustered(200, 64, 1)
+    trees = tree_of(doubles), tree_of(doubles.astype(np.float32).astype(np.float64))
+    for tree in trees:
+        assert np.array_equal(CoverTree.from_bytes(tree.to_bytes()).vectors, tree.vectors)
+    assert len(trees[1].to_bytes()) < 0.6 * len(trees[0].to_bytes())

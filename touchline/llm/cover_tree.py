@@ -75,13 +75,16 @@ class CoverTree:
         return cls(ids[order], weights[order], rescaled(vectors)[order], bounds, radii)
 
     def to_bytes(self) -> bytes:
-        """The tree as one value of a table."""
-        return pickle.dumps((self.ids, self.weights, self.vectors, self.bounds, self.radii))
+        """The tree as one value of a table, in single precision if that loses nothing."""
+        narrow = self.vectors.astype(np.float32)
+        vectors = narrow if np.array_equal(narrow, self.vectors) else self.vectors
+        return pickle.dumps((self.ids, self.weights, vectors, self.bounds, self.radii))
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> "CoverTree":
         """The reverse of :meth:`to_bytes`."""
-        return cls(*pickle.loads(stored))
+        ids, weights, vectors, bounds, radii = pickle.loads(stored)
+        return cls(ids, weights, vectors.astype(np.float64), bounds, radii)
 
     def span(self, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the vectors of some nodes start and end."""

@@ -2,8 +2,9 @@
 
 The top level divides the distinct vectors into *cells* around a bounded number of centres. Cells
 are cut into blocks, and one task builds the lower levels over each block. Pairs of cells whose
-covering radii rule out a link are pruned before any shuffle; the remaining pairs of blocks are
-traversed side by side. Tasks return counts and one link per vector, not the pairs themselves.
+covering radii rule out a link are pruned; the remaining pairs of blocks are traversed side by side.
+Every tree is stored once and read where it is needed, so disk use stays in proportion to the input.
+Tasks return counts and one link per vector, not the pairs themselves.
 
 How much is pruned depends on the data. Vectors that fill many dimensions evenly leave the upper
 levels little to prune, and then the work of any exact method grows with the square of their number.
@@ -100,19 +101,16 @@ def _links(nodes: DataFrame, node_count: int, threshold: float, block_vectors: i
 
     spark = nodes.sparkSession
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / block_vectors))
+    near_cells = spark.createDataFrame(_near_cells(cells, centres, threshold))
     trees = materialize(
         placed.join(F.broadcast(spark.createDataFrame(cells)), "cell")
         .withColumns({"length": F.size("embedding"), "part": part})
         .groupBy("length", "cell", "part")
         .applyInArrow(build, "length int, cell long, part long, tree binary")
-    ).selectExpr("struct(length, cell, part) AS block", "tree")
-    near_cells = spark.createDataFrame(_near_cells(cells, centres, threshold))
-    return (
-        _block_pairs(trees.select("block"), near_cells)
-        .join(trees.hint("merge"), "block")
-        .join(trees.toDF("other", "other_tree").hint("merge"), "other")
-        .selectExpr("tree", "other_tree", "block = other AS same")
-        .mapInArrow(partial(_traverse, threshold), "node long, neighbour long, links long")
+        .join(F.broadcast(near_cells), "cell")
+    )
+    return _tree_pairs(trees).mapInArrow(
+        partial(_traverse, threshold), "node long, neighbour long, links long"
     )
 
 
@@ -141,20 +139,24 @@ def _with_cell(nodes: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def _near_cells(cells: pa.Table, centres: np.ndarray, threshold: float) -> pa.Table:
-    """The pairs among the at most :data:`MAX_CELLS` cells that their radii do not keep apart."""
+    """Each of the at most :data:`MAX_CELLS` cells, with those that their radii leave ``near``."""
     numbers, reach = cells["cell"].to_numpy(), cells["reach"].to_numpy()
     gaps = chord(centres[numbers] @ centres[numbers].T) - reach - reach[:, None]
-    first, second = numbers[np.array(np.nonzero(gaps <= chord(threshold) + _ROUNDING))]
-    return pa.table({"cell": first, "other_cell": second}).filter(first <= second)
+    near = [numbers[close] for close in gaps <= chord(threshold) + _ROUNDING]
+    return pa.table({"cell": numbers, "near": near})
 
 
-def _block_pairs(blocks: DataFrame, near_cells: DataFrame) -> DataFrame:
-    return (
-        blocks.join(near_cells, F.expr("block.cell = cell"))
-        .join(blocks.toDF("other"), F.expr("other.cell = other_cell"))
-        .where("block.length = other.length AND block <= other")
-        .select("block", "other")
-    )
+def _tree_pairs(trees: DataFrame) -> DataFrame:
+    """Every two stored trees that may hold a link, once.
+
+    A task reads one split of the table against another. A join by keys would instead write a copy
+    of a tree to the shuffle for each of its partners.
+    """
+    blocks = trees.selectExpr("struct(length, cell, part) AS block", "tree", "near")
+    others = blocks.selectExpr("block AS other", "tree AS other_tree")
+    may_link = "block.length = other.length AND block <= other AND array_contains(near, other.cell)"
+    pairs = blocks.join(others.hint("shuffle_replicate_nl"), F.expr(may_link))
+    return pairs.selectExpr("tree", "other_tree", "block = other AS same")
 
 
 def _traverse(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
