@@ -1,10 +1,27 @@
 """Sparse linear systems with one equation per node of a weighted graph."""
 
-from pyspark.sql import DataFrame
+import math
+import pickle
+from functools import partial
+
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators import linear_blocks
 from touchline.operators.graph import Graph
-from touchline.sources.scratch import materialize, materialize_and_measure, release
+from touchline.operators.skew import tasks_for
+from touchline.sources.scratch import materialize, release, scratch_scope
+
+# The steps travel with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(linear_blocks)
+
+BLOCK_EDGES = 1_000_000
+
+# After this many steps the blocks are stored, which bounds what a lost executor costs.
+STEPS_PER_TABLE = 32
+
+_PACKED = "block int, arrays binary"
 
 
 class ConvergenceError(RuntimeError):
@@ -18,60 +35,83 @@ def solve(
 
     Edges must run both ways, and each diagonal must exceed its node's weights by a positive
     ``margin``. The method is conjugate gradients with the diagonal as preconditioner, in the form
-    of Chronopoulos and Gear (1989), whose inner products are all taken while one table is written.
+    of Chronopoulos and Gear (1989), whose inner products are all taken in one pass.
     It stops once the residuals prove that no solution is off by more than ``tolerance``.
+
+    Nodes and edges stay cached in blocks, and a step shuffles at most one number per edge.
     """
-    measures = {
-        "energy": F.expr("sum(residual * residual / diagonal)"),
-        "curvature": F.expr("sum((residual - received) * residual / diagonal)"),
-        "error_bound": F.expr("coalesce(max(abs(residual) / allowance), 0)"),
-    }
-    with graph.sending() as send:
-        # Residuals equal to the margins move no solution by more than 1, and neither do residuals
-        # equal to what the margins pass on. Their mean allows a hub as much as its size calls for.
-        passed_on = send(equations).selectExpr("neighbour", "weight * margin / diagonal")
-        stored = materialize(_with_received(equations, passed_on))
-        state = stored.selectExpr(
-            "node",
-            "diagonal",
-            "(margin + received) / 2 AS allowance",
-            "0D AS solution",
-            "double(target) AS residual",
-            "0D AS direction",
-            "0D AS effect",
-        )
-        energy, step = float("inf"), 1.0
-        for _ in range(max_iterations):
-            pulls = send(state).selectExpr("neighbour", "weight * residual / diagonal")
-            earlier = stored
-            stored, measured = materialize_and_measure(_with_received(state, pulls), **measures)
-            release(earlier)
-            if measured["error_bound"] <= tolerance:
-                return stored.select("node", "solution")
-            momentum, energy = measured["energy"] / energy, measured["energy"]
-            step = energy / (measured["curvature"] - momentum * energy / step)
-            state = _advance(stored, momentum, step)
+    spark = equations.sparkSession
+    busy_cores = min(tasks_for(spark, graph.edge_count), spark.sparkContext.defaultParallelism)
+    count = max(busy_cores, math.ceil(graph.edge_count / BLOCK_EDGES))
+    cached: list[RDD] = []
+
+    def unpacked(table: DataFrame) -> RDD:
+        return table.rdd.map(tuple).partitionBy(count).mapValues(pickle.loads)
+
+    def with_received(blocks: RDD) -> RDD:
+        letters = blocks.flatMap(linear_blocks.letters).partitionBy(count)
+        blocks = blocks.cogroup(letters, count).mapValues(linear_blocks.receive)
+        cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        return blocks
+
+    with scratch_scope() as keep:
+        try:
+            stored = materialize(_packed_blocks(equations, graph, count))
+            state = with_received(unpacked(stored)).mapValues(linear_blocks.start)
+            energy, step = float("inf"), 1.0
+            for iteration in range(1, max_iterations + 1):
+                state = with_received(state)
+                measured = state.values().map(linear_blocks.measures).collect()
+                while len(cached) > 1:
+                    cached.pop(0).unpersist()
+                if all(error_bound <= tolerance for *_, error_bound in measured):
+                    return keep(materialize(_solutions(state, equations)))
+                new_energy, curvature, _ = map(math.fsum, zip(*measured))
+                momentum, energy = new_energy / energy, new_energy
+                step = energy / (curvature - momentum * energy / step)
+                state = state.mapValues(partial(linear_blocks.advance, momentum, step))
+                if iteration % STEPS_PER_TABLE == 0:
+                    packed = spark.createDataFrame(state.mapValues(pickle.dumps), _PACKED)
+                    earlier, stored = stored, materialize(packed)
+                    release(earlier)
+                    state = unpacked(stored)
+        finally:
+            for blocks in cached:
+                blocks.unpersist()
     raise ConvergenceError(f"not within {tolerance} after {max_iterations} iterations")
 
 
-def _with_received(state: DataFrame, messages: DataFrame) -> DataFrame:
-    """Add to every node the sum that it has ``received`` in messages of a node and an amount."""
-    sums = messages.toDF("node", "amount").groupBy("node").agg(F.expr("sum(amount) AS amount"))
-    # The sums are partitioned by node already, so a broadcast would only add a stage.
-    joined = state.join(sums.hint("merge"), "node", "left")
-    return joined.selectExpr("* EXCEPT (amount)", "coalesce(amount, 0) AS received")
-
-
-def _advance(state: DataFrame, momentum: float, step: float) -> DataFrame:
-    """Step along the new search direction; ``effect`` is the matrix times that direction."""
-    direction = f"(residual / diagonal + {momentum}D * direction)"
-    effect = f"(residual - received + {momentum}D * effect)"
-    return state.selectExpr(
-        "node",
-        "diagonal",
-        "allowance",
-        f"solution + {step}D * {direction} AS solution",
-        f"residual - {step}D * {effect} AS residual",
-        f"{direction} AS direction",
-        f"{effect} AS effect",
+def _packed_blocks(equations: DataFrame, graph: Graph, count: int) -> DataFrame:
+    """Deal the nodes into ``count`` blocks. A hub's edges go to their other ends' blocks."""
+
+    def block_of(end: str) -> Column:
+        return F.pmod(F.xxhash64(end), F.lit(count)).cast("int")
+
+    def rank(end: str, other_end: str) -> Column:
+        is_hub = graph.hubs.include([end]) if graph.hubs else F.lit(False)
+        lot = F.xxhash64(end, other_end)
+        return F.struct(is_hub.alias("hub"), lot.alias("lot"), F.col(end).alias("id"))
+
+    own_rank, other_rank = rank("node", "neighbour"), rank("neighbour", "node")
+    ends = block_of("node").alias("block"), block_of("neighbour").alias("other"), "node"
+    edges = graph.edges.selectExpr("bigint(node) node", "bigint(neighbour) neighbour", "weight")
+    # A held edge acts both ways, so a loop would count twice.
+    weight = F.expr("double(weight) / IF(node = neighbour, 2, 1) AS weight")
+    held = edges.where(own_rank <= other_rank).select(*ends, "neighbour", weight)
+    lent = edges.where(own_rank >= other_rank).select(*ends).distinct()
+    numbers = [f"double({name}) AS {name}" for name in ("diagonal", "margin", "target")]
+    nodes = equations.selectExpr("bigint(node) AS node", *numbers).select("*", ends[0])
+    by_block = held.unionByName(lent, allowMissingColumns=True).groupBy("block")
+    return (
+        nodes.groupBy("block")
+        .cogroup(by_block)
+        .applyInArrow(lambda own, links: linear_blocks.build(count, own, links), _PACKED)
     )
+
+
+def _solutions(blocks: RDD, equations: DataFrame) -> DataFrame:
+    arrays = blocks.values().map(lambda block: (block["node"].tolist(), block["solution"].tolist()))
+    schema = "node array<long>, solution array<double>"
+    packed = equations.sparkSession.createDataFrame(arrays, schema, verifySchema=False)
+    rows = packed.selectExpr("inline(arrays_zip(node, solution))")
+    return rows.withColumn("node", F.col("node").cast(equations.schema["node"].dataType))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchline.functions.calendar import SeasonNaming, season_of
 from touchline.operators.ordered import first_row
 from touchline.operators.skew import HeavyKeys
+from touchline.sources.sieve import Sieve
 
 TEAM_IDS = ["home_team_id", "away_team_id"]
 SCORES = ["home_score", "away_score"]
@@ -27,8 +28,19 @@ def first_reports(feed: DataFrame) -> DataFrame:
     return first_row(feed, ["match_id"], [F.asc("received_at")])
 
 
-def latest_reports(feed: DataFrame) -> DataFrame:
-    """The latest report of every match."""
+def repeated_matches(feed: DataFrame) -> Sieve:
+    """The sieve for the matches that have several reports."""
+    return Sieve.of_repeated(feed, ["match_id"])
+
+
+def latest_reports(feed: DataFrame, repeated: Sieve | None = None) -> DataFrame:
+    """The latest report of every match.
+
+    Given the feed's :func:`repeated_matches`, those with a single report are not shuffled.
+    """
+    if repeated:
+        several, single = repeated.split(feed)
+        return single.unionByName(latest_reports(several))
     return first_row(feed, ["match_id"], [F.desc("received_at")])
 
 
@@ -37,9 +49,9 @@ def proper_matches(reports: DataFrame) -> DataFrame:
     return _with_result(reports, "end").where(F.col("home_team_id") != F.col("away_team_id"))
 
 
-def played_matches(feed: DataFrame) -> DataFrame:
+def played_matches(feed: DataFrame, repeated: Sieve | None = None) -> DataFrame:
     """Every match once, unless its latest report voids it or lacks a team, score or kick-off."""
-    return proper_matches(latest_reports(feed))
+    return proper_matches(latest_reports(feed, repeated))
 
 
 def appearances(matches: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.leagues import league_matches, with_league
-from touchline.operators.matches import busy_teams, played_matches
+from touchline.operators.matches import busy_teams, played_matches, repeated_matches
 from touchline.ratings import match_elo, match_graph, season_elo
+from touchline.sources.scratch import release
 from touchline.sources.warehouse import read_feed, read_teams
 
 
@@ -22,7 +23,11 @@ def global_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season ratings from wins and losses that allow for the strength of the opponents."""
-    return match_graph.colley_ratings(_played(spark, data_dir))
+    feed = read_feed(spark, data_dir)
+    repeated = repeated_matches(feed)
+    ratings = match_graph.colley_ratings(played_matches(feed, repeated))
+    release(repeated.bitmaps)
+    return ratings
 
 
 def team_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
