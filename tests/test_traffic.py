@@ -10,6 +10,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.traffic import shuffled_bytes
 from tests.warehouses import Report, Team, write_warehouse
+from touchline.models import queries as models
 from touchline.operators import linear
 from touchline.operators.graph import Graph
 from touchline.operators.matches import latest_reports, repeated_matches
@@ -81,3 +82,7 @@ def test_blocks_solve_a_system_with_a_hub_and_a_loop(spark, monkeypatch, scratch
 
 def test_rating_steps_shuffle_only_amounts(bytes_per_match):
     assert bytes_per_match(ratings.schedule_adjusted_ratings) < 220
+
+
+def test_surprises_move_the_matches_once_per_side(bytes_per_match):
+    assert bytes_per_match(models.unusual_result_scores) < 400

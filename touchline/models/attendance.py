@@ -1,5 +1,6 @@
 """A model of the logarithm of the crowd: the host's level plus effects of visitor and time slot."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.matches import TEAM_IDS
 from touchline.operators.skew import NO_HEAVY_KEYS, HeavyKeys
+from touchline.operators.team_values import with_team_values
 from touchline.sources.scratch import materialize, materialize_and_measure
 
 # The weight, in matches, with which each estimate is pulled toward its default.
@@ -48,16 +50,20 @@ class CrowdModel:
         slots = effects.where(F.isnotnull("slot")).selectExpr("slot", "effect AS timing")
         return cls(overall_level, hosts, visitors, slots, busy)
 
-    def predict(self, fixtures: DataFrame) -> DataFrame:
-        """Add ``predicted_attendance``, from the teams and the kick-off alone."""
+    def predict(self, fixtures: DataFrame, also: Sequence[DataFrame] = ()) -> DataFrame:
+        """Add ``predicted_attendance``, from the teams and the kick-off alone.
+
+        The same joins ``also`` add the values of further tables of hosts or of visitors.
+        """
         level = F.coalesce("level", F.lit(self.overall_level))
         crowd = F.exp(level + F.zeroifnull("pull") + F.zeroifnull("timing"))
         hours_of_week = F.broadcast(self.slots)
-        hosted = self.busy.join(fixtures.select("*", _slot()), self.hosts, ["home_team_id"], "left")
+        tables = [self.hosts, self.visitors, *also]
+        added = [name for table in also for name in table.columns if name not in TEAM_IDS]
         return (
-            self.busy.join(hosted, self.visitors, ["away_team_id"], "left")
+            with_team_values(fixtures.select("*", _slot()), tables, self.busy)
             .join(hours_of_week, "slot", "left")
-            .select(*fixtures.columns, crowd.alias("predicted_attendance"))
+            .select(*fixtures.columns, *added, crowd.alias("predicted_attendance"))
         )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.matches import SCORES, TEAM_IDS, appearances
 from touchline.operators.skew import NO_HEAVY_KEYS, HeavyKeys
+from touchline.operators.team_values import with_team_values
 from touchline.sources.scratch import materialize, materialize_and_measure, release
 
 # Scores outside this range are taken for entry errors and teach a model nothing.
@@ -68,13 +69,25 @@ class GoalModel:
 
     def expected_goals(self, fixtures: DataFrame) -> DataFrame:
         """Add ``expected_home_goals`` and ``expected_away_goals``; new teams count as average."""
+        return self._with_factors(fixtures).select(*fixtures.columns, *self.rates())
+
+    def team_values(self) -> list[DataFrame]:
+        """The factors of hosts and those of visitors."""
+        return [
+            self.factors.toDF(f"{side}_team_id", f"{side}_attack", f"{side}_defence")
+            for side in ("home", "away")
+        ]
+
+    def rates(self) -> list[Column]:
+        """The expected goals of both sides, for fixtures that have the :meth:`team_values`."""
+        home_form = F.expr("nvl(home_attack, 1D) * nvl(away_defence, 1D)")
+        away_form = F.expr("nvl(away_attack, 1D) * nvl(home_defence, 1D)")
         rates = {
-            "expected_home_goals": self.home_mean * F.expr("home_attack * away_defence"),
-            "expected_away_goals": self.away_mean * F.expr("away_attack * home_defence"),
+            "expected_home_goals": self.home_mean * home_form,
+            "expected_away_goals": self.away_mean * away_form,
         }
         lowest, highest = (F.lit(bound) for bound in _RATE_RANGE)
-        kept = [F.least(F.greatest(rate, lowest), highest).alias(n) for n, rate in rates.items()]
-        return self._with_factors(fixtures).select(*fixtures.columns, *kept)
+        return [F.least(F.greatest(rate, lowest), highest).alias(n) for n, rate in rates.items()]
 
     def outcome_probabilities(self, fixtures: DataFrame) -> DataFrame:
         """Add ``p_home``, ``p_draw`` and ``p_away``, taking the scores to be independent."""
@@ -102,11 +115,8 @@ class GoalModel:
         )
 
     def _with_factors(self, fixtures: DataFrame) -> DataFrame:
-        for side in ("home", "away"):
-            team, names = f"{side}_team_id", [f"{side}_attack", f"{side}_defence"]
-            factors = self.factors.toDF(team, *names)
-            fixtures = self.busy.join(fixtures, factors, [team], "left").fillna(1.0, names)
-        return fixtures
+        names = ["home_attack", "home_defence", "away_attack", "away_defence"]
+        return with_team_values(fixtures, self.team_values(), self.busy).fillna(1.0, names)
 
     def _rescaled(self, pairings: DataFrame) -> DataFrame:
         home, away = f"{self.home_mean}D", f"{self.away_mean}D"

@@ -12,7 +12,14 @@ from touchline.models import surprise, team_profiles
 from touchline.models.attendance import CrowdModel
 from touchline.models.goals import GoalModel
 from touchline.models.title_odds import title_odds
-from touchline.operators.matches import SCORES, TEAM_IDS, busy_teams, played_matches, scored_reports
+from touchline.operators.matches import (
+    SCORES,
+    TEAM_IDS,
+    busy_teams,
+    played_matches,
+    repeated_matches,
+    scored_reports,
+)
 from touchline.operators.skew import HeavyKeys
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import read_feed, read_teams
@@ -68,7 +75,8 @@ def team_scoring_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_result_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How surprising each result and crowd is; rows with a ``suspect`` are likely entry errors."""
-    matches = played_matches(read_feed(spark, data_dir))
+    feed = read_feed(spark, data_dir)
+    matches = played_matches(feed, repeated_matches(feed))
     return surprise.surprises(matches, read_teams(spark, data_dir))
 
 

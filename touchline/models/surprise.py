@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from touchline.models.attendance import CrowdModel
 from touchline.models.goals import GoalModel
-from touchline.operators.matches import busy_teams
+from touchline.operators.matches import TEAM_IDS, busy_teams
+from touchline.operators.team_values import TeamNumbers
 from touchline.schemas import REPORT_VALUES
 from touchline.sources.scratch import materialize
 
@@ -22,7 +23,9 @@ def surprises(matches: DataFrame, teams: DataFrame, threshold: float = 5.0) -> D
 
     The spread of crowds is taken from the median error, which the errors sought cannot inflate.
     """
-    matches = materialize(matches.select("match_id", *REPORT_VALUES))
+    numbers = TeamNumbers.of(matches, teams)
+    matches = materialize(numbers.replace(matches.select("match_id", *REPORT_VALUES)))
+    teams = numbers.replace(teams, ["team_id"])
     busy = busy_teams(matches)
     goals = GoalModel.fit(matches, weight=F.lit(1.0), sweeps=2, busy=busy)
     crowds = CrowdModel.fit(matches, teams, weight=F.lit(1.0), busy=busy)
@@ -34,8 +37,12 @@ def surprises(matches: DataFrame, teams: DataFrame, threshold: float = 5.0) -> D
     score, crowd = F.col("score_surprise"), F.col("crowd_surprise")
     surprise = F.greatest(score, crowd)
     suspect = F.when(surprise > threshold, F.when(crowd > score, "attendance").otherwise("score"))
+    ids = {side: f"original_{side}" for side in TEAM_IDS}
+    originals = [numbers.originals(side, name) for side, name in ids.items()]
     return (
-        crowds.predict(goals.expected_goals(matches))
+        crowds.predict(matches, also=[*goals.team_values(), *originals])
+        .withColumns({side: F.col(name) for side, name in ids.items()})
+        .select(*matches.columns, *goals.rates(), "predicted_attendance")
         .withColumns(
             {
                 "score_surprise": F.greatest(_score_surprise("home"), _score_surprise("away")),
