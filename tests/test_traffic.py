@@ -17,6 +17,7 @@ from touchline.operators.matches import latest_reports, repeated_matches
 from touchline.ratings import queries as ratings
 from touchline.sources import sieve
 from touchline.sources.warehouse import read_feed
+from touchline.streaming import queries as streaming
 
 MATCHES = 20_000
 
@@ -86,3 +87,7 @@ def test_rating_steps_shuffle_only_amounts(bytes_per_match):
 
 def test_surprises_move_the_matches_once_per_side(bytes_per_match):
     assert bytes_per_match(models.unusual_result_scores) < 400
+
+
+def test_a_fixture_is_on_one_side_of_one_join(bytes_per_match):
+    assert bytes_per_match(streaming.stream_return_legs) < 350

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.sources.folders import FolderError, find_paths, finished_subfolders, resolve
+from touchline.sources.parquet import COMPACT_FILES
+from touchline.sources.sieve import Sieve
 
 PARTS = 16
 
@@ -68,6 +70,20 @@ class KeyedTable:
         rows = rows.join(matching, matching.columns, "left_semi")
         return self._visible(self._merged(rows, len(folders)))
 
+    def read_sifted(self, matching: DataFrame, before: str | None = None) -> DataFrame:
+        """Like :meth:`read`, but with the rows of a few other keys as well.
+
+        In return, stored rows are picked without a shuffle, however many keys are asked for.
+        """
+        numbers = self._batch_numbers()
+        folders = self._folders(0, numbers.get(before, len(numbers)))
+        if not folders:
+            return self.read(before)
+        rows = self._load(self._parts(folders, matching))
+        keys = [F.col(name).cast(rows.schema[name].dataType) for name in matching.columns]
+        rows, _ = Sieve.of(matching.select(*keys), matching.columns).split(rows)
+        return self._visible(self._merged(rows, len(folders)))
+
     def is_new(self) -> bool:
         """Tell whether no batch has been applied yet."""
         return not self._batch_numbers()
@@ -214,5 +230,5 @@ class KeyedTable:
             ordered = rows.select("*", self._part()).sortWithinPartitions(_PART, *self.keys)
             writer = ordered.write.partitionBy(_PART).option("partitionOverwriteMode", "static")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(folder)
+        writer.options(**COMPACT_FILES).mode("overwrite").parquet(folder)
         self._own_folders.add(folder)

@@ -2,6 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+# Team ids are long and recur far apart. Parquet gives up a column's dictionary at 1 MB, or if its
+# first 20,000 values hardly repeat, and from then on spells out the id in every row.
+COMPACT_FILES = {
+    "compression": "zstd",
+    "parquet.dictionary.page.size": str(16 << 20),
+    "parquet.page.size": str(8 << 20),
+    "parquet.page.row.count.limit": "200000",
+}
+
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` in place of the table in ``folder`` and return the stored table."""

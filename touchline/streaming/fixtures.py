@@ -100,30 +100,43 @@ class ReturnLegStream(StreamJob):
         return self.pairs.read()
 
     def _pair(self, batch: str, new_fixtures: DataFrame) -> None:
-        """A new fixture takes every return leg, and the first legs of earlier micro-batches."""
-        kickoff, wait = F.col("match_date"), _days(self.max_days)
-        new_fixtures = new_fixtures.withColumn("period", self._period(kickoff))
+        """New fixtures meet each other and their other legs from earlier micro-batches."""
+        new_fixtures = new_fixtures.withColumn("period", self._period(F.col("match_date")))
         store_state_changes(self.fixtures, batch, new_fixtures)
         new = self.fixtures.written_by(batch)
-
-        def with_periods(start: Column, end: Column) -> DataFrame:
-            periods = F.sequence(self._period(start), self._period(end))
-            return new.withColumn("period", F.explode(periods))
-
-        ahead, behind = with_periods(kickoff, kickoff + wait), with_periods(kickoff - wait, kickoff)
-        later = self.fixtures.read(matching=_other_legs(ahead))
-        earlier = self.fixtures.read(before=batch, matching=_other_legs(behind))
-        self.pairs.apply(batch, self._legs(ahead, later).unionByName(self._legs(earlier, behind)))
-
-    def _legs(self, first_legs: DataFrame, return_legs: DataFrame) -> DataFrame:
-        returns = return_legs.toDF("return_match_id", *reversed(TEAM_IDS), "return_date", "period")
-        wait = F.col("return_date") - F.col("match_date")
+        earlier = self.fixtures.read_sifted(_other_legs(self._within_reach(new)), before=batch)
+        fixtures = new.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+        self.pairs.apply(batch, self._legs(fixtures))
+
+    def _legs(self, fixtures: DataFrame) -> DataFrame:
+        """Of two legs, one is hosted by the smaller id. So a fixture is on one side of the join."""
+        here = fixtures.where("home_team_id < away_team_id")
+        there = self._within_reach(fixtures.where("home_team_id > away_team_id")).toDF(
+            "other_id", *reversed(TEAM_IDS), "other_date", "period", "other_is_new"
+        )
+        wait = F.abs(F.col("other_date") - F.col("match_date"))
+        choices = {
+            "match_id": ("match_id", "other_id"),
+            "home_team_id": TEAM_IDS,
+            "away_team_id": TEAM_IDS[::-1],
+            "match_date": ("match_date", "other_date"),
+            "return_match_id": ("other_id", "match_id"),
+            "return_date": ("other_date", "match_date"),
+        }
+        in_order = [f"IF(match_date < other_date, {a}, {b}) {n}" for n, (a, b) in choices.items()]
         return (
-            first_legs.join(returns, [*TEAM_IDS, "period"])
+            here.join(there, [*TEAM_IDS, "period"])
             .where((wait > _days(0)) & (wait <= _days(self.max_days)))
-            .where("match_id != return_match_id")
+            .where("match_id != other_id AND (is_new OR other_is_new)")
+            .selectExpr(*in_order)
         )
 
+    def _within_reach(self, fixtures: DataFrame) -> DataFrame:
+        """Every fixture once for each ``period`` in which its other legs can lie."""
+        kickoff, wait = F.col("match_date"), _days(self.max_days)
+        periods = F.sequence(self._period(kickoff - wait), self._period(kickoff + wait))
+        return fixtures.withColumn("period", F.explode(periods))
+
     def _period(self, moment: Column) -> Column:
         """Periods are several waits long, so that few fixtures have to look into two of them."""
         return period_number(moment, 4 * self.max_days)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.sources.folders import find_paths
 from touchline.sources.line_tables import export_files
+from touchline.sources.parquet import COMPACT_FILES
 from touchline.sources.text_lines import watch_lines
 from touchline.sources.warehouse import watch_reports
 from touchline.streaming.base import StreamJob
@@ -34,7 +35,8 @@ def replay_feed(
     days = [first + (last + 1 - first) * part // instalments for part in range(instalments + 1)]
     bounds = [F.date_from_unix_date(F.lit(number)).cast("timestamp_ntz") for number in days]
     for start, end in pairwise(bounds):
-        feed.where((received >= start) & (received < end)).write.mode("append").parquet(inbox)
+        instalment = feed.where((received >= start) & (received < end))
+        instalment.write.options(**COMPACT_FILES).mode("append").parquet(inbox)
         job.catch_up(watch_reports(job.spark, inbox), partitions)
     return job.result()
 
