@@ -10,6 +10,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.traffic import shuffled_bytes
 from tests.warehouses import Report, Team, write_warehouse
+from touchline.maintenance import queries as maintenance
 from touchline.models import queries as models
 from touchline.operators import linear
 from touchline.operators.graph import Graph
@@ -91,3 +92,7 @@ def test_surprises_move_the_matches_once_per_side(bytes_per_match):
 
 def test_a_fixture_is_on_one_side_of_one_join(bytes_per_match):
     assert bytes_per_match(streaming.stream_return_legs) < 350
+
+
+def test_an_upsert_does_not_shuffle_untouched_matches(bytes_per_match):
+    assert bytes_per_match(maintenance.match_results_upsert) < 150

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.functions.calendar import moment_literal
 from touchline.maintenance import backfill, current_matches, history, register, restatements, totals
+from touchline.operators.matches import repeated_matches
 from touchline.operators.team_seasons import mean_goals
 from touchline.sources.parquet import replace_table
 from touchline.sources.scratch import materialize, release, scratch_folder
@@ -52,13 +53,18 @@ def match_results_upsert(
     is_stored = F.min("received_at") < moment_literal(since)
     is_pending = ~is_stored | (F.min("received_at") < F.max("received_at"))
     batches = {"history": F.when(is_stored, first), "recent": F.when(is_pending, latest)}
-    by_match = read_feed(spark, data_dir).groupBy("match_id")
+    feed = read_feed(spark, data_dir)
+    repeated = repeated_matches(feed)
+    several, single = repeated.split(feed)
+    by_match = several.groupBy("match_id")
     both = materialize(by_match.agg(*(row.alias(name) for name, row in batches.items())))
 
     table = current_matches.match_table(spark, scratch_folder(spark, "matches"))
-    for name in batches:
-        table.apply(name, both.where(F.isnotnull(name)).select("match_id", f"{name}.*"))
-    release(both)
+    is_early = F.col("received_at") < moment_literal(since)
+    for name, belongs in zip(batches, (is_early, ~is_early)):
+        chosen = both.where(F.isnotnull(name)).select("match_id", f"{name}.*")
+        table.apply(name, single.where(belongs).unionByName(chosen))
+    release(both, repeated.bitmaps)
     return table.effect_of("recent")
 
 

@@ -116,7 +116,16 @@ class KeyedTable:
     def effect_of(self, batch: str) -> DataFrame:
         """The rows just after a batch, with its ``action`` on each: inserted, updated or kept."""
         number = self._batch_numbers()[batch]
-        rows = self._load([*self._folders(0, number), self._batch_folder(number, batch)])
+        earlier, own = self._folders(0, number), [self._batch_folder(number, batch)]
+        if self.summed or not self.keys or len(earlier) != 1:
+            return self._with_actions(self._load(earlier + own), number)
+        # One folder holds each key once, so only the keys of the batch have to be merged.
+        arrived = self._load(own)
+        touched, untouched = Sieve.of(arrived, self.keys).split(self._load(earlier))
+        kept = self._visible(untouched).withColumn("action", F.lit("kept"))
+        return self._with_actions(touched.unionByName(arrived), number).unionByName(kept)
+
+    def _with_actions(self, rows: DataFrame, number: int) -> DataFrame:
         action = (
             F.when(F.col(f"after.{_NUMBER}") < number, "kept")
             .when(~F.col(f"before.{_DELETED}"), "updated")
