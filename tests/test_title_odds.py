@@ -5,11 +5,14 @@ from collections import Counter
 from datetime import datetime
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_rows, sql_rows
 from tests.warehouses import Report, Team, write_warehouse
 from touchline.analytics.duckdb_sql import FINAL_TABLES
+from touchline.models import title_trials
 from touchline.models.queries import season_title_odds
 from touchline.operators.skew import GROUP_LIMIT_SETTING
 
@@ -56,3 +59,20 @@ def test_every_table_has_its_teams_and_one_title(spark, data_dir):
     tables = sql_rows(data_dir, f"SELECT league, season, team_id FROM ({FINAL_TABLES})")
     assert sorted(row[:3] for row in rows) == sorted(tables)
     assert all(math.isclose(total, 1) for total in titles.values())
+
+
+@pytest.mark.parametrize("count", [2, 3, 9, 40, 41, 500])
+@pytest.mark.parametrize(("p_home", "p_draw"), [(0.4, 0.25), (0.7, 0.2), (0.5, 0.25), (0.01, 0.9)])
+def test_a_pairing_is_drawn_once_and_binomially(monkeypatch, count, p_home, p_draw):
+    chance, seeds, new_generator = np.random.default_rng(7), [], np.random.default_rng
+    wins = chance.binomial(count, p_home, title_trials.TRIALS)
+    draws = chance.binomial(count - wins, p_draw / (1 - p_home))
+    best = 3 * np.maximum(wins, count - wins - draws) + draws
+
+    monkeypatch.setattr(np.random, "default_rng", lambda s: seeds.append(s) or new_generator(s))
+    pairing = {"league": "North", "season": 2020, "slice": 0, "seed": 7, "matches": count}
+    pairing |= {"p_home": p_home, "p_draw": p_draw}
+    sides = [pairing | {"team_id": team, "at_home": team == "A"} for team in "AB"]
+    (led,) = title_trials.leaders((3, 1), [pa.RecordBatch.from_pylist(sides)])
+    assert {row["trial"]: row["total"] for row in led.to_pylist()} == dict(enumerate(best))
+    assert seeds == [7]

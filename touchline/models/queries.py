@@ -60,7 +60,8 @@ def attendance_model(
 def season_title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's expected final points and chance of the title, as of 1 January."""
     feed = read_feed(spark, data_dir)
-    return title_odds(played_matches(feed), read_teams(spark, data_dir), busy_teams(feed))
+    matches = played_matches(feed, repeated_matches(feed))
+    return title_odds(matches, read_teams(spark, data_dir), busy_teams(feed))
 
 
 def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

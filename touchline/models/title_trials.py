@@ -1,5 +1,6 @@
 """Trials of the rest of a season, which run inside tasks on rows that Spark has sorted."""
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -11,6 +12,15 @@ import pyarrow as pa
 TRIALS = 4096
 ALL_TRIALS = -1
 
+# The points of this many meetings fit a byte, and NumPy draws their results by inversion.
+_FEW_MEETINGS = 40
+
+# How many drawn pairings may wait for their second team. Any others are drawn again.
+_MOST_WAITING = 8192
+
+_COUNTS = np.arange(_FEW_MEETINGS + 1)
+_WAYS = np.array([[math.comb(n, k) for k in _COUNTS] for n in _COUNTS], float)
+
 OUTPUT = pa.schema(
     {
         "league": pa.string(),
@@ -31,9 +41,9 @@ def leaders(points: tuple[int, int], batches: Iterable[pa.RecordBatch]) -> Itera
     """
     rows = (row for batch in batches for row in batch.to_pylist())
     for (league, season, part), sides in groupby(rows, itemgetter("league", "season", "slice")):
-        best, contenders = np.zeros(TRIALS, np.int64), []
+        best, contenders, waiting = np.zeros(TRIALS, np.int64), [], {}
         for team, pairings in groupby(sides, itemgetter("team_id")):
-            totals = _final_points(pairings, *points)
+            totals = _final_points(pairings, waiting, *points)
             ahead = np.flatnonzero(totals >= best)
             best[ahead] = totals[ahead]
             contenders.append((team, ahead, totals[ahead]))
@@ -50,9 +60,10 @@ def leaders(points: tuple[int, int], batches: Iterable[pa.RecordBatch]) -> Itera
         yield pa.record_batch([[league] * len(teams), [season] * len(teams), *columns], OUTPUT)
 
 
-def _final_points(pairings: Iterable[dict], win: int, draw: int) -> np.ndarray:
+def _final_points(pairings: Iterable[dict], waiting: dict, win: int, draw: int) -> np.ndarray:
     """Both teams of a pairing draw from its seed, so they agree on its results in any task.
 
+    The first of them leaves the other's points ``waiting``, which saves drawing them again.
     The row without matches holds the points that the team has already.
     """
     totals = np.zeros(TRIALS, np.int64)
@@ -60,14 +71,50 @@ def _final_points(pairings: Iterable[dict], win: int, draw: int) -> np.ndarray:
         if not pairing["matches"]:
             totals += pairing["points"]
             continue
-        chance, count = np.random.default_rng(pairing["seed"]), pairing["matches"]
-        p_home, p_draw = pairing["p_home"], pairing["p_draw"]
-        if count == 1:
-            lots = chance.random(TRIALS)
-            home_wins, not_lost = lots < p_home, lots < p_home + p_draw
-        else:
-            home_wins = chance.binomial(count, p_home, TRIALS)
-            not_lost = home_wins + chance.binomial(count - home_wins, p_draw / (1 - p_home))
-        wins = home_wins if pairing["at_home"] else count - not_lost
-        totals += win * wins + draw * not_lost - draw * home_wins
+        terms = pairing["seed"], pairing["matches"], pairing["p_home"], pairing["p_draw"]
+        earned = waiting.pop((terms, pairing["at_home"]), None)
+        if earned is None:
+            home, away = _pairing_points(*terms, win, draw)
+            earned, other = (home, away) if pairing["at_home"] else (away, home)
+            if len(waiting) * other.itemsize < _MOST_WAITING:
+                waiting[terms, not pairing["at_home"]] = other
+        totals += earned
     return totals
+
+
+def _pairing_points(
+    seed: int, count: int, p_home: float, p_draw: float, win: int, draw: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The points of the host and of the guest from ``count`` meetings, in every trial."""
+    chance = np.random.default_rng(seed)
+    if count == 1:
+        lots = chance.random(TRIALS)
+        wins = lots < p_home
+        draws = (lots < p_home + p_draw) ^ wins
+    elif count <= _FEW_MEETINGS:
+        wins = _successes(chance.random(TRIALS), count, count, p_home)
+        rest = np.flatnonzero(wins < count)
+        tries, draws = (count - wins.take(rest)).astype(np.intp), np.zeros(TRIALS, np.int8)
+        draws[rest] = _successes(chance.random(len(rest)), tries, count, p_draw / (1 - p_home))
+    else:
+        wins = chance.binomial(count, p_home, TRIALS)
+        draws = chance.binomial(count - wins, p_draw / (1 - p_home))
+    kind = np.int8 if count * max(win, draw) < 128 else np.int64
+    wins, draws = wins.astype(kind), draws.astype(kind)
+    shared = draw * draws
+    return win * wins + shared, win * (count - wins - draws) + shared
+
+
+def _successes(lots: np.ndarray, tries: np.ndarray | int, most: int, p: float) -> np.ndarray:
+    """Binomial counts from uniform ``lots``, by one table for up to ``most`` tries."""
+    rarer, counts = min(p, 1 - p), _COUNTS[: most + 1]
+    odds = (rarer / (1 - rarer)) ** counts[:-1, None]
+    at_most = (_WAYS.T[:most, : most + 1] * odds * (1 - rarer) ** counts).cumsum(axis=0)
+    at_most[counts[:-1, None] >= counts] = 1
+    found = np.zeros(len(lots), np.int8)
+    for limits in at_most:
+        beyond = lots > limits.take(tries)
+        if not beyond.any():
+            break
+        found += beyond.view(np.int8)
+    return found if p <= 0.5 else tries - found
