@@ -96,3 +96,7 @@ def test_a_fixture_is_on_one_side_of_one_join(bytes_per_match):
 
 def test_an_upsert_does_not_shuffle_untouched_matches(bytes_per_match):
     assert bytes_per_match(maintenance.match_results_upsert) < 150
+
+
+def test_short_spells_are_shuffled_only_to_be_united(bytes_per_match):
+    assert bytes_per_match(streaming.stream_busy_spells) < 275

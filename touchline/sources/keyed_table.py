@@ -84,6 +84,14 @@ class KeyedTable:
         rows, _ = Sieve.of(matching.select(*keys), matching.columns).split(rows)
         return self._visible(self._merged(rows, len(folders)))
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The current rows that meet a rare ``condition``, merging only keys that ever met it."""
+        folders = self._folders(0, len(self._batch_numbers()))
+        rows = self._load(folders)
+        if self.keys and not self.summed and len(folders) > 1:
+            rows, _ = Sieve.of(rows.where(condition), self.keys).split(rows)
+        return self._visible(self._merged(rows, len(folders))).where(condition)
+
     def is_new(self) -> bool:
         """Tell whether no batch has been applied yet."""
         return not self._batch_numbers()

@@ -31,7 +31,7 @@ class Sieve:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Sieve":
         """The sieve for the keys of ``rows``."""
-        return cls._of_hashes(rows.select(F.xxhash64(*keys).alias("hash")), keys)
+        return cls._of_hashes(rows.select(F.xxhash64(*keys).alias("hash")).distinct(), keys)
 
     @classmethod
     def of_repeated(cls, rows: DataFrame, keys: Sequence[str]) -> "Sieve":
@@ -45,7 +45,7 @@ class Sieve:
         count = min(math.ceil((key_count + 1) * _BITS_PER_KEY / _BITMAP_BITS), MAX_BITMAPS)
         number, bit = _place(F.col("hash"), count)
         # Bits meet before bitmaps are made, or every task would send a copy of every bitmap.
-        bits = hashes.select(number.alias("_number"), bit.alias("bit")).distinct()
+        bits = hashes.select(number.alias("_number"), bit.alias("bit"))
         by_bitmap = bits.repartition("_number").groupBy("_number")
         bitmaps = materialize(by_bitmap.agg(F.bitmap_construct_agg("bit").alias("_bitmap")))
         release(hashes)

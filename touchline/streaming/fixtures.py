@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.functions.calendar import period_number
 from touchline.operators.matches import TEAM_IDS, appearances
+from touchline.operators.skew import HeavyKeys
 from touchline.streaming.base import StreamJob, first_seen, for_each_batch, store_state_changes
 
 _SPELL_SCHEMA = (
@@ -38,25 +39,37 @@ class BusySpellStream(StreamJob):
         return {"spells": for_each_batch(first_seen(fixtures), self._extend)}
 
     def result(self) -> DataFrame:
-        return self.spells.read().where(F.col("fixtures") >= self.min_fixtures)
+        return self.spells.read_where(F.col("fixtures") >= self.min_fixtures)
 
     def _extend(self, batch: str, new_fixtures: DataFrame) -> None:
-        """Fixtures within one period of ``gap_days`` always share a spell and are summed first."""
         store_state_changes(self.fixtures, batch, new_fixtures)
         arrived = self.fixtures.written_by(batch)
-        pieces = (
-            arrived.groupBy("team_id", period_number("match_date", self.gap_days).alias("period"))
+        pieces = self._pieces(arrived).withColumn("stored", F.lit(False))
+        stored = self.spells.read_sifted(arrived.select("team_id"))
+        united = self._unite(pieces.unionByName(stored.withColumn("stored", F.lit(True))))
+        self.spells.apply(batch, united, delete_when=F.col("absorbed"))
+
+    def _pieces(self, fixtures: DataFrame) -> DataFrame:
+        """Every fixture as a spell of its own.
+
+        Those within one period of ``gap_days`` always share a spell. For busy teams they are summed
+        first, which for the others would cost a shuffle and save next to nothing.
+        """
+        single = ["team_id", "match_date spell_start", "match_date spell_end", "1L fixtures"]
+        busy = HeavyKeys.find(fixtures, ["team_id"])
+        if not busy:
+            return fixtures.selectExpr(*single)
+        is_busy = busy.include(["team_id"])
+        summed = (
+            fixtures.where(is_busy)
+            .groupBy("team_id", period_number("match_date", self.gap_days).alias("period"))
             .agg(
                 F.min("match_date").alias("spell_start"),
                 F.max("match_date").alias("spell_end"),
                 F.count("*").alias("fixtures"),
-                F.lit(False).alias("stored"),
             )
-            .drop("period")
         )
-        stored = self.spells.read(matching=arrived.select("team_id").distinct())
-        united = self._unite(pieces.unionByName(stored.withColumn("stored", F.lit(True))))
-        self.spells.apply(batch, united, delete_when=F.col("absorbed"))
+        return fixtures.where(~is_busy).selectExpr(*single).unionByName(summed.drop("period"))
 
     def _unite(self, pieces: DataFrame) -> DataFrame:
         """The spells that changed, and the stored ones that were ``absorbed`` by an earlier one."""
