@@ -100,3 +100,7 @@ def test_an_upsert_does_not_shuffle_untouched_matches(bytes_per_match):
 
 def test_short_spells_are_shuffled_only_to_be_united(bytes_per_match):
     assert bytes_per_match(streaming.stream_busy_spells) < 275
+
+
+def test_expected_goals_are_fitted_on_narrow_rows(bytes_per_match):
+    assert bytes_per_match(models.expected_goals_model) < 140

@@ -21,6 +21,7 @@ from touchline.operators.matches import (
     scored_reports,
 )
 from touchline.operators.skew import HeavyKeys
+from touchline.operators.team_values import TeamNumbers
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import read_feed, read_teams
 
@@ -34,7 +35,7 @@ def match_outcome_model(
     spark: SparkSession, data_dir: str, held_out_from: str = LATEST_SEASON_START
 ) -> DataFrame:
     """The probabilities of a home win, a draw and an away win for every held-out match."""
-    history, fixtures, busy = _split(spark, data_dir, held_out_from, SCORES)
+    history, fixtures, busy = _split(read_feed(spark, data_dir), held_out_from, SCORES)
     model = GoalModel.fit(history, _recency(held_out_from), busy=busy)
     return model.outcome_probabilities(fixtures).select("match_id", "p_home", "p_draw", "p_away")
 
@@ -43,8 +44,8 @@ def expected_goals_model(
     spark: SparkSession, data_dir: str, held_out_from: str = LATEST_SEASON_START
 ) -> DataFrame:
     """The expected goals of both sides for every held-out match."""
-    history, fixtures, busy = _split(spark, data_dir, held_out_from, SCORES)
-    forecast = GoalModel.fit(history, _recency(held_out_from), busy=busy).expected_goals(fixtures)
+    model, fixtures = _goal_model(read_feed(spark, data_dir), held_out_from)
+    forecast = model.expected_goals(fixtures)
     return forecast.select("match_id", "expected_home_goals", "expected_away_goals")
 
 
@@ -52,7 +53,7 @@ def attendance_model(
     spark: SparkSession, data_dir: str, held_out_from: str = LATEST_SEASON_START
 ) -> DataFrame:
     """The expected crowd of every held-out match, whether or not one was reported."""
-    history, fixtures, busy = _split(spark, data_dir, held_out_from, ["attendance"])
+    history, fixtures, busy = _split(read_feed(spark, data_dir), held_out_from, ["attendance"])
     model = CrowdModel.fit(history, read_teams(spark, data_dir), _recency(held_out_from), busy)
     return model.predict(fixtures).select("match_id", "predicted_attendance")
 
@@ -81,11 +82,17 @@ def unusual_result_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return surprise.surprises(matches, read_teams(spark, data_dir))
 
 
+def _goal_model(feed: DataFrame, held_out_from: str) -> tuple[GoalModel, DataFrame]:
+    """The fitted model and the held-out fixtures, with numbers for teams to keep rows narrow."""
+    history, fixtures, busy = _split(TeamNumbers.of(feed).replace(feed), held_out_from, SCORES)
+    return GoalModel.fit(history, _recency(held_out_from), busy=busy), fixtures
+
+
 def _split(
-    spark: SparkSession, data_dir: str, held_out_from: str, outcomes: list[str]
+    feed: DataFrame, held_out_from: str, outcomes: list[str]
 ) -> tuple[DataFrame, DataFrame, HeavyKeys]:
     """The earlier matches with their ``outcomes``, the held-out ones without, and busy clubs."""
-    played = played_matches(read_feed(spark, data_dir))
+    played = played_matches(feed, repeated_matches(feed))
     matches = materialize(played.select("match_id", *TEAM_IDS, "match_date", *outcomes))
     held_out = F.col("match_date") >= moment_literal(held_out_from)
     return matches.where(~held_out), matches.where(held_out).drop(*outcomes), busy_teams(matches)
