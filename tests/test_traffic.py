@@ -104,3 +104,7 @@ def test_short_spells_are_shuffled_only_to_be_united(bytes_per_match):
 
 def test_expected_goals_are_fitted_on_narrow_rows(bytes_per_match):
     assert bytes_per_match(models.expected_goals_model) < 140
+
+
+def test_outcomes_are_fitted_on_narrow_rows(bytes_per_match):
+    assert bytes_per_match(models.match_outcome_model) < 140
