@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.traffic import shuffled_bytes
-from tests.warehouses import Report, Team, write_warehouse
+from tests.warehouses import Report, Team, part_files, write_warehouse
 from touchline.maintenance import queries as maintenance
 from touchline.models import queries as models
 from touchline.operators import linear
@@ -17,6 +17,7 @@ from touchline.operators.graph import Graph
 from touchline.operators.matches import latest_reports, repeated_matches
 from touchline.ratings import queries as ratings
 from touchline.sources import sieve
+from touchline.sources.parquet import replace_table
 from touchline.sources.warehouse import read_feed
 from touchline.streaming import queries as streaming
 
@@ -108,3 +109,10 @@ def test_expected_goals_are_fitted_on_narrow_rows(bytes_per_match):
 
 def test_outcomes_are_fitted_on_narrow_rows(bytes_per_match):
     assert bytes_per_match(models.match_outcome_model) < 140
+
+
+def test_a_stored_table_spells_out_each_of_many_team_ids_once(spark, tmp_path):
+    rows = spark.range(0, 1_000_000, numPartitions=1)
+    sides = rows.selectExpr("md5(string(pmod(hash(id), 100000))) AS team_id")
+    assert replace_table(sides, str(tmp_path)).count() == 1_000_000
+    assert sum(path.stat().st_size for path in part_files(tmp_path)) < 6_000_000

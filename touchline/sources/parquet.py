@@ -14,7 +14,7 @@ COMPACT_FILES = {
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` in place of the table in ``folder`` and return the stored table."""
-    rows.write.mode("overwrite").parquet(folder)
+    rows.write.options(**COMPACT_FILES).mode("overwrite").parquet(folder)
     return _stored(rows, folder)
 
 
