@@ -116,3 +116,7 @@ def test_a_stored_table_spells_out_each_of_many_team_ids_once(spark, tmp_path):
     sides = rows.selectExpr("md5(string(pmod(hash(id), 100000))) AS team_id")
     assert replace_table(sides, str(tmp_path)).count() == 1_000_000
     assert sum(path.stat().st_size for path in part_files(tmp_path)) < 6_000_000
+
+
+def test_only_corrections_are_joined_with_stored_matches(bytes_per_match):
+    assert bytes_per_match(streaming.stream_live_standings) < 390

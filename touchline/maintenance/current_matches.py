@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.operators.matches import latest_reports
 from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.scratch import materialize_counted
+from touchline.sources.sieve import Sieve
 
 MATCH_LAYOUT = {"keys": ["match_id"], "newest_by": ["received_at"], "part_by": "hash(match_id)"}
 
@@ -26,12 +28,16 @@ def upsert_reports(table: KeyedTable, batch: str, reports: DataFrame) -> None:
 def signed_changes(table: KeyedTable, batch: str) -> DataFrame:
     """The rows of an applied batch that won, with ``sign`` 1, and those they replaced, with -1."""
     arrived = table.written_by(batch)
-    stored = table.read(before=batch, matching=arrived.select("match_id"))
+    stored, stored_count = materialize_counted(table.read_sifted(arrived.select("match_id"), batch))
+    if not stored_count:
+        return arrived.withColumn("sign", F.lit(1))
+    known, unknown = Sieve.of(stored, ["match_id"]).split(arrived)
     return (
-        arrived.select("match_id", F.struct("*").alias("new"))
+        known.select("match_id", F.struct("*").alias("new"))
         .join(stored.select("match_id", F.struct("*").alias("old")), "match_id", "left")
         .where("old IS NULL OR old.received_at <= new.received_at")
         .selectExpr("stack(2, new, 1, old, -1) AS (report, sign)")
         .where("report IS NOT NULL")
         .select("report.*", "sign")
+        .unionByName(unknown.withColumn("sign", F.lit(1)))
     )

@@ -9,7 +9,13 @@ from touchline.analytics.standings import LEAGUE_SEASON, table_order
 from touchline.functions.scoring import points_won
 from touchline.maintenance.current_matches import MATCH_LAYOUT, signed_changes
 from touchline.operators.leagues import large_leagues, with_both_leagues
-from touchline.operators.matches import appearances, busy_teams, latest_reports, proper_matches
+from touchline.operators.matches import (
+    appearances,
+    busy_teams,
+    latest_reports,
+    proper_matches,
+    repeated_matches,
+)
 from touchline.operators.ordered import with_position
 from touchline.sources.scratch import materialize
 from touchline.streaming.base import StreamJob, for_each_batch
@@ -46,7 +52,8 @@ class LiveStandingsStream(StreamJob):
         )
 
     def _update(self, batch: str, reports: DataFrame) -> None:
-        placed = with_both_leagues(latest_reports(reports), self.teams, "left", busy_teams(reports))
+        latest = latest_reports(reports, repeated_matches(reports))
+        placed = with_both_leagues(latest, self.teams, "left", busy_teams(reports))
         shared_league = F.expr("IF(home_league = away_league, home_league, NULL)")
         self.matches.apply(batch, placed.withColumn("league", shared_league))
 
