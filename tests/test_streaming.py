@@ -12,6 +12,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.side_by_side import run_all
+from tests.traffic import rows_read
 from tests.warehouses import (
     ODD_TEAMS,
     Report,
@@ -56,6 +57,11 @@ def deliver(job: StreamJob, *reports: Report) -> None:
     job.catch_up(watch_reports(job.spark, str(inbox)))
 
 
+def on_days(*days: float) -> list[Report]:
+    """Fixtures of team A alone, so many days after a Monday."""
+    return [Report(f"m{day}", "A", None, match_date=MONDAY + timedelta(day)) for day in days]
+
+
 def stop_before_last_commit(job_dir: Path) -> None:
     """Leave the checkpoints as a stop between storing a micro-batch and committing it would."""
     for commits in job_dir.glob("checkpoints/*/commits"):
@@ -240,11 +246,29 @@ def test_a_delivery_in_two_files_raises_one_alert(spark, tmp_path):
 
 
 def test_a_late_fixture_unites_two_spells(spark, tmp_path):
-    def on_days(*days: float) -> list[Report]:
-        return [Report(f"m{day}", "A", None, match_date=MONDAY + timedelta(day)) for day in days]
-
     job = BusySpellStream(spark, str(tmp_path))
     deliver(job, *on_days(0, 4, 12, 13, 14, 18.001))
     assert_rows(job.result(), [("A", MONDAY + timedelta(12), MONDAY + timedelta(14), 3)])
     deliver(job, *on_days(8, 4))
     assert_rows(job.result(), [("A", MONDAY, MONDAY + timedelta(14), 6)])
+
+
+def test_long_spells_are_found_in_one_scan_of_the_stored_ones(spark, tmp_path):
+    job = BusySpellStream(spark, str(tmp_path))
+    deliver(job, *on_days(0, 1, 2, 10, 20))
+    deliver(job, *on_days(11, 12, 30))
+    assert 0 < rows_read(spark, lambda: job.result().collect()) <= 5
+
+
+def test_a_long_spell_that_a_short_one_absorbs_stays_gone(spark, tmp_path):
+    job = BusySpellStream(spark, str(tmp_path))
+    assert_rows(job.result(), [])
+    deliver(job, *on_days(0, 8, 9, 10, 30), Report("no teams", None, None))
+    deliver(job, *on_days(4, 4, 31), Report("no date", match_date=None))
+    deliver(job)
+    deliver(job, *on_days(8), Report("m9", "A", "A", match_date=MONDAY + timedelta(8)))
+
+    united = ("A", MONDAY, MONDAY + timedelta(10), 6)
+    short = ("A", MONDAY + timedelta(30), MONDAY + timedelta(31), 2)
+    for least, spells in {1: [united, short], 3: [united], 6: [united], 7: []}.items():
+        assert_rows(BusySpellStream(spark, job.folder, min_fixtures=least).result(), spells)

@@ -1,7 +1,8 @@
-"""How many bytes a piece of work sends through shuffles."""
+"""How many bytes a piece of work sends through shuffles, and how many rows it reads."""
 
 from collections.abc import Callable
 
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 
@@ -18,3 +19,19 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     before = total()
     work()
     return total() - before
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the tasks of a session read from files while ``work`` runs."""
+    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def next_stage() -> int:
+        marker = spark.sparkContext.parallelize([0], 1)
+        return marker.map(lambda _: TaskContext.get().stageId()).first()
+
+    first = next_stage()
+    work()
+    stages = range(first, next_stage())
+    context.listenerBus().waitUntilEmpty()
+    recorded = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in recorded)

@@ -84,12 +84,17 @@ class KeyedTable:
         rows, _ = Sieve.of(matching.select(*keys), matching.columns).split(rows)
         return self._visible(self._merged(rows, len(folders)))
 
-    def read_where(self, condition: Column) -> DataFrame:
-        """The current rows that meet a rare ``condition``, merging only keys that ever met it."""
+    def read_where(self, condition: Column, lasting: bool = False) -> DataFrame:
+        """The current rows that meet a rare ``condition``, merging only keys that ever met it.
+
+        A condition is ``lasting`` if a row that meets it is only ever replaced or deleted by one
+        that meets it too. Then no other row matters, and the table is scanned once, not twice.
+        """
         folders = self._folders(0, len(self._batch_numbers()))
         rows = self._load(folders)
         if self.keys and not self.summed and len(folders) > 1:
-            rows, _ = Sieve.of(rows.where(condition), self.keys).split(rows)
+            meeting = rows.where(condition)
+            rows = meeting if lasting else Sieve.of(meeting, self.keys).split(rows)[0]
         return self._visible(self._merged(rows, len(folders))).where(condition)
 
     def is_new(self) -> bool:

@@ -39,7 +39,8 @@ class BusySpellStream(StreamJob):
         return {"spells": for_each_batch(first_seen(fixtures), self._extend)}
 
     def result(self) -> DataFrame:
-        return self.spells.read_where(F.col("fixtures") >= self.min_fixtures)
+        # Spells only grow, and the row that deletes an absorbed one has the united spell's count.
+        return self.spells.read_where(F.col("fixtures") >= self.min_fixtures, lasting=True)
 
     def _extend(self, batch: str, new_fixtures: DataFrame) -> None:
         store_state_changes(self.fixtures, batch, new_fixtures)
