@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
+from tests.traffic import rows_read
 from tests.warehouses import Report, odd_reports, part_files, write_reports
 from touchline import schemas
 from touchline.maintenance import current_matches, jobs, register, totals
@@ -17,6 +18,7 @@ from touchline.operators.matches import first_reports, latest_reports, scored_re
 from touchline.operators.team_seasons import team_totals
 from touchline.sources.folders import FolderError
 from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import read_team_lines, read_teams
 
 LATER = datetime(2021, 1, 1)
@@ -88,6 +90,23 @@ class TestKeyedTable:
         with pytest.raises(FolderError, match="missing"):
             replace(table).read()
 
+    def test_a_sifted_lookup_reads_its_keys_once_and_only_their_parts(self, table):
+        table = replace(table, part_by="key")
+        table.apply("stored", self.rows(table, (1, 1), (2, 2), (None, 3)))
+        keys = materialize(self.rows(table, *[(1, 0), (None, 0)] * 50).select("key"))
+
+        assert 100 <= rows_read(table.spark, lambda: table.read_sifted(keys)) < 200
+        found = table.read_sifted(keys)
+        assert_rows(found, [(1, 1), (None, 3)])
+        assert sum(table.folder in path for path in found.inputFiles()) == 2
+
+    @pytest.mark.parametrize("part_by", [None, "key"])
+    def test_a_sifted_lookup_for_an_empty_batch_finds_nothing(self, table, part_by):
+        table = replace(table, part_by=part_by)
+        table.apply("stored", self.rows(table, (1, 1), (None, 2)))
+        table.apply("empty", self.rows(table))
+        assert_rows(table.read_sifted(table.written_by("empty").select("key")), [])
+
     def test_a_batch_name_cannot_leave_the_folder(self, table):
         with pytest.raises(ValueError, match="batch name"):
             table.apply("../other", self.rows(table))

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,15 +73,21 @@ class KeyedTable:
     def read_sifted(self, matching: DataFrame, before: str | None = None) -> DataFrame:
         """Like :meth:`read`, but with the rows of a few other keys as well.
 
-        In return, stored rows are picked without a shuffle, however many keys are asked for.
+        In return, stored rows are picked without a shuffle, however many keys are asked for, and
+        ``matching`` is read once: its parts are noted while the sieve is built.
         """
         numbers = self._batch_numbers()
         folders = self._folders(0, numbers.get(before, len(numbers)))
         if not folders:
             return self.read(before)
-        rows = self._load(self._parts(folders, matching))
-        keys = [F.col(name).cast(rows.schema[name].dataType) for name in matching.columns]
-        rows, _ = Sieve.of(matching.select(*keys), matching.columns).split(rows)
+        fields, noted = StructType.fromDDL(self.schema), Observation()
+        if self.part_by:
+            matching = matching.observe(noted, F.collect_set(self._part()).alias(_PART))
+        keys = [F.col(name).cast(fields[name].dataType) for name in matching.columns]
+        sieve = Sieve.of(matching.select(*keys), matching.columns)
+        # Spark drops an empty stage from the plan, and with it what was observed there.
+        parts = noted.get[_PART] if self.part_by and sieve.key_count else []
+        rows, _ = sieve.split(self._load(self._parts(folders, matching, parts)))
         return self._visible(self._merged(rows, len(folders)))
 
     def read_where(self, condition: Column, lasting: bool = False) -> DataFrame:
@@ -234,11 +240,15 @@ class KeyedTable:
     def _part(self) -> Column:
         return F.zeroifnull(F.pmod(F.expr(self.part_by), F.lit(PARTS))).alias(_PART)
 
-    def _parts(self, folders: list[str], matching: DataFrame) -> list[str]:
+    def _parts(
+        self, folders: list[str], matching: DataFrame, numbers: list[int] | None = None
+    ) -> list[str]:
+        """The parts that hold ``matching``, which is read unless their ``numbers`` are known."""
         if not self.part_by:
             return folders
-        numbers = [str(row[0]) for row in matching.select(self._part()).distinct().collect()]
-        pattern = f"{_PART}={{{','.join(numbers)}}}"
+        if numbers is None:
+            numbers = [row[0] for row in matching.select(self._part()).distinct().collect()]
+        pattern = f"{_PART}={{{','.join(map(str, numbers))}}}"
         return [path for folder in folders for path in find_paths(self.spark, folder, pattern)]
 
     def _load(self, folders: list[str]) -> DataFrame:

@@ -27,6 +27,7 @@ class Sieve:
     keys: Sequence[str]
     bitmaps: DataFrame
     bitmap_count: int
+    key_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Sieve":
@@ -49,7 +50,7 @@ class Sieve:
         by_bitmap = bits.repartition("_number").groupBy("_number")
         bitmaps = materialize(by_bitmap.agg(F.bitmap_construct_agg("bit").alias("_bitmap")))
         release(hashes)
-        return cls(keys, bitmaps, count)
+        return cls(keys, bitmaps, count, key_count)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and the others. Equal keys stay together."""
