@@ -107,6 +107,17 @@ class TestKeyedTable:
         table.apply("empty", self.rows(table))
         assert_rows(table.read_sifted(table.written_by("empty").select("key")), [])
 
+    def test_a_split_table_reads_one_half_of_its_batches_and_snapshots(self, table):
+        schema = "key int, is_odd boolean"
+        table = replace(table, schema=schema, keys=(), part_by="key div 2", split_by="is_odd")
+        pairs = [(key, key % 2 == 1) for key in range(20)]
+        for number in range(5):
+            table.apply(f"b-{number}", self.rows(table, *pairs[number::5]))
+
+        assert_rows(table.read(), pairs)
+        assert rows_read(table.spark, table.read().where("is_odd").collect) == 10
+        assert_rows(table.read(matching=self.rows(table, *pairs[17:])), pairs[17:])
+
     def test_a_batch_name_cannot_leave_the_folder(self, table):
         with pytest.raises(ValueError, match="batch name"):
             table.apply("../other", self.rows(table))

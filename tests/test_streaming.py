@@ -27,11 +27,11 @@ from touchline import schemas
 from touchline.session import changed_settings
 from touchline.sources.scratch import materialize
 from touchline.sources.text_lines import watch_lines
-from touchline.sources.warehouse import read_feed, read_teams, watch_reports
+from touchline.sources.warehouse import read_feed, read_reports, read_teams, watch_reports
 from touchline.streaming import duckdb_sql
 from touchline.streaming.alerts import AttendanceRecordStream, DistinctReportStream
 from touchline.streaming.base import STATE_SETTINGS, StreamJob, for_each_batch
-from touchline.streaming.fixtures import BusySpellStream
+from touchline.streaming.fixtures import BusySpellStream, ReturnLegStream
 from touchline.streaming.jobs import run_stream
 from touchline.streaming.replay import replay_feed
 from touchline.streaming.report import LeagueSummaryStream, TeamSeasonStream, WeeklyGoalsStream
@@ -272,3 +272,51 @@ def test_a_long_spell_that_a_short_one_absorbs_stays_gone(spark, tmp_path):
     short = ("A", MONDAY + timedelta(30), MONDAY + timedelta(31), 2)
     for least, spells in {1: [united, short], 3: [united], 6: [united], 7: []}.items():
         assert_rows(BusySpellStream(spark, job.folder, min_fixtures=least).result(), spells)
+
+
+def test_each_side_of_the_pairing_reads_only_its_own_fixtures(spark, tmp_path):
+    later = MONDAY + timedelta(7)
+    firsts = [Report(f"m{team}", "M", team, match_date=MONDAY) for team in "ABCXYZ"]
+    returns = [Report(f"r{team}", team, "M", match_date=later) for team in "ABCXYZ"]
+    job = ReturnLegStream(spark, str(tmp_path))
+
+    # Every report is read once from the inbox and once as a stored fixture.
+    assert rows_read(spark, lambda: deliver(job, *firsts, *returns)) == 2 * 12
+    assert_rows(job.result(), [(f"m{t}", "M", t, MONDAY, f"r{t}", later) for t in "ABCXYZ"])
+
+
+def test_legs_meet_across_batches_with_odd_repeated_or_no_reports(spark, tmp_path):
+    def leg(name: str, home: str | None, away: str | None, day: float) -> Report:
+        return Report(f"{name}{day}", home, away, match_date=datetime(1968, 1, 1) + timedelta(day))
+
+    days = range(0, 1500, 42)
+    batches = [
+        [leg("m", "A", "", day) for day in days],
+        [],
+        [leg("odd", *teams, 1) for teams in (("A", None), (None, "A"), ("A", "A"), (None, None))],
+        [leg("m", "A", "", 0), leg("r", "", "A", -21.001), Report("n", "", "A", match_date=None)],
+        [leg("r", "", "A", day + 21) for day in days] * 2,
+        [leg("m", "A", "", -1), leg("r", "", "A", 2)._replace(match_id="m0")],
+    ]
+    job = ReturnLegStream(spark, str(tmp_path / "stage=live" / "job"))
+    for reports in batches:
+        deliver(job, *reports)
+
+    data_dir = write_warehouse(tmp_path / "data", [report for part in batches for report in part])
+    assert job.result().count() > 2 * len(days)
+    assert_matches_sql(job.result(), data_dir, duckdb_sql.RETURN_LEGS)
+
+
+def test_return_legs_resume_from_fixtures_that_are_not_split_by_host(spark, tmp_path):
+    first = Report("m", "A", "B", match_date=MONDAY)
+    second = Report("r", "B", "A", match_date=MONDAY + timedelta(1))
+    third = Report("n", "A", "B", match_date=MONDAY + timedelta(2))
+    job = ReturnLegStream(spark, str(tmp_path))
+    unsplit = job.table("fixtures", schemas.MATCH_RESULTS, part_by="day(match_date)")
+    # The last batch was stored just before a stop, so the stream brings it again.
+    for batch, reports in {"earlier": [first], "micro-batch-00000000": [second, third]}.items():
+        write_reports(tmp_path / batch / "0.parquet", reports)
+        unsplit.apply(batch, read_reports(spark, str(tmp_path / batch)))
+
+    deliver(job, second, third)
+    assert_rows(job.result().select("match_id", "return_match_id"), [("m", "r"), ("r", "n")])

stream_return_legs: let each join side read only its own fixtures

Symptom: Pairing a micro-batch read every new and every nearby stored fixture twice.
Evidence: On 2 million reports, each side of the join scanned the same 2,887,201 rows and dropped about half. Its filter compares two columns, which Parquet cannot use to skip files.
Fix: Fixtures are stored by which team hosts (KeyedTable's new split_by), in as many parts as before, so Spark prunes the other side's files. An existing job copies its fixtures to the new layout once when it resumes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1500 -> 1251 s, shuffle 5.25 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 4.45 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10362 -> 4951 s, shuffle 39.28 -> 33.01 GB, spill 0.00 -> 0.00 GB, read 38.89 -> 25.97 GB, longest task 683 -> 14 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1470 -> 1229 s, shuffle 4.85 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 4.20 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -37,6 +37,8 @@ class KeyedTable:
 
     ``part_by`` is an integer SQL expression over the keys, such as the season. It divides all files
     into :data:`PARTS` parts, and a lookup reads only the parts of the keys that it asks for.
+    Such a table can also be ``split_by`` a boolean column without nulls, which lookups must then
+    give too. Either value has half of the parts, and a read filtered by it opens only those.
 
     Every ``snapshot_every`` batches are merged into a snapshot, as many snapshots into a larger
     one, and so on. So reads open few folders, and a row is rewritten only a few times ever. Without
@@ -53,6 +55,7 @@ class KeyedTable:
     part_by: str | None = None
     snapshot_every: int = 24
     keep_history: bool = True
+    split_by: str | None = None
     _known_batches: dict[str, int] = field(default_factory=dict, init=False, repr=False)
     _own_folders: set[str] = field(default_factory=set, init=False, repr=False)
 
@@ -238,7 +241,11 @@ class KeyedTable:
         return rows.where(~F.col(_DELETED)).select(*self._columns)
 
     def _part(self) -> Column:
-        return F.zeroifnull(F.pmod(F.expr(self.part_by), F.lit(PARTS))).alias(_PART)
+        part = F.zeroifnull(F.pmod(F.expr(self.part_by), F.lit(PARTS)))
+        if self.split_by:
+            # The column itself is not stored: it is true in the odd parts.
+            part = (2 * part + F.col(self.split_by).cast("int")) % PARTS
+        return part.alias(_PART)
 
     def _parts(
         self, folders: list[str], matching: DataFrame, numbers: list[int] | None = None
@@ -252,14 +259,21 @@ class KeyedTable:
         return [path for folder in folders for path in find_paths(self.spark, folder, pattern)]
 
     def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {_NUMBER} int, {_DELETED} boolean")
+        schema = f"{self.schema}, {_NUMBER} int, {_DELETED} boolean"
+        if self.split_by and folders:
+            # These options make the part a partition column, although it is in several batches.
+            reader = self.spark.read.options(basePath=self.folder, ignoreInvalidPartitionPaths=True)
+            rows = reader.schema(f"{schema}, {_PART} int").parquet(*folders)
+            return rows.withColumn(self.split_by, F.col(_PART) % 2 == 1).drop(_PART)
+        reader = self.spark.read.schema(schema)
         rows = reader.option("recursiveFileLookup", "true").parquet(*folders)
         return rows if folders else rows.limit(0)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write
         if self.part_by:
-            ordered = rows.select("*", self._part()).sortWithinPartitions(_PART, *self.keys)
+            stored = [name for name in rows.columns if name != self.split_by]
+            ordered = rows.select(*stored, self._part()).sortWithinPartitions(_PART, *self.keys)
             writer = ordered.write.partitionBy(_PART).option("partitionOverwriteMode", "static")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.options(**COMPACT_FILES).mode("overwrite").parquet(folder)

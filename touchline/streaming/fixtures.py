@@ -97,12 +97,18 @@ class ReturnLegStream(StreamJob):
 
     Fixtures are stored by period of time. New ones are joined with the stored ones on the two teams
     and the period, so a micro-batch reads only nearby periods and a fixture meets only its pair.
+    The two sides of that join are stored apart, so each reads only its own files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_days: int = 21):
         super().__init__(spark, folder)
         self.max_days = max_days
-        self.fixtures = self.table("fixtures", f"{_FIXTURE_SCHEMA}, period long", part_by="period")
+        self.fixtures = self.table(
+            "fixtures_by_host",
+            f"{_FIXTURE_SCHEMA}, period long, smaller_hosts boolean",
+            part_by="period",
+            split_by="smaller_hosts",
+        )
         self.pairs = self.table("pairs", _LEG_SCHEMA)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -115,17 +121,32 @@ class ReturnLegStream(StreamJob):
 
     def _pair(self, batch: str, new_fixtures: DataFrame) -> None:
         """New fixtures meet each other and their other legs from earlier micro-batches."""
-        new_fixtures = new_fixtures.withColumn("period", self._period(F.col("match_date")))
-        store_state_changes(self.fixtures, batch, new_fixtures)
+        self._take_over_unsplit(batch)
+        store_state_changes(self.fixtures, batch, self._placed(new_fixtures))
         new = self.fixtures.written_by(batch)
         earlier = self.fixtures.read_sifted(_other_legs(self._within_reach(new)), before=batch)
         fixtures = new.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
         self.pairs.apply(batch, self._legs(fixtures))
 
+    def _take_over_unsplit(self, batch: str) -> None:
+        """A job that began with both sides in the same files resumes by copying them, once."""
+        unsplit = self.table("fixtures", _FIXTURE_SCHEMA)
+        if self.fixtures.is_new() and not unsplit.is_new():
+            self.fixtures.apply("unsplit", self._placed(unsplit.read(before=batch)))
+
+    def _placed(self, fixtures: DataFrame) -> DataFrame:
+        """Every fixture with the columns that decide where it is stored."""
+        return fixtures.withColumns(
+            {
+                "period": self._period(F.col("match_date")),
+                "smaller_hosts": F.col("home_team_id") < F.col("away_team_id"),
+            }
+        )
+
     def _legs(self, fixtures: DataFrame) -> DataFrame:
         """Of two legs, one is hosted by the smaller id. So a fixture is on one side of the join."""
-        here = fixtures.where("home_team_id < away_team_id")
-        there = self._within_reach(fixtures.where("home_team_id > away_team_id")).toDF(
+        here = fixtures.where("smaller_hosts")
+        there = self._within_reach(fixtures.where("NOT smaller_hosts").drop("smaller_hosts")).toDF(
             "other_id", *reversed(TEAM_IDS), "other_date", "period", "other_is_new"
         )
         wait = F.abs(F.col("other_date") - F.col("match_date"))
@@ -157,7 +178,8 @@ class ReturnLegStream(StreamJob):
 
 
 def _other_legs(fixtures: DataFrame) -> DataFrame:
-    return fixtures.select(*TEAM_IDS, "period").toDF(*reversed(TEAM_IDS), "period")
+    swapped = fixtures.selectExpr(*TEAM_IDS, "period", "NOT smaller_hosts")
+    return swapped.toDF(*reversed(TEAM_IDS), "period", "smaller_hosts")
 
 
 def _days(count: int) -> Column:
